@@ -18,6 +18,11 @@ def system_clock() -> datetime:
     return datetime.now(UTC)
 
 
+def fixed_clock(moment: datetime | None) -> Clock:
+    """A clock that stands still, for reruns of past cycles."""
+    return lambda: moment
+
+
 def instant(moment: datetime | None) -> Column:
     """A timestamp constant; null if the moment is unknown."""
     return F.lit(moment).cast("timestamp_ltz")

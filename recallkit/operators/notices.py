@@ -57,6 +57,11 @@ def registered_businesses(company: DataFrame) -> DataFrame:
     return company.withColumn("business_no", business_number("bzenty_brno")).where(F.col("business_no").isNotNull())
 
 
+def business_documents(company: DataFrame) -> DataFrame:
+    """Each (business_no, document) once, whatever the roles, cycles and repeats."""
+    return on_documents(registered_businesses(company)).select("business_no", "document").distinct()
+
+
 def with_fan_out(notices: DataFrame, tables: RecallTables) -> DataFrame:
     """Add each notice's `inspection_rows` and `company_rows`, and the `fan_out` of one product row in the analysis.
 

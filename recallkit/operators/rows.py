@@ -21,6 +21,12 @@ def project(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for old, new in names.items()))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits than cores; a large scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -31,6 +37,12 @@ def stack_named(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that equal a row of `keys` in all its columns, nulls being equal; `left_anti` gives the others."""
+    same = [F.col(f"rows.{key}").eqNullSafe(F.col(f"keys.{key}")) for key in map(quoted, keys.columns)]
+    return rows.alias("rows").join(keys.alias("keys"), same, how)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], preference: Sequence[Column] = ()) -> DataFrame:
     """Keep one row per key: the least by `preference`, then by its other columns in order, nulls first.
 

@@ -13,7 +13,7 @@ from recallkit.operators.rows import all_present, distinct_collated
 from recallkit.plans.analysis import analysis_rows
 from recallkit.schemas import DATASET, DATASET_SCHEMA
 from recallkit.storage.identity import append_with_ids
-from recallkit.storage.zone import Change
+from recallkit.storage.zone import Change, Zone
 
 # The analysis columns that tell one case from another.
 CASE_COLUMNS = (
@@ -40,6 +40,7 @@ INPUT_FIELDS = {
     "위험도등급": "risk_grade",
 }
 EXAMPLE_COLUMNS = ["input_data", "output_text"]
+_SENTENCE_INPUTS = ("test_item", "test_result", "recall_action")
 
 
 def usable_cases(analysis: DataFrame) -> DataFrame:
@@ -59,8 +60,18 @@ def cases_of(tables: RecallTables) -> DataFrame:
 
 def example_columns(cases: DataFrame) -> list[Column]:
     """A case's `input_data` and `output_text`. Different cases may give equal examples, which all count."""
-    sentence = recall_sentence(*(as_text(cases, name) for name in ("test_item", "test_result", "recall_action")))
-    return [json_object(INPUT_FIELDS).alias("input_data"), sentence.alias("output_text")]
+    return [json_object(INPUT_FIELDS).alias("input_data"), _sentence(cases)]
+
+
+def worded_tests(tables: RecallTables) -> DataFrame:
+    """Each exactly distinct test item, result and recall action of the analysis, with its sentence."""
+    # Businesses only repeat analysis rows, so the distinct ones can be found without them.
+    tests = analysis_rows(tables._replace(company=tables.company.limit(0)), _SENTENCE_INPUTS).distinct()
+    return tests.select("*", _sentence(tests))
+
+
+def _sentence(rows: DataFrame) -> Column:
+    return recall_sentence(*(as_text(rows, name) for name in _SENTENCE_INPUTS)).alias("output_text")
 
 
 def with_timestamps(rows: DataFrame, now: datetime | None) -> DataFrame:
@@ -74,3 +85,10 @@ def append_examples(change: Change, cases: DataFrame, now: datetime | None) -> i
     return append_with_ids(
         change, DATASET, cases, lambda numbered: with_timestamps(numbered.select("id", *example_columns(numbered)), now)
     )
+
+
+def store_examples(zone: Zone, cases: DataFrame, now: datetime | None) -> DataFrame:
+    """Publish `append_examples` on its own, and return the whole dataset table."""
+    with zone.change() as change:
+        append_examples(change, cases, now)
+    return change.read(DATASET)

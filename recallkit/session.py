@@ -33,9 +33,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def for_each_concurrently[T](spark: SparkSession, action: Callable[[T], object], items: Iterable[T]) -> None:
+def map_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit independent Spark jobs side by side, wait for all of them, and raise the first error."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for job in jobs:
-        job.result()
+    return [job.result() for job in jobs]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallkit import schemas
 from recallkit.operators.notices import RecallTables
+from recallkit.sources.fetch import Fetcher, from_archive
 from recallkit.storage.scratch import scratch_location
 from recallkit.storage.zone import Zone
 
@@ -20,6 +21,7 @@ INPUT_SCHEMAS = {
     "past_findings": schemas.FINDINGS_SCHEMA,
 }
 RAW_INPUTS = {schemas.PRODUCT: "recall_product", schemas.INSPECTION: "recall_inspection", schemas.COMPANY: "recall_company"}
+PRIOR_RAW_INPUTS = RAW_INPUTS | {schemas.PRODUCT: "prior_product"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,21 +34,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_recalls(spark: SparkSession, data_dir: str, product: str = "recall_product") -> RecallTables:
-    """Read the three recall tables; `product` chooses between the current and the prior load of notices."""
-    inputs = RAW_INPUTS | {schemas.PRODUCT: product}
+def read_recalls(spark: SparkSession, data_dir: str, inputs: Mapping[str, str] = RAW_INPUTS) -> RecallTables:
+    """Read the three recall tables; `PRIOR_RAW_INPUTS` gives them as the load before staged them."""
     return RecallTables(**{table: read_table(spark, data_dir, name) for table, name in inputs.items()})
 
 
+def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Fetcher]:
+    """The manifest of all snapshots, and a fetcher that answers from the archived files."""
+    return read_table(spark, data_dir, "source_manifest"), from_archive(read_table(spark, data_dir, "source_files"))
+
+
 def empty_zone(spark: SparkSession) -> Zone:
     """A new zone in scratch space."""
     return Zone(spark, scratch_location(spark))
 
 
-def zone_over(spark: SparkSession, data_dir: str, inputs: Mapping[str, str]) -> Zone:
-    """A new zone in scratch space whose tables start as the given input tables, which are left untouched."""
-    zone = empty_zone(spark)
+def adopt_inputs(zone: Zone, data_dir: str, inputs: Mapping[str, str]) -> None:
+    """Let tables of the zone start as the given input tables, whose files are neither copied nor changed."""
     with zone.change() as change:
         for table, name in inputs.items():
             change.create(table, INPUT_SCHEMAS[name], [table_path(data_dir, name)])
+
+
+def zone_over(spark: SparkSession, data_dir: str, inputs: Mapping[str, str]) -> Zone:
+    """A new zone in scratch space that has adopted the given input tables."""
+    zone = empty_zone(spark)
+    adopt_inputs(zone, data_dir, inputs)
     return zone

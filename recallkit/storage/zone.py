@@ -9,7 +9,7 @@ Published files are never deleted here: `Zone.unused_folders` tells a retention
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from threading import RLock
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recallkit.functions.text import quoted
-from recallkit.session import small_frame
+from recallkit.operators.rows import matching
+from recallkit.session import map_concurrently, small_frame
 from recallkit.storage.files import Folder, NewFolder
 
 _VERSION_FILE = re.compile(r"\d+\.json")
@@ -171,15 +172,25 @@ class Change:
         """Replace the table's schema and rows."""
         self.create(name, rows.schema, [self._write(name, rows)] if rows.columns else [])
 
-    def append(self, name: str, rows: DataFrame, last_id: int | None = None) -> None:
-        """Add rows, matching columns by name. An absent table takes the rows' schema."""
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """`replace` several tables at the same time."""
+        map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
+    def append(self, name: str, rows: DataFrame, last_id: int | None = None) -> DataFrame:
+        """Add rows, matching columns by name, and return them as written. An absent table takes their schema."""
         self.ensure(name, rows.schema)
         table = self.table(name)
         schema = _schema(table)
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
         aligned = rows.select(*(F.col(quoted(column.name)).cast(column.dataType) for column in schema))
-        self.written[name] = Table(table.schema, [*table.paths, self._write(name, aligned)], last_id)
+        folder = self._write(name, aligned)
+        self.written[name] = Table(table.schema, [*table.paths, folder], last_id)
+        return _scan(self.spark, Table(table.schema, [folder]))
+
+    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """`append` to several tables at the same time."""
+        return dict(zip(tables, map_concurrently(self.spark, lambda name: self.append(name, tables[name]), tables)))
 
     def delete_where(self, name: str, condition: Column) -> None:
         """Remove the rows that meet the condition. Only files that hold such rows are rewritten."""
@@ -190,14 +201,9 @@ class Change:
 
         Only files that hold such rows are rewritten. `keys` is read twice, so it should be stored.
         """
+        self._delete(name, lambda rows: matching(rows, keys), lambda rows: matching(rows, keys, "left_anti"))
 
-        def join(rows: DataFrame, how: str) -> DataFrame:
-            same = [F.col(f"stored.{key}").eqNullSafe(F.col(f"keys.{key}")) for key in map(quoted, keys.columns)]
-            return rows.alias("stored").join(keys.alias("keys"), same, how)
-
-        self._delete(name, lambda rows: join(rows, "left_semi"), lambda rows: join(rows, "left_anti"))
-
-    def compact(self, name: str, max_parts: int) -> None:
+    def compact(self, name: str, max_parts: int = 32) -> None:
         """Rewrite a table into few files once small appends have split it into more than `max_parts`."""
         table = _required(self.table(name), name)
         if len(table.paths) > max_parts:
