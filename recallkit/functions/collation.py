@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from recallkit.functions.text import quoted
 
-_ALPHABETS = range(0x80, 0x3100)
+# From Latin-1 to the kana: all accented letters, all accents and the Hangul jamo, but no Hangul syllable.
+_ALPHABETS = range(0xC0, 0x3100)
 _COMBINING_ACCENTS = range(0x300, 0x370)
 
 
@@ -48,7 +49,8 @@ def comparison_key(column: str) -> Column:
     lowered = f"lower(rtrim({text}))"
     composed = f"if({text} RLIKE '[ᄀ-ᄒ]', {_COMPOSE_HANGUL.format(text=lowered)}, {lowered})"
     bare = f"translate({composed}, '{''.join(_BARE_LETTERS)}{_ACCENTS}', '{''.join(_BARE_LETTERS.values())}')"
-    nothing_to_strip = f"octet_length({text}) = length({text}) OR NOT {text} RLIKE '[^ -~가-힣]'"
+    alphabets = f"[{chr(_ALPHABETS[0])}-{chr(_ALPHABETS[-1])}]"
+    nothing_to_strip = f"octet_length({text}) = length({text}) OR NOT {text} RLIKE '{alphabets}'"
     return F.expr(f"if({nothing_to_strip}, {lowered}, {bare})")
 
 

@@ -14,6 +14,11 @@ def json_object(fields: Mapping[str, str]) -> Column:
     return F.to_json(F.struct(*(F.col(column).alias(key) for key, column in fields.items())), JSON_OPTIONS)
 
 
+def digest(text: Column) -> Column:
+    """The 32 bytes of a text's SHA-256."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def fingerprint(columns: Sequence[str]) -> Column:
-    """SHA-256 of some text columns, so that rows can be matched without shuffling their text."""
-    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
+    """A digest of some text columns, so that rows can be matched without shuffling their text."""
+    return digest(F.to_json(F.array(*columns)))

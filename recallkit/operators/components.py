@@ -5,7 +5,7 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallkit.storage.scratch import materialize
@@ -22,17 +22,18 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     between those roots, and these edges are the next, smaller graph. Roots are drawn by a hash that changes
     with each pass, so long chains shrink as fast as dense clusters.
     """
-    pending = materialize(edges.toDF("a", "b").where(F.col("a") != F.col("b")).distinct())
+    pending = _proper_edges(edges)
     remaining = pending.count()
     fair_share = ceil(remaining / edges.sparkSession.sparkContext.defaultParallelism)
     per_task = min(max(fair_share, _MIN_EDGES_PER_TASK), max_edges_per_task)
     contractions = []
     while remaining > per_task:
         roots = _local_roots(pending, ceil(remaining / per_task), seed=len(contractions))
-        # The window holds at most one row per task.
-        merged = materialize(roots.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))
-        contractions.append(merged.where("root = parent").select("node", "parent"))
-        pending = materialize(merged.where("root <> parent").select("root", "parent").toDF("a", "b").distinct())
+        # A node has at most one root per task.
+        gathered = roots.groupBy("node").agg(F.min("root").alias("parent"), F.collect_set("root").alias("roots"))
+        merged = materialize(gathered)
+        contractions.append(merged.select("node", "parent"))
+        pending = _proper_edges(merged.select("parent", F.explode("roots")))
         remaining = pending.count()
     labels = _local_roots(pending, 1, seed=len(contractions))
     for contraction in reversed(contractions):
@@ -41,6 +42,10 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     return labels.toDF("node", "component")
 
 
+def _proper_edges(pairs: DataFrame) -> DataFrame:
+    return materialize(pairs.toDF("a", "b").where("a <> b").distinct())
+
+
 def _local_roots(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in ("a", "b")]
     oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallkit.functions.collation import comparison_key
+from recallkit.functions.encoding import digest
 from recallkit.functions.text import quoted
 
 
@@ -56,9 +57,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], preference: Sequence[Col
 
 def distinct_collated(rows: DataFrame) -> DataFrame:
     """Distinct rows, ignoring case, accents and trailing spaces. Each group keeps its least row by code point."""
-    key = F.struct(
-        *((comparison_key(name) if kind == "string" else F.col(quoted(name))).alias(name) for name, kind in rows.dtypes)
-    )
-    # Grouping by a hash first lets the sort behind the aggregate compare numbers instead of many texts.
-    keyed = rows.withColumn("_key", key).withColumn("_hash", F.xxhash64("_key"))
-    return first_per_key(keyed, ["_hash", "_key"]).drop("_hash", "_key")
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    # One key over all the texts costs less than one for each, and only its digest has to be sorted and shuffled.
+    joined = rows.withColumn("_key", F.to_json(F.array(*(F.rtrim(quoted(name)) for name in texts))))
+    keyed = joined.withColumn("_key", digest(comparison_key("_key")))
+    return first_per_key(keyed, ["_key", *(name for name in rows.columns if name not in texts)]).drop("_key")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

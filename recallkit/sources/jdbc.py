@@ -1,10 +1,10 @@
 """Read and load tables of a relational database over several connections."""
 
 import logging
-import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
+from time import sleep
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -131,7 +131,7 @@ class Database:
                 if attempt == CONNECT_ATTEMPTS:
                     raise
                 log.warning("could not connect to the database (attempt %d of %d)", attempt, CONNECT_ATTEMPTS)
-                time.sleep(CONNECT_PAUSE_SECONDS)
+                sleep(CONNECT_PAUSE_SECONDS)
         try:
             yield connection
         finally:

@@ -1,0 +1 @@
+SELECT * FROM recall_company
