@@ -10,13 +10,12 @@ _KOREAN_DATE = r"\A((?:19|20)\d\d)년 (\d\d?)월 (\d\d?)일\z"
 # Digits, optional thousands groups and an optional fraction at the start of a text.
 _LEADING_NUMBER = r"\A\d+(?:,\d{3})*(?:\.\d+)?"
 
-BUSINESS_NUMBER_DIGITS = 10
-
 
 def parse_date(text: Column) -> Column:
     """Read a real date of the years 1900 to 2099 that fills the whole text, apart from outer spaces."""
     text = F.trim(text)
-    numeric, korean = F.regexp_replace(text, _NUMERIC_DATE, "$1-$3-$4"), F.regexp_replace(text, _KOREAN_DATE, "$1-$2-$3")
+    numeric = F.regexp_replace(text, _NUMERIC_DATE, "$1-$3-$4")
+    korean = F.regexp_replace(text, _KOREAN_DATE, "$1-$2-$3")
     return F.when(text.rlike(_NUMERIC_DATE), numeric).when(text.rlike(_KOREAN_DATE), korean).try_cast("date")
 
 
@@ -30,7 +29,11 @@ def after_number(text: Column) -> Column:
     return F.regexp_replace(text, _LEADING_NUMBER, "")
 
 
-def business_number(registration: Column | str) -> Column:
-    """The digits of a business registration number, if there are exactly ten."""
-    digits = F.regexp_replace(registration, "[^0-9]", "")
-    return F.when(F.length(digits) == BUSINESS_NUMBER_DIGITS, digits)
+def is_business_number(registration: Column) -> Column:
+    """True if a business registration number has exactly ten digits, whatever stands between them."""
+    return registration.rlike(r"\A\D*+(?:\d\D*+){10}\z")
+
+
+def digits(text: Column) -> Column:
+    """Only the ASCII digits of a text."""
+    return F.regexp_replace(text, r"\D", "")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from recallkit.functions.text import quoted
-from recallkit.operators.rows import all_present, stack
+from recallkit.operators.rows import all_present, stack_named
 from recallkit.session import small_frame
 from recallkit.storage.scratch import materialize
 
@@ -27,7 +27,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str
 
 
 def left_join_all(
-    parent: DataFrame, children: Sequence[DataFrame], keys: Sequence[str], rows_per_cell: int = ROWS_PER_CELL
+    parent: DataFrame,
+    children: Sequence[DataFrame],
+    keys: Sequence[str],
+    distinct: bool = False,
+    rows_per_cell: int = ROWS_PER_CELL,
 ) -> DataFrame:
     """Left-join each child to the parent on `keys`. Null keys never match, and repeated keys multiply.
 
@@ -35,17 +39,22 @@ def left_join_all(
     and whose output is huge. So the keys are counted first, and the output of a heavy key is laid out as a
     grid with one axis per input. Each row picks one slice of its own axis and is copied along the others;
     every combination of rows then meets in exactly one cell. All joins share one shuffle, on key and cell.
+
+    A caller that only wants the `distinct` combinations has the repeats in each cell dropped before they
+    multiply, but must still remove those that come from different cells.
     """
-    inputs = [parent, *children]
+    inputs = [parent, *(child.where(all_present(keys)) for child in children)]
     axes = [f"_slices{position}" for position in range(len(inputs))]
     grids = F.broadcast(_grids(inputs, keys, axes, rows_per_cell))
-    joined = _place(parent, grids, keys, axes, 0)
-    for position, child in enumerate(children, start=1):
-        placed = _place(child.where(all_present(keys)), grids, keys, axes, position).drop(*axes)
+    placed = [_place(rows, grids, keys, axes, position) for position, rows in enumerate(inputs)]
+    if distinct:
+        placed = [rows.repartition(*keys, "_cell").distinct() for rows in placed]
+    joined = placed[0]
+    for child, axis in zip(placed[1:], axes[1:]):
         # A broadcast child would leave all cells of a key in the task that read its parent row.
-        joined = joined.join(placed.withColumn("_found", F.lit(True)).hint("merge"), [*keys, "_cell"], "left")
+        marked = child.drop(*axes).withColumn("_found", F.lit(True)).hint("merge")
         # A sliced child has rows for the key, so an empty slice of it must not count as "no match".
-        joined = joined.where(F.col("_found").isNotNull() | (F.col(axes[position]) == 1)).drop("_found")
+        joined = joined.join(marked, [*keys, "_cell"], "left").where(f"_found OR {axis} = 1").drop("_found")
     return joined.drop("_cell", *axes)
 
 
@@ -53,13 +62,10 @@ def _grids(inputs: Sequence[DataFrame], keys: Sequence[str], axes: Sequence[str]
     """The slices per input of the heaviest keys. Any key beyond the limit is lighter than an average partition."""
     spark = inputs[0].sparkSession
     max_cells = _CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = stack(
-        rows.where(all_present(keys)).select(*keys, F.lit(position).alias("_input"))
-        for position, rows in enumerate(inputs)
-    )
-    sizes = [F.greatest(F.count_if(F.col("_input") == at), F.lit(1)).alias(axis) for at, axis in enumerate(axes)]
+    tagged = stack_named({axis: rows.select(*keys) for axis, rows in zip(axes, inputs)}, "_axis")
+    sizes = [F.expr(f"greatest(count_if(_axis = '{axis}'), 1) AS {axis}") for axis in axes]
     output_rows = prod(F.col(axis).cast("double") for axis in axes)
-    heavy = tagged.groupBy(*keys).agg(*sizes).where(output_rows > rows_per_cell)
+    heavy = tagged.where(all_present(keys)).groupBy(*keys).agg(*sizes).where(output_rows > rows_per_cell)
     heaviest = heavy.orderBy(output_rows.desc()).limit(min(max_cells, _MAX_HOT_KEYS)).collect()
     grids = [(*row[: len(keys)], *_slice_counts(row[len(keys) :], rows_per_cell, max_cells)) for row in heaviest]
     fields = [*(tagged.schema[key] for key in keys), *(StructField(axis, IntegerType()) for axis in axes)]
@@ -76,18 +82,18 @@ def _slice_counts(sizes: Sequence[int], rows_per_cell: int, max_cells: int) -> l
 
 
 def _place(rows: DataFrame, grids: DataFrame, keys: Sequence[str], axes: Sequence[str], position: int) -> DataFrame:
-    """Copy each row to the cells of its slice. A key without a grid has one cell."""
+    """Copy each row to the cells of its slice. A key without a grid has one cell; null keys go anywhere."""
     # The partition number parts identical rows; unlike a random number, it is the same when a task is run again.
-    scatter = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
-    own = F.col(axes[position])
-    lower = prod(map(F.col, axes[:position]), start=F.lit(1))
-    higher = prod(map(F.col, axes[position + 1 :]), start=F.lit(1))
-    below = F.col("_copy") % lower
-    cell = below + F.when(own > 1, F.pmod(scatter, own)).otherwise(0) * lower + (F.col("_copy") - below) * own
+    scatter = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
+    own = axes[position]
+    lower, higher = (" * ".join(["1", *others]) for others in (axes[:position], axes[position + 1 :]))
+    # A cell's number has one digit per axis. The row's slice is its own digit, and its copies count through the rest.
+    own_slice = f"if({own} > 1, pmod({scatter}, {own}), 0)"
+    cell = f"_copy % ({lower}) + ({own_slice} + _copy div ({lower}) * {own}) * {lower}"
     return (
         rows.join(grids, list(keys), "left")
         .fillna(1, list(axes))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), lower * higher - 1)))
-        .withColumn("_cell", F.when(all_present(keys), cell).otherwise(scatter))
+        .selectExpr("*", f"explode(sequence(0, {lower} * {higher} - 1)) AS _copy")
+        .withColumn("_cell", F.when(all_present(keys), F.expr(cell)).otherwise(F.expr(scatter)))
         .drop("_copy")
     )

@@ -5,11 +5,11 @@ A document is a `doc_no`, ignoring case, accents and trailing spaces. A notice i
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallkit.functions.collation import comparison_key
-from recallkit.functions.parsing import business_number
+from recallkit.functions.parsing import digits, is_business_number
 from recallkit.functions.text import as_text
 from recallkit.operators.rows import all_present, stack_named
 from recallkit.schemas import COMPANY, INSPECTION, REQUIRED_PRODUCT_COLUMNS
@@ -38,8 +38,7 @@ def with_document(rows: DataFrame) -> DataFrame:
 def on_documents(rows: DataFrame) -> DataFrame:
     """The rows that have a `doc_no`, with their `document`."""
     keyed = with_document(rows.where(F.col("doc_no").isNotNull()))
-    # Known not to be null, the key is not computed a second time for the null check of a join.
-    return keyed.withColumn("document", F.coalesce("document", F.lit("")))
+    return keyed.withColumn("document", _never_null(F.col("document")))
 
 
 def on_notices(rows: DataFrame) -> DataFrame:
@@ -54,7 +53,8 @@ def complete_products(product: DataFrame) -> DataFrame:
 
 def registered_businesses(company: DataFrame) -> DataFrame:
     """The company rows with a usable registration number, whose ten digits are added as `business_no`."""
-    return company.withColumn("business_no", business_number("bzenty_brno")).where(F.col("business_no").isNotNull())
+    registration = F.col("bzenty_brno")
+    return company.where(is_business_number(registration)).withColumn("business_no", _never_null(digits(registration)))
 
 
 def business_documents(company: DataFrame) -> DataFrame:
@@ -75,3 +75,8 @@ def with_fan_out(notices: DataFrame, tables: RecallTables) -> DataFrame:
     fan_out = F.greatest("inspection_rows", F.lit(1)) * F.greatest("company_rows", F.lit(1))
     counted = notices.join(counts, NOTICE_KEY, "left").fillna(0, ["inspection_rows", "company_rows"])
     return counted.withColumn("fan_out", fan_out)
+
+
+def _never_null(key: Column) -> Column:
+    """Tell Spark that a key is present, so that it is not computed a second time for the null check of a join."""
+    return F.coalesce(key, F.lit(""))

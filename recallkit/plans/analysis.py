@@ -25,17 +25,12 @@ def analysis_rows(tables: RecallTables, columns: Sequence[str] = ANALYSIS_COLUMN
     Only `columns` are read and shuffled. Besides analysis columns, they may name any column that just one
     of the three tables has.
     """
-    code = as_text(tables.product, "rtrvl_rsn_cd")
-    keyed = {
-        PRODUCT: with_document(complete_products(tables.product)).withColumns(
-            {"is_hazardous": hazard_flag(code), "risk_grade": risk_grade(code)}
-        ),
-        INSPECTION: on_notices(tables.inspection),
-        COMPANY: on_notices(tables.company),
-    }
-    numbered_cycles = all(isinstance(rows.schema["doc_cycl"].dataType, IntegralType) for rows in tables)
-    product, *children = (_join_input(name, _with_cycle(rows, numbered_cycles), columns) for name, rows in keyed.items())
-    return left_join_all(product, children, _JOIN_KEY).select(*columns)
+    return _joined(tables, columns, distinct=False)
+
+
+def distinct_analysis_rows(tables: RecallTables, columns: Sequence[str]) -> DataFrame:
+    """The exactly distinct values of some analysis columns, found without building the repeats."""
+    return _joined(tables, columns, distinct=True).distinct()
 
 
 def store_analysis(zone: Zone, tables: RecallTables) -> DataFrame:
@@ -49,6 +44,20 @@ def export_analysis(zone: Zone, analysis: DataFrame) -> str:
         return export_json_lines(change, ANALYSIS, project(analysis, KOREAN_LABELS))
 
 
+def _joined(tables: RecallTables, columns: Sequence[str], distinct: bool) -> DataFrame:
+    code = as_text(tables.product, "rtrvl_rsn_cd")
+    keyed = {
+        PRODUCT: with_document(complete_products(tables.product)).withColumns(
+            {"is_hazardous": hazard_flag(code), "risk_grade": risk_grade(code)}
+        ),
+        INSPECTION: on_notices(tables.inspection),
+        COMPANY: on_notices(tables.company),
+    }
+    numbered = all(isinstance(rows.schema["doc_cycl"].dataType, IntegralType) for rows in tables)
+    product, *children = (_join_input(name, _with_cycle(rows, numbered), columns) for name, rows in keyed.items())
+    return left_join_all(product, children, _JOIN_KEY, distinct).select(*columns)
+
+
 def _with_cycle(rows: DataFrame, numbered: bool) -> DataFrame:
     """Workbooks may give `doc_cycl` a different type in each table; it is then compared as text."""
     if numbered:

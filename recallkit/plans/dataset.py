@@ -10,7 +10,7 @@ from recallkit.functions.text import as_text
 from recallkit.functions.times import instant
 from recallkit.operators.notices import RecallTables
 from recallkit.operators.rows import all_present, distinct_collated
-from recallkit.plans.analysis import analysis_rows
+from recallkit.plans.analysis import distinct_analysis_rows
 from recallkit.schemas import DATASET, DATASET_SCHEMA
 from recallkit.storage.identity import append_with_ids
 from recallkit.storage.zone import Change, Zone
@@ -43,19 +43,24 @@ EXAMPLE_COLUMNS = ["input_data", "output_text"]
 _SENTENCE_INPUTS = ("test_item", "test_result", "recall_action")
 
 
-def usable_cases(analysis: DataFrame) -> DataFrame:
-    """The `CASE_COLUMNS` of the analysis rows that say enough to learn from."""
-    return analysis.where(all_present(["test_result", "product_name", "origin_country"])).select(*CASE_COLUMNS)
+def distinct_cases(analysis: DataFrame) -> DataFrame:
+    """One row per usable case of an analysis table, ignoring case, accents and trailing spaces."""
+    # Exact repeats go first, by hashing, so that the costlier comparison sees each spelling only once.
+    return distinct_collated(_usable(analysis).distinct())
 
 
-def distinct_cases(analysis: DataFrame) -> DataFrame:
-    """One row per usable case, ignoring case, accents and trailing spaces."""
-    return distinct_collated(usable_cases(analysis))
+def exact_cases(tables: RecallTables) -> DataFrame:
+    """One row per exactly distinct usable case, straight from the raw tables."""
+    return _usable(distinct_analysis_rows(tables, CASE_COLUMNS))
 
 
 def cases_of(tables: RecallTables) -> DataFrame:
     """The `distinct_cases` straight from the raw tables, for when no analysis table is stored."""
-    return distinct_cases(analysis_rows(tables, CASE_COLUMNS))
+    return distinct_collated(exact_cases(tables))
+
+
+def _usable(analysis: DataFrame) -> DataFrame:
+    return analysis.where(all_present(["test_result", "product_name", "origin_country"])).select(*CASE_COLUMNS)
 
 
 def example_columns(cases: DataFrame) -> list[Column]:
@@ -66,7 +71,7 @@ def example_columns(cases: DataFrame) -> list[Column]:
 def worded_tests(tables: RecallTables) -> DataFrame:
     """Each exactly distinct test item, result and recall action of the analysis, with its sentence."""
     # Businesses only repeat analysis rows, so the distinct ones can be found without them.
-    tests = analysis_rows(tables._replace(company=tables.company.limit(0)), _SENTENCE_INPUTS).distinct()
+    tests = distinct_analysis_rows(tables._replace(company=tables.company.limit(0)), _SENTENCE_INPUTS)
     return tests.select("*", _sentence(tests))
 
 

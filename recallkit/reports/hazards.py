@@ -72,19 +72,12 @@ def cofailing_tests(inspection: DataFrame, min_documents: int = 5, one_in: int =
     return sets.toDF("test_items", "documents").withColumn("support", F.try_divide("documents", F.lit(documents)))
 
 
-def limit_ratios(inspection: DataFrame) -> DataFrame:
-    """(test_item, ratio) of each test whose limit and result are positive numbers in one unit; above 1 is a breach."""
-    spec, result = (F.replace(name, F.lit(" ")) for name in ("icpt_insp_spcfct_cn", "icpt_insp_rslt_cn"))
-    parsed = inspection.where(spec.endswith(AT_MOST) | spec.endswith(AT_LEAST)).select(
-        F.col("icpt_insp_artcl_cn").alias("test_item"),
-        spec.endswith(AT_MOST).alias("is_maximum"),
-        leading_number(spec).alias("limit"),
-        leading_number(result).alias("found"),
-        (_unit(spec, f"{AT_MOST}|{AT_LEAST}") == _unit(result, DETECTED)).alias("same_unit"),
-    )
-    limit, found = F.col("limit"), F.col("found")
-    ratio = F.when(F.col("is_maximum"), F.try_divide(found, limit)).otherwise(F.try_divide(limit, found))
-    return parsed.select("test_item", F.when(F.col("same_unit") & (limit > 0) & (found > 0), ratio).alias("ratio"))
+def limit_ratio(spec: Column, result: Column) -> Column:
+    """How far a result is from its limit, above 1 being a breach; null unless both are positive and in one unit."""
+    spec, result = (F.replace(text, F.lit(" ")) for text in (spec, result))
+    limit, found = leading_number(spec), leading_number(result)
+    comparable = (limit > 0) & (found > 0) & (_unit(spec, f"{AT_MOST}|{AT_LEAST}") == _unit(result, DETECTED))
+    return F.when(comparable, F.when(spec.endswith(AT_MOST), found / limit).when(spec.endswith(AT_LEAST), limit / found))
 
 
 def _unit(quantity: Column, closing_words: str) -> Column:
@@ -94,9 +87,11 @@ def _unit(quantity: Column, closing_words: str) -> Column:
 
 def limit_exceedance(inspection: DataFrame) -> DataFrame:
     """How often, and by how much, each test item misses its limit. The median is exact."""
-    # As a struct, the null item joins like any other.
-    ratios = limit_ratios(inspection).groupBy(F.struct("test_item").alias("item"), "ratio")
-    counted = materialize(ratios.agg(F.count("ratio").alias("copies")).where("copies > 0"))
+    # As a struct, the null item joins like any other. Equal texts are counted first, and then parsed only once.
+    item = F.struct(F.col("icpt_insp_artcl_cn").alias("test_item")).alias("item")
+    spec, result = F.col("icpt_insp_spcfct_cn"), F.col("icpt_insp_rslt_cn")
+    ratios = inspection.groupBy(item, spec, result).count().withColumn("ratio", limit_ratio(spec, result))
+    counted = materialize(ratios.groupBy("item", "ratio").agg(F.sum("count").alias("copies"))).dropna(subset="ratio")
     items = counted.groupBy("item").agg(
         F.sum("copies").alias("measured_rows"),
         F.sum(F.when(F.col("ratio") > 1, F.col("copies")).otherwise(0)).alias("violations"),

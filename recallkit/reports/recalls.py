@@ -1,5 +1,7 @@
 """Reports about the notices themselves: by type, origin, grade and time."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,21 +49,32 @@ def risk_cube(product: DataFrame) -> DataFrame:
     dimensions = {"prdct_type_nm": "product_type", "plor_nm": "origin_country"}
     used = complete_products(product).withColumnsRenamed(dimensions)
     keys = {f"{name}_key": comparison_key(name) for name in dimensions.values()}
-    cube = (
-        with_document(used)
-        .withColumns(keys | {"risk_grade": risk_grade(F.col("rtrvl_rsn_cd"))})
-        .cube(*keys, "risk_grade")
-        .agg(
-            F.count("*").alias("product_rows"),
-            F.count("rtrvl_rsn_cd").alias("hazardous_rows"),
-            F.count_distinct("document").alias("documents"),
-        )
-    )
+    keys["risk_grade"] = risk_grade(F.col("rtrvl_rsn_cd"))
+    counts = {"product_rows": F.count("*"), "hazardous_rows": F.count("rtrvl_rsn_cd")}
+    facts = with_document(used).withColumns(keys).groupBy("document", *keys)
+    cube = _cube_by_document(facts.agg(*(count.alias(name) for name, count in counts.items())), list(keys), list(counts))
     for name in dimensions.values():
         cube = cube.join(sum_by_group(used, name), f"{name}_key", "left")
     return cube.select(*dimensions.values(), "risk_grade", "product_rows", "hazardous_rows", "documents")
 
 
+def _cube_by_document(facts: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Cube rows that are unique per document and keys, summing `measures` and counting distinct `documents`.
+
+    `cube` with a distinct count would shuffle each document once per subset of the keys. Here its rows are
+    brought together first, so that they are spread over the subsets and counted inside one task.
+    """
+    subsets = [
+        F.struct(*((F.col(key) if key in kept else F.lit(None)).alias(key) for key in keys))
+        for size in range(len(keys) + 1)
+        for kept in combinations(keys, size)
+    ]
+    sums = [F.sum(name).alias(name) for name in measures]
+    cells = facts.repartition("document").select("document", F.inline(F.array(*subsets)), *measures)
+    per_document = cells.groupBy("document", *keys).agg(*sums)
+    return per_document.groupBy(*keys).agg(*sums, F.count("document").alias("documents"))
+
+
 def monthly_counts(product: DataFrame) -> DataFrame:
     """The product rows per grade and month of notification, for the months that have any."""
     month = F.trunc(F.col("ntfctn_dt").cast("date"), "month").alias("month_start")

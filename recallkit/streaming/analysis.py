@@ -12,7 +12,7 @@ from recallkit.functions.times import Clock, system_clock
 from recallkit.operators.notices import NOTICE_KEY, SPELLED_KEY, RecallTables, on_notices
 from recallkit.operators.rows import stack, stack_named
 from recallkit.plans.analysis import analysis_rows
-from recallkit.plans.dataset import CASE_COLUMNS, append_examples, usable_cases
+from recallkit.plans.dataset import CASE_COLUMNS, append_examples, exact_cases
 from recallkit.plans.load import recall_tables
 from recallkit.schemas import ANALYSIS, ANALYSIS_COLUMNS, COMPANY, DATASET, INSPECTION, PRODUCT, RAW_SCHEMAS
 from recallkit.storage.scratch import staged
@@ -72,8 +72,7 @@ def maintain_dataset(
     """
 
     def apply(change: Change, tests: DataFrame) -> None:
-        cases = usable_cases(analysis_rows(tables._replace(inspection=tests), CASE_COLUMNS))
-        marked = cases.distinct().withColumn("case", fingerprint(CASE_COLUMNS))
+        marked = exact_cases(tables._replace(inspection=tests)).withColumn("case", fingerprint(CASE_COLUMNS))
         change.ensure(SEEN_CASES, marked.select("case").schema)
         with staged(marked.join(change.read(SEEN_CASES), "case", "left_anti")) as unseen:
             append_examples(change, unseen.drop("case"), clock())

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise
 
 import pytest
@@ -33,7 +34,9 @@ def test_sliced_joins_equal_plain_left_joins(spark, rows_per_cell, copies):
     first = keyed(spark, "a", {"all": 11, "first": 300, "parent": 1, "orphan": 99, None: 50}, copies)
     second = keyed(spark, "b", {"all": 7, "second": 200, "parent": 2, "orphan": 99, None: 5}, copies)
     expected = parent.join(first, "key", "left").join(second, "key", "left")
-    assert_same_rows(left_join_all(parent, [first, second], ["key"], rows_per_cell), expected)
+    join = partial(left_join_all, parent, [first, second], ["key"], rows_per_cell=rows_per_cell)
+    assert_same_rows(join(), expected)
+    assert_same_rows(join(distinct=True).distinct(), expected.distinct())
 
 
 @pytest.mark.parametrize(
