@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from recallkit.functions.text import quoted
 from recallkit.operators.rows import all_present, stack_named
-from recallkit.session import small_frame
+from recallkit.session import shuffle_partitions, small_frame
 from recallkit.storage.scratch import materialize
 
 ROWS_PER_CELL = 25_000
@@ -30,7 +30,7 @@ def left_join_all(
     parent: DataFrame,
     children: Sequence[DataFrame],
     keys: Sequence[str],
-    distinct: bool = False,
+    drop_repeats: bool = False,
     rows_per_cell: int = ROWS_PER_CELL,
 ) -> DataFrame:
     """Left-join each child to the parent on `keys`. Null keys never match, and repeated keys multiply.
@@ -40,36 +40,46 @@ def left_join_all(
     grid with one axis per input. Each row picks one slice of its own axis and is copied along the others;
     every combination of rows then meets in exactly one cell. All joins share one shuffle, on key and cell.
 
-    A caller that only wants the `distinct` combinations has the repeats in each cell dropped before they
-    multiply, but must still remove those that come from different cells.
+    `drop_repeats` is for callers that go on to take distinct rows: equal rows of one cell then count once,
+    before they multiply. Equal combinations from different cells remain.
     """
     inputs = [parent, *(child.where(all_present(keys)) for child in children)]
     axes = [f"_slices{position}" for position in range(len(inputs))]
-    grids = F.broadcast(_grids(inputs, keys, axes, rows_per_cell))
-    placed = [_place(rows, grids, keys, axes, position) for position, rows in enumerate(inputs)]
-    if distinct:
-        placed = [rows.repartition(*keys, "_cell").distinct() for rows in placed]
+    partitions = shuffle_partitions(parent.sparkSession)
+    grids = _heavy_key_grids(inputs, keys, rows_per_cell, max_cells=_CELLS_PER_PARTITION * partitions)
+
+    schema = StructType([*(parent.schema[key] for key in keys), *(StructField(axis, IntegerType()) for axis in axes)])
+    layout = F.broadcast(small_frame(parent.sparkSession, [(*key, *slices) for key, slices in grids.items()], schema))
+    placed = [_place(rows, layout, keys, axes, position) for position, rows in enumerate(inputs)]
+    cell_key = [*keys, "_cell"]
+    if sum(map(prod, grids.values())) >= partitions:
+        # Left to itself, Spark would merge the cells again, because it sizes tasks by their input.
+        placed = [rows.repartition(partitions, *cell_key) for rows in placed]
+    elif drop_repeats:
+        placed = [rows.repartition(*cell_key) for rows in placed]
+    if drop_repeats:
+        placed = [rows.distinct() for rows in placed]
+
     joined = placed[0]
     for child, axis in zip(placed[1:], axes[1:]):
         # A broadcast child would leave all cells of a key in the task that read its parent row.
         marked = child.drop(*axes).withColumn("_found", F.lit(True)).hint("merge")
         # A sliced child has rows for the key, so an empty slice of it must not count as "no match".
-        joined = joined.join(marked, [*keys, "_cell"], "left").where(f"_found OR {axis} = 1").drop("_found")
+        joined = joined.join(marked, cell_key, "left").where(f"_found OR {axis} = 1").drop("_found")
     return joined.drop("_cell", *axes)
 
 
-def _grids(inputs: Sequence[DataFrame], keys: Sequence[str], axes: Sequence[str], rows_per_cell: int) -> DataFrame:
+def _heavy_key_grids(
+    inputs: Sequence[DataFrame], keys: Sequence[str], rows_per_cell: int, max_cells: int
+) -> dict[tuple, list[int]]:
     """The slices per input of the heaviest keys. Any key beyond the limit is lighter than an average partition."""
-    spark = inputs[0].sparkSession
-    max_cells = _CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = stack_named({axis: rows.select(*keys) for axis, rows in zip(axes, inputs)}, "_axis")
-    sizes = [F.expr(f"greatest(count_if(_axis = '{axis}'), 1) AS {axis}") for axis in axes]
-    output_rows = prod(F.col(axis).cast("double") for axis in axes)
-    heavy = tagged.where(all_present(keys)).groupBy(*keys).agg(*sizes).where(output_rows > rows_per_cell)
+    sizes = [f"rows{position}" for position in range(len(inputs))]
+    tagged = stack_named({size: rows.select(*keys) for size, rows in zip(sizes, inputs)}, "_input")
+    counts = [F.expr(f"greatest(count_if(_input = '{size}'), 1) AS {size}") for size in sizes]
+    output_rows = prod(F.col(size).cast("double") for size in sizes)
+    heavy = tagged.where(all_present(keys)).groupBy(*keys).agg(*counts).where(output_rows > rows_per_cell)
     heaviest = heavy.orderBy(output_rows.desc()).limit(min(max_cells, _MAX_HOT_KEYS)).collect()
-    grids = [(*row[: len(keys)], *_slice_counts(row[len(keys) :], rows_per_cell, max_cells)) for row in heaviest]
-    fields = [*(tagged.schema[key] for key in keys), *(StructField(axis, IntegerType()) for axis in axes)]
-    return small_frame(spark, grids, StructType(fields))
+    return {row[: len(keys)]: _slice_counts(row[len(keys) :], rows_per_cell, max_cells) for row in heaviest}
 
 
 def _slice_counts(sizes: Sequence[int], rows_per_cell: int, max_cells: int) -> list[int]:
@@ -81,19 +91,19 @@ def _slice_counts(sizes: Sequence[int], rows_per_cell: int, max_cells: int) -> l
     return slices
 
 
-def _place(rows: DataFrame, grids: DataFrame, keys: Sequence[str], axes: Sequence[str], position: int) -> DataFrame:
+def _place(rows: DataFrame, layout: DataFrame, keys: Sequence[str], axes: Sequence[str], position: int) -> DataFrame:
     """Copy each row to the cells of its slice. A key without a grid has one cell; null keys go anywhere."""
     # The partition number parts identical rows; unlike a random number, it is the same when a task is run again.
-    scatter = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
-    own = axes[position]
-    lower, higher = (" * ".join(["1", *others]) for others in (axes[:position], axes[position + 1 :]))
+    scatter = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    slices, copy = F.col(axes[position]), F.col("_copy")
+    lower, higher = (prod(map(F.col, others), start=F.lit(1)) for others in (axes[:position], axes[position + 1 :]))
     # A cell's number has one digit per axis. The row's slice is its own digit, and its copies count through the rest.
-    own_slice = f"if({own} > 1, pmod({scatter}, {own}), 0)"
-    cell = f"_copy % ({lower}) + ({own_slice} + _copy div ({lower}) * {own}) * {lower}"
+    own_slice = F.when(slices > 1, F.pmod(scatter, slices)).otherwise(0)
+    cell = copy % lower + (own_slice + F.floor(copy / lower) * slices) * lower
     return (
-        rows.join(grids, list(keys), "left")
+        rows.join(layout, list(keys), "left")
         .fillna(1, list(axes))
-        .selectExpr("*", f"explode(sequence(0, {lower} * {higher} - 1)) AS _copy")
-        .withColumn("_cell", F.when(all_present(keys), F.expr(cell)).otherwise(F.expr(scatter)))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), lower * higher - 1)))
+        .withColumn("_cell", F.when(all_present(keys), cell).otherwise(scatter))
         .drop("_copy")
     )

@@ -46,6 +46,11 @@ def on_notices(rows: DataFrame) -> DataFrame:
     return on_documents(rows.where(F.col("doc_cycl").isNotNull()))
 
 
+def of_notices(rows: DataFrame, notices: DataFrame) -> DataFrame:
+    """The rows that belong to some notices. Store those first: if they are few, the rows are then not shuffled."""
+    return on_notices(rows).join(notices, NOTICE_KEY, "left_semi")
+
+
 def complete_products(product: DataFrame) -> DataFrame:
     """The product rows that enter the analysis."""
     return product.where(all_present(REQUIRED_PRODUCT_COLUMNS))

@@ -22,12 +22,6 @@ def project(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for old, new in names.items()))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than cores; a large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

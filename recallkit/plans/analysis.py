@@ -19,18 +19,25 @@ from recallkit.storage.zone import Zone
 _JOIN_KEY = ["document", "cycle"]
 
 
-def analysis_rows(tables: RecallTables, columns: Sequence[str] = ANALYSIS_COLUMNS) -> DataFrame:
+def analysis_rows(
+    tables: RecallTables,
+    columns: Sequence[str] = ANALYSIS_COLUMNS,
+    joined: Sequence[str] = (INSPECTION, COMPANY),
+    drop_repeats: bool = False,
+) -> DataFrame:
     """Join and grade. A product row with m tests and n businesses gives max(m, 1) × max(n, 1) rows.
 
     Only `columns` are read and shuffled. Besides analysis columns, they may name any column that just one
-    of the three tables has.
+    of the tables has. `joined` names the tables to join to the products. A caller that goes on to take
+    distinct rows can set `drop_repeats`, so that most repeats are never built.
     """
-    return _joined(tables, columns, distinct=False)
-
-
-def distinct_analysis_rows(tables: RecallTables, columns: Sequence[str]) -> DataFrame:
-    """The exactly distinct values of some analysis columns, found without building the repeats."""
-    return _joined(tables, columns, distinct=True).distinct()
+    code = as_text(tables.product, "rtrvl_rsn_cd")
+    graded = {"is_hazardous": hazard_flag(code), "risk_grade": risk_grade(code)}
+    keyed = {PRODUCT: with_document(complete_products(tables.product)).withColumns(graded)}
+    keyed |= {name: on_notices(tables.by_name()[name]) for name in joined}
+    numbered = all(isinstance(rows.schema["doc_cycl"].dataType, IntegralType) for rows in tables)
+    product, *children = (_join_input(name, _with_cycle(rows, numbered), columns) for name, rows in keyed.items())
+    return left_join_all(product, children, _JOIN_KEY, drop_repeats).select(*columns)
 
 
 def store_analysis(zone: Zone, tables: RecallTables) -> DataFrame:
@@ -44,20 +51,6 @@ def export_analysis(zone: Zone, analysis: DataFrame) -> str:
         return export_json_lines(change, ANALYSIS, project(analysis, KOREAN_LABELS))
 
 
-def _joined(tables: RecallTables, columns: Sequence[str], distinct: bool) -> DataFrame:
-    code = as_text(tables.product, "rtrvl_rsn_cd")
-    keyed = {
-        PRODUCT: with_document(complete_products(tables.product)).withColumns(
-            {"is_hazardous": hazard_flag(code), "risk_grade": risk_grade(code)}
-        ),
-        INSPECTION: on_notices(tables.inspection),
-        COMPANY: on_notices(tables.company),
-    }
-    numbered = all(isinstance(rows.schema["doc_cycl"].dataType, IntegralType) for rows in tables)
-    product, *children = (_join_input(name, _with_cycle(rows, numbered), columns) for name, rows in keyed.items())
-    return left_join_all(product, children, _JOIN_KEY, distinct).select(*columns)
-
-
 def _with_cycle(rows: DataFrame, numbered: bool) -> DataFrame:
     """Workbooks may give `doc_cycl` a different type in each table; it is then compared as text."""
     if numbered:

@@ -10,8 +10,8 @@ from recallkit.functions.text import as_text
 from recallkit.functions.times import instant
 from recallkit.operators.notices import RecallTables
 from recallkit.operators.rows import all_present, distinct_collated
-from recallkit.plans.analysis import distinct_analysis_rows
-from recallkit.schemas import DATASET, DATASET_SCHEMA
+from recallkit.plans.analysis import analysis_rows
+from recallkit.schemas import DATASET, DATASET_SCHEMA, INSPECTION
 from recallkit.storage.identity import append_with_ids
 from recallkit.storage.zone import Change, Zone
 
@@ -49,14 +49,14 @@ def distinct_cases(analysis: DataFrame) -> DataFrame:
     return distinct_collated(_usable(analysis).distinct())
 
 
-def exact_cases(tables: RecallTables) -> DataFrame:
-    """One row per exactly distinct usable case, straight from the raw tables."""
-    return _usable(distinct_analysis_rows(tables, CASE_COLUMNS))
-
-
 def cases_of(tables: RecallTables) -> DataFrame:
     """The `distinct_cases` straight from the raw tables, for when no analysis table is stored."""
-    return distinct_collated(exact_cases(tables))
+    return distinct_collated(_usable(analysis_rows(tables, CASE_COLUMNS, drop_repeats=True)))
+
+
+def exact_cases(tables: RecallTables) -> DataFrame:
+    """One row per exactly distinct usable case, straight from the raw tables."""
+    return _usable(analysis_rows(tables, CASE_COLUMNS, drop_repeats=True)).distinct()
 
 
 def _usable(analysis: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def example_columns(cases: DataFrame) -> list[Column]:
 def worded_tests(tables: RecallTables) -> DataFrame:
     """Each exactly distinct test item, result and recall action of the analysis, with its sentence."""
     # Businesses only repeat analysis rows, so the distinct ones can be found without them.
-    tests = distinct_analysis_rows(tables._replace(company=tables.company.limit(0)), _SENTENCE_INPUTS)
+    tests = analysis_rows(tables, _SENTENCE_INPUTS, joined=[INSPECTION], drop_repeats=True).distinct()
     return tests.select("*", _sentence(tests))
 
 

@@ -1,5 +1,6 @@
 """The load: fill the raw zone, copy it to the analysis zone, rebuild the analysis and append the examples."""
 
+import logging
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -11,6 +12,8 @@ from recallkit.plans.dataset import append_examples, distinct_cases
 from recallkit.schemas import ANALYSIS, LOAD_PROCESS, RAW_SCHEMAS
 from recallkit.storage.zone import Change, Zone
 
+log = logging.getLogger(__name__)
+
 
 class Zones(NamedTuple):
     """The raw zone holds the tables as delivered. The analysis zone holds their copies and all that is derived."""
@@ -39,7 +42,9 @@ def run_load(
     """
     with audited(zones.analysis, LOAD_PROCESS, clock, ticket) as run:
         fill_raw_zone(zones.raw)
+        raw = recall_tables(zones.raw)
         with zones.analysis.change() as change:
-            copy_tables(zones.raw, change)
-            change.replace(ANALYSIS, analysis_rows(recall_tables(change)))
-        return append_examples(run.change, distinct_cases(change.read(ANALYSIS)), clock())
+            change.replace_all({ANALYSIS: analysis_rows(raw), **raw.by_name()})
+        appended = append_examples(run.change, distinct_cases(change.read(ANALYSIS)), clock())
+    log.info("the load appended %d examples", appended)
+    return appended

@@ -47,8 +47,7 @@ def risk_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete notice with each of its failed tests, before the businesses multiply the rows."""
-    tables = read_recalls(spark, data_dir)
-    return analysis_rows(tables._replace(company=tables.company.limit(0)), [*_NOTICE_COLUMNS, *_TEST_COLUMNS])
+    return analysis_rows(read_recalls(spark, data_dir), [*_NOTICE_COLUMNS, *_TEST_COLUMNS], joined=[INSPECTION])
 
 
 def join_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +155,8 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recall_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "recall_product").select(*SPELLED_KEY, F.col("rtrvl_rsn_cd").alias("recall_code"))
+    product = read_table(spark, data_dir, "recall_product")
+    return product.select(*SPELLED_KEY, F.col("rtrvl_rsn_cd").alias("recall_code"))
 
 
 def _tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recallkit.operators.rows import stack
 from recallkit.schemas import FILES_SCHEMA
+from recallkit.session import shuffle_partitions
 
 type Fetcher = Callable[[DataFrame], DataFrame]
 
@@ -26,6 +28,7 @@ MISSING = "missing"
 HTTP_ERROR = "http_error"
 
 _FILES_PER_TASK = 128
+_TASKS_PER_CORE = 8
 _ATTEMPTS = 3
 _PAUSE_SECONDS = 2
 _TIMEOUT_SECONDS = 30
@@ -37,13 +40,30 @@ class DeliveryError(RuntimeError):
 
 def from_archive(files: DataFrame) -> Fetcher:
     """A fetcher that answers from a table of (uri, http_status, content) with one row per uri."""
-    return lambda listing: _spread(listing).join(files.select(*FILES_SCHEMA.names), "uri", "left")
+
+    def fetch(listing: DataFrame) -> DataFrame:
+        # Unlike an outer join, this lets Spark send a short listing to the files, so that unlisted ones never move.
+        found = listing.join(files.select(*FILES_SCHEMA.names), "uri")
+        absent = listing.join(files, "uri", "left_anti")
+        return stack([found, absent]).repartition(file_tasks(listing))
+
+    return fetch
 
 
 def download(listing: DataFrame) -> DataFrame:
     """A fetcher for HTTP(S) URLs, and for paths and file-system URIs that every executor can reach."""
     answered = StructType([*listing.schema, FILES_SCHEMA["http_status"], FILES_SCHEMA["content"]])
-    return _spread(listing).mapInArrow(_download_batches, answered)
+    return listing.repartition(file_tasks(listing)).mapInArrow(_download_batches, answered)
+
+
+def file_tasks(files: DataFrame) -> int:
+    """How many tasks should share rows that each stand for a file.
+
+    Spark would go by their bytes, which say little: a uri is tiny, and a packed workbook is slow to decode.
+    """
+    count, cores = files.count(), files.sparkSession.sparkContext.defaultParallelism
+    most = max(_TASKS_PER_CORE * cores, shuffle_partitions(files.sparkSession))
+    return max(1, min(count, cores), min(ceil(count / _FILES_PER_TASK), most))
 
 
 def fetch_problem() -> Column:
@@ -71,13 +91,6 @@ def snapshot_listing(manifest: DataFrame, snapshot_id: int | None = None) -> Dat
     return manifest.where(F.col("snapshot_id") == snapshot_id).select("table_name", "uri")
 
 
-def _spread(listing: DataFrame) -> DataFrame:
-    """A listing is tiny next to the files behind it, so its tasks are sized by the number of files."""
-    files = listing.count()
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(max(1, min(files, cores), ceil(files / _FILES_PER_TASK)), "uri")
-
-
 def _download_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for position, uri in enumerate(batch["uri"].to_pylist()):

@@ -25,6 +25,10 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this location."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

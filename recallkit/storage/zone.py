@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from itertools import takewhile
 from threading import RLock
 from urllib.parse import unquote
 
@@ -25,6 +26,7 @@ from recallkit.session import map_concurrently, small_frame
 from recallkit.storage.files import Folder, NewFolder
 
 _VERSION_FILE = re.compile(r"\d+\.json")
+_SMALL_PART_BYTES = 64 << 20
 _publishing = RLock()
 
 
@@ -87,6 +89,8 @@ class Zone:
         change = Change(self)
         try:
             yield change
+            for name in change.written:
+                change.compact(name)
         except BaseException:
             change.discard()
             raise
@@ -203,11 +207,15 @@ class Change:
         """
         self._delete(name, lambda rows: matching(rows, keys), lambda rows: matching(rows, keys, "left_anti"))
 
-    def compact(self, name: str, max_parts: int = 32) -> None:
-        """Rewrite a table into few files once small appends have split it into more than `max_parts`."""
+    def compact(self, name: str, max_parts: int = 24) -> None:
+        """Merge a table's latest small writes once there are more than `max_parts`; large ones are never rewritten."""
         table = _required(self.table(name), name)
-        if len(table.paths) > max_parts:
-            self.written[name] = replace(table, paths=[self._write(name, self.read(name).hint("rebalance"))])
+        if len(table.paths) <= max_parts:
+            return
+        small = list(takewhile(lambda path: Folder(self.spark, path).size() < _SMALL_PART_BYTES, reversed(table.paths)))
+        if len(small) > max_parts:
+            merged = self._write(name, _scan(self.spark, replace(table, paths=small)).hint("rebalance"))
+            self.written[name] = replace(table, paths=[*table.paths[: -len(small)], merged])
 
     def new_folder(self, name: str) -> str:
         """An unused folder for a write, which is removed again if the change is not published."""

@@ -1,20 +1,21 @@
 """Keep the analysis table and the training dataset current while recall rows arrive."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recallkit.functions.encoding import fingerprint
 from recallkit.functions.times import Clock, system_clock
-from recallkit.operators.notices import NOTICE_KEY, SPELLED_KEY, RecallTables, on_notices
+from recallkit.operators.notices import NOTICE_KEY, SPELLED_KEY, RecallTables, of_notices, on_notices, with_fan_out
 from recallkit.operators.rows import stack, stack_named
 from recallkit.plans.analysis import analysis_rows
 from recallkit.plans.dataset import CASE_COLUMNS, append_examples, exact_cases
 from recallkit.plans.load import recall_tables
-from recallkit.schemas import ANALYSIS, ANALYSIS_COLUMNS, COMPANY, DATASET, INSPECTION, PRODUCT, RAW_SCHEMAS
+from recallkit.schemas import ANALYSIS, ANALYSIS_COLUMNS, DATASET, RAW_SCHEMAS
 from recallkit.storage.scratch import staged
 from recallkit.storage.zone import Change, Zone
 from recallkit.streaming.runner import maintain
@@ -34,32 +35,47 @@ def maintain_analysis(arrivals: RecallTables, zone: Zone, every: str | None = No
 def _apply_arrivals(change: Change, batch: DataFrame) -> None:
     for name, schema in RAW_SCHEMAS.items():
         change.ensure(name, schema)
-    stored = recall_tables(change).by_name()
-    arrived = change.append_all(
-        {name: batch.where(F.col("table_name") == name).select(*schema.names) for name, schema in RAW_SCHEMAS.items()}
-    )
-    keys = stack_named({name: on_notices(rows).select(*NOTICE_KEY) for name, rows in arrived.items()}, "table_name")
-    got_rows = (F.bool_or(F.col("table_name") == child).alias(child) for child in (INSPECTION, COMPANY))
-    with staged(keys.groupBy(*NOTICE_KEY).agg(*got_rows)) as touched:
-        earlier = {name: on_notices(rows).join(touched, NOTICE_KEY, "left_semi") for name, rows in stored.items()}
+    stored = recall_tables(change)
+    parts = {name: batch.where(F.col("table_name") == name).select(*RAW_SCHEMAS[name].names) for name in RAW_SCHEMAS}
+    arrived = RecallTables(**change.append_all(parts))
+    with staged(_touched_notices(arrived)) as touched:
         if change.table(ANALYSIS):
-            with staged(_newly_matched(touched, earlier)) as outdated:
+            with staged(_newly_matched(touched, stored)) as outdated:
                 change.delete_matching(ANALYSIS, outdated)
-        change.append(ANALYSIS, _new_combinations(earlier, arrived))
+        change.append(ANALYSIS, _new_combinations(touched, stored, arrived))
 
 
-def _newly_matched(touched: DataFrame, earlier: dict[str, DataFrame]) -> DataFrame:
+def _touched_notices(arrived: RecallTables) -> DataFrame:
+    """The notices that got rows, with one flag per table that says whether any came from it."""
+    keys = {name: on_notices(rows).select(*NOTICE_KEY) for name, rows in arrived.by_name().items()}
+    got_rows = (F.bool_or(F.col("table_name") == name).alias(name) for name in keys)
+    return stack_named(keys, "table_name").groupBy(*NOTICE_KEY).agg(*got_rows)
+
+
+def _newly_matched(touched: DataFrame, stored: RecallTables) -> DataFrame:
     """The stored notices that get their first test or first business, so that all their rows had a null side."""
-    firsts = stack(touched.where(child).join(earlier[child], NOTICE_KEY, "left_anti") for child in (INSPECTION, COMPANY))
-    return earlier[PRODUCT].join(firsts, NOTICE_KEY, "left_semi").select(*SPELLED_KEY).distinct()
+    counted = with_fan_out(touched, RecallTables(*(of_notices(rows, touched) for rows in stored)))
+    firsts = counted.where("(inspection AND inspection_rows = 0) OR (company AND company_rows = 0)")
+    return of_notices(stored.product, touched).join(firsts, NOTICE_KEY, "left_semi").select(*SPELLED_KEY).distinct()
 
 
-def _new_combinations(earlier: dict[str, DataFrame], arrived: dict[str, DataFrame]) -> DataFrame:
-    """The analysis rows in which at least one arriving row takes part."""
-    flags = {name: f"{name}_arrived" for name in arrived}
-    tables = {name: stack([earlier[name], rows.withColumn(flags[name], F.lit(True))]) for name, rows in arrived.items()}
+def _new_combinations(touched: DataFrame, stored: RecallTables, arrived: RecallTables) -> DataFrame:
+    """The analysis rows in which at least one arriving row takes part.
+
+    A stored row is needed only if its notice got rows from another table. So one more test of a huge notice
+    does not make its earlier tests be joined again.
+    """
+    flags = {name: f"{name}_arrived" for name in RAW_SCHEMAS}
+    tables = {}
+    for name, flag in flags.items():
+        partners = of_notices(stored.by_name()[name], touched.where(_any(other for other in flags if other != name)))
+        tables[name] = stack([partners, arrived.by_name()[name].withColumn(flag, F.lit(True))])
     combinations = analysis_rows(RecallTables(**tables), [*ANALYSIS_COLUMNS, *flags.values()])
-    return combinations.where(reduce(or_, map(F.col, flags.values()))).drop(*flags.values())
+    return combinations.where(_any(flags.values())).drop(*flags.values())
+
+
+def _any(flags: Iterable[str]) -> Column:
+    return reduce(or_, map(F.col, flags))
 
 
 def maintain_dataset(
@@ -72,10 +88,16 @@ def maintain_dataset(
     """
 
     def apply(change: Change, tests: DataFrame) -> None:
-        marked = exact_cases(tables._replace(inspection=tests)).withColumn("case", fingerprint(CASE_COLUMNS))
-        change.ensure(SEEN_CASES, marked.select("case").schema)
-        with staged(marked.join(change.read(SEEN_CASES), "case", "left_anti")) as unseen:
-            append_examples(change, unseen.drop("case"), clock())
-            change.append(SEEN_CASES, unseen.select("case"))
+        with staged(on_notices(tests).select(*NOTICE_KEY).distinct()) as touched:
+            related = RecallTables(of_notices(tables.product, touched), tests, of_notices(tables.company, touched))
+            _append_unseen(change, exact_cases(related), clock)
 
     return maintain(tables.inspection, zone, DATASET, apply, every)
+
+
+def _append_unseen(change: Change, cases: DataFrame, clock: Clock) -> None:
+    marked = cases.withColumn("case", fingerprint(CASE_COLUMNS))
+    change.ensure(SEEN_CASES, marked.select("case").schema)
+    with staged(marked.join(change.read(SEEN_CASES), "case", "left_anti")) as unseen:
+        append_examples(change, unseen.drop("case"), clock())
+        change.append(SEEN_CASES, unseen.select("case"))

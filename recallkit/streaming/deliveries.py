@@ -92,6 +92,7 @@ def ingest_on_arrival(files: DataFrame, zone: Zone, every: str | None = None) ->
 
 
 def _ingest_batch(change: Change, files: DataFrame) -> None:
+    files = files.dropDuplicates(["uri"])
     if change.table(WORKBOOKS):
         files = files.join(change.read(WORKBOOKS), "uri", "left_anti")
     with staged(decode_workbooks(files)) as sheets:

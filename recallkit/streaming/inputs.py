@@ -5,12 +5,16 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from recallkit.sources.tables import read_table, table_path
 from recallkit.storage.scratch import scratch_location
 
-REPLAY_BATCHES = 3
+BACKFILL_BATCHES = 3
+_MAX_ROWS_PER_FILE = 100_000
 
 
-def arriving_files(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below a folder, oldest first, under a declared schema."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
@@ -18,10 +22,14 @@ def arriving_files(spark: SparkSession, folder: str, schema: StructType, files_p
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored table, unchanged, as a stream of several batches in no particular order."""
-    spark = table.sparkSession
-    files_per_batch = ceil(max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism) / batches)
-    folder = scratch_location(spark)
-    table.repartition(batches * files_per_batch).write.parquet(folder)
-    return arriving_files(spark, folder, table.schema, files_per_batch)
+def backfill(spark: SparkSession, data_dir: str, name: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """All rows of an input table, unchanged, as a stream of several batches.
+
+    A batch is made of whole files. A table that has enough of them is read where it lies; any other is cut up first.
+    """
+    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if len(table.inputFiles()) < batches:
+        folder = scratch_location(spark)
+        table.write.option("maxRecordsPerFile", min(ceil(table.count() / batches), _MAX_ROWS_PER_FILE)).parquet(folder)
+        table = spark.read.schema(table.schema).parquet(folder)
+    return arriving_files(spark, folder, table.schema, ceil(len(table.inputFiles()) / batches))

@@ -26,7 +26,11 @@ def maintain_daily_grades(notices: DataFrame, zone: Zone, every: str | None = No
         F.count("rtrvl_rsn_cd").alias("hazardous_rows"),
         F.count_if(~all_present(REQUIRED_PRODUCT_COLUMNS)).alias("rejected_rows"),
     )
-    return maintain(counts, zone, DAILY_GRADES, lambda change, rows: change.replace(DAILY_GRADES, rows), every, "complete")
+
+    def apply(change: Change, all_counts: DataFrame) -> None:
+        change.replace(DAILY_GRADES, all_counts)
+
+    return maintain(counts, zone, DAILY_GRADES, apply, every, "complete")
 
 
 def maintain_current_notices(notices: DataFrame, zone: Zone, every: str | None = None) -> StreamingQuery:
@@ -44,9 +48,10 @@ def _upsert_current(change: Change, notices: DataFrame) -> None:
     cycle = F.col("doc_cycl").cast("bigint")
     preference = [cycle.isNull(), -cycle, latest_first(F.col("ntfctn_dt"))]
     standing = F.struct(*preference, *graded.columns)
-    challengers = first_per_key(on_documents(graded), ["document"], preference)
-    holders = on_documents(change.read(CURRENT_NOTICES)).select("document", standing.alias("holder"))
-    winners = challengers.join(holders, "document", "left").where(F.col("holder").isNull() | (standing < F.col("holder")))
-    with staged(winners.select(*graded.columns, F.col("holder.doc_no").alias("displaced"))) as newer:
-        change.delete_matching(CURRENT_NOTICES, newer.select(F.col("displaced").alias("doc_no")).dropna())
-        change.append(CURRENT_NOTICES, newer.drop("displaced"))
+    with staged(first_per_key(on_documents(graded), ["document"], preference)) as challengers:
+        challenged = on_documents(change.read(CURRENT_NOTICES)).join(challengers, "document", "left_semi")
+        contests = challengers.join(challenged.select("document", standing.alias("holder")), "document", "left")
+        winners = contests.where(F.col("holder").isNull() | (standing < F.col("holder")))
+        with staged(winners.select(*graded.columns, F.col("holder.doc_no").alias("displaced"))) as newer:
+            change.delete_matching(CURRENT_NOTICES, newer.select(F.col("displaced").alias("doc_no")).dropna())
+            change.append(CURRENT_NOTICES, newer.drop("displaced"))

@@ -10,11 +10,11 @@ from recallkit.plans.load import Zones
 from recallkit.reports.dashboard import STATUS_PANEL
 from recallkit.schemas import ANALYSIS, DATASET, MANIFEST_SCHEMA
 from recallkit.sources.fetch import snapshot_ids
-from recallkit.sources.tables import empty_zone, read_deliveries, read_recalls, read_table
+from recallkit.sources.tables import RAW_INPUTS, empty_zone, read_deliveries, read_recalls
 from recallkit.storage.scratch import scratch_location
 from recallkit.streaming.analysis import maintain_analysis, maintain_dataset
 from recallkit.streaming.deliveries import CYCLES, WORKBOOKS, ingest_on_arrival, refresh_on_arrival
-from recallkit.streaming.inputs import arriving_files, replay
+from recallkit.streaming.inputs import arriving_files, backfill
 from recallkit.streaming.notices import CURRENT_NOTICES, DAILY_GRADES, maintain_current_notices, maintain_daily_grades
 from recallkit.streaming.runs import FAILURE_BURSTS, maintain_dashboard, maintain_failure_bursts
 
@@ -35,35 +35,37 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the workbooks as they arrive, and return the outcome of each file."""
     zone = empty_zone(spark)
-    ingest_on_arrival(replay(read_table(spark, data_dir, "source_files")), zone).awaitTermination()
+    ingest_on_arrival(backfill(spark, data_dir, "source_files"), zone).awaitTermination()
     return zone.read(WORKBOOKS)
 
 
 def stream_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the analysis table from notices, tests and businesses that arrive separately and out of order."""
     zone = empty_zone(spark)
-    maintain_analysis(RecallTables(*map(replay, read_recalls(spark, data_dir))), zone).awaitTermination()
+    arrivals = RecallTables(**{table: backfill(spark, data_dir, name) for table, name in RAW_INPUTS.items()})
+    maintain_analysis(arrivals, zone).awaitTermination()
     return zone.read(ANALYSIS)
 
 
 def stream_training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the unseen examples as the failed tests arrive."""
-    zone, tables = empty_zone(spark), read_recalls(spark, data_dir)
-    maintain_dataset(tables._replace(inspection=replay(tables.inspection)), zone).awaitTermination()
+    zone, fixed = empty_zone(spark), read_recalls(spark, data_dir)
+    tables = RecallTables(fixed.product, backfill(spark, data_dir, "recall_inspection"), fixed.company)
+    maintain_dataset(tables, zone).awaitTermination()
     return zone.read(DATASET).select("id", *EXAMPLE_COLUMNS)
 
 
 def stream_daily_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily counts of recalls per grade as the notices arrive."""
     zone = empty_zone(spark)
-    maintain_daily_grades(replay(read_table(spark, data_dir, "recall_product")), zone).awaitTermination()
+    maintain_daily_grades(backfill(spark, data_dir, "recall_product"), zone).awaitTermination()
     return zone.read(DAILY_GRADES)
 
 
 def stream_current_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each document's latest notice as the notices arrive."""
     zone = empty_zone(spark)
-    maintain_current_notices(replay(read_table(spark, data_dir, "recall_product")), zone).awaitTermination()
+    maintain_current_notices(backfill(spark, data_dir, "recall_product"), zone).awaitTermination()
     return zone.read(CURRENT_NOTICES)
 
 
@@ -71,12 +73,12 @@ def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dashboard's two panels current as the history arrives, and return the status panel."""
     zone = empty_zone(spark)
     store_analysis(zone, read_recalls(spark, data_dir))
-    maintain_dashboard(replay(read_table(spark, data_dir, "run_history")), zone).awaitTermination()
+    maintain_dashboard(backfill(spark, data_dir, "run_history"), zone).awaitTermination()
     return zone.read(STATUS_PANEL)
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the failures into incidents as the history arrives."""
     zone = empty_zone(spark)
-    maintain_failure_bursts(replay(read_table(spark, data_dir, "run_history")), zone).awaitTermination()
+    maintain_failure_bursts(backfill(spark, data_dir, "run_history"), zone).awaitTermination()
     return zone.read(FAILURE_BURSTS)

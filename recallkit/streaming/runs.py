@@ -41,7 +41,11 @@ def maintain_failure_bursts(
     slots = (
         history.where((F.col("status") == FAILURE) & F.col("created_at").isNotNull())
         .groupBy("process_name", (micros - F.pmod(micros, gap)).alias("slot"))
-        .agg(F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), F.count("*").alias("failures"))
+        .agg(
+            F.min("created_at").alias("started_at"),
+            F.max("created_at").alias("ended_at"),
+            F.count("*").alias("failures"),
+        )
     )
 
     def apply(change: Change, all_slots: DataFrame) -> None:
@@ -56,6 +60,8 @@ def _merge_slots(slots: DataFrame, gap: int) -> DataFrame:
     pause = micros_between(F.lag("ended_at").over(in_order), F.col("started_at"))
     numbered = slots.withColumn("pause", pause).withColumn("burst", F.count_if(F.col("pause") > gap).over(in_order))
     bursts = numbered.groupBy("process_name", "burst").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("failures").alias("failures")
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("failures").alias("failures"),
     )
     return bursts.drop("burst")

@@ -36,7 +36,7 @@ def test_sliced_joins_equal_plain_left_joins(spark, rows_per_cell, copies):
     expected = parent.join(first, "key", "left").join(second, "key", "left")
     join = partial(left_join_all, parent, [first, second], ["key"], rows_per_cell=rows_per_cell)
     assert_same_rows(join(), expected)
-    assert_same_rows(join(distinct=True).distinct(), expected.distinct())
+    assert_same_rows(join(drop_repeats=True).distinct(), expected.distinct())
 
 
 @pytest.mark.parametrize(
