@@ -1,42 +1,33 @@
-"""Command line: keep a pair of zones up to date, export from them, or run any job on a data folder."""
+"""Command line: keep a pair of zones up to date, query or export them, or run any job on a data folder."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recallkit.models import queries as model_queries
-from recallkit.plans import queries as plan_queries
-from recallkit.plans import steps
+from recallkit.jobs import jobs, purpose
 from recallkit.plans.analysis import export_analysis
 from recallkit.plans.load import Zones
+from recallkit.plans.mirror import import_table, mirror_table
 from recallkit.plans.refresh import refresh
 from recallkit.plans.validation import run_validation
-from recallkit.quality import queries as quality_queries
-from recallkit.reports import queries as report_queries
 from recallkit.schemas import ANALYSIS, HISTORY, HISTORY_SCHEMA, MANIFEST_SCHEMA
-from recallkit.session import build_session
-from recallkit.sources import queries as source_queries
-from recallkit.sources.jdbc import URL_SETTING, Database
+from recallkit.session import build_session, small_frame
+from recallkit.sources.jdbc import configured_database
+from recallkit.storage.views import register_views
 from recallkit.storage.zone import Zone
-from recallkit.streaming import queries as streaming_queries
 from recallkit.streaming.deliveries import REFRESH_INTERVAL, refresh_on_arrival
 from recallkit.streaming.inputs import arriving_files
 from recallkit.streaming.runs import DASHBOARD_INTERVAL, maintain_dashboard
 
-_QUERY_MODULES = (plan_queries, source_queries, quality_queries, report_queries, streaming_queries, model_queries, steps)
-
-
-def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every job that runs on a data folder, by name."""
-    return {
-        name: job
-        for module in _QUERY_MODULES
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-    }
+_LOCATIONS = {
+    "inbox": "folder that receives one Parquet manifest per snapshot",
+    "raw": "folder of the raw zone",
+    "analysis": "folder of the analysis zone",
+    "zone": "folder of a zone",
+    "data": "folder of input tables",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -48,9 +39,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """Load the manifest's newest snapshot, validate it, and prune old findings."""
+    """Load the given workbooks or a manifest's newest snapshot, validate them, and prune old findings."""
     spark = build_session()
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(options.manifest)
+    if options.manifest:
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(options.manifest)
+    else:
+        manifest = small_frame(spark, [(uri, 1, table) for table, uri in options.workbook], MANIFEST_SCHEMA)
     _summarize(refresh(manifest, _zones(spark, options)))
 
 
@@ -74,6 +68,13 @@ def _dashboard(options: argparse.Namespace) -> None:
     maintain_dashboard(history, zone, options.every).awaitTermination()
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run a Spark SQL query over a zone's tables, by their own or their Korean names."""
+    spark = build_session()
+    register_views(Zone(spark, options.zone))
+    _deliver(spark.sql(options.query), options)
+
+
 def _export(options: argparse.Namespace) -> None:
     """Export the analysis table as JSON Lines, and print the folder."""
     zone = Zone(build_session(), options.analysis)
@@ -81,11 +82,20 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _mirror(options: argparse.Namespace) -> None:
-    """Replace tables of the database named by spark.recallkit.jdbc.url with a zone's tables of the same names."""
+    """Bring the configured database's copies of a zone's tables up to date."""
     spark = build_session()
-    zone, database = Zone(spark, options.zone), Database(spark, spark.conf.get(URL_SETTING))
-    for name in options.tables:
-        database.replace(name, zone.read(name))
+    zone, database = Zone(spark, options.zone), configured_database(spark)
+    for table in options.tables:
+        mirror_table(zone, database, table, options.korean)
+
+
+def _import(options: argparse.Namespace) -> None:
+    """Replace tables of a zone by those of the configured database, all or none."""
+    spark = build_session()
+    database = configured_database(spark)
+    with Zone(spark, options.zone).change() as change:
+        for table in options.tables:
+            import_table(database, change, table, options.korean)
 
 
 def _unused(options: argparse.Namespace) -> None:
@@ -95,18 +105,14 @@ def _unused(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Run a job on a data folder, and show its first rows or write them all."""
-    result = jobs()[options.job](build_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    """Run a job on a data folder."""
+    _deliver(jobs()[options.job](build_session(), options.data), options)
 
 
 def _jobs(_: argparse.Namespace) -> None:
     """List the jobs that `run` knows."""
     for name, job in jobs().items():
-        print(f"{name:27}{inspect.getdoc(job).splitlines()[0]}")
+        print(f"{name:27}{purpose(job)}")
 
 
 def _zones(spark: SparkSession, options: argparse.Namespace) -> Zones:
@@ -117,37 +123,52 @@ def _summarize(findings: DataFrame) -> None:
     findings.groupBy("check_name", "severity").count().orderBy("check_name").show(truncate=False)
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="recallkit", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    locations = {
-        "manifest": "Parquet manifest with uri, snapshot_id and table_name",
-        "inbox": "folder that receives one Parquet manifest per snapshot",
-        "raw": "folder of the raw zone",
-        "analysis": "folder of the analysis zone",
-        "zone": "folder of a zone",
-        "data": "folder of input tables",
-    }
-
-    def add(name: str, command: Callable, *needs: str, every: str | None = None) -> argparse.ArgumentParser:
+
+    def add(name: str, command: Callable[[argparse.Namespace], None], *locations: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for need in needs:
-            subparser.add_argument(f"--{need}", required=True, help=locations[need])
-        if every:
-            subparser.add_argument("--every", default=every, help="trigger interval (default: %(default)s)")
-            subparser.add_argument("--once", dest="every", action="store_const", help="stop when the backlog is done")
+        for location in locations:
+            subparser.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return subparser
 
-    add("refresh", _refresh, "manifest", "raw", "analysis")
+    _add_delivery(add("refresh", _refresh, "raw", "analysis"))
     add("validate", _validate, "raw", "analysis")
-    add("watch", _watch, "inbox", "raw", "analysis", every=REFRESH_INTERVAL)
-    add("dashboard", _dashboard, "analysis", every=DASHBOARD_INTERVAL)
+    _add_trigger(add("watch", _watch, "inbox", "raw", "analysis"), REFRESH_INTERVAL)
+    _add_trigger(add("dashboard", _dashboard, "analysis"), DASHBOARD_INTERVAL)
     add("export", _export, "analysis")
-    add("mirror", _mirror, "zone").add_argument("tables", nargs="+", help="names of the tables to copy")
+    _add_tables(add("mirror", _mirror, "zone"))
+    _add_tables(add("import", _import, "zone"))
     add("unused", _unused, "zone")
     add("jobs", _jobs)
-    run = add("run", _run, "data")
+    sql, run = add("sql", _sql, "zone"), add("run", _run, "data")
+    sql.add_argument("query", help="the query, with Korean names in backticks")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name that the jobs command lists")
-    run.add_argument("--output", help="new folder for the result as Parquet")
+    for command in (sql, run):
+        command.add_argument("--output", help="new folder for the whole result as Parquet (default: show its start)")
     return parser
+
+
+def _add_delivery(command: argparse.ArgumentParser) -> None:
+    delivery = command.add_mutually_exclusive_group(required=True)
+    delivery.add_argument("--manifest", help="Parquet manifest with uri, snapshot_id and table_name")
+    delivery.add_argument("--workbook", nargs=2, action="append", metavar=("TABLE", "URI"), help="may be repeated")
+
+
+def _add_trigger(command: argparse.ArgumentParser, interval: str) -> None:
+    command.add_argument("--every", default=interval, help="trigger interval (default: %(default)s)")
+    command.add_argument("--once", dest="every", action="store_const", help="stop when the backlog is done")
+
+
+def _add_tables(command: argparse.ArgumentParser) -> None:
+    command.add_argument("tables", nargs="+", help="the tables, by their names in the zone")
+    command.add_argument("--korean", action="store_true", help="the database uses the Korean table and column names")

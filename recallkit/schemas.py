@@ -20,6 +20,16 @@ DATASET = "training_dataset"
 HISTORY = "run_history"
 FINDINGS = "findings"
 
+# The names under which Korean readers and their databases know the tables.
+KOREAN_TABLE_NAMES = {
+    PRODUCT: "위해상품",
+    INSPECTION: "위해상품부적합검사",
+    COMPANY: "위해상품업체",
+    ANALYSIS: "위해상품_위험도_분석",
+    DATASET: "위해상품_데이터셋",
+    HISTORY: "데이터셋_최신화_이력",
+}
+
 # Process names (load, validation) and statuses (success, failure) as the history stores them.
 LOAD_PROCESS = "ETL 프로세스"
 VALIDATION_PROCESS = "데이터 검증"

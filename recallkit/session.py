@@ -12,9 +12,14 @@ from pyspark.sql.types import StructType
 # These only affect speed. Every job gives the same result in a session without them.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Split a hot join key even where that costs a later step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default type, this one has statistics, by which pruning skips the files without old findings.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A refresh is many short queries. These four lower what each costs before its first task starts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

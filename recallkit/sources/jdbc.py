@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cached_property
 from time import sleep
+from typing import NamedTuple
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -16,8 +17,10 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 from recallkit.storage.scratch import runs_in_one_process, scratch_location
 
 URL_SETTING = "spark.recallkit.jdbc.url"
+CREDENTIAL_SETTINGS = {"user": "spark.recallkit.jdbc.user", "password": "spark.recallkit.jdbc.password"}
 CONNECT_ATTEMPTS = 3
 CONNECT_PAUSE_SECONDS = 2
+LOAD_ATTEMPTS = 3
 
 _OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 # Derby stores text as CLOB, which it cannot compare, so Spark has to do the filtering.
@@ -37,10 +40,20 @@ class IncompleteLoadError(RuntimeError):
     """The database did not receive each row exactly once; the table was left as it was."""
 
 
+class KeySpan(NamedTuple):
+    """A table's number of rows, and the least and greatest value of its integer key; all 0 if it is empty."""
+
+    rows: int
+    least: int
+    greatest: int
+
+
 class Database:
     """A database at a JDBC URL. `properties` hold the credentials; at most `connections` are open at a time."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+    ):
         self.spark = spark
         self.url = url
         self.connections = connections
@@ -58,6 +71,21 @@ class Database:
         """
         return self._read(f"({query}) query_rows", split_by)
 
+    def read_ranges(self, name: str, key: str, schema: StructType | None = None) -> DataFrame:
+        """Read a table, each connection taking one range of an integer key, so that an index on it is used.
+
+        `schema` overrides the types that the database reports.
+        """
+        span = self.key_span(name, key)
+        options = self._options | ({"customSchema": schema.toDDL()} if schema else {})
+        return self.spark.read.jdbc(
+            self.url, self._quoted(name), key, span.least, span.greatest + 1, self.connections, properties=options
+        )
+
+    def key_span(self, name: str, key: str) -> KeySpan:
+        """Let the database measure a table by an integer key."""
+        return KeySpan(*self._measure(name, "COUNT(*)", f"MIN({self._quoted(key)})", f"MAX({self._quoted(key)})"))
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table, schema included. The old one stays until all new rows have arrived."""
         with self._staged(rows) as staging, self._connection() as connection:
@@ -101,7 +129,7 @@ class Database:
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Lend a new table with the rows. A task that is lost after its commit inserts twice, so they are counted."""
         expected = rows.count()
-        for _ in range(CONNECT_ATTEMPTS):
+        for _ in range(LOAD_ATTEMPTS):
             staging = f"staging_{uuid4().hex[:16]}"
             try:
                 writer = rows.write.option("numPartitions", self.connections)
@@ -116,10 +144,14 @@ class Database:
         raise IncompleteLoadError(f"the database did not receive exactly {expected} rows")
 
     def _count(self, name: str) -> int:
+        return self._measure(name, "COUNT(*)")[0]
+
+    def _measure(self, name: str, *aggregates: str) -> list[int]:
+        query = f"SELECT {', '.join(aggregates)} FROM {self._quoted(name)}"
         with self._connection() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {self._quoted(name)}")
+            result = connection.createStatement().executeQuery(query)
             result.next()
-            return result.getLong(1)
+            return [result.getLong(position + 1) for position in range(len(aggregates))]
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
@@ -182,13 +214,19 @@ class Database:
         return quote + name.replace(quote, quote * 2) + quote
 
 
-def session_database(spark: SparkSession) -> Database:
-    """The database that the session's settings name. A local session without one gets a new embedded database."""
+def configured_database(spark: SparkSession) -> Database:
+    """The database that the session's settings name."""
     url = spark.conf.get(URL_SETTING, None)
-    if url:
-        return Database(spark, url)
-    if not runs_in_one_process(spark.sparkContext):
+    if not url:
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+    credentials = {name: spark.conf.get(setting, None) for name, setting in CREDENTIAL_SETTINGS.items()}
+    return Database(spark, url, {name: value for name, value in credentials.items() if value is not None})
+
+
+def session_database(spark: SparkSession) -> Database:
+    """The `configured_database`. A local session without one gets a new database embedded in its own process."""
+    if spark.conf.get(URL_SETTING, None) or not runs_in_one_process(spark.sparkContext):
+        return configured_database(spark)
     location = urlsplit(scratch_location(spark))
     if location.scheme != "file":
         return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true")

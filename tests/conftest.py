@@ -15,6 +15,7 @@ from tests.support.folders import write_awkward_folder, write_folder
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, far from both UTC and Korea, exposes any result that depends on it.

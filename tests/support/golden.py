@@ -3,7 +3,7 @@
 from recallkit.schemas import FILES_SCHEMA, HISTORY, MANIFEST_SCHEMA
 from recallkit.session import small_frame
 from recallkit.sources.fetch import from_archive
-from tests.support.folders import company, delivery, inspection, product
+from tests.support.folders import company, delivery, inspection, product, recalls
 from tests.support.results import rows
 
 PRODUCTS = [
@@ -63,6 +63,12 @@ def golden_delivery(snapshot_id: int = 1) -> tuple[list[tuple], list[tuple]]:
     return delivery(snapshot_id, product=PRODUCTS, inspection=INSPECTIONS, company=COMPANIES)
 
 
+def stage_golden(raw) -> None:
+    """Fill a raw zone with the delivery's rows, without going through workbooks."""
+    with raw.change() as change:
+        change.replace_all(recalls(raw.spark, PRODUCTS, INSPECTIONS, COMPANIES).by_name())
+
+
 def served(spark, listed: list[tuple], files: list[tuple]):
     """The manifest and the fetcher of a delivery."""
     return small_frame(spark, listed, MANIFEST_SCHEMA), from_archive(small_frame(spark, files, FILES_SCHEMA))

@@ -19,11 +19,25 @@ def database(spark):
     spark.conf.unset(URL_SETTING)
 
 
-def test_commands_work_together_on_one_pair_of_zones(spark, zones, database, tmp_path, capsys):
-    listed = []
+@pytest.fixture
+def listed(tmp_path) -> list[tuple]:
+    """The manifest rows of a delivery whose workbooks lie on disk."""
+    manifest = []
     for (_, snapshot_id, table), (_, _, content) in zip(*golden_delivery()):
         (tmp_path / f"{table}.xlsx").write_bytes(content)
-        listed.append((str(tmp_path / f"{table}.xlsx"), snapshot_id, table))
+        manifest.append((str(tmp_path / f"{table}.xlsx"), snapshot_id, table))
+    return manifest
+
+
+def test_workbooks_can_be_loaded_without_a_manifest_and_queried(spark, zones, listed, tmp_path):
+    workbooks = [word for uri, _, table in listed for word in ("--workbook", table, uri)]
+    cli.main(["refresh", *workbooks, "--raw", zones.raw.root, "--analysis", zones.analysis.root])
+    query, output = "SELECT COUNT(*) AS examples FROM `위해상품_데이터셋`", str(tmp_path / "out")
+    cli.main(["sql", query, "--zone", zones.analysis.root, "--output", output])
+    assert_same_rows(spark.read.parquet(output), [(5,)])
+
+
+def test_commands_work_together_on_one_pair_of_zones(spark, zones, database, listed, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     write_parquet(inbox / "1.parquet", listed, MANIFEST_SCHEMA)
     analysis = ["--analysis", zones.analysis.root]
@@ -42,6 +56,8 @@ def test_commands_work_together_on_one_pair_of_zones(spark, zones, database, tmp
     assert len(capsys.readouterr().out.split()) == 3
     cli.main(["mirror", "--zone", zones.analysis.root, ANALYSIS])
     assert_same_rows(database.read_table(ANALYSIS), zones.analysis.read(ANALYSIS))
+    cli.main(["import", "--zone", zones.raw.root, ANALYSIS])
+    assert_same_rows(zones.raw.read(ANALYSIS), zones.analysis.read(ANALYSIS))
 
 
 def test_any_listed_job_can_be_run(spark, awkward_dir, tmp_path, capsys):

@@ -28,19 +28,14 @@ from recallkit.sources.fetch import DeliveryError, snapshot_listing
 from recallkit.sources.tables import RAW_INPUTS, table_path
 from tests.support import golden
 from tests.support import plain_workbooks as plain
-from tests.support.folders import NOON, company, delivery, inspection, product, recalls, write_folder
-from tests.support.golden import golden_delivery, outcomes, served
+from tests.support.folders import NOON, company, delivery, inspection, product, write_folder
+from tests.support.golden import golden_delivery, outcomes, served, stage_golden
 from tests.support.results import assert_same_rows, rows, run_statement
 from tests.support.xlsx_files import workbook
 
 GOOD_CYCLE = [(LOAD_PROCESS, SUCCESS), (VALIDATION_PROCESS, SUCCESS)]
 
 
-def stage_golden(raw):
-    with raw.change() as change:
-        change.replace_all(recalls(raw.spark, golden.PRODUCTS, golden.INSPECTIONS, golden.COMPANIES).by_name())
-
-
 def store_findings(zone, *ages: timedelta):
     found = [(1, NOON - age, "row_count", "product", None, "rows", 1, "info") for age in ages]
     zone.replace(FINDINGS, small_frame(zone.spark, found, FINDINGS_SCHEMA))
