@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 _NUMERIC_DATE = r"\A((?:19|20)\d\d)([-./]?)(\d\d)\2(\d\d)\z"
 _KOREAN_DATE = r"\A((?:19|20)\d\d)년 (\d\d?)월 (\d\d?)일\z"
 
+# A shelf life is a last day, perhaps followed by "until", or a number of months, perhaps after "from manufacture".
+_UNTIL = r"까지\z"
+_MONTHS = r"\A(?:제조일로부터 *)?(\d{1,3}) *개월\z"
+
 # Digits, optional thousands groups and an optional fraction at the start of a text.
 _LEADING_NUMBER = r"\A\d+(?:,\d{3})*(?:\.\d+)?"
 
@@ -19,6 +23,13 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_NUMERIC_DATE), numeric).when(text.rlike(_KOREAN_DATE), korean).try_cast("date")
 
 
+def expiry_date(shelf_life: Column, made_on: Column) -> Column:
+    """The day on which a product's shelf life ends, whether the text names it or counts months from `made_on`."""
+    text = F.trim(shelf_life)
+    months = F.nullif(F.regexp_extract(text, _MONTHS, 1), F.lit("")).cast("int")
+    return F.coalesce(F.add_months(made_on, months), parse_date(F.regexp_replace(text, _UNTIL, "")))
+
+
 def leading_number(text: Column) -> Column:
     """The number with which the text starts, such as 1250.5 for `1,250.5CFU/g`."""
     return F.replace(F.regexp_substr(text, F.lit(_LEADING_NUMBER)), F.lit(",")).cast("double")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from recallkit.models.splits import TEST_FROM
@@ -18,25 +18,37 @@ def forecast_year(product: DataFrame, year: int = TEST_FROM.year) -> DataFrame:
 
     The season is shared by all grades, because the rarer grades have too few recalls to show their own.
     """
-    start, month = date(year, 1, 1), F.col("month_start")
-    counts = materialize(monthly_counts(product))
-    first_known = F.min(F.when(month >= date(year - _HISTORY_YEARS, 1, 1), month))
-    span = counts.agg(F.least(first_known, F.lit(date(year - 1, 1, 1))).alias("first"), F.lit(date(year, 12, 1)).alias("last"))
-
+    month, trend = F.col("month_start"), F.col("trend")
+    is_past = F.year(month) < year
+    known = F.when(is_past, F.col("product_rows"))
     # These windows hold one row per grade and calendar month.
     grade, season = Window.partitionBy("risk_grade"), Window.partitionBy(F.month(month))
-    known, elapsed = F.when(month < start, F.col("product_rows")), F.months_between(month, F.lit(start))
-    line = F.regr_intercept(known, elapsed).over(grade) + F.regr_slope(known, elapsed).over(grade) * elapsed
-    factor = F.try_divide(F.sum(known).over(season), F.sum(F.when(month < start, F.col("trend"))).over(season))
+    factor = F.try_divide(F.sum(known).over(season), F.sum(F.when(is_past, trend)).over(season))
     return (
-        fill_months(counts, span)
-        .withColumn("trend", F.greatest(line, F.lit(0.0)))
+        _whole_years(materialize(monthly_counts(product)), year)
+        .withColumn("trend", _trend(known, month, grade))
         .select(
             "risk_grade",
             month,
             F.col("product_rows").alias("actual_rows"),
             F.lag("product_rows", 12).over(grade.orderBy(month)).alias("year_ago_rows"),
-            (F.col("trend") * F.coalesce(factor, F.lit(1.0))).alias("forecast_rows"),
+            (trend * F.coalesce(factor, F.lit(1.0))).alias("forecast_rows"),
         )
-        .where(month >= start)
+        .where(~is_past)
     )
+
+
+def _whole_years(counts: DataFrame, year: int) -> DataFrame:
+    """The monthly counts of `year` and of the whole years on record before it, of which there is at least one."""
+    month = F.col("month_start")
+    first_known = F.min(F.when(F.year(month) >= year - _HISTORY_YEARS, month))
+    first = F.least(F.trunc(F.add_months(first_known, 11), "year"), F.lit(date(year - 1, 1, 1)))
+    return fill_months(counts, counts.agg(first.alias("first"), F.lit(date(year, 12, 1)).alias("last")))
+
+
+def _trend(known: Column, month: Column, series: WindowSpec) -> Column:
+    """A line through the yearly means. Fitted to the months, it would mistake a busy second half-year for growth."""
+    year = F.year(month)
+    growth = F.zeroifnull(F.regr_slope(known, year).over(series))
+    years_from_centre = year + (F.month(month) - 6.5) / 12 - F.regr_avgx(known, year).over(series)
+    return F.greatest(F.avg(known).over(series) + growth * years_from_centre, F.lit(0.0))

@@ -21,12 +21,13 @@ def suggest_grades(product: DataFrame, inspection: DataFrame, test_from: date =
     """Give every product row its `split`, its grade if it has a code, and a naive Bayes `predicted_grade`."""
     code = F.col("rtrvl_rsn_cd")
     tests = on_notices(inspection).groupBy(*NOTICE_KEY).agg(F.collect_set(_term("icpt_insp_artcl_cn")).alias("tests"))
+    own_terms = F.array(_term("prdct_type_nm"), _term("rtrvl_rsn_nm"))
     described = materialize(
         lookup(with_document(product), tests, NOTICE_KEY, "left").select(
             *SPELLED_KEY,
             time_split(code, test_from).alias("split"),
             F.when(code.isNotNull(), grade_level(code)).alias("label"),
-            F.concat(F.array(_term("prdct_type_nm"), _term("rtrvl_rsn_nm")), F.coalesce("tests", F.array())).alias("terms"),
+            F.concat(own_terms, F.coalesce("tests", F.array())).alias("terms"),
         )
     )
     levels = sorted(row.label for row in described.where(F.col("split") == TRAIN).select("label").distinct().collect())

@@ -6,7 +6,7 @@ clustered by the company they keep: the product types and grades of their notice
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallkit.functions.collation import comparison_key
@@ -62,16 +62,13 @@ def _uncovered_tests(inspection: DataFrame, product: DataFrame) -> DataFrame:
 
 def _profiles(tests: DataFrame) -> DataFrame:
     """One vector per stem. Square roots of shares make Euclidean distance a distance between distributions."""
-    slots = F.array(*(F.when(F.col(name).isNotNull(), F.pmod(F.hash(F.lit(name), name), _DIMENSIONS)) for name in _TRAITS))
-    seen = tests.select("stem", "failed_tests", F.explode(slots).alias("slot"))
+    seen = tests.select("stem", "failed_tests", F.explode(F.array(*map(_slot, _TRAITS))).alias("slot"))
+    entry = F.when(F.col("slot").isNotNull(), F.struct("slot", "seen"))
     counted = (
         seen.groupBy("stem", "slot")
         .agg(F.sum("failed_tests").alias("seen"))
         .groupBy("stem")
-        .agg(
-            F.map_from_entries(F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("slot", "seen")))).alias("seen"),
-            (F.sum("seen") / len(_TRAITS)).alias("weight"),
-        )
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("seen"), (F.sum("seen") / len(_TRAITS)).alias("weight"))
     )
     roots = F.transform(
         F.sequence(F.lit(0), F.lit(_DIMENSIONS - 1)),
@@ -80,6 +77,10 @@ def _profiles(tests: DataFrame) -> DataFrame:
     return counted.select("stem", "weight", array_to_vector(roots).alias("features"))
 
 
+def _slot(trait: str) -> Column:
+    return F.when(F.col(trait).isNotNull(), F.pmod(F.hash(F.lit(trait), trait), _DIMENSIONS))
+
+
 def _cluster(profiles: DataFrame, topics: int, seed: int) -> DataFrame:
     """Give (stem, weight, cluster). With no more stems than topics, each is a topic of its own."""
     if profiles.count() <= topics:

@@ -19,7 +19,8 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     contents = contents.toDF("basket", "item")
     common = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
     baskets = lookup(contents, common, "item", "left_semi").groupBy("basket").agg(F.collect_list("item").alias("rest"))
-    growing = _extend(baskets.select(F.array().alias("items"), F.sort_array("rest").alias("rest"), F.lit(1).alias("weight")))
+    seeds = baskets.select(F.array().alias("items"), F.sort_array("rest").alias("rest"), F.lit(1).alias("weight"))
+    growing = _extend(seeds)
     found = []
     for size in range(2, max_size + 1):
         grown = _extend(growing) if size == max_size else materialize(_extend(growing))

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from recallkit.operators.notices import SPELLED_KEY
 from recallkit.plans.analysis import analysis_rows, store_analysis
 from recallkit.plans.dataset import distinct_cases
-from recallkit.quality import checks, lineage, profiles
+from recallkit.quality import checks, lineage, profiles, replicas
 from recallkit.schemas import ANALYSIS, DATASET, FAILURE, LOAD_PROCESS, SUCCESS, VALIDATION_PROCESS
-from recallkit.sources.tables import empty_zone, read_recalls, read_table
+from recallkit.sources.tables import PRIOR_RAW_INPUTS, empty_zone, read_recalls, read_table
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,12 @@ def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.reconcile(tables, store_analysis(empty_zone(spark), tables))
 
 
+def replica_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell by checksum which of the prior load's tables no longer equal the current ones, and need copying again."""
+    current, prior = read_recalls(spark, data_dir), read_recalls(spark, data_dir, PRIOR_RAW_INPUTS)
+    return replicas.compare_copies(current.by_name(), prior.by_name())
+
+
 def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the analysis table's real duplicates from ordinary join fan-out."""
     return lineage.explain_duplicates(read_recalls(spark, data_dir))

@@ -66,7 +66,8 @@ def _values_per_notice(rows: DataFrame, column: str, name: str) -> DataFrame:
 def cofailing_tests(inspection: DataFrame, min_documents: int = 5, one_in: int = 500, max_size: int = 4) -> DataFrame:
     """The sets of items that fail together in at least `min_documents` documents, and in one of every `one_in`."""
     item = trimmed_or_null("icpt_insp_artcl_cn")
-    contents = materialize(on_documents(inspection.where(item.isNotNull())).select("document", item.alias("item")).distinct())
+    named = on_documents(inspection.where(item.isNotNull()))
+    contents = materialize(named.select("document", item.alias("item")).distinct())
     documents = contents.select("document").distinct().count()
     sets = frequent_itemsets(contents, max(min_documents, ceil(documents / one_in)), max_size)
     return sets.toDF("test_items", "documents").withColumn("support", F.try_divide("documents", F.lit(documents)))
@@ -77,7 +78,8 @@ def limit_ratio(spec: Column, result: Column) -> Column:
     spec, result = (F.replace(text, F.lit(" ")) for text in (spec, result))
     limit, found = leading_number(spec), leading_number(result)
     comparable = (limit > 0) & (found > 0) & (_unit(spec, f"{AT_MOST}|{AT_LEAST}") == _unit(result, DETECTED))
-    return F.when(comparable, F.when(spec.endswith(AT_MOST), found / limit).when(spec.endswith(AT_LEAST), limit / found))
+    ratio = F.when(spec.endswith(AT_MOST), found / limit).when(spec.endswith(AT_LEAST), limit / found)
+    return F.when(comparable, ratio)
 
 
 def _unit(quantity: Column, closing_words: str) -> Column:

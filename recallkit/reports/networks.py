@@ -60,6 +60,8 @@ def _clusters(links: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "business_no"))
     )
     totals = members.groupBy("component").agg(
-        F.min("business_no").alias("least"), F.count("*").alias("businesses"), F.zeroifnull(F.sum("anchored")).alias("links")
+        F.min("business_no").alias("least"),
+        F.count("*").alias("businesses"),
+        F.zeroifnull(F.sum("anchored")).alias("links"),
     )
     return lookup(members, totals, "component")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recallkit.plans.analysis import store_analysis
-from recallkit.reports import businesses, dashboard, hazards, networks, recalls, runs
+from recallkit.reports import approvals, businesses, dashboard, hazards, networks, recalls, runs
 from recallkit.sources.tables import empty_zone, read_recalls, read_table
 
 
@@ -32,6 +32,11 @@ def run_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.daily_health(read_table(spark, data_dir, "run_history"))
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the failed runs by what their messages have in common, to show which fault to fix first."""
+    return runs.failure_causes(read_table(spark, data_dir, "run_history"))
+
+
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each process's unbroken runs of failures, and how long recovery took."""
     return runs.failure_streaks(read_table(spark, data_dir, "run_history"))
@@ -82,6 +87,16 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return recalls.notification_delays(read_table(spark, data_dir, "recall_product"))
 
 
+def unexpired_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many recalled products of each type were still in date, and so could still be on sale."""
+    return recalls.unexpired_recalls(read_table(spark, data_dir, "recall_product"))
+
+
+def recalled_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the safety certificates and permits whose products were recalled more than once."""
+    return approvals.repeatedly_recalled(read_table(spark, data_dir, "recall_product"))
+
+
 def reason_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which kinds of hazard each country of origin is recalled for."""
     tables = read_recalls(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recallkit.functions.collation import comparison_key
 from recallkit.functions.grading import GRADES, grade_level, grade_name, risk_grade
-from recallkit.functions.parsing import parse_date
+from recallkit.functions.parsing import expiry_date, parse_date
 from recallkit.operators.joins import lookup
 from recallkit.operators.notices import (
     NOTICE_KEY,
@@ -50,9 +50,13 @@ def risk_cube(product: DataFrame) -> DataFrame:
     used = complete_products(product).withColumnsRenamed(dimensions)
     keys = {f"{name}_key": comparison_key(name) for name in dimensions.values()}
     keys["risk_grade"] = risk_grade(F.col("rtrvl_rsn_cd"))
-    counts = {"product_rows": F.count("*"), "hazardous_rows": F.count("rtrvl_rsn_cd")}
-    facts = with_document(used).withColumns(keys).groupBy("document", *keys)
-    cube = _cube_by_document(facts.agg(*(count.alias(name) for name, count in counts.items())), list(keys), list(counts))
+    facts = (
+        with_document(used)
+        .withColumns(keys)
+        .groupBy("document", *keys)
+        .agg(F.count("*").alias("product_rows"), F.count("rtrvl_rsn_cd").alias("hazardous_rows"))
+    )
+    cube = _cube_by_document(facts, list(keys), ["product_rows", "hazardous_rows"])
     for name in dimensions.values():
         cube = cube.join(sum_by_group(used, name), f"{name}_key", "left")
     return cube.select(*dimensions.values(), "risk_grade", "product_rows", "hazardous_rows", "documents")
@@ -110,7 +114,8 @@ def grade_transitions(product: DataFrame) -> DataFrame:
         .groupBy(*NOTICE_KEY)
         .agg(F.min("doc_no").alias("spelling"), F.min(grade_level(F.col("rtrvl_rsn_cd"))).alias("level"))
     )
-    steps = look_back(notices.drop("spelling"), ["document"], ["doc_cycl"], latest={"before": F.struct("doc_cycl", "level")})
+    previous = {"before": F.struct("doc_cycl", "level")}
+    steps = look_back(notices.drop("spelling"), ["document"], ["doc_cycl"], latest=previous)
     spellings = notices.groupBy("document").agg(F.min("spelling").alias("doc_no"))
     level, before = F.col("level"), F.col("before.level")
     return lookup(steps.where(F.col("before").isNotNull()), spellings, "document").select(
@@ -176,6 +181,36 @@ def notification_delays(product: DataFrame) -> DataFrame:
     delays = product.select(risk_grade(F.col("rtrvl_rsn_cd")).alias("risk_grade"), delay.alias("delay"))
     quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), _QUANTILE_ACCURACY)
     grades = delays.groupBy("risk_grade").agg(
-        F.count("delay").alias("row_count"), *(quantiles[place].alias(name) for place, name in enumerate(DELAY_QUANTILES))
+        F.count("delay").alias("row_count"),
+        *(quantiles[place].alias(name) for place, name in enumerate(DELAY_QUANTILES)),
     )
     return grades.where("row_count > 0")
+
+
+def unexpired_recalls(product: DataFrame) -> DataFrame:
+    """Per product type, how many recalled products were still in date when notified, and so could still be on sale.
+
+    `dated_rows` are those whose expiry and notification are both known; the share and the mean are about them.
+    """
+    expires_on = expiry_date(F.col("rtl_term_cn"), parse_date(F.col("mnftr_ymd")))
+    recalls = product.select(
+        F.col("prdct_type_nm").alias("product_type"),
+        F.datediff(expires_on, F.col("ntfctn_dt").cast("date")).alias("days_left"),
+    )
+    days_left = F.col("days_left")
+    types = sum_by_group(
+        recalls,
+        "product_type",
+        product_rows=F.lit(1),
+        dated_rows=days_left.isNotNull().cast("int"),
+        unexpired_rows=F.when(days_left >= 0, 1).otherwise(0),
+        days_left=F.when(days_left >= 0, days_left),
+    )
+    return types.select(
+        "product_type",
+        "product_rows",
+        "dated_rows",
+        "unexpired_rows",
+        F.try_divide("unexpired_rows", "dated_rows").alias("unexpired_share"),
+        F.try_divide(days_left, "unexpired_rows").alias("mean_days_left"),
+    )

@@ -7,6 +7,7 @@ and not through a window per process.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallkit.functions.text import trimmed_or_null
 from recallkit.functions.times import MICROS_PER_SECOND, micros_between, seconds_between, wall_time
 from recallkit.operators.ordered import look_back
 from recallkit.operators.rows import all_present
@@ -14,6 +15,9 @@ from recallkit.schemas import FAILURE, LOAD_PROCESS, SUCCESS, VALIDATION_PROCESS
 
 STALE_AFTER_SECONDS = 7200
 
+# The parts of an error message that differ between two failures of one cause, and what stands for them.
+_VARYING_PARTS = {r"\b\w+://\S+": "<uri>", r"\d+": "<n>", r"\s+": " "}
+
 
 def daily_health(history: DataFrame) -> DataFrame:
     """Runs, failure rate and last error per UTC day and process."""
@@ -29,6 +33,20 @@ def daily_health(history: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(history: DataFrame) -> DataFrame:
+    """Each process's failures by `cause`: their message without its addresses and numbers, or null if it is blank."""
+    cause = F.col("error_message")
+    for pattern, placeholder in _VARYING_PARTS.items():
+        cause = F.regexp_replace(cause, pattern, placeholder)
+    failures = history.where(F.col("status") == FAILURE).withColumn("cause", cause)
+    return failures.groupBy("process_name", trimmed_or_null("cause").alias("cause")).agg(
+        F.count("*").alias("failures"),
+        F.min("created_at").alias("first_seen_at"),
+        F.max("created_at").alias("last_seen_at"),
+        F.max_by("error_message", F.struct("created_at", "id")).alias("last_message"),
+    )
+
+
 def failure_streaks(history: DataFrame) -> DataFrame:
     """Each process's unbroken runs of failures, and when the success that ended them came."""
     outcomes = history.where(all_present(["process_name", "created_at"]) & F.col("status").isin(SUCCESS, FAILURE))

@@ -4,7 +4,8 @@ WITH runs AS (
     FROM run_history
     WHERE process_name IS NOT NULL AND created_at IS NOT NULL AND status IN ('성공', '실패')
 ), streaks AS (
-    SELECT process_name, arg_min(id, n) AS first_id, min(created_at) AS started_at, count(*) AS failures, max(n) AS last_n
+    SELECT process_name, arg_min(id, n) AS first_id, min(created_at) AS started_at, count(*) AS failures,
+           max(n) AS last_n
     FROM runs
     WHERE status = '실패'
     GROUP BY process_name, n - n_alike

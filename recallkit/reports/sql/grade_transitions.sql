@@ -6,7 +6,8 @@ WITH notices AS (
 )
 SELECT min(spelling) OVER (PARTITION BY document) AS doc_no, doc_cycl, lag(doc_cycl) OVER cycles AS previous_cycl,
        lag(risk_grade) OVER cycles AS previous_grade, risk_grade,
-       CASE sign(worst - lag(worst) OVER cycles) WHEN -1 THEN 'escalated' WHEN 1 THEN 'eased' ELSE 'same' END AS direction
+       CASE sign(worst - lag(worst) OVER cycles)
+           WHEN -1 THEN 'escalated' WHEN 1 THEN 'eased' ELSE 'same' END AS direction
 FROM notices
 WINDOW cycles AS (PARTITION BY document ORDER BY doc_cycl)
 QUALIFY previous_cycl IS NOT NULL

@@ -1,5 +1,8 @@
 WITH notified AS (SELECT risk_grade, date_trunc('month', ntfctn_dt)::DATE AS month_start FROM $graded_products),
-months AS (SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start FROM notified),
+months AS (
+    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    FROM notified
+),
 calendar AS (SELECT unnest(['위험', '주의', '관심', '정상']) AS risk_grade, month_start FROM months),
 counts AS (
     SELECT c.risk_grade, c.month_start, count(n.month_start) AS product_rows

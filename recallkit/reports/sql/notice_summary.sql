@@ -4,7 +4,8 @@ WITH notices AS (
     WHERE document IS NOT NULL AND doc_cycl IS NOT NULL
     GROUP BY ALL
 ), tests AS (
-    SELECT folded(doc_no) AS document, doc_cycl, count(*) AS n, list_sort(list_distinct(list(icpt_insp_artcl_cn))) AS names
+    SELECT folded(doc_no) AS document, doc_cycl, count(*) AS n,
+           list_sort(list_distinct(list(icpt_insp_artcl_cn))) AS names
     FROM recall_inspection
     GROUP BY ALL
 ), businesses AS (
@@ -12,7 +13,8 @@ WITH notices AS (
     FROM recall_company
     GROUP BY ALL
 )
-SELECT doc_no, doc_cycl, risk_grade, product_rows, coalesce(t.n, 0) AS inspection_rows, coalesce(b.n, 0) AS company_rows,
+SELECT doc_no, doc_cycl, risk_grade, product_rows,
+       coalesce(t.n, 0) AS inspection_rows, coalesce(b.n, 0) AS company_rows,
        coalesce(t.names, []) AS test_items, coalesce(b.names, []) AS company_names
 FROM notices
 LEFT JOIN tests t USING (document, doc_cycl)

@@ -1,12 +1,4 @@
-WITH texts AS (
-    SELECT DISTINCT unnest([mnftr_ymd, rpt_ymd::VARCHAR, cmd_bgng_dd_cn]) AS written FROM recall_product
-), dates AS (
-    SELECT written,
-           try_strptime(trim(written, ' '), ['%Y%m%d', '%Y-%m-%d', '%Y.%m.%d', '%Y/%m/%d', '%Y년 %m월 %d일'])::DATE AS day
-    FROM texts
-    WHERE regexp_full_match(trim(written, ' '), '\d{8}|\d{4}[-./]\d\d[-./]\d\d|\d{4}년 \d\d?월 \d\d?일')
-      AND year(day) BETWEEN 1900 AND 2099
-)
+WITH dates AS (FROM $written_dates)
 SELECT doc_no, doc_cycl, made.day AS made_on, reported.day AS reported_on, ntfctn_dt::DATE AS notified_on,
        started.day AS started_on, (reported_on - made_on)::INTEGER AS days_to_report,
        (notified_on - reported_on)::INTEGER AS days_to_notify, (started_on - notified_on)::INTEGER AS days_to_start

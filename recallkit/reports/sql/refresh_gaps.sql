@@ -4,6 +4,7 @@ waits AS (
     FROM (SELECT DISTINCT created_at FROM loads WHERE status = '성공')
 )
 SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds,
-       (SELECT count(*) FROM loads WHERE status = '실패' AND created_at > gap_start AND created_at < gap_end) AS failed_runs
+       (SELECT count(*) FROM loads
+        WHERE status = '실패' AND created_at > gap_start AND created_at < gap_end) AS failed_runs
 FROM waits
 WHERE epoch_us(gap_end) - epoch_us(gap_start) > 7200000000

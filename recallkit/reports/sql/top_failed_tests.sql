@@ -5,7 +5,8 @@ WITH counts AS (
     WHERE product_type <> '' AND test_item <> ''
     GROUP BY ALL
 )
-SELECT product_type, (row_number() OVER (PARTITION BY product_type ORDER BY notices DESC, test_item))::INTEGER AS position,
+SELECT product_type,
+       (row_number() OVER (PARTITION BY product_type ORDER BY notices DESC, test_item))::INTEGER AS position,
        test_item, notices
 FROM counts
 QUALIFY position <= 5

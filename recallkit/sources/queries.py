@@ -11,7 +11,7 @@ from recallkit.sources.deliveries import fetch_listed, inferred_schemas, land_de
 from recallkit.sources.fetch import file_tasks
 from recallkit.sources.jdbc import session_database
 from recallkit.sources.tables import empty_zone, read_deliveries, read_table
-from recallkit.sources.workbooks import cell_rows, declared_rows, decode_workbooks
+from recallkit.sources.workbooks import cell_rows, declared_rows, decode_workbooks, unfit_cells
 
 
 def manifest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +27,12 @@ def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xlsx_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all product workbooks under the declared schema, so that codes keep their leading zeros."""
-    manifest, fetch = read_deliveries(spark, data_dir)
-    sheets = decode_workbooks(fetch_listed(manifest.where(F.col("table_name") == PRODUCT), fetch))
-    return declared_rows(sheets, PRODUCT_SCHEMA)
+    return declared_rows(_product_sheets(spark, data_dir), PRODUCT_SCHEMA)
+
+
+def xlsx_unfit_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cells of the product workbooks that the declared schema cannot take, for their senders to correct."""
+    return unfit_cells(_product_sheets(spark, data_dir), PRODUCT_SCHEMA)
 
 
 def schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +63,8 @@ def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     database, table = session_database(spark), f"inspection_{uuid4().hex[:8]}"
     database.replace(table, read_table(spark, data_dir, "recall_inspection"))
     return database.read_table(table)
+
+
+def _product_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    manifest, fetch = read_deliveries(spark, data_dir)
+    return decode_workbooks(fetch_listed(manifest.where(F.col("table_name") == PRODUCT), fetch))

@@ -20,7 +20,11 @@ INPUT_SCHEMAS = {
     "run_history": schemas.HISTORY_SCHEMA,
     "past_findings": schemas.FINDINGS_SCHEMA,
 }
-RAW_INPUTS = {schemas.PRODUCT: "recall_product", schemas.INSPECTION: "recall_inspection", schemas.COMPANY: "recall_company"}
+RAW_INPUTS = {
+    schemas.PRODUCT: "recall_product",
+    schemas.INSPECTION: "recall_inspection",
+    schemas.COMPANY: "recall_company",
+}
 PRIOR_RAW_INPUTS = RAW_INPUTS | {schemas.PRODUCT: "prior_product"}
 
 

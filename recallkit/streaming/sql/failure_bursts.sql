@@ -1,5 +1,6 @@
 WITH failures AS (
-    SELECT *, epoch_us(created_at) - lag(epoch_us(created_at)) OVER (PARTITION BY process_name ORDER BY created_at, id) AS pause
+    SELECT *, epoch_us(created_at)
+              - lag(epoch_us(created_at)) OVER (PARTITION BY process_name ORDER BY created_at, id) AS pause
     FROM run_history
     WHERE status = '실패' AND created_at IS NOT NULL
 ), numbered AS (

@@ -83,7 +83,8 @@ def write_awkward_folder(folder: Path, seed: int = 7) -> str:
         manifest += listed
         files += delivered
     manifest += [(uri, 2, "company") for uri in ("gone", "refused", "page", "nothing")]
-    files += [("refused", 503, files[0][2]), ("page", 200, b"<html/>"), ("nothing", 204, None), ("cut", 200, files[0][2][:200])]
+    files += [("refused", 503, files[0][2]), ("page", 200, b"<html/>"), ("nothing", 204, None)]
+    files.append(("cut", 200, files[0][2][:200]))
     return write_folder(
         folder,
         recall_product=products,
@@ -128,11 +129,13 @@ _PRODUCT_VALUES = (
     + [datetime(2025, 1, 1), datetime(2025, 1, 31), datetime(2024, 12, 31, 23, 59, 59)],
     _DATES,
 )
+_TEST_ITEMS = ["대장균", "대장균 ", "납", "보존료", "합성수지 이물", "이물", "이물, 납, 세균수", "pH", "PH", "산가"]
+_LIMITS = ["0 mg 이하", "1,000 CFU/g 이하", "2 mg 이하", "2 mg 이하", "0.5 MG 이상", "4이하", "2 mg 이하\n"]
 _INSPECTION_VALUES = (
     [*_DOC_NOS, "unknown"],
     [*_CYCLES, 9],
-    [None, "", " ", "대장균", "대장균 ", "납", "보존료", "합성수지 이물", "이물", "이물, 납, 세균수", "pH", "PH", "산가"],
-    [None, "", "불검출", "0 mg 이하", "1,000 CFU/g 이하", "2 mg 이하", "2 mg 이하", "0.5 MG 이상", "4이하", "2 mg 이하\n"],
+    [None, "", " ", *_TEST_ITEMS],
+    [None, "", "불검출", *_LIMITS],
     [None, "", " ", "검출", "불검출", "\t소브산　검출, 납 검출", "소브산\xa0검출", "소브산 검출", "1,250 cfu/g 검출"]
     + ["3 mg", "3 MG ", "2 mg", "0.25mg", "0 mg", "1,25 mg", "8", "3. mg"],
 )

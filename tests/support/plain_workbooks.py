@@ -18,12 +18,15 @@ from tests.support.xlsx_files import BUILT_IN_DATE, CUSTOM_DATE, RELATIONS
 
 type Sheet = tuple[list[str], dict[tuple[int, int], tuple[str, str]]]
 
+_NARROW_TYPES = ("boolean", "timestamp", "bigint", "double")
+
 
 @cache
 def listings(data_dir: str) -> dict[int, dict[str, list[str]]]:
     """The uris of each table of each snapshot, oldest snapshot first."""
     listed = {}
-    for uri, snapshot_id, table in sorted(rows(pq.read_table(table_path(data_dir, "source_manifest"))), key=lambda row: row[1]):
+    manifest = pq.read_table(table_path(data_dir, "source_manifest"))
+    for uri, snapshot_id, table in rows(manifest.sort_by("snapshot_id")):
         listed.setdefault(snapshot_id, {}).setdefault(table, []).append(uri)
     return listed
 
@@ -32,11 +35,13 @@ def listings(data_dir: str) -> dict[int, dict[str, list[str]]]:
 def sheets(data_dir: str) -> dict[str, Sheet]:
     """The column names, and the (kind, value) at each (row, column), of every readable file."""
     files = rows(pq.read_table(table_path(data_dir, "source_files")))
-    return {uri: _read(content) for uri, status, content in files if status < 400 and zipfile.is_zipfile(io.BytesIO(content))}
+    served = {uri: content for uri, status, content in files if status < 400}
+    return {uri: _read(content) for uri, content in served.items() if zipfile.is_zipfile(io.BytesIO(content))}
 
 
 def loadable(data_dir: str) -> list[int]:
-    return [number for number, tables in listings(data_dir).items() if sheets(data_dir).keys() >= set(sum(tables.values(), []))]
+    uris = {number: set(sum(tables.values(), [])) for number, tables in listings(data_dir).items()}
+    return [number for number in uris if uris[number] <= sheets(data_dir).keys()]
 
 
 def records(sheet: Sheet) -> list[dict[str, tuple[str, str]]]:
@@ -56,7 +61,7 @@ def typed_table(data_dir: str, snapshot_id: int, table: str) -> dict[str, tuple[
     typed = {}
     for name in {name for names, _ in readable for name in names}:
         cells = [record[name] for record in found if name in record]
-        fitting = (kind for kind in ("boolean", "timestamp", "bigint", "double") if all(convert(cell, kind) is not None for cell in cells))
+        fitting = (kind for kind in _NARROW_TYPES if all(convert(cell, kind) is not None for cell in cells))
         data_type = next(fitting, "string") if cells else "string"
         typed[name] = data_type, [convert(record.get(name), data_type) for record in found]
     return typed

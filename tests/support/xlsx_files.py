@@ -16,7 +16,9 @@ _STYLES = (
     '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>'
     '<cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
 )
-_SHARED_STRINGS = "<si><t> 공유 </t></si><si><r><t>rich </t></r><r><t>text</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+_SHARED_STRINGS = (
+    "<si><t> 공유 </t></si><si><r><t>rich </t></r><r><t>text</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+)
 
 
 def workbook(*rows: Sequence) -> bytes:

@@ -22,7 +22,8 @@ def staging_tables(database) -> list[tuple]:
 
 def test_replace_takes_the_new_schema_with_any_column_names(spark, database):
     database.replace("상품 표", texts(spark, "old"))
-    new = small_frame(spark, [("", 1.5, True), (None, None, None)], "`담당 부서` string, `select` double, `x.1` boolean")
+    columns = "`담당 부서` string, `select` double, `x.1` boolean"
+    new = small_frame(spark, [("", 1.5, True), (None, None, None)], columns)
     database.replace("상품 표", new)
     assert database.read_table("상품 표").dtypes == new.dtypes
     assert_same_rows(database.read_table("상품 표"), new)

@@ -19,9 +19,15 @@ def test_notices_are_upserted_and_keyless_rows_set_aside(spark, zone):
 
     upsert(product("same"), product("changed"), product("gone"))
     latest = product("CHANGED", ntfctn_dt=datetime(2024, 1, 2))
-    load = [product("same"), product("changed"), latest, product("changed", ntfctn_dt=datetime(2024, 1, 1)), product("new")]
+    superseded = [product("changed"), product("changed", ntfctn_dt=datetime(2024, 1, 1))]
+    load = [product("same"), *superseded, latest, product("new")]
     keyless = [product(None), product("new", None)]
-    expected = {product("same"): "unchanged", latest: "updated", product("new"): "inserted", product("gone"): "withdrawn"}
+    expected = {
+        product("same"): "unchanged",
+        latest: "updated",
+        product("new"): "inserted",
+        product("gone"): "withdrawn",
+    }
     assert_same_rows(upsert(*load, *keyless), [(*row, action) for row, action in expected.items()])
     assert_same_rows(zone.read(KEYLESS_PRODUCTS), keyless)
     assert_same_rows(upsert(*load).drop("action"), list(expected))

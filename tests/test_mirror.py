@@ -11,7 +11,7 @@ from recallkit.sources.jdbc import session_database
 from recallkit.storage.views import register_views
 from tests.support.folders import NOON
 from tests.support.golden import stage_golden
-from tests.support.results import assert_same_rows, rows
+from tests.support.results import assert_same_rows
 
 
 @pytest.fixture

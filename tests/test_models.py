@@ -79,6 +79,14 @@ def test_types_come_from_train_rows_only(spark):
     assert {row.predicted_type for row in typed.collect()} == {"식품"}
 
 
+def test_a_season_is_not_mistaken_for_growth(spark):
+    season = {month: 3 if month > 6 else 1 for month in range(1, 13)}
+    moments = [datetime(year, month, 1) for year in (2023, 2024) for month, n in season.items() for _ in range(n)]
+    forecast = forecast_year(recalls(spark, [product(ntfctn_dt=moment) for moment in moments]).product)
+    normal = forecast.where("risk_grade = '정상'").select(F.month("month_start"), "forecast_rows")
+    assert dict(rows(normal)) == pytest.approx(season)
+
+
 def test_the_forecast_does_not_look_at_its_own_year(spark, sample_dir):
     notices = read_table(spark, sample_dir, "recall_product")
     earlier = notices.where(F.year("ntfctn_dt") < 2025)
@@ -87,9 +95,10 @@ def test_the_forecast_does_not_look_at_its_own_year(spark, sample_dir):
 
 def test_items_that_keep_the_same_company_share_a_topic(spark):
     electrical = [inspection("E", item=item, spec="4 V 이하") for item in ["누설전류", "누설전류 ", "내전압"]]
-    farmed = [inspection("F", item=item, spec="1 ppm 이하") for item in ["잔류농약(가)", "잔류농약(나)", "비소", "납", "-"]]
+    residues = ["잔류농약(가)", "잔류농약(나)", "비소"]
+    farmed = [inspection("F", item=item, spec="1 ppm 이하") for item in [*residues, "납", "-"]]
     tables = recalls(spark, [product("E", prdct_type_nm="전기"), product("F")], electrical + farmed)
     proposed = propose_topics(tables.inspection, tables.product, topics=2).collect()
     assert {row.test_item: row.topic for row in proposed} == (
-        dict.fromkeys(["누설전류", "내전압"], "누설전류") | dict.fromkeys(["잔류농약(가)", "잔류농약(나)", "비소"], "잔류농약")
+        dict.fromkeys(["누설전류", "내전압"], "누설전류") | dict.fromkeys(residues, "잔류농약")
     )

@@ -41,7 +41,12 @@ def test_sliced_joins_equal_plain_left_joins(spark, rows_per_cell, copies):
 
 @pytest.mark.parametrize(
     ("parents", "children", "copies"),
-    [({"hot": 1}, {"hot": 9000}, False), ({"hot": 1}, {"hot": 9000}, True), ({"hot": 95}, {"hot": 95}, False), ({None: 9000}, {"x": 1}, False)],
+    [
+        ({"hot": 1}, {"hot": 9000}, False),
+        ({"hot": 1}, {"hot": 9000}, True),
+        ({"hot": 95}, {"hot": 95}, False),
+        ({None: 9000}, {"x": 1}, False),
+    ],
 )
 def test_no_task_gets_most_of_a_hot_key(spark, parents, children, copies):
     child = keyed(spark, "a", children, copies).repartition(24)
@@ -53,7 +58,10 @@ def test_no_task_gets_most_of_a_hot_key(spark, parents, children, copies):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_look_back_equals_a_window(spark, keys):
     draw = random.Random(1)
-    values = [(draw.choice([None, "a", "a", "a", "b"]), draw.choice([None, 1, 2]), n, draw.choice([None] * 30 + [n])) for n in range(400)]
+    values = [
+        (draw.choice([None, "a", "a", "a", "b"]), draw.choice([None, 1, 2]), n, draw.choice([None] * 30 + [n]))
+        for n in range(400)
+    ]
     table = small_frame(spark, values, "key string, tier int, id int, value bigint")
     order = [F.desc("tier"), F.col("id")]
     in_order = Window.partitionBy(*keys).orderBy(*order)
@@ -66,7 +74,8 @@ def test_look_back_equals_a_window(spark, keys):
 
 
 def test_first_per_key_prefers_then_takes_the_least_row(spark):
-    table = small_frame(spark, [("a", 1, "x"), ("a", 2, "z"), ("a", 2, None), (None, 1, "🍀"), (None, 1, "￮")], "key string, n int, text string")
+    values = [("a", 1, "x"), ("a", 2, "z"), ("a", 2, None), (None, 1, "🍀"), (None, 1, "￮")]
+    table = small_frame(spark, values, "key string, n int, text string")
     assert_same_rows(first_per_key(table, ["key"], [-F.col("n")]), [("a", 2, None), (None, 1, "￮")])
 
 

@@ -102,14 +102,18 @@ def test_rules_read_inferred_numbers_as_text_and_json_keeps_their_types(spark, z
         '{"제품명":"김치","제조국":"한국","제품유형":"식품","제조일자":"2024-03-09T14:05:00","유통기한":12,'
         '"검사결과":0,"업체유형":"제조","위험도등급":"정상"}'
     )
-    assert rows(zones.analysis.read(DATASET).select("input_data", "output_text")) == [(facts, "40 기준 부적합으로 인한 회수")]
+    stored = zones.analysis.read(DATASET).select("input_data", "output_text")
+    assert rows(stored) == [(facts, "40 기준 부적합으로 인한 회수")]
 
 
 def test_unknown_columns_are_kept_and_disturb_nothing(spark, zones):
     listed, files = golden_delivery()
     extra = ["document", "Cycle", "risk_grade", "test_item", "_cell", "비고.1"]
     tables = zip(files, RAW_SCHEMAS.values(), (golden.PRODUCTS, golden.INSPECTIONS, golden.COMPANIES))
-    widened = [(file[0], 200, workbook(schema.names + extra, *((*row, *extra) for row in table))) for file, schema, table in tables]
+    widened = [
+        (file[0], 200, workbook(schema.names + extra, *((*row, *extra) for row in table)))
+        for file, schema, table in tables
+    ]
     manifest, fetch = served(spark, listed, widened)
     assert load_delivery(snapshot_listing(manifest), zones, fetch) == 5
     assert zones.analysis.read("company").columns[-len(extra) :] == extra

@@ -125,7 +125,8 @@ def test_an_export_replaces_the_one_before(spark, zone):
     for values in (["old"], ["한\n글", None]):
         with zone.change() as change:
             export_json_lines(change, "e", texts(spark, *values))
-    lines = [line for file in sorted(local(current_export(zone, "e")).glob("*.json")) for line in file.open(encoding="utf-8")]
+    files = sorted(local(current_export(zone, "e")).glob("*.json"))
+    lines = [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
     assert list(map(json.loads, lines)) == [{"text": "한\n글"}, {"text": None}]
 
 
@@ -136,6 +137,8 @@ def test_scratch_lies_in_the_shared_folder_and_staged_rows_are_removed(spark):
     assert not file.exists()
 
 
-@pytest.mark.parametrize(("master", "expected"), [("local", True), ("local[8]", True), ("local-cluster[2,1,512]", False), ("yarn", False)])
+@pytest.mark.parametrize(
+    ("master", "expected"), [("local", True), ("local[8]", True), ("local-cluster[2,1,512]", False), ("yarn", False)]
+)
 def test_only_a_local_master_may_fall_back_on_local_disk(master, expected):
     assert scratch.runs_in_one_process(SimpleNamespace(master=master)) is expected

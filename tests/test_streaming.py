@@ -154,7 +154,8 @@ def test_the_refresh_survives_broken_snapshots_and_a_stop_at_every_step(spark, z
     def stop(*_):
         raise OSError("stopped")
 
-    for listed, stops in ((broken, ["_log_cycle"]), (good, ["load_delivery", "run_validation", "_log_cycle"]), (late, [])):
+    every_step = ["load_delivery", "run_validation", "_log_cycle"]
+    for listed, stops in ((broken, ["_log_cycle"]), (good, every_step), (late, [])):
         manifests.deliver(*listed)
         for step in stops:
             with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
@@ -163,4 +164,5 @@ def test_the_refresh_survives_broken_snapshots_and_a_stop_at_every_step(spark, z
         work_off()
     cycles = [(1, FAILURE, None, 0, 0, 0, 0, 0), (2, SUCCESS, SUCCESS, 10, 8, 5, 12, 5)]
     assert_same_rows(zones.analysis.read(deliveries.CYCLES), cycles)
-    assert golden.outcomes(zones.analysis) == [(LOAD_PROCESS, FAILURE), (LOAD_PROCESS, SUCCESS), (VALIDATION_PROCESS, SUCCESS)]
+    recorded = [(LOAD_PROCESS, FAILURE), (LOAD_PROCESS, SUCCESS), (VALIDATION_PROCESS, SUCCESS)]
+    assert golden.outcomes(zones.analysis) == recorded

@@ -22,6 +22,8 @@ from tests.support import plain_workbooks as plain
 from tests.support.results import assert_same_rows, rows
 from tests.support.xlsx_files import BUILT_IN_DATE, CUSTOM_DATE, CUSTOM_NUMBER, raw_workbook, workbook
 
+DECLARED_TYPES = {field.name: field.dataType.simpleString() for field in PRODUCT_SCHEMA}
+
 
 def archive(spark, *contents):
     return small_frame(spark, [(str(n), 200, content) for n, content in enumerate(contents)], FILES_SCHEMA)
@@ -77,16 +79,18 @@ def test_a_damaged_file_gives_a_problem_and_no_rows(spark):
     good = workbook(["x"], *([n] for n in range(9000)))
     damaged_at_the_end = raw_workbook("<row><c><v>1</v></c></row>" * 9000 + '<row><c t="s"><v>99</v></c></row>')
     out_of_range = raw_workbook('<row r="2000000000"><c><v>1</v></c></row>')
-    files = archive(spark, good, None, b"", b"<html/>", good[:-30], raw_workbook("<row>"), damaged_at_the_end, out_of_range)
+    damaged = [None, b"", b"<html/>", good[:-30], raw_workbook("<row>"), damaged_at_the_end, out_of_range]
+    files = archive(spark, good, *damaged)
     outcomes = decode_workbooks(files).groupBy("uri", "problem").count()
     assert_same_rows(outcomes, [("0", None, 9001), *((str(n), "unreadable", 1) for n in range(1, 8))])
 
 
 def test_types_are_inferred_over_all_files(spark, zone):
     moment = datetime(2024, 3, 10, 2, 30)
-    first = {"flag": True, "at": moment, "code": "007", "big": 3000000000, "size": 1, "mixed": 1, "none": "N/A", "huge": 2**63}
+    first = dict(flag=True, at=moment, code="007", big=3000000000, size=1, mixed=1, none="N/A", huge=2**63)
     second = {"size": "2.5e0", "mixed": True, "code": 8.0, "flag": "null", "added": "가" * 300}
-    table = ingested(spark, zone, workbook(first, first.values()), workbook(second, [], second.values(), []), workbook(["bare"]))
+    files = workbook(first, first.values()), workbook(second, [], second.values(), []), workbook(["bare"])
+    table = ingested(spark, zone, *files)
     expected = {
         "flag": ("boolean", True, None),
         "at": ("timestamp_ntz", moment, None),
@@ -180,7 +184,7 @@ def test_streamed_ingest_equals_plain_reading(spark, data_dir):
 
 def declared_products(data_dir, uris) -> list[tuple]:
     return [
-        (uri, row_no, *(plain.convert(record.get(field.name), field.dataType.simpleString()) for field in PRODUCT_SCHEMA))
+        (uri, row_no, *(plain.convert(record.get(name), data_type) for name, data_type in DECLARED_TYPES.items()))
         for uri in set(uris) & plain.sheets(data_dir).keys()
         for row_no, record in enumerate(plain.records(plain.sheets(data_dir)[uri]), start=2)
     ]
@@ -191,9 +195,30 @@ def test_declared_schema_equals_plain_reading(spark, data_dir):
     assert_same_rows(queries.xlsx_declared_schema(spark, data_dir), declared_products(data_dir, uris))
 
 
+def test_unfit_cells_equal_plain_reading(spark, data_dir):
+    uris = {uri for tables in plain.listings(data_dir).values() for uri in tables["product"]}
+    expected = []
+    for uri in uris & plain.sheets(data_dir).keys():
+        sheet = plain.sheets(data_dir)[uri]
+        for row_no, record in enumerate(plain.records(sheet), start=2):
+            for name, cell in record.items():
+                if name not in DECLARED_TYPES or plain.convert(cell, DECLARED_TYPES[name]) is None:
+                    reason = "wrong_type" if name in DECLARED_TYPES else "undeclared_column"
+                    expected.append((uri, row_no, sheet[0].index(name) + 1, name, *cell, reason))
+    assert_same_rows(queries.xlsx_unfit_cells(spark, data_dir), expected)
+
+
 def inferred_columns(data_dir, snapshot_id) -> dict[tuple[str, str], tuple[str, list]]:
     tables = plain.listings(data_dir).get(snapshot_id, ())
-    return {(table, name): typed for table in tables for name, typed in plain.typed_table(data_dir, snapshot_id, table).items()}
+    return {
+        (table, name): typed
+        for table in tables
+        for name, typed in plain.typed_table(data_dir, snapshot_id, table).items()
+    }
+
+
+def inferred_types(data_dir, snapshot_id) -> dict[tuple[str, str], str]:
+    return {column: data_type for column, (data_type, _) in inferred_columns(data_dir, snapshot_id).items()}
 
 
 def test_inferred_schemas_equal_plain_reading(spark, data_dir):
@@ -208,7 +233,7 @@ def test_inferred_schemas_equal_plain_reading(spark, data_dir):
 def test_schema_drift_equals_plain_reading(spark, data_dir):
     expected = []
     for previous, current in pairwise(plain.loadable(data_dir)):
-        old, new = ({key: typed[0] for key, typed in inferred_columns(data_dir, n).items()} for n in (previous, current))
+        old, new = inferred_types(data_dir, previous), inferred_types(data_dir, current)
         for key in old | new:
             change = "added" if key not in old else "dropped" if key not in new else "retyped"
             if old.get(key) != new.get(key):
@@ -217,9 +242,10 @@ def test_schema_drift_equals_plain_reading(spark, data_dir):
 
 
 def test_ingested_tables_equal_plain_reading(spark, data_dir):
+    newest = max(plain.listings(data_dir), default=None)
     expected = [
         (*column, data_type, len(values), values.count(None), len(set(values) - {None}))
-        for column, (data_type, values) in inferred_columns(data_dir, max(plain.listings(data_dir), default=None)).items()
+        for column, (data_type, values) in inferred_columns(data_dir, newest).items()
     ]
     assert_same_rows(plans.workbook_ingest(spark, data_dir), expected)
 
