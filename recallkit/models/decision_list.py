@@ -4,8 +4,6 @@ The model is a table with one row per clue. It is fitted by two aggregations and
 the number of clues nor the number of labels has to fit on one machine.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,22 +15,21 @@ _DOUBT = 3
 _ANY_INPUT = "*"
 
 
-def fit_rules(examples: DataFrame, label: str) -> DataFrame:
+def fit_rules(examples: DataFrame, label: str, weight: Column | int = 1) -> DataFrame:
     """Learn (clue, label, confidence) from examples that have an array of texts called `clues`."""
-    seen = examples.select(_each_clue(), F.col(label).alias("label")).groupBy("clue", "label").count()
-    return seen.groupBy("clue").agg(
-        F.min_by("label", F.struct(-F.col("count"), "label")).alias("label"),
-        (F.max("count") / (F.sum("count") + _DOUBT)).alias("confidence"),
+    pairs = examples.select(_each_clue(), F.col(label).alias("label"), F.lit(weight).alias("weight"))
+    counted = pairs.groupBy("clue", "label").agg(F.sum("weight").alias("seen"))
+    return counted.groupBy("clue").agg(
+        F.min_by("label", F.struct(-F.col("seen"), "label")).alias("label"),
+        (F.max("seen") / (F.sum("seen") + _DOUBT)).alias("confidence"),
     )
 
 
-def apply_rules(
-    rows: DataFrame, rules: DataFrame, column: str, with_clues: Callable[[DataFrame], DataFrame], prediction: str
-) -> DataFrame:
-    """Add the `prediction` for each row. `with_clues` sees only `column`, and each of its values once."""
-    votes = with_clues(rows.select(column).distinct()).select(column, _each_clue()).join(rules, "clue")
-    surest = votes.groupBy(column).agg(F.min_by("label", F.struct(-F.col("confidence"), "label")).alias(prediction))
-    return lookup(rows, surest, column, "left").select(*rows.columns, prediction)
+def apply_rules(rows: DataFrame, rules: DataFrame, prediction: str) -> DataFrame:
+    """Replace each row's `clues` by the `prediction` that they give, which is worked out once per distinct list."""
+    votes = rows.select("clues").distinct().select("clues", _each_clue()).join(rules, "clue")
+    surest = votes.groupBy("clues").agg(F.min_by("label", F.struct(-F.col("confidence"), "label")).alias(prediction))
+    return lookup(rows, surest, "clues", "left").drop("clues")
 
 
 def _each_clue() -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recallkit.functions.grading import NORMAL, grade_level, grade_name
+from recallkit.functions.grading import GRADES, NORMAL, grade_level, grade_name
 from recallkit.models.splits import TEST_FROM, TRAIN, time_split
 from recallkit.operators.joins import lookup
 from recallkit.operators.notices import NOTICE_KEY, SPELLED_KEY, on_notices, with_document
@@ -18,33 +18,46 @@ _FEATURES = 1 << 14
 
 
 def suggest_grades(product: DataFrame, inspection: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
-    """Give every product row its `split`, its grade if it has a code, and a naive Bayes `predicted_grade`."""
+    """Give every product row its `split`, its grade if it has a code, and a naive Bayes `predicted_grade`.
+
+    Rows of one notice with the same type and action share a `profile`. They are learnt from as one weighted
+    row and predicted once, so the tests of a large notice are not copied to each of its product rows.
+    """
     code = F.col("rtrvl_rsn_cd")
-    tests = on_notices(inspection).groupBy(*NOTICE_KEY).agg(F.collect_set(_term("icpt_insp_artcl_cn")).alias("tests"))
-    own_terms = F.array(_term("prdct_type_nm"), _term("rtrvl_rsn_nm"))
-    described = materialize(
-        lookup(with_document(product), tests, NOTICE_KEY, "left").select(
-            *SPELLED_KEY,
-            time_split(code, test_from).alias("split"),
-            F.when(code.isNotNull(), grade_level(code)).alias("label"),
-            F.concat(own_terms, F.coalesce("tests", F.array())).alias("terms"),
-        )
+    own_terms = F.array(_term("prdct_type_nm"), _term("rtrvl_rsn_nm")).alias("own_terms")
+    rows = with_document(product).select(
+        *SPELLED_KEY,
+        time_split(code, test_from).alias("split"),
+        F.when(code.isNotNull(), grade_level(code)).alias("level"),
+        F.struct(*NOTICE_KEY, own_terms).alias("profile"),
+    )
+    label = F.when(F.col("split") == TRAIN, F.col("level")).alias("label")
+    examples = materialize(_with_terms(rows.groupBy("profile", label).count(), inspection))
+    return lookup(rows, _predicted_levels(examples), "profile").select(
+        *SPELLED_KEY,
+        "split",
+        grade_name(F.col("level")).alias("risk_grade"),
+        grade_name(F.col("predicted")).alias("predicted_grade"),
     )
-    levels = sorted(row.label for row in described.where(F.col("split") == TRAIN).select("label").distinct().collect())
-    if levels:
-        predicted = _predict(described, levels)
-    else:
-        predicted = described.withColumn("predicted_grade", F.lit(NORMAL))
-    return predicted.select(*SPELLED_KEY, "split", grade_name(F.col("label")).alias("risk_grade"), "predicted_grade")
 
 
 def _term(column: str) -> Column:
     return F.pmod(F.hash(F.lit(column), F.trim(column)), _FEATURES)
 
 
-def _predict(described: DataFrame, levels: list[int]) -> DataFrame:
-    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True).transform(described)
-    model = NaiveBayes().fit(vectors.where(F.col("split") == TRAIN))
+def _with_terms(profiles: DataFrame, inspection: DataFrame) -> DataFrame:
+    tests = on_notices(inspection).groupBy(*NOTICE_KEY).agg(F.collect_set(_term("icpt_insp_artcl_cn")).alias("tests"))
+    terms = F.concat("own_terms", F.coalesce("tests", F.array())).alias("terms")
+    return profiles.select("*", "profile.*").join(tests, NOTICE_KEY, "left").select(*profiles.columns, terms)
+
+
+def _predicted_levels(examples: DataFrame) -> DataFrame:
+    """Learn from the examples that have a label, and give one (profile, predicted) row per profile."""
+    levels = sorted(row.label for row in examples.select("label").dropna().distinct().collect())
+    if not levels:
+        return examples.select("profile", F.lit(GRADES.index(NORMAL)).alias("predicted"))
+    vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True).transform(examples)
+    model = NaiveBayes(weightCol="count").fit(vectors.where(F.col("label").isNotNull()))
     # The model numbers the labels that it has seen from 0, in order.
     level = F.get(F.lit(levels), F.col("prediction").cast("int"))
-    return model.transform(vectors).withColumn("predicted_grade", grade_name(level))
+    return model.transform(vectors).select("profile", level.alias("predicted")).distinct()

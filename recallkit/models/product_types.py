@@ -15,10 +15,7 @@ from recallkit.storage.scratch import materialize
 def impute_types(product: DataFrame, test_from: date = TEST_FROM) -> DataFrame:
     """Give every named product row its `split` and a `predicted_type`, learning only from the train rows."""
     split = time_split(F.col("prdct_type_nm"), test_from).alias("split")
-    named = product.where(F.col("prdct_nm").isNotNull()).select(*SPELLED_KEY, "prdct_nm", "prdct_type_nm", split)
-    rules = materialize(fit_rules(_with_words(named.where(F.col("split") == TRAIN)), "prdct_type_nm"))
-    return apply_rules(named, rules, "prdct_nm", _with_words, "predicted_type")
-
-
-def _with_words(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("clues", F.regexp_extract_all(comparison_key("prdct_nm"), F.lit(r"\p{L}+"), 0))
+    words = F.regexp_extract_all(comparison_key("prdct_nm"), F.lit(r"\p{L}+"), 0).alias("clues")
+    named = product.where(F.col("prdct_nm").isNotNull()).select(*SPELLED_KEY, "prdct_nm", "prdct_type_nm", split, words)
+    rules = materialize(fit_rules(named.where(F.col("split") == TRAIN), "prdct_type_nm"))
+    return apply_rules(named, rules, "predicted_type")

@@ -11,9 +11,10 @@ from recallkit.storage.zone import Zone
 SENTENCE_RULES = "sentence_rules"
 
 _INPUT_KEYS = {column: key for key, column in INPUT_FIELDS.items()}
+_FACTS = ("wording", "magnitude", "product_type", "risk_grade")
 # The combinations of facts that serve as clues, from the most to the least specific.
 _CLUES = (
-    ("wording", "magnitude", "product_type", "risk_grade"),
+    _FACTS,
     ("wording", "magnitude", "product_type"),
     ("wording", "magnitude"),
     ("wording", "product_type"),
@@ -34,22 +35,27 @@ def is_held_out() -> Column:
 
 def fit_sentence_model(zone: Zone, examples: DataFrame) -> None:
     """Learn from (input_data, output_text) rows, and store the model in the zone."""
-    zone.replace(SENTENCE_RULES, fit_rules(_with_clues(examples), "output_text"))
+    alike = _with_facts(examples).groupBy(*_FACTS, "output_text").count()
+    zone.replace(SENTENCE_RULES, fit_rules(alike.withColumn("clues", _clues()), "output_text", F.col("count")))
 
 
 def predict_sentences(zone: Zone, examples: DataFrame) -> DataFrame:
     """Add `predicted_text` to rows with an `input_data`, using the zone's stored model."""
-    return apply_rules(examples, zone.read(SENTENCE_RULES), "input_data", _with_clues, "predicted_text")
+    described = _with_facts(examples).select(*examples.columns, _clues().alias("clues"))
+    return apply_rules(described, zone.read(SENTENCE_RULES), "predicted_text")
 
 
-def _with_clues(rows: DataFrame) -> DataFrame:
+def _with_facts(rows: DataFrame) -> DataFrame:
     """A result's wording, unit, precision and size give the test away, the more so within one product type."""
     fields = ["test_result", "product_type", "risk_grade"]
     compact = F.lower(F.regexp_replace("test_result", r"(?U)\s", ""))
-    facts = rows.select("*", F.json_tuple("input_data", *map(_INPUT_KEYS.get, fields)).alias(*fields)).withColumns(
+    return rows.select("*", F.json_tuple("input_data", *map(_INPUT_KEYS.get, fields)).alias(*fields)).withColumns(
         {
             "wording": F.regexp_replace(F.regexp_replace(compact, r"(?<![.\d])\d[\d,]*", "0"), r"\d", "0"),
-            "magnitude": F.round(2 * F.log2(leading_number(compact))),
+            "magnitude": F.round(2 * F.log2(leading_number(compact))).try_cast("int"),
         }
     )
-    return facts.withColumn("clues", F.array(*(F.concat_ws("|", F.lit(n), *clue) for n, clue in enumerate(_CLUES))))
+
+
+def _clues() -> Column:
+    return F.array(*(F.concat_ws("|", F.lit(number), *facts) for number, facts in enumerate(_CLUES)))

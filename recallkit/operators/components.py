@@ -42,6 +42,20 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     return labels.toDF("node", "component")
 
 
+def group_anchors(memberships: DataFrame) -> DataFrame:
+    """Store and give (group, anchor) for (node, group) rows: each group with its least node."""
+    return materialize(memberships.groupBy("group").agg(F.min("node").alias("anchor")))
+
+
+def with_component(rows: DataFrame, memberships: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `node`, where nodes are connected by the groups that they share.
+
+    The nodes of a group are tied to its anchor, which connects them with one edge each instead of all pairs.
+    """
+    components = connected_components(memberships.join(anchors, "group").select("node", "anchor"))
+    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _proper_edges(pairs: DataFrame) -> DataFrame:
     return materialize(pairs.toDF("a", "b").where("a <> b").distinct())
 

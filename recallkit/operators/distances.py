@@ -4,38 +4,45 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallkit.operators.components import group_anchors, with_component
 from recallkit.operators.joins import lookup
 from recallkit.operators.rows import stack
 from recallkit.storage.scratch import materialize
 
-MAX_TAIL_ROWS = 500_000
+ROWS_PER_TASK = 50_000
+# A single piece may be this many times a task's usual share.
+_MAX_OVERLOAD = 10
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame, max_tail_rows: int = MAX_TAIL_ROWS) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Give (node, steps, source) for every node that a source reaches; of equally near sources the least wins.
 
     `memberships` holds (node, group) rows, and `sources` distinct nodes. The search goes from nodes to groups
     to nodes, one level per pass, so a huge group costs its size and not its square. Each pass leaves behind only
-    the memberships that are still open. Once the frontier has stopped growing and they number at most
-    `max_tail_rows`, one task walks the rest, which spares a thin chain a pass for each of its links.
+    the memberships that are still open. Once the dense core is used up, these fall apart into small pieces,
+    which tasks finish side by side. That spares a thin chain a pass for each of its links.
     """
     frontier = materialize(sources.toDF("node").withColumn("source", F.col("node")))
     waiting = memberships.toDF("node", "group")
-    levels, previous_size = [], 0
+    levels, previous_size, next_try = [], 0, 0
     for steps in count():
         levels.append(frontier.select("node", F.lit(steps).alias("steps"), "source"))
         size = frontier.count()
         if not size:
             break
         open_rows = materialize(waiting.join(frontier, "node", "left"))
-        if size <= previous_size and open_rows.count() <= max_tail_rows:
-            levels.append(open_rows.coalesce(1).mapInPandas(partial(_walk_tail, steps), levels[0].schema))
-            break
+        if size <= previous_size and steps >= next_try:
+            pieces = _whole_pieces_per_task(open_rows, rows_per_task)
+            if pieces is not None:
+                levels.append(pieces.mapInPandas(partial(_finish_pieces, steps), levels[0].schema))
+                break
+            next_try = 2 * steps
         entered = open_rows.where("source IS NOT NULL").groupBy("group").agg(F.min("source").alias("source"))
         offered = lookup(open_rows.where("source IS NULL").drop("source"), entered, "group", "left")
         frontier = materialize(offered.where("source IS NOT NULL").groupBy("node").agg(F.min("source").alias("source")))
@@ -43,8 +50,24 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, max_tail_rows: i
     return stack(levels)
 
 
-def _walk_tail(steps: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Finish the search over the open memberships; those with a source belong to the frontier at `steps`."""
+def _whole_pieces_per_task(open_rows: DataFrame, rows_per_task: int) -> DataFrame | None:
+    """Partition the reachable memberships so that connected ones share a task; None if a piece is too large."""
+    if open_rows.count() <= rows_per_task:
+        return open_rows.coalesce(1)
+    named = open_rows.select("node", "group")
+    labelled = materialize(with_component(open_rows, named, group_anchors(named)))
+    sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("reached"))
+    reachable = materialize(sizes.where("reached > 0"))
+    largest, total = reachable.agg(F.max("size"), F.sum("size")).fillna(1).first()
+    if largest > _MAX_OVERLOAD * rows_per_task:
+        return None
+    return labelled.join(reachable, "component", "left_semi").repartition(
+        ceil(total / rows_per_task), F.xxhash64("component")
+    )
+
+
+def _finish_pieces(steps: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Finish the search over one task's open memberships; those with a source belong to the frontier at `steps`."""
     groups_of, nodes_of, frontier = defaultdict(list), defaultdict(list), {}
     for batch in batches:
         for node, group in zip(batch["node"], batch["group"]):

@@ -34,8 +34,18 @@ def stack_named(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows that equal a row of `keys` in all its columns, nulls being equal; `left_anti` gives the others."""
-    same = [F.col(f"rows.{key}").eqNullSafe(F.col(f"keys.{key}")) for key in map(quoted, keys.columns)]
-    return rows.alias("rows").join(keys.alias("keys"), same, how)
+    return rows.alias("rows").join(keys.alias("keys"), _same_values(keys.columns), how)
+
+
+def with_match_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a column that says whether `matching` would keep the row; `keys` must be distinct."""
+    marked = keys.withColumn(flag, F.lit(True)).alias("keys")
+    joined = rows.alias("rows").join(marked, _same_values(keys.columns), "left")
+    return joined.select("rows.*", F.col(flag).isNotNull().alias(flag))
+
+
+def _same_values(columns: Sequence[str]) -> list[Column]:
+    return [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in map(quoted, columns)]
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], preference: Sequence[Column] = ()) -> DataFrame:

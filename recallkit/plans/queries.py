@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.functions.times import fixed_clock, latest_instant, system_clock
-from recallkit.operators.rows import matching, stack, stack_named
+from recallkit.operators.rows import stack, stack_named, with_match_flag
 from recallkit.plans.analysis import analysis_rows, export_analysis, store_analysis
 from recallkit.plans.audit import audited
 from recallkit.plans.dataset import EXAMPLE_COLUMNS, cases_of, distinct_cases, store_examples, worded_tests
@@ -157,10 +157,7 @@ def analysis_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     zone, prior = empty_zone(spark), read_recalls(spark, data_dir, PRIOR_RAW_INPUTS)
     store_analysis(zone, prior)
     changed = merge_analysis(zone, prior.product, read_recalls(spark, data_dir))
-    return stack(
-        matching(zone.read(ANALYSIS), changed, how).withColumn("rewritten", F.lit(rewritten))
-        for how, rewritten in (("left_semi", True), ("left_anti", False))
-    )
+    return with_match_flag(zone.read(ANALYSIS), changed, "rewritten")
 
 
 def dataset_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,11 +64,15 @@ def repeat_offenders(company: DataFrame, product: DataFrame, documents: int = 3,
 
 
 def store_monthly_reach(zone: Zone, company: DataFrame, product: DataFrame) -> DataFrame:
-    """Store and return one fixed-size sketch per month of the businesses that its recalls named."""
+    """Store and return one fixed-size sketch per month of the businesses that its recalls named.
+
+    Each notice is sketched first, so its businesses are not repeated for every month in which it was notified.
+    """
     month = F.date_format(F.col("ntfctn_dt").cast("date"), "yyyy-MM").alias("month")
     months = on_notices(product.where(F.col("ntfctn_dt").isNotNull())).select(*NOTICE_KEY, month).distinct()
-    named = on_notices(registered_businesses(company)).join(months, NOTICE_KEY)
-    sketches = named.groupBy("month").agg(F.hll_sketch_agg("business_no", SKETCH_BITS).alias("businesses"))
+    named = on_notices(registered_businesses(company))
+    notices = named.groupBy(*NOTICE_KEY).agg(F.hll_sketch_agg("business_no", SKETCH_BITS).alias("businesses"))
+    sketches = months.join(notices, NOTICE_KEY).groupBy("month").agg(F.hll_union_agg("businesses").alias("businesses"))
     return zone.replace(MONTHLY_REACH, sketches)
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from recallkit.functions.grading import is_danger
 from recallkit.functions.text import trimmed_or_null
-from recallkit.operators.components import connected_components
+from recallkit.operators.components import group_anchors, with_component
 from recallkit.operators.distances import nearest_sources
 from recallkit.operators.joins import lookup
 from recallkit.operators.notices import on_documents, registered_businesses, with_document
+from recallkit.operators.rows import stack
 from recallkit.storage.scratch import materialize
 
 
@@ -43,25 +44,15 @@ def _document_links(company: DataFrame) -> DataFrame:
 
 
 def _clusters(links: DataFrame) -> DataFrame:
-    """Give each business of (business_no, link) rows its cluster's `least` number, `businesses` and `links`.
-
-    The businesses of a link are tied to its least one, which connects them with one edge each instead of all pairs.
-    """
-    mentions = materialize(links.distinct())
-    named = mentions.where(F.col("link").isNotNull())
-    anchors = materialize(named.groupBy("link").agg(F.min("business_no").alias("anchor")))
-    components = connected_components(named.join(anchors, "link").select("business_no", "anchor"))
-    anchored = anchors.groupBy(F.col("anchor").alias("business_no")).agg(F.count("*").alias("anchored"))
-    members = materialize(
-        mentions.select("business_no")
-        .distinct()
-        .join(anchored, "business_no", "left")
-        .join(components.toDF("business_no", "component"), "business_no", "left")
-        .withColumn("component", F.coalesce("component", "business_no"))
-    )
+    """Give each business of (business_no, link) rows its cluster's `least` number, `businesses` and `links`."""
+    mentions = materialize(links.toDF("node", "group").distinct())
+    named = mentions.dropna(subset="group")
+    anchors = group_anchors(named)
+    # Each link is counted at its anchor, and so once in its cluster.
+    businesses = stack([mentions.select("node"), anchors.withColumn("node", F.col("anchor")).select("node", "anchor")])
+    counted = businesses.groupBy("node").agg(F.count("anchor").alias("anchored"))
+    members = materialize(with_component(counted, named, anchors))
     totals = members.groupBy("component").agg(
-        F.min("business_no").alias("least"),
-        F.count("*").alias("businesses"),
-        F.zeroifnull(F.sum("anchored")).alias("links"),
+        F.min("node").alias("least"), F.count("*").alias("businesses"), F.sum("anchored").alias("links")
     )
-    return lookup(members, totals, "component")
+    return lookup(members, totals, "component").withColumnRenamed("node", "business_no")

@@ -114,11 +114,11 @@ def grade_transitions(product: DataFrame) -> DataFrame:
         .groupBy(*NOTICE_KEY)
         .agg(F.min("doc_no").alias("spelling"), F.min(grade_level(F.col("rtrvl_rsn_cd"))).alias("level"))
     )
-    previous = {"before": F.struct("doc_cycl", "level")}
-    steps = look_back(notices.drop("spelling"), ["document"], ["doc_cycl"], latest=previous)
-    spellings = notices.groupBy("document").agg(F.min("spelling").alias("doc_no"))
+    documents = notices.groupBy("document").agg(F.min("spelling").alias("doc_no"), F.count("*").alias("notices"))
+    reissued = lookup(notices, documents.where("notices > 1"), "document").select(*NOTICE_KEY, "doc_no", "level")
+    steps = look_back(reissued, ["document"], ["doc_cycl"], latest={"before": F.struct("doc_cycl", "level")})
     level, before = F.col("level"), F.col("before.level")
-    return lookup(steps.where(F.col("before").isNotNull()), spellings, "document").select(
+    return steps.where(F.col("before").isNotNull()).select(
         *SPELLED_KEY,
         F.col("before.doc_cycl").alias("previous_cycl"),
         grade_name(before).alias("previous_grade"),

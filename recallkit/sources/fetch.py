@@ -94,11 +94,19 @@ def snapshot_listing(manifest: DataFrame, snapshot_id: int | None = None) -> Dat
 def _download_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for position, uri in enumerate(batch["uri"].to_pylist()):
-            status, content = _get(uri) if urlsplit(uri).scheme in ("http", "https") else _read(uri)
+            status, content = _answer(uri)
             answered = batch.slice(position, 1).append_column("http_status", pa.array([status], pa.int32()))
             yield answered.append_column("content", pa.array([content], pa.binary()))
 
 
+def _answer(uri: str) -> tuple[int | None, bytes | None]:
+    """The status and content of one file. A malformed uri counts as a file that is not there."""
+    try:
+        return _get(uri) if urlsplit(uri).scheme in ("http", "https") else _read(uri)
+    except ValueError:
+        return None, None
+
+
 def _get(url: str) -> tuple[int | None, bytes | None]:
     """Download a URL, trying again after a server error or a broken connection."""
     status = None

@@ -18,6 +18,8 @@ from recallkit.storage.scratch import runs_in_one_process, scratch_location
 
 URL_SETTING = "spark.recallkit.jdbc.url"
 CREDENTIAL_SETTINGS = {"user": "spark.recallkit.jdbc.user", "password": "spark.recallkit.jdbc.password"}
+CONNECTIONS_SETTING = "spark.recallkit.jdbc.connections"
+CONNECTIONS = 8
 CONNECT_ATTEMPTS = 3
 CONNECT_PAUSE_SECONDS = 2
 LOAD_ATTEMPTS = 3
@@ -52,7 +54,7 @@ class Database:
     """A database at a JDBC URL. `properties` hold the credentials; at most `connections` are open at a time."""
 
     def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = CONNECTIONS
     ):
         self.spark = spark
         self.url = url
@@ -220,7 +222,8 @@ def configured_database(spark: SparkSession) -> Database:
     if not url:
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
     credentials = {name: spark.conf.get(setting, None) for name, setting in CREDENTIAL_SETTINGS.items()}
-    return Database(spark, url, {name: value for name, value in credentials.items() if value is not None})
+    given = {name: value for name, value in credentials.items() if value is not None}
+    return Database(spark, url, given, int(spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS))))
 
 
 def session_database(spark: SparkSession) -> Database:

@@ -55,7 +55,14 @@ def test_no_task_gets_most_of_a_hot_key(spark, parents, children, copies):
     assert max(per_task.values()) < 0.4 * per_task.total()
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
+def test_a_small_input_with_a_huge_output_is_not_merged_into_one_task(spark, settings):
+    settings(spark_sql_adaptive_coalescePartitions_enabled="true")
+    parent, child = (keyed(spark, name, {"hot": 1000}) for name in "pa")
+    per_task = dict(rows(left_join_all(parent, [child], ["key"]).groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 1_000_000 and max(per_task.values()) < 300_000
+
+
+@pytest.mark.parametrize("keys", [["key"], ["key", "value"], []])
 def test_look_back_equals_a_window(spark, keys):
     draw = random.Random(1)
     values = [
@@ -99,8 +106,8 @@ def test_components_of_chains_hubs_and_random_graphs(spark, edges_per_task):
     assert all(component in nodes for component, nodes in found.items())
 
 
-@pytest.mark.parametrize(("chain", "tail_rows"), [(6, 0), (3000, 100_000)])
-def test_nearest_sources_equal_a_search_from_each(spark, chain, tail_rows):
+@pytest.mark.parametrize(("chain", "rows_per_task"), [(6, 0), (3000, 100_000), (3000, 6000)])
+def test_nearest_sources_equal_a_search_from_each(spark, chain, rows_per_task):
     draw = random.Random(3)
     memberships = [(f"n{draw.randrange(90)}", f"g{draw.randrange(40)}") for _ in range(150)]
     memberships += [(f"c{n + end}", f"link{n}") for n in range(chain) for end in (0, 1)] + [("alone", "own")]
@@ -108,7 +115,7 @@ def test_nearest_sources_equal_a_search_from_each(spark, chain, tail_rows):
     found = nearest_sources(
         small_frame(spark, memberships, "node string, group string"),
         small_frame(spark, [(source,) for source in sources], "node string"),
-        tail_rows,
+        rows_per_task,
     )
     assert_same_rows(found, [(node, *best) for node, best in nearest_of(sources, neighbours_of(memberships)).items()])
 

@@ -108,6 +108,17 @@ def test_compaction_keeps_rows_and_frees_folders(spark, zone):
     assert len(zone.read("t").inputFiles()) == 1 and len(zone.unused_folders()) == 3
 
 
+def test_many_small_appends_are_merged_and_a_large_one_is_left_alone(spark, zone, monkeypatch):
+    monkeypatch.setattr("recallkit.storage.zone._SMALL_PART_BYTES", 10_000)
+    large = set(zone.replace("t", spark.range(50_000, numPartitions=1)).inputFiles())
+    for n in range(1, 31):
+        with zone.change() as change:
+            change.append("t", small_frame(spark, [(-n,)], "id bigint"))
+    files = set(zone.read("t").inputFiles())
+    assert large < files and len(files) < 10
+    assert_same_rows(zone.read("t"), [(n,) for n in range(-30, 50_000)])
+
+
 def test_ids_continue_without_gaps_and_are_never_reused(spark, zone):
     zone.replace("t", small_frame(spark, [(7, -1)], "id bigint, n bigint"))
     uneven = spark.range(100, numPartitions=9).where("id < 30 OR id > 70").toDF("n")
@@ -133,7 +144,7 @@ def test_an_export_replaces_the_one_before(spark, zone):
 def test_scratch_lies_in_the_shared_folder_and_staged_rows_are_removed(spark):
     with scratch.staged(texts(spark, "a")) as staged:
         [file] = map(local, staged.inputFiles())
-        assert file.is_relative_to(local(spark.conf.get(scratch.SHARED_FOLDER_SETTING, None) or "/"))
+        assert file.is_relative_to(local(spark.conf.get(scratch.SHARED_FOLDER_SETTING)))
     assert not file.exists()
 
 

@@ -24,8 +24,10 @@ from recallkit.schemas import (
     SUCCESS,
     VALIDATION_PROCESS,
 )
+from recallkit.sources.tables import table_path
 from recallkit.streaming import analysis, deliveries, notices, runs
-from recallkit.streaming.inputs import arriving_files
+from recallkit.streaming.inputs import arriving_files, backfill
+from recallkit.streaming.runner import start_stream
 from tests.support import golden
 from tests.support.folders import NOON, company, inspection, product, recalls, write_parquet
 from tests.support.results import assert_same_rows, rows
@@ -66,6 +68,17 @@ def run_at(run_id: int, hours: float, status: str = FAILURE) -> tuple:
     return run_id, LOAD_PROCESS, status, None, NOON + timedelta(hours=hours)
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_backfill_plays_every_row_once_in_several_batches(spark, zone, tmp_path, files):
+    history, batches = [run_at(n, n) for n in range(12)], []
+    for n in range(files):
+        write_parquet(f"{table_path(str(tmp_path), 'run_history')}/{n}.parquet", history[n::files], HISTORY_SCHEMA)
+    stream = backfill(spark, str(tmp_path), "run_history")
+    start_stream(stream, zone, "played", lambda batch, _: batches.append(rows(batch))).awaitTermination()
+    assert len(batches) == 3
+    assert_same_rows(sum(batches, []), history)
+
+
 def test_the_analysis_is_right_after_every_batch(spark, zone, inbox):
     inboxes = [inbox(schema) for schema in RAW_SCHEMAS.values()]
     blank_test = inspection("A", item=None, result=None)
@@ -73,6 +86,7 @@ def test_the_analysis_is_right_after_every_batch(spark, zone, inbox):
         ([product("A"), product("C"), product(None)], [inspection("b")], []),
         ([product("B"), product("a ")], [blank_test], [company("B"), company("c")]),
         ([product("A")], [blank_test, inspection("B"), inspection(None)], [company("A"), company("A")]),
+        ([], [inspection("A", item="납"), inspection("C")], [company("b", role="판매")]),
     ]
     so_far = [[], [], []]
     for batch in batches:
@@ -133,7 +147,7 @@ def test_the_dashboard_keeps_ten_distinct_runs_and_a_current_preview(spark, zone
 
 def test_each_workbook_is_ingested_once_and_bad_ones_are_quarantined(zone, inbox):
     files, good = inbox(FILES_SCHEMA), ("good", 200, workbook(["x"], [1], [], [2]))
-    for delivered in ([good, ("page", 200, b"<html/>")], [good, ("refused", 404, None)]):
+    for delivered in ([good, good, ("page", 200, b"<html/>")], [good, ("refused", 404, None)]):
         files.deliver(*delivered)
         run_and_replay(zone, lambda: deliveries.ingest_on_arrival(files.stream, zone))
     assert_same_rows(zone.read(deliveries.CELLS).select("uri", "row_no", "value"), [("good", 2, "1"), ("good", 4, "2")])

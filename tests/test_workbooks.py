@@ -1,12 +1,14 @@
 """Fetching, decoding and typing workbooks. The damaged files are made up for the tests."""
 
 import io
+import random
 from datetime import datetime
 from itertools import groupby, pairwise
 from urllib.error import HTTPError, URLError
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from recallkit.plans import queries as plans
 from recallkit.plans.ingest import ingest_workbooks
@@ -14,7 +16,7 @@ from recallkit.quality.profiles import stored_columns
 from recallkit.schemas import FILES_SCHEMA, PRODUCT_SCHEMA
 from recallkit.session import small_frame
 from recallkit.sources import fetch, queries
-from recallkit.sources.deliveries import LANDED_FILES, LANDED_MANIFEST, land_deliveries
+from recallkit.sources.deliveries import LANDED_FILES, LANDED_MANIFEST, fetch_listed, land_deliveries
 from recallkit.sources.tables import read_deliveries, table_path
 from recallkit.sources.workbooks import SQL_TYPES, cell_rows, decode_workbooks
 from recallkit.streaming.queries import stream_workbook_ingest
@@ -85,6 +87,24 @@ def test_a_damaged_file_gives_a_problem_and_no_rows(spark):
     assert_same_rows(outcomes, [("0", None, 9001), *((str(n), "unreadable", 1) for n in range(1, 8))])
 
 
+def test_no_damage_to_a_file_can_fail_the_job(spark):
+    draw, good = random.Random(5), workbook(["x", "y"], [1, "a"], [datetime(2024, 1, 1), True])
+    damaged = []
+    for _ in range(8000):
+        content = bytearray(good)
+        for position in draw.sample(range(len(content)), 2):
+            content[position] = draw.choice([0, 12, 14, 255, draw.randrange(256)])
+        damaged.append(bytes(content))
+    damaged.append(raw_workbook('<row><c t="d"><v>9999-12-31T23:59:59.9</v></c></row>'))
+    outcomes = decode_workbooks(archive(spark, *damaged)).select("uri", "problem").distinct()
+    assert_same_rows(outcomes.select("uri"), [(str(n),) for n in range(len(damaged))])
+
+
+def test_small_files_are_still_shared_among_the_cores(spark, sample_dir):
+    per_task = fetch_listed(*read_deliveries(spark, sample_dir)).groupBy(F.spark_partition_id()).count()
+    assert len(rows(per_task)) >= min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_types_are_inferred_over_all_files(spark, zone):
     moment = datetime(2024, 3, 10, 2, 30)
     first = dict(flag=True, at=moment, code="007", big=3000000000, size=1, mixed=1, none="N/A", huge=2**63)
@@ -132,7 +152,7 @@ def test_paths_and_file_uris_are_downloaded(spark, tmp_path):
     file = tmp_path / "자료 1.xlsx"
     file.write_bytes(b"content")
     found = [str(file), file.as_uri()]
-    absent = [str(tmp_path / "absent"), str(tmp_path)]
+    absent = [str(tmp_path / "absent"), str(tmp_path), "nosuchscheme://host/file", "http://[unclosed"]
     answers = fetch.download(small_frame(spark, [(uri,) for uri in found + absent], "uri string"))
     assert_same_rows(answers, [(uri, 200, b"content") for uri in found] + [(uri, None, None) for uri in absent])
 
