@@ -17,12 +17,13 @@ from recallkit.session import build_session, small_frame
 from recallkit.sources.jdbc import configured_database
 from recallkit.storage.views import register_views
 from recallkit.storage.zone import Zone
-from recallkit.streaming.deliveries import REFRESH_INTERVAL, refresh_on_arrival
-from recallkit.streaming.inputs import arriving_files
+from recallkit.streaming.deliveries import REFRESH_INTERVAL, ingest_on_arrival, refresh_on_arrival
+from recallkit.streaming.inputs import arriving_files, arriving_workbooks
 from recallkit.streaming.runs import DASHBOARD_INTERVAL, maintain_dashboard
 
 _LOCATIONS = {
     "inbox": "folder that receives one Parquet manifest per snapshot",
+    "workbooks": "folder that receives xlsx files",
     "raw": "folder of the raw zone",
     "analysis": "folder of the analysis zone",
     "zone": "folder of a zone",
@@ -60,12 +61,20 @@ def _watch(options: argparse.Namespace) -> None:
     refresh_on_arrival(manifests, _zones(spark, options), every=options.every).awaitTermination()
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    """Store the cells of each workbook that arrives in a folder, and quarantine those that cannot be read."""
+    spark = build_session()
+    files = arriving_workbooks(spark, options.workbooks)
+    ingest_on_arrival(files, Zone(spark, options.zone), options.every).awaitTermination()
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     """Keep the dashboard's panels current as runs are recorded."""
     spark = build_session()
     zone = Zone(spark, options.analysis)
     history = arriving_files(spark, zone.folder_of(HISTORY), HISTORY_SCHEMA)
-    maintain_dashboard(history, zone, options.every).awaitTermination()
+    panels = Zone(spark, options.panels) if options.panels else None
+    maintain_dashboard(history, zone, options.every, panels).awaitTermination()
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -78,7 +87,7 @@ def _sql(options: argparse.Namespace) -> None:
 def _export(options: argparse.Namespace) -> None:
     """Export the analysis table as JSON Lines, and print the folder."""
     zone = Zone(build_session(), options.analysis)
-    print(export_analysis(zone, zone.read(ANALYSIS)))
+    print(export_analysis(zone, zone.read(ANALYSIS), options.compression))
 
 
 def _mirror(options: argparse.Namespace) -> None:
@@ -144,8 +153,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_delivery(add("refresh", _refresh, "raw", "analysis"))
     add("validate", _validate, "raw", "analysis")
     _add_trigger(add("watch", _watch, "inbox", "raw", "analysis"), REFRESH_INTERVAL)
-    _add_trigger(add("dashboard", _dashboard, "analysis"), DASHBOARD_INTERVAL)
-    add("export", _export, "analysis")
+    _add_trigger(add("ingest", _ingest, "workbooks", "zone"), REFRESH_INTERVAL)
+    dashboard = add("dashboard", _dashboard, "analysis")
+    dashboard.add_argument("--panels", help="folder of a separate zone for the panels")
+    _add_trigger(dashboard, DASHBOARD_INTERVAL)
+    add("export", _export, "analysis").add_argument("--compression", default="none", help="a codec such as gzip")
     _add_tables(add("mirror", _mirror, "zone"))
     _add_tables(add("import", _import, "zone"))
     add("unused", _unused, "zone")

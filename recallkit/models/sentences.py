@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallkit.functions.parsing import leading_number
+from recallkit.functions.sentences import FALLBACK_SENTENCE
+from recallkit.functions.text import quoted
 from recallkit.models.decision_list import apply_rules, fit_rules
 from recallkit.plans.dataset import INPUT_FIELDS
 from recallkit.storage.zone import Zone
@@ -25,7 +27,8 @@ _CLUES = (
 
 def input_field(column: str) -> Column:
     """The value that `input_data` holds for an analysis column."""
-    return F.get_json_object("input_data", f"$.{_INPUT_KEYS[column]}")
+    key = _INPUT_KEYS[column]
+    return F.from_json("input_data", f"{quoted(key)} string")[key]
 
 
 def is_held_out() -> Column:
@@ -42,7 +45,8 @@ def fit_sentence_model(zone: Zone, examples: DataFrame) -> None:
 def predict_sentences(zone: Zone, examples: DataFrame) -> DataFrame:
     """Add `predicted_text` to rows with an `input_data`, using the zone's stored model."""
     described = _with_facts(examples).select(*examples.columns, _clues().alias("clues"))
-    return apply_rules(described, zone.read(SENTENCE_RULES), "predicted_text")
+    predicted = apply_rules(described, zone.read(SENTENCE_RULES), "predicted_text")
+    return predicted.fillna({"predicted_text": FALLBACK_SENTENCE})
 
 
 def _with_facts(rows: DataFrame) -> DataFrame:

@@ -45,10 +45,10 @@ def store_analysis(zone: Zone, tables: RecallTables) -> DataFrame:
     return zone.replace(ANALYSIS, analysis_rows(tables))
 
 
-def export_analysis(zone: Zone, analysis: DataFrame) -> str:
+def export_analysis(zone: Zone, analysis: DataFrame, compression: str = "none") -> str:
     """Export analysis rows as JSON Lines under their Korean labels, in place of the last export; return the folder."""
     with zone.change() as change:
-        return export_json_lines(change, ANALYSIS, project(analysis, KOREAN_LABELS))
+        return export_json_lines(change, ANALYSIS, project(analysis, KOREAN_LABELS), compression)
 
 
 def _with_cycle(rows: DataFrame, numbered: bool) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallkit.functions.times import wall_time
-from recallkit.schemas import ANALYSIS, SUCCESS
+from recallkit.schemas import SUCCESS
 from recallkit.storage.export import export_json_lines
 from recallkit.storage.zone import Change
 
@@ -41,6 +41,6 @@ def publish_panel(change: Change, name: str, rows: DataFrame) -> DataFrame:
     return change.read(name)
 
 
-def publish_preview(change: Change) -> DataFrame:
-    """Publish any hundred rows of the stored analysis table."""
-    return publish_panel(change, PREVIEW_PANEL, change.read(ANALYSIS).limit(PREVIEW_ROWS))
+def publish_preview(change: Change, analysis: DataFrame) -> DataFrame:
+    """Publish any hundred rows of a stored analysis table."""
+    return publish_panel(change, PREVIEW_PANEL, analysis.limit(PREVIEW_ROWS))

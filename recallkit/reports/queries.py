@@ -17,9 +17,9 @@ def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the analysis table, and publish the product panel: any hundred of its rows."""
     zone = empty_zone(spark)
-    store_analysis(zone, read_recalls(spark, data_dir))
+    analysis = store_analysis(zone, read_recalls(spark, data_dir))
     with zone.change() as change:
-        return dashboard.publish_preview(change)
+        return dashboard.publish_preview(change, analysis)
 
 
 def status_view(spark: SparkSession, data_dir: str) -> DataFrame:

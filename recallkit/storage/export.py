@@ -6,13 +6,13 @@ from recallkit.functions.encoding import JSON_OPTIONS
 from recallkit.storage.zone import Change, Zone
 
 
-def export_json_lines(change: Change, name: str, rows: DataFrame) -> str:
+def export_json_lines(change: Change, name: str, rows: DataFrame, compression: str = "none") -> str:
     """Write one JSON object per row, nulls kept, and return the folder.
 
     Once the change is published, this folder takes the place of any earlier export of the same name.
     """
     folder = change.new_folder(f"{name}_json")
-    rows.write.options(**JSON_OPTIONS).json(folder)
+    rows.write.options(**JSON_OPTIONS).json(folder, compression=compression)
     change.marks[f"export:{name}"] = folder
     return folder
 

@@ -17,6 +17,9 @@ from recallkit.storage.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Each application's own folder, by its id and the shared folder that holds it.
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_location(spark: SparkSession) -> str:
     """An unused location on shared storage, which lasts until the application ends."""
@@ -54,9 +57,6 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
-_application_folders: dict[tuple[str, str], str] = {}
-
-
 def runs_in_one_process(context: SparkContext) -> bool:
     """Whether all tasks run inside the submitting JVM, and so see its disk and memory."""
     return context.master.split("[")[0] == "local"

@@ -242,13 +242,21 @@ class Change:
         stored = _scan(self.spark, table)
         files = doomed(stored.withColumn("_file", stored.metadataColumn("_metadata").file_path)).select("_file")
         touched = {_plain_path(row[0]) for row in files.distinct().collect()}
-        if not touched:
-            return
-        broken_up = {_parent(file) for file in touched}.intersection(table.paths)
-        whole = [path for path in table.paths if path not in touched and path not in broken_up]
-        siblings = {file for file in map(_plain_path, stored.inputFiles()) if _parent(file) in broken_up} - touched
-        rewritten = self._write(name, spared(_scan(self.spark, replace(table, paths=sorted(touched)))))
-        self.written[name] = replace(table, paths=[*whole, *sorted(siblings), rewritten])
+        if touched:
+            kept, outdated = _split_paths(table.paths, stored.inputFiles(), touched)
+            rewritten = self._write(name, spared(_scan(self.spark, replace(table, paths=outdated))))
+            self.written[name] = replace(table, paths=[*kept, rewritten])
+
+
+def _split_paths(paths: list[str], file_urls: list[str], touched: set[str]) -> tuple[list[str], list[str]]:
+    """Divide a table's paths into those that can stay and those to rewrite, given its touched files."""
+    broken_up = {_parent(file) for file in touched.difference(paths)}
+    if not broken_up.issubset(paths):
+        # The files lie deeper, as in a partitioned folder, whose names hold values that a lone file would lose.
+        return [], paths
+    whole = [path for path in paths if path not in touched and path not in broken_up]
+    siblings = {file for file in map(_plain_path, file_urls) if _parent(file) in broken_up} - touched
+    return [*whole, *sorted(siblings)], sorted(touched)
 
 
 def _scan(spark: SparkSession, table: Table) -> DataFrame:

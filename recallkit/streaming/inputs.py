@@ -1,8 +1,10 @@
-"""Streams over Parquet files: a folder that others deliver to, or a stored table played back as a backfill."""
+"""Streams over files: a folder that others deliver to, or a stored table played back as a backfill."""
 
+from http import HTTPStatus
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recallkit.sources.tables import read_table, table_path
@@ -10,6 +12,7 @@ from recallkit.storage.scratch import scratch_location
 
 BACKFILL_BATCHES = 3
 _MAX_ROWS_PER_FILE = 100_000
+_BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
 def arriving_files(
@@ -22,6 +25,13 @@ def arriving_files(
     return reader.parquet(folder)
 
 
+def arriving_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The xlsx files that appear anywhere below a folder, as (uri, http_status, content) rows."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.xlsx")
+    return files.select(F.col("path").alias("uri"), F.lit(HTTPStatus.OK.value).alias("http_status"), "content")
+
+
 def backfill(spark: SparkSession, data_dir: str, name: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
     """All rows of an input table, unchanged, as a stream of several batches.
 

@@ -15,17 +15,22 @@ BURST_GAP_SECONDS = 7200
 DASHBOARD_INTERVAL = "30 seconds"
 
 
-def maintain_dashboard(history: DataFrame, zone: Zone, every: str | None = None) -> StreamingQuery:
-    """Keep the ten newest runs, and refresh the preview of the zone's analysis table whenever a run arrives."""
-    return maintain(history, zone, STATUS_PANEL, _refresh_panels, every)
+def maintain_dashboard(
+    history: DataFrame, zone: Zone, every: str | None = None, panels: Zone | None = None
+) -> StreamingQuery:
+    """Keep the ten newest runs, and refresh the preview of the zone's analysis table whenever a run arrives.
+
+    Given a zone of its own for the `panels`, the dashboard only reads the zone that the refresh writes.
+    """
 
+    def apply(change: Change, runs: DataFrame) -> None:
+        if change.table(STATUS_PANEL):
+            runs = runs.unionByName(change.read(STATUS_PANEL).select(*runs.columns))
+        publish_panel(change, STATUS_PANEL, newest_runs(runs.dropDuplicates(["id"])).select("*", status_class()))
+        if zone.has(ANALYSIS):
+            publish_preview(change, zone.read(ANALYSIS))
 
-def _refresh_panels(change: Change, runs: DataFrame) -> None:
-    if change.table(STATUS_PANEL):
-        runs = runs.unionByName(change.read(STATUS_PANEL).select(*runs.columns))
-    publish_panel(change, STATUS_PANEL, newest_runs(runs.dropDuplicates(["id"])).select("*", status_class()))
-    if change.table(ANALYSIS):
-        publish_preview(change)
+    return maintain(history, panels or zone, STATUS_PANEL, apply, every)
 
 
 def maintain_failure_bursts(

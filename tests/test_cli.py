@@ -6,6 +6,7 @@ from recallkit import cli
 from recallkit.reports.dashboard import PREVIEW_PANEL, STATUS_PANEL
 from recallkit.schemas import ANALYSIS, DATASET, MANIFEST_SCHEMA
 from recallkit.sources.jdbc import URL_SETTING, session_database
+from recallkit.streaming.deliveries import WORKBOOKS
 from tests.support.folders import write_parquet
 from tests.support.golden import golden_delivery
 from tests.support.results import assert_same_rows, run_statement
@@ -37,7 +38,17 @@ def test_workbooks_can_be_loaded_without_a_manifest_and_queried(spark, zones, li
     assert_same_rows(spark.read.parquet(output), [(5,)])
 
 
-def test_commands_work_together_on_one_pair_of_zones(spark, zones, database, listed, tmp_path, capsys):
+def test_dropped_workbooks_are_ingested_once(zone, listed, tmp_path):
+    arguments = ["ingest", "--workbooks", str(tmp_path), "--zone", zone.root, "--once"]
+    cli.main(arguments)
+    # Made up for the test: an error page saved under a workbook's name.
+    (tmp_path / "late.xlsx").write_bytes(b"<html/>")
+    cli.main(arguments)
+    outcomes = [("loaded", 10), ("loaded", 8), ("loaded", 5), ("unreadable", None)]
+    assert_same_rows(zone.read(WORKBOOKS).select("outcome", "row_count"), outcomes)
+
+
+def test_commands_work_together_on_one_pair_of_zones(spark, zones, zone, database, listed, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     write_parquet(inbox / "1.parquet", listed, MANIFEST_SCHEMA)
     analysis = ["--analysis", zones.analysis.root]
@@ -49,9 +60,12 @@ def test_commands_work_together_on_one_pair_of_zones(spark, zones, database, lis
     cli.main(["dashboard", "--once", *analysis])
     assert "duplicate_key" in capsys.readouterr().out
     assert [zones.analysis.read(name).count() for name in (DATASET, STATUS_PANEL, PREVIEW_PANEL)] == [10, 5, 12]
+    cli.main(["dashboard", "--once", "--panels", zone.root, *analysis])
+    assert [zone.read(name).count() for name in (STATUS_PANEL, PREVIEW_PANEL)] == [5, 12]
 
-    cli.main(["export", *analysis])
-    assert spark.read.json(capsys.readouterr().out.strip()).where("`위험도등급` = '위험'").count() == 7
+    for compression in ("none", "gzip"):
+        cli.main(["export", "--compression", compression, *analysis])
+        assert spark.read.json(capsys.readouterr().out.strip()).where("`위험도등급` = '위험'").count() == 7
     cli.main(["unused", "--zone", zones.raw.root])
     assert len(capsys.readouterr().out.split()) == 3
     cli.main(["mirror", "--zone", zones.analysis.root, ANALYSIS])

@@ -1,5 +1,6 @@
 """The models are judged on rows that they have not seen, and must answer for any input."""
 
+import json
 from collections import Counter
 from datetime import datetime
 from math import isfinite
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 
 from recallkit.functions.collation import literal_key
 from recallkit.functions.grading import GRADES
-from recallkit.functions.sentences import HAZARD_KEYWORDS
+from recallkit.functions.sentences import FALLBACK_SENTENCE, HAZARD_KEYWORDS
 from recallkit.models import queries
 from recallkit.models.forecast import forecast_year
 from recallkit.models.grades import suggest_grades
 from recallkit.models.product_types import impute_types
 from recallkit.models.topics import propose_topics
 from recallkit.sources.tables import read_table
-from tests.support.folders import inspection, product, recalls
+from tests.support.folders import inspection, product, recalls, write_folder
 from tests.support.results import assert_same_rows, rows, run_statement
 
 EARLIER, LATER = datetime(2024, 6, 1), datetime(2025, 6, 1)
@@ -29,6 +30,17 @@ def test_sentences_are_predicted_for_unseen_products(spark, sample_dir):
     assert len({(facts, prediction) for facts, _, prediction in predicted}) == len({row[0] for row in predicted})
 
 
+def test_examples_are_held_out_by_the_length_of_their_product_name(spark, awkward_dir):
+    examples = rows(run_statement("training_examples", awkward_dir))
+    held_out = [example for example in examples if len(json.loads(example[0])["제품명"]) % 5 == 0]
+    assert_same_rows(queries.recall_sentence_model(spark, awkward_dir).drop("predicted_text"), held_out)
+
+
+def test_a_sentence_is_given_even_with_nothing_to_learn_from(spark, tmp_path):
+    folder = write_folder(tmp_path, recall_product=[product(prdct_nm="a🍀" * 5000)], recall_inspection=[inspection()])
+    assert rows(queries.recall_sentence_model(spark, folder).select("predicted_text")) == [(FALLBACK_SENTENCE,)]
+
+
 def test_grades_beat_the_commonest_grade(spark, sample_dir):
     graded = queries.risk_grade_model(spark, sample_dir).collect()
     [(commonest, _)] = Counter(row.risk_grade for row in graded if row.split == "train").most_common(1)

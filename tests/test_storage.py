@@ -93,6 +93,15 @@ def test_adopted_files_are_never_changed(spark, zone, tmp_path):
     assert (zone.read("t").count(), spark.read.parquet(source).count()) == (8, 10)
 
 
+def test_deletes_from_an_adopted_partitioned_folder_keep_its_values(spark, zone, tmp_path):
+    source, table = str(tmp_path / "source"), spark.range(6).withColumn("parity", F.col("id") % 2)
+    table.write.partitionBy("parity").parquet(source)
+    with zone.change() as change:
+        change.create("t", table.schema, [source])
+        change.delete_where("t", F.col("id") == 3)
+    assert_same_rows(zone.read("t"), table.where("id <> 3"))
+
+
 def test_a_table_name_cannot_lead_out_of_the_zone(spark, zone):
     for name in ("../outside", "_versions", ""):
         [file] = zone.replace(name, texts(spark, "a")).inputFiles()
