@@ -77,7 +77,7 @@ def _heavy_key_grids(
     tagged = stack_named({size: rows.select(*keys) for size, rows in zip(sizes, inputs)}, "_input")
     counts = [F.expr(f"greatest(count_if(_input = '{size}'), 1) AS {size}") for size in sizes]
     output_rows = prod(F.col(size).cast("double") for size in sizes)
-    heavy = tagged.where(all_present(keys)).groupBy(*keys).agg(*counts).where(output_rows > rows_per_cell)
+    heavy = tagged.groupBy(*keys).agg(*counts).where(output_rows > rows_per_cell)
     heaviest = heavy.orderBy(output_rows.desc()).limit(min(max_cells, _MAX_HOT_KEYS)).collect()
     return {row[: len(keys)]: _slice_counts(row[len(keys) :], rows_per_cell, max_cells) for row in heaviest}
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recallkit.functions.times import wall_time
 from recallkit.schemas import SUCCESS
+from recallkit.session import small_frame
 from recallkit.storage.export import export_json_lines
 from recallkit.storage.zone import Change
 
@@ -43,4 +44,6 @@ def publish_panel(change: Change, name: str, rows: DataFrame) -> DataFrame:
 
 def publish_preview(change: Change, analysis: DataFrame) -> DataFrame:
     """Publish any hundred rows of a stored analysis table."""
-    return publish_panel(change, PREVIEW_PANEL, analysis.limit(PREVIEW_ROWS))
+    # Taking rows stops at the first file that has enough, whereas writing a limit would open every file.
+    preview = small_frame(change.spark, analysis.take(PREVIEW_ROWS), analysis.schema)
+    return publish_panel(change, PREVIEW_PANEL, preview.coalesce(1))

@@ -1,8 +1,12 @@
 """The command line, from workbooks on disk to exports."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from recallkit import cli
+from recallkit.jobs import jobs, purpose
 from recallkit.reports.dashboard import PREVIEW_PANEL, STATUS_PANEL
 from recallkit.schemas import ANALYSIS, DATASET, MANIFEST_SCHEMA
 from recallkit.sources.jdbc import URL_SETTING, session_database
@@ -79,3 +83,9 @@ def test_any_listed_job_can_be_run(spark, awkward_dir, tmp_path, capsys):
     assert "recall_code_audit" in capsys.readouterr().out
     cli.main(["run", "recall_code_audit", "--data", awkward_dir, "--output", str(tmp_path / "out")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), run_statement("recall_code_audit", awkward_dir))
+
+
+def test_the_catalogue_describes_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    described = dict(re.findall(r"^\| `(\w+)` \| (.+?) \|", catalogue, re.MULTILINE))
+    assert described == {name: purpose(job) for name, job in jobs().items()}
