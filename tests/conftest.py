@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Tasks may not import from the working folder, as executors need not have the package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # A zone with daylight saving, far from both UTC and Korea, exposes any result that depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
