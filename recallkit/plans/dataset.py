@@ -12,7 +12,7 @@ from recallkit.operators.notices import RecallTables
 from recallkit.operators.rows import all_present, distinct_collated
 from recallkit.plans.analysis import analysis_rows
 from recallkit.schemas import DATASET, DATASET_SCHEMA, INSPECTION
-from recallkit.storage.identity import append_with_ids
+from recallkit.storage.identity import Numbered, with_new_ids
 from recallkit.storage.zone import Change, Zone
 
 # The analysis columns that tell one case from another.
@@ -86,10 +86,16 @@ def with_timestamps(rows: DataFrame, now: datetime | None) -> DataFrame:
 
 def append_examples(change: Change, cases: DataFrame, now: datetime | None) -> int:
     """Append one stamped example per case to the dataset table, under continuing ids; return how many."""
+    with with_new_ids(change, DATASET, cases) as numbered:
+        append_numbered_examples(change, numbered, now)
+    return numbered.size
+
+
+def append_numbered_examples(change: Change, cases: Numbered, now: datetime | None) -> None:
+    """`append_examples` for cases that already have their ids. The table is created if it is absent."""
+    examples = with_timestamps(cases.rows.select("id", *example_columns(cases.rows)), now)
     change.ensure(DATASET, DATASET_SCHEMA)
-    return append_with_ids(
-        change, DATASET, cases, lambda numbered: with_timestamps(numbered.select("id", *example_columns(numbered)), now)
-    )
+    change.append(DATASET, examples, cases.last_id)
 
 
 def store_examples(zone: Zone, cases: DataFrame, now: datetime | None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Append rows under ids that continue, without gaps, from the greatest one a table has handed out."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,14 @@ from recallkit.storage.scratch import staged
 from recallkit.storage.zone import Change
 
 
+class Numbered(NamedTuple):
+    """Rows with a new `id` column, how many they are, and the greatest id in use once they are appended."""
+
+    rows: DataFrame
+    size: int
+    last_id: int
+
+
 def last_id(change: Change, name: str) -> int:
     """The greatest id ever used in the table, or 0. Only a table that was filled some other way is scanned."""
     table = change.table(name)
@@ -20,14 +30,13 @@ def last_id(change: Change, name: str) -> int:
     return change.read(name).agg(F.max("id")).first()[0] or 0
 
 
-def append_with_ids(
-    change: Change, name: str, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda numbered: numbered
-) -> int:
-    """Number the rows in a new `id` column, append `finish(numbered rows)`, and return how many there were.
+@contextmanager
+def with_new_ids(change: Change, name: str, rows: DataFrame) -> Iterator[Numbered]:
+    """Lend the rows under the table's next ids.
 
     Each task numbers its own rows, and the tasks' counts are turned into offsets, so nothing is sorted or
     shuffled. The rows are staged in between, so a task that is run again cannot number them differently.
-    Wide columns are best added by `finish`, which keeps them out of the staged copy.
+    Wide columns are best derived afterwards, which keeps them out of the staged copy.
     """
     start = end = last_id(change, name)
     serial = rows.withColumns({"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
@@ -38,5 +47,11 @@ def append_with_ids(
             end += count
         one_row_per_task = F.broadcast(small_frame(rows.sparkSession, shifts, "_task int, _shift bigint"))
         new_id = (F.col("_serial") + F.col("_shift")).alias("id")
-        change.append(name, finish(fixed.join(one_row_per_task, "_task").select(new_id, *rows.columns)), last_id=end)
-    return end - start
+        yield Numbered(fixed.join(one_row_per_task, "_task").select(new_id, *rows.columns), end - start, end)
+
+
+def append_with_ids(change: Change, name: str, rows: DataFrame) -> int:
+    """Append the rows under the table's next ids, and return how many there were."""
+    with with_new_ids(change, name, rows) as numbered:
+        change.append(name, numbered.rows, numbered.last_id)
+    return numbered.size

@@ -13,9 +13,10 @@ from recallkit.functions.times import Clock, system_clock
 from recallkit.operators.notices import NOTICE_KEY, SPELLED_KEY, RecallTables, of_notices, on_notices, with_fan_out
 from recallkit.operators.rows import stack, stack_named
 from recallkit.plans.analysis import analysis_rows
-from recallkit.plans.dataset import CASE_COLUMNS, append_examples, exact_cases
+from recallkit.plans.dataset import CASE_COLUMNS, append_numbered_examples, exact_cases
 from recallkit.plans.load import recall_tables
 from recallkit.schemas import ANALYSIS, ANALYSIS_COLUMNS, DATASET, RAW_SCHEMAS
+from recallkit.storage.identity import with_new_ids
 from recallkit.storage.scratch import staged
 from recallkit.storage.zone import Change, Zone
 from recallkit.streaming.runner import maintain
@@ -98,6 +99,6 @@ def maintain_dataset(
 def _append_unseen(change: Change, cases: DataFrame, clock: Clock) -> None:
     marked = cases.withColumn("case", fingerprint(CASE_COLUMNS))
     change.ensure(SEEN_CASES, marked.select("case").schema)
-    with staged(marked.join(change.read(SEEN_CASES), "case", "left_anti")) as unseen:
-        append_examples(change, unseen.drop("case"), clock())
-        change.append(SEEN_CASES, unseen.select("case"))
+    with with_new_ids(change, DATASET, marked.join(change.read(SEEN_CASES), "case", "left_anti")) as unseen:
+        append_numbered_examples(change, unseen, clock())
+        change.append(SEEN_CASES, unseen.rows.select("case"))

@@ -79,7 +79,6 @@ def _log_cycle(zone: Zone, snapshot_id: int) -> None:
     )
     with zone.change() as change:
         change.append(CYCLES, row)
-        change.compact(CYCLES)
         change.marks[_LAST_SNAPSHOT] = snapshot_id
 
 
