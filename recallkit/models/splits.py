@@ -1,4 +1,4 @@
-"""Split notices by time, so that a model is judged on notices that came after all it has seen."""
+"""Split notices by time, so that a model is scored on notices that came after all it has seen."""
 
 from datetime import date
 

@@ -20,20 +20,23 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> D
     common = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
     baskets = lookup(contents, common, "item", "left_semi").groupBy("basket").agg(F.collect_list("item").alias("rest"))
     seeds = baskets.select(F.array().alias("items"), F.sort_array("rest").alias("rest"), F.lit(1).alias("weight"))
-    growing = _extend(seeds)
-    found = []
-    for size in range(2, max_size + 1):
-        grown = _extend(growing) if size == max_size else materialize(_extend(growing))
-        frequent = grown.groupBy("items").agg(F.sum("weight").alias("baskets")).where(F.col("baskets") >= min_baskets)
-        found.append(frequent if size == max_size else materialize(frequent))
-        growing = grown.join(found[-1], "items", "left_semi")
+    growing, found = _extended(_merged(seeds)), []
+    for _ in range(2, max_size + 1):
+        candidates = _extended(materialize(_merged(growing)))
+        counted = candidates.groupBy("items").agg(F.sum("weight").alias("baskets"))
+        found.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
+        growing = candidates.join(found[-1], "items", "left_semi")
     return stack(found)
 
 
-def _extend(sets: DataFrame) -> DataFrame:
+def _merged(sets: DataFrame) -> DataFrame:
+    """One weighted row for all baskets that have the same `items` so far and the same `rest` to go on with."""
+    return sets.where(F.size("rest") > 0).groupBy("items", "rest").agg(F.sum("weight").alias("weight"))
+
+
+def _extended(sets: DataFrame) -> DataFrame:
     """Move one item of `rest` into `items`, in every way that keeps both sorted."""
-    merged = sets.where(F.size("rest") > 0).groupBy("items", "rest").agg(F.sum("weight").alias("weight"))
-    return merged.select("*", F.posexplode("rest").alias("place", "item")).select(
+    return sets.select("*", F.posexplode("rest").alias("place", "item")).select(
         F.concat("items", F.array("item")).alias("items"),
         F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         "weight",

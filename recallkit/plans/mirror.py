@@ -15,7 +15,7 @@ _NUMBERED = {DATASET: DATASET_SCHEMA, HISTORY: HISTORY_SCHEMA}
 def mirror_table(zone: Zone, database: Database, table: str, korean: bool = False) -> None:
     """Make the database's copy of a table equal to the zone's, under the Korean names if asked.
 
-    A numbered table that has only grown since it was last mirrored gets just its new rows. That is judged
+    A numbered table that has only grown since it was last mirrored gets just its new rows. That is told
     by the ids alone, so nothing else may write to its copy.
     """
     rows, target = zone.read(table), table

@@ -1,9 +1,13 @@
 """Small-file operations on any file system that the Spark session can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# What the name of a `NewFolder` looks like.
+RANDOM_NAME = re.compile(r"\b[0-9a-f]{32}\b")
+
 
 class Folder:
     """A folder that is addressed through the session's Hadoop configuration and credentials."""
@@ -45,10 +49,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        created = not self._files.exists(target) and self._files.rename(draft, target)
-        if not created:
-            self._files.delete(draft, False)
-        return created
+        if not self._files.exists(target) and self._files.rename(draft, target):
+            return True
+        self._files.delete(draft, False)
+        if not self._files.exists(target):
+            raise OSError(f"could not create {self.uri}/{name}")
+        return False
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from recallkit.functions.text import quoted
 from recallkit.operators.rows import matching
 from recallkit.session import map_concurrently, small_frame
-from recallkit.storage.files import Folder, NewFolder
+from recallkit.storage.files import RANDOM_NAME, Folder, NewFolder
 
 _VERSION_FILE = re.compile(r"\d+\.json")
 _SMALL_PART_BYTES = 64 << 20
@@ -67,13 +67,17 @@ class Zone:
         """The names of the published tables."""
         return sorted(self._latest().tables)
 
+    def table(self, name: str) -> Table | None:
+        """The published table of this name, if there is one."""
+        return self._latest().tables.get(name)
+
     def has(self, name: str) -> bool:
         """Whether a table of this name is published."""
-        return name in self._latest().tables
+        return self.table(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; later changes do not show in the returned rows."""
-        return _scan(self.spark, _required(self._latest().tables.get(name), name))
+        return _scan(self.spark, _required(self.table(name), name))
 
     def mark(self, name: str) -> int | str | None:
         """A value that was published together with the tables, such as the last batch of a stream."""
@@ -105,10 +109,16 @@ class Zone:
     def unused_folders(self) -> list[str]:
         """Folders that the current tables do not need. A running job may still be using a recent one."""
         latest = self._latest()
-        paths = {path for table in latest.tables.values() for path in table.paths}
-        used = paths | {_parent(path) for path in paths} | set(latest.marks.values())
-        tables = [f"{self.root}/{name}" for name in Folder(self.spark, self.root).names() if not name.startswith("_")]
-        return sorted({f"{table}/{name}" for table in tables for name in Folder(self.spark, table).names()} - used)
+        paths = [path for table in latest.tables.values() for path in table.paths]
+        # A write is known by its random name, since the path to it can be spelled in several ways.
+        used = {name for path in [*paths, *latest.marks.values()] for name in RANDOM_NAME.findall(str(path))}
+        tables = [name for name in Folder(self.spark, self.root).names() if not name.startswith("_")]
+        return sorted(
+            f"{self.root}/{table}/{name}"
+            for table in tables
+            for name in Folder(self.spark, f"{self.root}/{table}").names()
+            if latest.number and RANDOM_NAME.fullmatch(name) and name not in used
+        )
 
     def _latest(self) -> _Version:
         known = self._known
@@ -126,8 +136,11 @@ class Zone:
         return max((int(name.removesuffix(".json")) for name in files), default=0)
 
     def _publish(self, change: "Change") -> None:
+        if not change.written and not change.marks:
+            return
         with _publishing:
-            while change.written or change.marks:
+            # Another application may take the next number first; the change is then tried on top of its version.
+            while True:
                 latest = self._latest()
                 overtaken = [name for name in change.written if latest.tables.get(name) != change.started_from[name]]
                 if overtaken:
@@ -152,8 +165,7 @@ class Change:
 
     def table(self, name: str) -> Table | None:
         """The table as this change sees it, if there is one."""
-        if name not in self.started_from:
-            self.started_from[name] = self.zone._latest().tables.get(name)
+        self._note_start(name)
         return self.written.get(name, self.started_from[name])
 
     def read(self, name: str) -> DataFrame:
@@ -169,7 +181,7 @@ class Change:
 
     def create(self, name: str, schema: StructType, paths: Sequence[str] = ()) -> None:
         """Start the table afresh: empty, or from existing Parquet `paths`, which are neither copied nor changed."""
-        self.table(name)
+        self._note_start(name)
         self.written[name] = Table(schema.toNullable().json(), [Folder(self.spark, path).uri for path in paths])
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -228,6 +240,10 @@ class Change:
         for folder in self._folders:
             folder.remove()
 
+    def _note_start(self, name: str) -> None:
+        if name not in self.started_from:
+            self.started_from[name] = self.zone.table(name)
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = self.new_folder(name)
         rows.write.parquet(folder)

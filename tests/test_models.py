@@ -1,4 +1,4 @@
-"""The models are judged on rows that they have not seen, and must answer for any input."""
+"""The models are scored on rows that they have not seen, and must answer for any input."""
 
 import json
 from collections import Counter

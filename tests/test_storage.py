@@ -117,6 +117,15 @@ def test_compaction_keeps_rows_and_frees_folders(spark, zone):
     assert len(zone.read("t").inputFiles()) == 1 and len(zone.unused_folders()) == 3
 
 
+def test_live_or_foreign_folders_are_never_listed_as_unused(spark, zone, tmp_path):
+    for value in ("old", "new"):
+        zone.replace("t", texts(spark, value))
+    (local(zone.folder_of("t")) / "notes").mkdir()
+    (tmp_path / "alias").symlink_to(local(zone.root))
+    assert len(zone.unused_folders()) == len(Zone(spark, str(tmp_path / "alias")).unused_folders()) == 1
+    assert Zone(spark, str(tmp_path)).unused_folders() == []
+
+
 def test_many_small_appends_are_merged_and_a_large_one_is_left_alone(spark, zone, monkeypatch):
     monkeypatch.setattr("recallkit.storage.zone._SMALL_PART_BYTES", 10_000)
     large = set(zone.replace("t", spark.range(50_000, numPartitions=1)).inputFiles())

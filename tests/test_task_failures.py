@@ -13,9 +13,11 @@ from recallkit.sources.tables import read_recalls
 from tests.support.folders import NOON
 from tests.support.results import assert_same_rows, run_statement
 
+pytestmark = pytest.mark.usefixtures("many_tasks", "small_batches")
 
-@pytest.fixture(autouse=True)
-def small_batches(many_tasks, settings):
+
+@pytest.fixture
+def small_batches(settings):
     """Let a task hand on some rows before it dies."""
     settings(spark_sql_execution_arrow_maxRecordsPerBatch="5")
 
