@@ -102,5 +102,5 @@ def limit_exceedance(inspection: DataFrame) -> DataFrame:
     ranked = lookup(look_back(counted, ["item"], ["ratio"], totals={"smaller": F.col("copies")}), items, "item")
     # One ratio spans the middle of its item's rows, or two meet exactly there.
     middle = ranked.where("2 * smaller <= measured_rows AND measured_rows <= 2 * (smaller + copies)")
-    medians = middle.groupBy(*items.columns).agg(F.avg("ratio").alias("median_ratio"))
-    return medians.select("item.test_item", "measured_rows", "violations", "median_ratio", "worst_ratio")
+    per_item = middle.groupBy("item.test_item", "measured_rows", "violations")
+    return per_item.agg(F.avg("ratio").alias("median_ratio"), F.max("worst_ratio").alias("worst_ratio"))

@@ -82,7 +82,7 @@ def _any(flags: Iterable[str]) -> Column:
 def maintain_dataset(
     tables: RecallTables, zone: Zone, clock: Clock = system_clock, every: str | None = None
 ) -> StreamingQuery:
-    """Append an example for each unseen case, where `tables.inspection` is a stream and the others are fixed.
+    """Append an example for each case new to this stream, which is `tables.inspection`; the others are fixed.
 
     Cases compare exactly, so a stored example is never revised. They are remembered as fingerprints in a
     table and not in streaming state, which would have to hold them all for ever.

@@ -12,6 +12,8 @@ from recallkit.storage.scratch import scratch_location
 
 BACKFILL_BATCHES = 3
 _MAX_ROWS_PER_FILE = 100_000
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 _BINARY_FILE = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
@@ -19,7 +21,7 @@ def arriving_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below a folder, oldest first, under a declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).options(**_EVERY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -27,8 +29,8 @@ def arriving_files(
 
 def arriving_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The xlsx files that appear anywhere below a folder, as (uri, http_status, content) rows."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.xlsx")
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_EVERY_FILE)
+    files = reader.load(folder, pathGlobFilter="*.xlsx")
     return files.select(F.col("path").alias("uri"), F.lit(HTTPStatus.OK.value).alias("http_status"), "content")
 
 

@@ -5,9 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from recallkit.storage.files import Folder
 from recallkit.storage.zone import Change, Zone
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream has written to the zone, but no longer knows which of its input that was."""
+
+
 def start_stream(
     stream: DataFrame,
     zone: Zone,
@@ -21,7 +26,7 @@ def start_stream(
     The checkpoint lies in the zone, so starting the same name again resumes where the stream stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{zone.root}/_streams/{name}")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", _checkpoint(zone, name).uri)
     return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
 
@@ -39,6 +44,8 @@ def maintain(
     batch that did get through is recognised and passed over.
     """
     applied = f"stream:{name}"
+    if zone.mark(applied) is not None and not _checkpoint(zone, name).names():
+        raise LostCheckpointError(f"restore {_checkpoint(zone, name).uri}, or start the stream in a new zone")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         last_applied = zone.mark(applied)
@@ -51,3 +58,7 @@ def maintain(
             change.marks[applied] = batch_id
 
     return start_stream(stream, zone, name, on_batch, every, mode)
+
+
+def _checkpoint(zone: Zone, name: str) -> Folder:
+    return Folder(zone.spark, f"{zone.root}/_streams/{name}")

@@ -1,5 +1,6 @@
 """The command line, from workbooks on disk to exports."""
 
+import os
 import re
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from recallkit.reports.dashboard import PREVIEW_PANEL, STATUS_PANEL
 from recallkit.schemas import ANALYSIS, DATASET, MANIFEST_SCHEMA
 from recallkit.sources.jdbc import URL_SETTING, session_database
 from recallkit.streaming.deliveries import WORKBOOKS
-from tests.support.folders import write_parquet
+from tests.support.folders import NOON, write_parquet
 from tests.support.golden import golden_delivery
 from tests.support.results import assert_same_rows, run_statement
 
@@ -45,8 +46,9 @@ def test_workbooks_can_be_loaded_without_a_manifest_and_queried(spark, zones, li
 def test_dropped_workbooks_are_ingested_once(zone, listed, tmp_path):
     arguments = ["ingest", "--workbooks", str(tmp_path), "--zone", zone.root, "--once"]
     cli.main(arguments)
-    # Made up for the test: an error page saved under a workbook's name.
+    # Made up for the test: an error page saved under a workbook's name, and copied in with its old file time.
     (tmp_path / "late.xlsx").write_bytes(b"<html/>")
+    os.utime(tmp_path / "late.xlsx", (NOON.timestamp(), NOON.timestamp()))
     cli.main(arguments)
     outcomes = [("loaded", 10), ("loaded", 8), ("loaded", 5), ("unreadable", None)]
     assert_same_rows(zone.read(WORKBOOKS).select("outcome", "row_count"), outcomes)

@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the batch boundaries, and however often they crash and restart."""
 
+import shutil
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
@@ -27,7 +28,7 @@ from recallkit.schemas import (
 from recallkit.sources.tables import table_path
 from recallkit.streaming import analysis, deliveries, notices, runs
 from recallkit.streaming.inputs import arriving_files, backfill
-from recallkit.streaming.runner import start_stream
+from recallkit.streaming.runner import LostCheckpointError, start_stream
 from tests.support import golden
 from tests.support.folders import NOON, company, inspection, product, recalls, write_parquet
 from tests.support.results import assert_same_rows, rows
@@ -126,6 +127,15 @@ def test_a_late_lower_cycle_never_replaces_a_higher_one(zone, inbox):
     assert rows(zone.read(notices.UNNUMBERED_NOTICES)) == [product(None)]
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_go_on(zone, inbox):
+    arriving = inbox(PRODUCT_SCHEMA)
+    arriving.deliver(product())
+    notices.maintain_daily_grades(arriving.stream, zone).awaitTermination()
+    shutil.rmtree(Path(urlsplit(zone.root).path) / "_streams")
+    with pytest.raises(LostCheckpointError):
+        notices.maintain_daily_grades(arriving.stream, zone)
+
+
 def test_a_late_failure_joins_two_bursts(zone, inbox):
     history = inbox(HISTORY_SCHEMA)
     for delivered, sizes in (([run_at(1, 0), run_at(2, 4), run_at(3, 6.01)], [1, 1, 1]), ([run_at(4, 2)], [3, 1])):
