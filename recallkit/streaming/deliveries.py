@@ -12,7 +12,7 @@ from recallkit.plans.load import Zones
 from recallkit.plans.refresh import load_delivery
 from recallkit.plans.validation import prune_findings, run_validation
 from recallkit.schemas import ANALYSIS, COMPANY, DATASET, INSPECTION, LOAD_PROCESS, PRODUCT, SUCCESS, VALIDATION_PROCESS
-from recallkit.sources.fetch import DeliveryError, Fetcher, download, snapshot_ids, snapshot_listing
+from recallkit.sources.fetch import DeliveryError, Fetcher, download, file_tasks, snapshot_ids, snapshot_listing
 from recallkit.sources.workbooks import cell_rows, decode_workbooks
 from recallkit.sources.xlsx import HEADER_ROW
 from recallkit.storage.scratch import staged
@@ -91,10 +91,10 @@ def ingest_on_arrival(files: DataFrame, zone: Zone, every: str | None = None) ->
 
 
 def _ingest_batch(change: Change, files: DataFrame) -> None:
-    files = files.dropDuplicates(["uri"])
+    unseen = files.dropDuplicates(["uri"])
     if change.table(WORKBOOKS):
-        files = files.join(change.read(WORKBOOKS), "uri", "left_anti")
-    with staged(decode_workbooks(files)) as sheets:
+        unseen = unseen.join(change.read(WORKBOOKS), "uri", "left_anti")
+    with staged(decode_workbooks(unseen.repartition(file_tasks(files)))) as sheets:
         cells = F.when(F.col("row_no") > HEADER_ROW, F.size("cells")).when(F.col("row_no") == HEADER_ROW, 0)
         outcomes = sheets.groupBy("uri", F.coalesce("problem", F.lit("loaded")).alias("outcome")).agg(
             F.sum((cells > 0).cast("int")).alias("row_count"), F.sum(cells).alias("cell_count")
