@@ -10,7 +10,15 @@ from recallkit.functions.collation import comparison_key
 from recallkit.functions.grading import hazard_flag, risk_grade
 from recallkit.functions.text import as_text
 from recallkit.operators.joins import left_join_all
-from recallkit.operators.notices import SPELLED_KEY, RecallTables, complete_products, on_notices, with_document
+from recallkit.operators.notices import (
+    NOTICE_KEY,
+    SPELLED_KEY,
+    RecallTables,
+    complete_products,
+    on_notices,
+    with_document,
+    with_fan_out,
+)
 from recallkit.operators.rows import project
 from recallkit.schemas import ANALYSIS, ANALYSIS_COLUMNS, ANALYSIS_NAMES, COMPANY, INSPECTION, KOREAN_LABELS, PRODUCT
 from recallkit.storage.export import export_json_lines
@@ -31,15 +39,22 @@ def analysis_rows(
     of the tables has. `joined` names the tables to join to the products. A caller that goes on to take
     distinct rows can set `drop_repeats`, so that most repeats are never built.
     """
-    code = as_text(tables.product, "rtrvl_rsn_cd")
-    graded = {"is_hazardous": hazard_flag(code), "risk_grade": risk_grade(code)}
-    keyed = {PRODUCT: with_document(complete_products(tables.product)).withColumns(graded)}
-    keyed |= {name: on_notices(tables.by_name()[name]) for name in joined}
+    keyed = {PRODUCT: _graded_products(tables.product)} | {name: on_notices(tables.by_name()[name]) for name in joined}
     numbered = all(isinstance(rows.schema["doc_cycl"].dataType, IntegralType) for rows in tables)
     product, *children = (_join_input(name, _with_cycle(rows, numbered), columns) for name, rows in keyed.items())
     return left_join_all(product, children, _JOIN_KEY, drop_repeats).select(*columns)
 
 
+def counted_analysis(tables: RecallTables, columns: Sequence[str]) -> DataFrame:
+    """Some analysis columns that come from the products, with the number of `copies` that each row stands for.
+
+    The tests and businesses are counted instead of joined, so a notice costs m + n rows and not m × n.
+    """
+    products = _graded_products(tables.product).withColumnsRenamed(ANALYSIS_NAMES[PRODUCT])
+    alike = products.groupBy(*dict.fromkeys([*NOTICE_KEY, *columns])).count()
+    return with_fan_out(alike, tables).select(*columns, (F.col("count") * F.col("fan_out")).alias("copies"))
+
+
 def store_analysis(zone: Zone, tables: RecallTables) -> DataFrame:
     """Replace the zone's analysis table, and return it as stored."""
     return zone.replace(ANALYSIS, analysis_rows(tables))
@@ -51,6 +66,12 @@ def export_analysis(zone: Zone, analysis: DataFrame, compression: str = "none")
         return export_json_lines(change, ANALYSIS, project(analysis, KOREAN_LABELS), compression)
 
 
+def _graded_products(product: DataFrame) -> DataFrame:
+    code = as_text(product, "rtrvl_rsn_cd")
+    graded = {"is_hazardous": hazard_flag(code), "risk_grade": risk_grade(code)}
+    return with_document(complete_products(product)).withColumns(graded)
+
+
 def _with_cycle(rows: DataFrame, numbered: bool) -> DataFrame:
     """Workbooks may give `doc_cycl` a different type in each table; it is then compared as text."""
     if numbered:

@@ -1,9 +1,10 @@
 """Checks and profiles, ready to run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recallkit.operators.notices import SPELLED_KEY
-from recallkit.plans.analysis import analysis_rows, store_analysis
+from recallkit.plans.analysis import counted_analysis, store_analysis
 from recallkit.plans.dataset import distinct_cases
 from recallkit.quality import checks, lineage, profiles, replicas
 from recallkit.schemas import ANALYSIS, DATASET, FAILURE, LOAD_PROCESS, SUCCESS, VALIDATION_PROCESS
@@ -19,17 +20,18 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the analysis rows, and the hazardous ones, of each product type."""
-    return checks.type_summary(analysis_rows(read_recalls(spark, data_dir), ["product_type", "is_hazardous"]))
+    counted = counted_analysis(read_recalls(spark, data_dir), ["product_type", "is_hazardous"])
+    return checks.type_summary(counted, F.col("copies"))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the notice keys that occur more than once in the analysis."""
-    return checks.duplicate_keys(analysis_rows(read_recalls(spark, data_dir), SPELLED_KEY))
+    return checks.duplicate_keys(counted_analysis(read_recalls(spark, data_dir), SPELLED_KEY), F.col("copies"))
 
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the analysis rows of each grade."""
-    return checks.grade_distribution(analysis_rows(read_recalls(spark, data_dir), ["risk_grade"]))
+    return checks.grade_distribution(counted_analysis(read_recalls(spark, data_dir), ["risk_grade"]), F.col("copies"))
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:

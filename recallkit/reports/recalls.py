@@ -16,10 +16,11 @@ from recallkit.operators.notices import (
     complete_products,
     on_notices,
     with_document,
-    with_fan_out,
 )
 from recallkit.operators.ordered import look_back, with_position
 from recallkit.operators.spellings import sum_by_group
+from recallkit.plans.analysis import counted_analysis
+from recallkit.quality.checks import type_summary
 from recallkit.storage.scratch import materialize
 
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -29,17 +30,7 @@ _QUANTILE_ACCURACY = 2000
 
 def rank_types_by_hazard(tables: RecallTables) -> DataFrame:
     """Rank the product types by their hazardous analysis rows, counting them without building the analysis."""
-    products = (
-        with_document(complete_products(tables.product))
-        .groupBy(*NOTICE_KEY, F.col("prdct_type_nm").alias("product_type"))
-        .agg(F.count("*").alias("products"), F.count("rtrvl_rsn_cd").alias("hazardous"))
-    )
-    types = sum_by_group(
-        with_fan_out(products, tables),
-        "product_type",
-        total_rows=F.col("products") * F.col("fan_out"),
-        hazardous_rows=F.col("hazardous") * F.col("fan_out"),
-    )
+    types = type_summary(counted_analysis(tables, ["product_type", "is_hazardous"]), F.col("copies"))
     ranked = with_position(types, [], [F.desc("hazardous_rows"), "product_type"])
     return ranked.select(F.col("position").cast("int"), "product_type", "total_rows", "hazardous_rows")
 

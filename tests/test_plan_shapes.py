@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from recallkit.plans.analysis import analysis_rows
+from recallkit.plans.analysis import analysis_rows, store_analysis
 from recallkit.plans.dataset import cases_of, example_columns
 from recallkit.quality import queries as quality
+from recallkit.quality.checks import findings
 from recallkit.reports import queries as reports
+from recallkit.schemas import ANALYSIS
 from recallkit.sources.tables import read_recalls
 from tests.support.results import physical_plan
 
@@ -36,5 +38,14 @@ def test_profiles_scan_each_table_once(spark, awkward_dir, capsys, profile):
     assert operators(physical_plan(profile(spark, awkward_dir), capsys)).count("Scan") == 3
 
 
+def test_the_validation_reads_each_analysis_column_once(spark, awkward_dir, zone, settings, capsys):
+    analysis = store_analysis(zone, read_recalls(spark, awkward_dir))
+    # An adaptive plan shows which shuffles it reuses only after it has run.
+    settings(spark_sql_adaptive_enabled="false")
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(findings({ANALYSIS: analysis}), capsys))
+    read = re.findall(r"(\w+):", ",".join(schemas))
+    assert len(read) == len(set(read)) == 7
+
+
 def test_the_top_tests_are_cut_before_their_shuffle(spark, awkward_dir, capsys):
     assert "row_number(), 5, Partial" in physical_plan(reports.top_failed_tests(spark, awkward_dir), capsys)
