@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallkit.jobs import jobs, purpose
 from recallkit.plans.analysis import export_analysis
-from recallkit.plans.load import Zones
+from recallkit.plans.load import DatasetMode, Zones
 from recallkit.plans.mirror import import_table, mirror_table
 from recallkit.plans.refresh import refresh
 from recallkit.plans.validation import run_validation
-from recallkit.schemas import ANALYSIS, HISTORY, HISTORY_SCHEMA, MANIFEST_SCHEMA
+from recallkit.schemas import ANALYSIS, MANIFEST_SCHEMA
 from recallkit.session import build_session, small_frame
 from recallkit.sources.jdbc import configured_database
 from recallkit.storage.views import register_views
 from recallkit.storage.zone import Zone
 from recallkit.streaming.deliveries import REFRESH_INTERVAL, ingest_on_arrival, refresh_on_arrival
 from recallkit.streaming.inputs import arriving_files, arriving_workbooks
-from recallkit.streaming.runs import DASHBOARD_INTERVAL, maintain_dashboard
+from recallkit.streaming.runs import DASHBOARD_INTERVAL, maintain_zone_dashboard
 
 _LOCATIONS = {
     "inbox": "folder that receives one Parquet manifest per snapshot",
@@ -46,7 +46,7 @@ def _refresh(options: argparse.Namespace) -> None:
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(options.manifest)
     else:
         manifest = small_frame(spark, [(uri, 1, table) for table, uri in options.workbook], MANIFEST_SCHEMA)
-    _summarize(refresh(manifest, _zones(spark, options)))
+    _summarize(refresh(manifest, _zones(spark, options), dataset=options.dataset))
 
 
 def _validate(options: argparse.Namespace) -> None:
@@ -57,8 +57,8 @@ def _validate(options: argparse.Namespace) -> None:
 def _watch(options: argparse.Namespace) -> None:
     """Run one refresh for each manifest file that arrives in a folder."""
     spark = build_session()
-    manifests = arriving_files(spark, options.inbox, MANIFEST_SCHEMA)
-    refresh_on_arrival(manifests, _zones(spark, options), every=options.every).awaitTermination()
+    manifests, zones = arriving_files(spark, options.inbox, MANIFEST_SCHEMA), _zones(spark, options)
+    refresh_on_arrival(manifests, zones, every=options.every, dataset=options.dataset).awaitTermination()
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -71,10 +71,8 @@ def _ingest(options: argparse.Namespace) -> None:
 def _dashboard(options: argparse.Namespace) -> None:
     """Keep the dashboard's panels current as runs are recorded."""
     spark = build_session()
-    zone = Zone(spark, options.analysis)
-    history = arriving_files(spark, zone.folder_of(HISTORY), HISTORY_SCHEMA)
     panels = Zone(spark, options.panels) if options.panels else None
-    maintain_dashboard(history, zone, options.every, panels).awaitTermination()
+    maintain_zone_dashboard(Zone(spark, options.analysis), options.every, panels).awaitTermination()
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -150,9 +148,12 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return subparser
 
-    _add_delivery(add("refresh", _refresh, "raw", "analysis"))
+    once, watch = add("refresh", _refresh, "raw", "analysis"), add("watch", _watch, "inbox", "raw", "analysis")
+    _add_delivery(once)
+    _add_trigger(watch, REFRESH_INTERVAL)
+    for command in (once, watch):
+        _add_dataset_mode(command)
     add("validate", _validate, "raw", "analysis")
-    _add_trigger(add("watch", _watch, "inbox", "raw", "analysis"), REFRESH_INTERVAL)
     _add_trigger(add("ingest", _ingest, "workbooks", "zone"), REFRESH_INTERVAL)
     dashboard = add("dashboard", _dashboard, "analysis")
     dashboard.add_argument("--panels", help="folder of a separate zone for the panels")
@@ -176,6 +177,16 @@ def _add_delivery(command: argparse.ArgumentParser) -> None:
     delivery.add_argument("--workbook", nargs=2, action="append", metavar=("TABLE", "URI"), help="may be repeated")
 
 
+def _add_dataset_mode(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--dataset",
+        type=DatasetMode,
+        choices=list(DatasetMode),
+        default=DatasetMode.APPEND,
+        help="how each load's examples join the stored ones (default: %(default)s)",
+    )
+
+
 def _add_trigger(command: argparse.ArgumentParser, interval: str) -> None:
     command.add_argument("--every", default=interval, help="trigger interval (default: %(default)s)")
     command.add_argument("--once", dest="every", action="store_const", help="stop when the backlog is done")

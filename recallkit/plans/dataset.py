@@ -91,6 +91,14 @@ def append_examples(change: Change, cases: DataFrame, now: datetime | None) -> i
     return numbered.size
 
 
+def replace_examples(change: Change, cases: DataFrame, now: datetime | None) -> int:
+    """`append_examples` to an emptied table. The ids still continue, so that none ever names two examples."""
+    with with_new_ids(change, DATASET, cases) as numbered:
+        change.create(DATASET, DATASET_SCHEMA)
+        append_numbered_examples(change, numbered, now)
+    return numbered.size
+
+
 def append_numbered_examples(change: Change, cases: Numbered, now: datetime | None) -> None:
     """`append_examples` for cases that already have their ids. The table is created if it is absent."""
     examples = with_timestamps(cases.rows.select("id", *example_columns(cases.rows)), now)

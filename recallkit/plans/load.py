@@ -1,14 +1,16 @@
-"""The load: fill the raw zone, copy it to the analysis zone, rebuild the analysis and append the examples."""
+"""The load: fill the raw zone, copy it to the analysis zone, rebuild the analysis and store the examples."""
 
 import logging
 from collections.abc import Callable, Iterable
+from enum import StrEnum, auto
 from typing import NamedTuple
 
 from recallkit.functions.times import Clock, system_clock
 from recallkit.operators.notices import RecallTables
 from recallkit.plans.analysis import analysis_rows
 from recallkit.plans.audit import audited
-from recallkit.plans.dataset import append_examples, distinct_cases
+from recallkit.plans.dataset import append_examples, distinct_cases, replace_examples
+from recallkit.plans.merges import merge_examples
 from recallkit.schemas import ANALYSIS, LOAD_PROCESS, RAW_SCHEMAS
 from recallkit.storage.zone import Change, Zone
 
@@ -22,6 +24,14 @@ class Zones(NamedTuple):
     analysis: Zone
 
 
+class DatasetMode(StrEnum):
+    """What a load does with the stored examples: keep them all, drop them all, or keep those that still apply."""
+
+    APPEND = auto()
+    REPLACE = auto()
+    MERGE = auto()
+
+
 def recall_tables(zone: Zone | Change) -> RecallTables:
     """The three recall tables as a zone stores them."""
     return RecallTables(**{name: zone.read(name) for name in RAW_SCHEMAS})
@@ -33,18 +43,27 @@ def copy_tables(source: Zone, change: Change, names: Iterable[str] = tuple(RAW_S
 
 
 def run_load(
-    zones: Zones, fill_raw_zone: Callable[[Zone], None], clock: Clock = system_clock, ticket: str | None = None
+    zones: Zones,
+    fill_raw_zone: Callable[[Zone], None],
+    clock: Clock = system_clock,
+    ticket: str | None = None,
+    dataset: DatasetMode = DatasetMode.APPEND,
 ) -> int:
-    """Run one audited load, and return the number of examples it appended.
+    """Run one audited load, and return the number of examples it added.
 
     Every step but the last replaces tables, and the examples are published together with the success row.
     A load that stopped anywhere can therefore simply be run again.
     """
+    write_examples = {
+        DatasetMode.APPEND: append_examples,
+        DatasetMode.REPLACE: replace_examples,
+        DatasetMode.MERGE: merge_examples,
+    }[dataset]
     with audited(zones.analysis, LOAD_PROCESS, clock, ticket) as run:
         fill_raw_zone(zones.raw)
         raw = recall_tables(zones.raw)
         with zones.analysis.change() as change:
             change.replace_all({ANALYSIS: analysis_rows(raw), **raw.by_name()})
-        appended = append_examples(run.change, distinct_cases(change.read(ANALYSIS)), clock())
-    log.info("the load appended %d examples", appended)
-    return appended
+        added = write_examples(run.change, distinct_cases(change.read(ANALYSIS)), clock())
+    log.info("the load added %d examples", added)
+    return added

@@ -6,26 +6,37 @@ from pyspark.sql import DataFrame
 
 from recallkit.functions.times import Clock, system_clock
 from recallkit.plans.ingest import ingest_workbooks
-from recallkit.plans.load import Zones, run_load
+from recallkit.plans.load import DatasetMode, Zones, run_load
 from recallkit.plans.validation import prune_findings, run_validation
 from recallkit.schemas import RAW_SCHEMAS
 from recallkit.sources.fetch import Fetcher, download, snapshot_listing
 
 
 def load_delivery(
-    listing: DataFrame, zones: Zones, fetch: Fetcher = download, clock: Clock = system_clock, ticket: str | None = None
+    listing: DataFrame,
+    zones: Zones,
+    fetch: Fetcher = download,
+    clock: Clock = system_clock,
+    ticket: str | None = None,
+    dataset: DatasetMode = DatasetMode.APPEND,
 ) -> int:
-    """Run the load on the listed (table_name, uri) workbooks, and return the number of examples it appended."""
-    return run_load(zones, partial(ingest_workbooks, listing, fetch, required=RAW_SCHEMAS), clock, ticket)
+    """Run the load on the listed (table_name, uri) workbooks, and return the number of examples it added."""
+    return run_load(zones, partial(ingest_workbooks, listing, fetch, required=RAW_SCHEMAS), clock, ticket, dataset)
 
 
-def refresh(manifest: DataFrame, zones: Zones, fetch: Fetcher = download, clock: Clock = system_clock) -> DataFrame:
+def refresh(
+    manifest: DataFrame,
+    zones: Zones,
+    fetch: Fetcher = download,
+    clock: Clock = system_clock,
+    dataset: DatasetMode = DatasetMode.APPEND,
+) -> DataFrame:
     """Run one cycle on the manifest's newest snapshot, and return its findings.
 
     A failed load is recorded and raised; it is not validated, but old findings are pruned all the same.
     """
     try:
-        load_delivery(snapshot_listing(manifest), zones, fetch, clock)
+        load_delivery(snapshot_listing(manifest), zones, fetch, clock, dataset=dataset)
         return run_validation(zones, clock)
     finally:
         prune_findings(zones.analysis, clock())

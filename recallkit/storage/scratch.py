@@ -7,6 +7,7 @@ its true size, so that a later join broadcasts it only if it really is small.
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -19,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Each application's own folder, by its id and the shared folder that holds it.
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_location(spark: SparkSession) -> str:
@@ -27,8 +29,20 @@ def scratch_location(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return the written copy, which lasts until the application ends."""
-    return _write_and_read(rows, scratch_location(rows.sparkSession))
+    """Compute the rows once and return the written copy, which lasts until the `scratch_scope` or application ends."""
+    return _write_and_read(rows, f"{_scope_folder.get() or _application_folder(rows.sparkSession)}/{uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what this thread materializes in it, so that a repeated job leaves nothing."""
+    folder = NewFolder(spark, _application_folder(spark))
+    outer = _scope_folder.set(folder.uri)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 @contextmanager

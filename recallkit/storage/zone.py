@@ -87,6 +87,10 @@ class Zone:
         """The folder that receives the writes of a table."""
         return f"{self.root}/{re.sub(r'\W', '_', name).strip('_') or 'table'}"
 
+    def versions_folder(self) -> str:
+        """The folder in which one file appears for each published change."""
+        return self._versions.uri
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Collect writes, and publish them together unless the block raises."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recallkit.functions.times import Clock, system_clock
 from recallkit.plans.audit import settled_status
-from recallkit.plans.load import Zones
+from recallkit.plans.load import DatasetMode, Zones
 from recallkit.plans.refresh import load_delivery
 from recallkit.plans.validation import prune_findings, run_validation
 from recallkit.schemas import ANALYSIS, COMPANY, DATASET, INSPECTION, LOAD_PROCESS, PRODUCT, SUCCESS, VALIDATION_PROCESS
@@ -36,7 +36,12 @@ _COUNTED_TABLES = {
 
 
 def refresh_on_arrival(
-    manifests: DataFrame, zones: Zones, fetch: Fetcher = download, clock: Clock = system_clock, every: str | None = None
+    manifests: DataFrame,
+    zones: Zones,
+    fetch: Fetcher = download,
+    clock: Clock = system_clock,
+    every: str | None = None,
+    dataset: DatasetMode = DatasetMode.APPEND,
 ) -> StreamingQuery:
     """Run one refresh cycle per arriving snapshot, and log each in the `refresh_cycles` table.
 
@@ -48,16 +53,18 @@ def refresh_on_arrival(
         for snapshot_id in snapshot_ids(manifest):
             last = zones.analysis.mark(_LAST_SNAPSHOT)
             if last is None or snapshot_id > last:
-                _run_cycle(snapshot_listing(manifest, snapshot_id), zones, fetch, clock, str(snapshot_id))
+                _run_cycle(snapshot_listing(manifest, snapshot_id), zones, fetch, clock, str(snapshot_id), dataset)
                 _log_cycle(zones.analysis, snapshot_id)
 
     return start_stream(manifests, zones.analysis, CYCLES, on_batch, every)
 
 
-def _run_cycle(listing: DataFrame, zones: Zones, fetch: Fetcher, clock: Clock, ticket: str) -> None:
+def _run_cycle(
+    listing: DataFrame, zones: Zones, fetch: Fetcher, clock: Clock, ticket: str, dataset: DatasetMode
+) -> None:
     if not settled_status(zones.analysis, LOAD_PROCESS, ticket):
         with suppress(DeliveryError):
-            load_delivery(listing, zones, fetch, clock, ticket)
+            load_delivery(listing, zones, fetch, clock, ticket, dataset)
     loaded = settled_status(zones.analysis, LOAD_PROCESS, ticket) == SUCCESS
     if loaded and not settled_status(zones.analysis, VALIDATION_PROCESS, ticket):
         run_validation(zones, clock, ticket)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from recallkit.sources.tables import read_table, table_path
 from recallkit.storage.scratch import scratch_location
+from recallkit.storage.zone import Zone
 
 BACKFILL_BATCHES = 3
 _MAX_ROWS_PER_FILE = 100_000
@@ -34,6 +35,11 @@ def arriving_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("path").alias("uri"), F.lit(HTTPStatus.OK.value).alias("http_status"), "content")
 
 
+def published_changes(zone: Zone) -> DataFrame:
+    """One row for each change that a zone publishes."""
+    return zone.spark.readStream.options(**_EVERY_FILE).text(zone.versions_folder())
+
+
 def backfill(spark: SparkSession, data_dir: str, name: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
     """All rows of an input table, unchanged, as a stream of several batches.
 

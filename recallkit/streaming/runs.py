@@ -6,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recallkit.functions.times import MICROS_PER_SECOND, micros_between
 from recallkit.reports.dashboard import STATUS_PANEL, newest_runs, publish_panel, publish_preview, status_class
-from recallkit.schemas import ANALYSIS, FAILURE
+from recallkit.schemas import ANALYSIS, FAILURE, HISTORY
 from recallkit.storage.zone import Change, Zone
-from recallkit.streaming.runner import maintain
+from recallkit.streaming.inputs import published_changes
+from recallkit.streaming.runner import maintain, start_stream
 
 FAILURE_BURSTS = "failure_bursts"
 BURST_GAP_SECONDS = 7200
 DASHBOARD_INTERVAL = "30 seconds"
 
+_SHOWN_HISTORY = "shown_history"
+
 
 def maintain_dashboard(
     history: DataFrame, zone: Zone, every: str | None = None, panels: Zone | None = None
@@ -26,13 +29,35 @@ def maintain_dashboard(
     def apply(change: Change, runs: DataFrame) -> None:
         if change.table(STATUS_PANEL):
             runs = runs.unionByName(change.read(STATUS_PANEL).select(*runs.columns))
-        publish_panel(change, STATUS_PANEL, newest_runs(runs.dropDuplicates(["id"])).select("*", status_class()))
-        if zone.has(ANALYSIS):
-            publish_preview(change, zone.read(ANALYSIS))
+        _publish_panels(change, runs.dropDuplicates(["id"]), zone)
 
     return maintain(history, panels or zone, STATUS_PANEL, apply, every)
 
 
+def maintain_zone_dashboard(zone: Zone, every: str | None = None, panels: Zone | None = None) -> StreamingQuery:
+    """Like `maintain_dashboard`, but for the zone's own history table.
+
+    The stream follows what the zone publishes. The table's folder would not do: it also holds the success row
+    of a job that died before it could publish.
+    """
+    panels = panels or zone
+
+    def on_batch(*_) -> None:
+        history = zone.table(HISTORY)
+        if history and history.paths and history.paths[-1] != panels.mark(_SHOWN_HISTORY):
+            with panels.change() as change:
+                _publish_panels(change, zone.read(HISTORY), zone)
+                change.marks[_SHOWN_HISTORY] = history.paths[-1]
+
+    return start_stream(published_changes(zone), panels, _SHOWN_HISTORY, on_batch, every)
+
+
+def _publish_panels(change: Change, runs: DataFrame, zone: Zone) -> None:
+    publish_panel(change, STATUS_PANEL, newest_runs(runs).select("*", status_class()))
+    if zone.has(ANALYSIS):
+        publish_preview(change, zone.read(ANALYSIS))
+
+
 def maintain_failure_bursts(
     history: DataFrame, zone: Zone, gap_seconds: int = BURST_GAP_SECONDS, every: str | None = None
 ) -> StreamingQuery:

@@ -9,7 +9,8 @@ import pytest
 from recallkit import cli
 from recallkit.jobs import jobs, purpose
 from recallkit.reports.dashboard import PREVIEW_PANEL, STATUS_PANEL
-from recallkit.schemas import ANALYSIS, DATASET, MANIFEST_SCHEMA
+from recallkit.schemas import ANALYSIS, DATASET, FAILURE, HISTORY, HISTORY_SCHEMA, MANIFEST_SCHEMA, SUCCESS
+from recallkit.session import small_frame
 from recallkit.sources.jdbc import URL_SETTING, session_database
 from recallkit.streaming.deliveries import WORKBOOKS
 from tests.support.folders import NOON, write_parquet
@@ -37,7 +38,8 @@ def listed(tmp_path) -> list[tuple]:
 
 def test_workbooks_can_be_loaded_without_a_manifest_and_queried(spark, zones, listed, tmp_path):
     workbooks = [word for uri, _, table in listed for word in ("--workbook", table, uri)]
-    cli.main(["refresh", *workbooks, "--raw", zones.raw.root, "--analysis", zones.analysis.root])
+    for dataset in ([], ["--dataset", "merge"]):
+        cli.main(["refresh", *workbooks, *dataset, "--raw", zones.raw.root, "--analysis", zones.analysis.root])
     query, output = "SELECT COUNT(*) AS examples FROM `위해상품_데이터셋`", str(tmp_path / "out")
     cli.main(["sql", query, "--zone", zones.analysis.root, "--output", output])
     assert_same_rows(spark.read.parquet(output), [(5,)])
@@ -54,6 +56,30 @@ def test_dropped_workbooks_are_ingested_once(zone, listed, tmp_path):
     assert_same_rows(zone.read(WORKBOOKS).select("outcome", "row_count"), outcomes)
 
 
+def test_watching_need_not_grow_the_dataset(zones, listed, tmp_path):
+    inbox, both = tmp_path / "inbox", ["--raw", zones.raw.root, "--analysis", zones.analysis.root]
+    write_parquet(inbox / "1.parquet", [(uri, n, table) for uri, _, table in listed for n in (1, 2)], MANIFEST_SCHEMA)
+    cli.main(["watch", "--inbox", str(inbox), "--once", "--dataset", "replace", *both])
+    assert_same_rows(zones.analysis.read(DATASET).select("id"), [(n,) for n in range(6, 11)])
+
+
+def test_the_dashboard_shows_only_published_runs_and_then_rests(spark, zone):
+    def run(run_id: int, status: str):
+        return small_frame(spark, [(run_id, "job", status, None, NOON)], HISTORY_SCHEMA)
+
+    arguments = ["dashboard", "--once", "--analysis", zone.root]
+    zone.replace(HISTORY, run(1, FAILURE))
+    with zone.change() as change:
+        change.append(HISTORY, run(2, SUCCESS))
+        cli.main(arguments)
+        assert_same_rows(zone.read(STATUS_PANEL).select("id"), [(1,)])
+    cli.main(arguments)
+    assert_same_rows(zone.read(STATUS_PANEL).select("id"), [(2,), (1,)])
+    shown = zone.table(STATUS_PANEL)
+    cli.main(arguments)
+    assert zone.table(STATUS_PANEL) == shown
+
+
 def test_commands_work_together_on_one_pair_of_zones(spark, zones, zone, database, listed, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     write_parquet(inbox / "1.parquet", listed, MANIFEST_SCHEMA)

@@ -1,6 +1,7 @@
 """The load, the validation and their history, from workbooks to findings."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -26,9 +27,10 @@ from recallkit.schemas import (
 from recallkit.session import small_frame
 from recallkit.sources.fetch import DeliveryError, snapshot_listing
 from recallkit.sources.tables import RAW_INPUTS, table_path
+from recallkit.storage.scratch import SHARED_FOLDER_SETTING
 from tests.support import golden
 from tests.support import plain_workbooks as plain
-from tests.support.folders import NOON, company, delivery, inspection, product, write_folder
+from tests.support.folders import NOON, company, delivery, inspection, product, recalls, write_folder
 from tests.support.golden import golden_delivery, outcomes, served, stage_golden
 from tests.support.results import assert_same_rows, rows, run_statement
 from tests.support.xlsx_files import workbook
@@ -136,6 +138,34 @@ def test_a_load_stopped_after_writing_its_examples_can_be_run_again(zones, monke
     assert [status for _, status in outcomes(zones.analysis)] == [SUCCESS, FAILURE, SUCCESS]
 
 
+@pytest.mark.parametrize(("mode", "added"), [(load.DatasetMode.REPLACE, 2), (load.DatasetMode.MERGE, 1)])
+def test_a_dataset_that_follows_the_loads_changes_only_when_one_succeeds(spark, zones, monkeypatch, mode, added):
+    def load_tests(*items: str) -> int:
+        def stage(raw):
+            with raw.change() as change:
+                change.replace_all(recalls(spark, [product()], [inspection(item=item) for item in items]).by_name())
+
+        return load.run_load(zones, stage, dataset=mode)
+
+    def refuse(*_):
+        raise OSError("the store is down")
+
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    scratch_before = set(shared.rglob("*.parquet"))
+    load_tests("kept", "withdrawn")
+    first = rows(zones.analysis.read(DATASET))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(audit, "_record", refuse)
+        load_tests("kept", "new")
+    assert_same_rows(zones.analysis.read(DATASET), first)
+
+    assert load_tests("kept", "new") == added
+    stored = rows(zones.analysis.read(DATASET))
+    assert sorted(example[2].split()[0] for example in stored) == ["kept", "new"]
+    assert sorted(example[0] for example in stored if example not in first) == list(range(3, 3 + added))
+    assert set(shared.rglob("*.parquet")) == scratch_before
+
+
 def test_a_failed_history_write_does_not_hide_the_error(zone, monkeypatch):
     def refuse(*_):
         raise OSError("the store is down")
