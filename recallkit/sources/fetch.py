@@ -66,6 +66,13 @@ def file_tasks(files: DataFrame) -> int:
     return max(1, min(count, cores), min(ceil(count / _FILES_PER_TASK), most))
 
 
+def spread_archive(files: DataFrame) -> DataFrame:
+    """Share a stored table of workbooks among the cores. One that has a file for each core is read where it lies."""
+    if len(files.inputFiles()) >= files.sparkSession.sparkContext.defaultParallelism:
+        return files
+    return files.repartition(file_tasks(files))
+
+
 def fetch_problem() -> Column:
     """Why a fetched row has no usable content: `missing`, `http_error`, or null if it has."""
     status = F.col("http_status")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recallkit.functions.missing import normalize_nulls
 from recallkit.schemas import PRODUCT, PRODUCT_SCHEMA
 from recallkit.sources.deliveries import fetch_listed, inferred_schemas, land_deliveries, schema_changes
-from recallkit.sources.fetch import file_tasks
+from recallkit.sources.fetch import spread_archive
 from recallkit.sources.jdbc import session_database
 from recallkit.sources.tables import empty_zone, read_deliveries, read_table
 from recallkit.sources.workbooks import cell_rows, declared_rows, decode_workbooks, unfit_cells
@@ -21,8 +21,7 @@ def manifest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xlsx_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every readable workbook into its cells, each with position, column name and kind."""
-    files = read_table(spark, data_dir, "source_files")
-    return cell_rows(decode_workbooks(files.repartition(file_tasks(files))))
+    return cell_rows(decode_workbooks(spread_archive(read_table(spark, data_dir, "source_files"))))
 
 
 def xlsx_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,10 +98,11 @@ def ingest_on_arrival(files: DataFrame, zone: Zone, every: str | None = None) ->
 
 
 def _ingest_batch(change: Change, files: DataFrame) -> None:
-    unseen = files.dropDuplicates(["uri"])
+    # One shuffle of the workbooks' bytes both finds the repeated ones and shares out the decoding.
+    unseen = files.repartition(file_tasks(files), "uri").dropDuplicates(["uri"])
     if change.table(WORKBOOKS):
         unseen = unseen.join(change.read(WORKBOOKS), "uri", "left_anti")
-    with staged(decode_workbooks(unseen.repartition(file_tasks(files)))) as sheets:
+    with staged(decode_workbooks(unseen)) as sheets:
         cells = F.when(F.col("row_no") > HEADER_ROW, F.size("cells")).when(F.col("row_no") == HEADER_ROW, 0)
         outcomes = sheets.groupBy("uri", F.coalesce("problem", F.lit("loaded")).alias("outcome")).agg(
             F.sum((cells > 0).cast("int")).alias("row_count"), F.sum(cells).alias("cell_count")

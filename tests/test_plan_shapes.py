@@ -9,9 +9,12 @@ from recallkit.plans.dataset import cases_of, example_columns
 from recallkit.quality import queries as quality
 from recallkit.quality.checks import findings
 from recallkit.reports import queries as reports
-from recallkit.schemas import ANALYSIS
-from recallkit.sources.tables import read_recalls
+from recallkit.schemas import ANALYSIS, FILES_SCHEMA
+from recallkit.sources.queries import xlsx_scan
+from recallkit.sources.tables import read_recalls, table_path
+from tests.support.folders import write_parquet
 from tests.support.results import physical_plan
+from tests.support.xlsx_files import workbook
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -49,3 +52,12 @@ def test_the_validation_reads_each_analysis_column_once(spark, awkward_dir, zone
 
 def test_the_top_tests_are_cut_before_their_shuffle(spark, awkward_dir, capsys):
     assert "row_number(), 5, Partial" in physical_plan(reports.top_failed_tests(spark, awkward_dir), capsys)
+
+
+def test_an_archive_of_many_files_is_decoded_without_a_shuffle(spark, tmp_path, capsys):
+    archive, cores = table_path(str(tmp_path), "source_files"), spark.sparkContext.defaultParallelism
+    for n in range(cores):
+        write_parquet(f"{archive}/{n}.parquet", [(f"{n}.xlsx", 200, workbook(["x"], [n]))], FILES_SCHEMA)
+    cells = xlsx_scan(spark, str(tmp_path))
+    assert "Exchange" not in operators(physical_plan(cells, capsys))
+    assert cells.count() == cores
