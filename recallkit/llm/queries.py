@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from recallkit.llm.byte_bpe import ByteBpe
 from recallkit.llm.digest_index import DigestIndex
 from recallkit.llm.documents import text_bytes
+from recallkit.llm.jaccard_join import similarity_groups
+from recallkit.llm.neighbours import build_index
 from recallkit.llm.packing import cut_pieces, pack
 from recallkit.llm.quality import ACCEPT_SCORE, QualityModel, fit_quality_model
 from recallkit.llm.repeated_spans import cut_repeats
@@ -21,6 +23,20 @@ PIECES_FILE = "piece_bpe_32k.model"
 STORE_END_ID = 2
 PACKING_END_ID = 0
 SEQUENCE_TOKENS = 2048
+QUERY_ID_DIVISOR = 50
+NEIGHBOURS = 5
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which link at a Jaccard similarity of 0.75 over five-word shingles."""
+    groups = similarity_groups(read_corpus(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "copy_of")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest cosine to each one whose id is divisible by 50."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_ID_DIVISOR == 0), NEIGHBOURS)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
