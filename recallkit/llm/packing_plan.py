@@ -10,16 +10,16 @@ from itertools import accumulate
 import numpy as np
 
 # A piece is small if it takes at most this share of a sequence.
-SMALL_SHARE = 1 / 3
-GROUPS = 512
+SMALL_SHARE = 1 / 5
+GROUPS = 300
 
 # The lengths in a sequence, in order, and how many sequences are filled that way.
 type Layout = tuple[tuple[int, ...], int]
 
-_TOLERANCE = 1e-9
-# The search for configurations ends once none could lower the number of sequences by this share.
+_TOLERANCE = 1e-7
+# The search for configurations ends once it is provably within this share of the optimum.
 _OPTIMALITY_GAP = 1e-4
-_PIVOTS_PER_SIZE = 50
+_MAX_SEARCH_PASSES = 2_000
 
 
 def plan_packing(
@@ -69,17 +69,23 @@ def configurations(demand: Mapping[int, int], capacity: int) -> list[Layout]:
     inverse = np.diag(1 / (capacity // sizes))
     # Groups of equal cardinality tie in every ratio test; a slightly uneven demand keeps the method from stalling.
     uneven = wanted * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
-    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
+    for _ in range(_MAX_SEARCH_PASSES):
         prices = inverse.sum(axis=0)
-        column = _most_valuable_filling(sizes, prices, capacity)
-        if prices @ column <= 1 + _OPTIMALITY_GAP:
+        offers = _most_valuable_fillings(sizes, prices, capacity)
+        lower_bound = max(prices @ wanted / (offers @ prices).max(initial=1), sizes @ wanted / capacity)
+        if prices @ wanted <= (1 + _OPTIMALITY_GAP) * lower_bound:
             break
-        direction = inverse @ column
-        shrinking = np.flatnonzero(direction > _TOLERANCE)
-        leaving = shrinking[np.argmin((inverse @ uneven)[shrinking] / direction[shrinking])]
-        pivot_row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot_row)
-        inverse[leaving], basis[:, leaving] = pivot_row, column
+        for _ in sizes:
+            gains = offers @ prices - 1
+            if gains.max() <= _TOLERANCE:
+                break
+            column = offers[gains.argmax()]
+            direction = inverse[:, column > 0] @ column[column > 0]
+            shrinking = np.flatnonzero(direction > _TOLERANCE)
+            leaving = shrinking[np.argmin((inverse @ uneven)[shrinking] / direction[shrinking])]
+            pivot_row = inverse[leaving] / direction[leaving]
+            inverse -= np.outer(direction, pivot_row)
+            inverse[leaving], basis[:, leaving], prices = pivot_row, column, prices - gains.max() * pivot_row
     counts = np.floor(inverse @ wanted + _TOLERANCE).astype(np.int64).tolist()
     return [(tuple(np.repeat(sizes, column).tolist()), count) for column, count in zip(basis.T, counts) if count > 0]
 
@@ -118,8 +124,8 @@ def slots(layouts: list[Layout]) -> Iterator[tuple[int, int, int, int, int, int]
             offset += length * each
 
 
-def _most_valuable_filling(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """How many of each size to take for the greatest price within the capacity."""
+def _most_valuable_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For each size, the dearest configuration that includes it, as a row of how many of each size it takes."""
     value, last_added = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     for item in np.argsort(sizes).tolist():
         size, price = int(sizes[item]), prices[item]
@@ -130,11 +136,12 @@ def _most_valuable_filling(sizes: np.ndarray, prices: np.ndarray, capacity: int)
             offered = value[low - size : low - size + len(current)] + price
             last_added[low : low + size][offered > current] = item
             np.maximum(current, offered, out=current)
-    filling, room = np.zeros(len(sizes), np.int64), capacity
-    while (item := last_added[room]) >= 0:
-        filling[item] += 1
-        room -= sizes[item]
-    return filling
+    fillings, room = np.eye(len(sizes)), capacity - sizes
+    while len(unfilled := np.flatnonzero(last_added[room] >= 0)):
+        added = last_added[room[unfilled]]
+        fillings[unfilled, added] += 1
+        room[unfilled] -= sizes[added]
+    return fillings
 
 
 def _substitute(rounded: Layout, members: dict[int, Counter]) -> Iterator[Layout]:
