@@ -31,15 +31,19 @@ def _accent_rules() -> tuple[dict[str, str], str]:
 
 _BARE_LETTERS, _ACCENTS = _accent_rules()
 
-# Joins runs of Hangul jamo (initial, vowel, optional final) into syllables, by the Unicode formula.
+# Joins runs of Hangul jamo (initial, vowel, optional final) into syllables, by the Unicode formula. So does a
+# syllable that is followed by a final, unless it already has one.
 _COMPOSE_HANGUL = """
     array_join(transform(
-        regexp_extract_all({text}, '(?s)[ᄀ-ᄒ][ᅡ-ᅵ][ᆨ-ᇂ]?|.', 0),
-        jamo -> if(length(jamo) = 1, jamo, decode(unhex(hex(
-            ascii('가')
-            + (ascii(jamo) - ascii('ᄀ')) * 588
-            + (ascii(substr(jamo, 2)) - ascii('ᅡ')) * 28
-            + greatest(ascii(substr(jamo, 3)) - ascii('ᆧ'), 0))), 'UTF-16BE'))), '')
+        regexp_extract_all({text}, '(?s)[ᄀ-ᄒ][ᅡ-ᅵ][ᆨ-ᇂ]?|[가-힣][ᆨ-ᇂ]|.', 0),
+        jamo -> coalesce(decode(unhex(hex(CASE
+            WHEN length(jamo) = 1 THEN NULL
+            WHEN ascii(jamo) < ascii('가') THEN ascii('가')
+                + (ascii(jamo) - ascii('ᄀ')) * 588
+                + (ascii(substr(jamo, 2)) - ascii('ᅡ')) * 28
+                + greatest(ascii(substr(jamo, 3)) - ascii('ᆧ'), 0)
+            WHEN (ascii(jamo) - ascii('가')) % 28 = 0 THEN ascii(jamo) + ascii(substr(jamo, 2)) - ascii('ᆧ')
+        END)), 'UTF-16BE'), jamo)), '')
 """
 
 
@@ -47,7 +51,7 @@ def comparison_key(column: str) -> Column:
     """Return a key that is equal for two values of a text column exactly when they compare as equal."""
     text = quoted(column)
     lowered = f"lower(rtrim({text}))"
-    composed = f"if({text} RLIKE '[ᄀ-ᄒ]', {_COMPOSE_HANGUL.format(text=lowered)}, {lowered})"
+    composed = f"if({text} RLIKE '[ᄀ-ᄒᆨ-ᇂ]', {_COMPOSE_HANGUL.format(text=lowered)}, {lowered})"
     bare = f"translate({composed}, '{''.join(_BARE_LETTERS)}{_ACCENTS}', '{''.join(_BARE_LETTERS.values())}')"
     alphabets = f"[{chr(_ALPHABETS[0])}-{chr(_ALPHABETS[-1])}]"
     nothing_to_strip = f"octet_length({text}) = length({text}) OR NOT {text} RLIKE '{alphabets}'"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallkit.functions.collation import comparison_key
-from recallkit.functions.grading import risk_grade
+from recallkit.functions.grading import grade_level, grade_name
 from recallkit.functions.missing import null_if_missing
 from recallkit.functions.parsing import after_number
 from recallkit.functions.sentences import OTHER, fill, hazard_category
@@ -48,7 +48,8 @@ def _uncovered_tests(inspection: DataFrame, product: DataFrame) -> DataFrame:
     item = null_if_missing(F.trim("icpt_insp_artcl_cn"))
     uncovered = with_document(inspection.where((hazard_category(item) == OTHER) & item.rlike(r"\p{L}")))
     notices = on_notices(product).groupBy(*NOTICE_KEY).agg(
-        F.min(F.trim("prdct_type_nm")).alias("product_type"), risk_grade(F.min("rtrvl_rsn_cd")).alias("risk_grade")
+        F.min(F.trim("prdct_type_nm")).alias("product_type"),
+        grade_name(F.min(grade_level(F.col("rtrvl_rsn_cd")))).alias("risk_grade"),
     )
     unit = F.lower(after_number(F.replace("icpt_insp_spcfct_cn", F.lit(" "))))
     return (
@@ -82,8 +83,10 @@ def _slot(trait: str) -> Column:
 
 
 def _cluster(profiles: DataFrame, topics: int, seed: int) -> DataFrame:
-    """Give (stem, weight, cluster). With no more stems than topics, each is a topic of its own."""
-    if profiles.count() <= topics:
-        return profiles.select("stem", "weight", F.col("stem").alias("cluster"))
-    model = KMeans(k=topics, seed=seed, maxIter=10, weightCol="weight", predictionCol="cluster").fit(profiles)
+    """Give (stem, weight, cluster)."""
+    clusters = min(topics, profiles.count())
+    if clusters < 2:
+        # KMeans refuses to fit a single cluster.
+        return profiles.select("stem", "weight", F.lit(0).alias("cluster"))
+    model = KMeans(k=clusters, seed=seed, maxIter=10, weightCol="weight", predictionCol="cluster").fit(profiles)
     return model.transform(profiles).select("stem", "weight", "cluster")
