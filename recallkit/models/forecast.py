@@ -9,46 +9,55 @@ from recallkit.models.splits import TEST_FROM
 from recallkit.reports.recalls import fill_months, monthly_counts
 from recallkit.storage.scratch import materialize
 
-# The trend is fitted to at most this many years, so that a stray early date cannot flatten it.
-_HISTORY_YEARS = 6
+# A year weighs as much as it has recalls, times this for each year of its age. So stray early dates count little.
+_YEARLY_DECAY = 0.9
 
 
 def forecast_year(product: DataFrame, year: int = TEST_FROM.year) -> DataFrame:
-    """Forecast each grade and month of `year` from earlier months only, next to what happened then and a year before.
+    """Forecast each grade and month of `year` from all earlier months, next to what happened then and a year before.
 
     The season is shared by all grades, because the rarer grades have too few recalls to show their own.
     """
-    month, trend = F.col("month_start"), F.col("trend")
+    month, trend, weight = F.col("month_start"), F.col("trend"), F.col("weight")
     is_past = F.year(month) < year
     known = F.when(is_past, F.col("product_rows"))
     # These windows hold one row per grade and calendar month.
-    grade, season = Window.partitionBy("risk_grade"), Window.partitionBy(F.month(month))
-    factor = F.try_divide(F.sum(known).over(season), F.sum(F.when(is_past, trend)).over(season))
+    grade, season, same_year = (Window.partitionBy(key) for key in ("risk_grade", F.month(month), F.year(month)))
+
+    def seasonal_factor(level: Column) -> Column:
+        return F.coalesce(F.try_divide(F.sum(weight * known).over(season), F.sum(weight * level).over(season)), F.lit(1))
+
     return (
-        _whole_years(materialize(monthly_counts(product)), year)
-        .withColumn("trend", _trend(known, month, grade))
+        _months_on_record(materialize(monthly_counts(product)), year)
+        .withColumn("year_mean", F.avg(known).over(same_year))
+        .withColumn("weight", F.col("year_mean") * F.pow(F.lit(_YEARLY_DECAY), year - F.year(month)))
+        # A rough season first, so that a year whose record starts late is not judged by its busy months.
+        .withColumn("rough", seasonal_factor(F.col("year_mean")))
+        .withColumn("trend", _trend(F.try_divide(known, "rough"), weight * F.col("rough"), month, year, grade))
         .select(
             "risk_grade",
             month,
             F.col("product_rows").alias("actual_rows"),
             F.lag("product_rows", 12).over(grade.orderBy(month)).alias("year_ago_rows"),
-            (trend * F.coalesce(factor, F.lit(1.0))).alias("forecast_rows"),
+            (trend * seasonal_factor(trend)).alias("forecast_rows"),
         )
         .where(~is_past)
     )
 
 
-def _whole_years(counts: DataFrame, year: int) -> DataFrame:
-    """The monthly counts of `year` and of the whole years on record before it, of which there is at least one."""
-    month = F.col("month_start")
-    first_known = F.min(F.when(F.year(month) >= year - _HISTORY_YEARS, month))
-    first = F.least(F.trunc(F.add_months(first_known, 11), "year"), F.lit(date(year - 1, 1, 1)))
+def _months_on_record(counts: DataFrame, year: int) -> DataFrame:
+    """The monthly counts from the first month on record to the end of `year`, with at least one year before that."""
+    first = F.least(F.min("month_start"), F.lit(date(year - 1, 1, 1)))
     return fill_months(counts, counts.agg(first.alias("first"), F.lit(date(year, 12, 1)).alias("last")))
 
 
-def _trend(known: Column, month: Column, series: WindowSpec) -> Column:
-    """A line through the yearly means. Fitted to the months, it would mistake a busy second half-year for growth."""
-    year = F.year(month)
-    growth = F.zeroifnull(F.regr_slope(known, year).over(series))
-    years_from_centre = year + (F.month(month) - 6.5) / 12 - F.regr_avgx(known, year).over(series)
-    return F.greatest(F.avg(known).over(series) + growth * years_from_centre, F.lit(0.0))
+def _trend(level: Column, weight: Column, month: Column, year: int, series: WindowSpec) -> Column:
+    """A weighted line through the years. Fitted to the months, it would mistake a busy second half-year for growth."""
+
+    def mean(value: Column) -> Column:
+        return F.zeroifnull(F.try_divide(F.sum(weight * value).over(series), F.sum(weight).over(series)))
+
+    time = F.year(month) - year
+    variance = mean(time * time) - mean(time) * mean(time)
+    growth = F.when(variance > 1e-9, (mean(time * level) - mean(time) * mean(level)) / variance).otherwise(0)
+    return F.greatest(mean(level) + growth * (time + (F.month(month) - 6.5) / 12 - mean(time)), F.lit(0.0))

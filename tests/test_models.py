@@ -16,7 +16,7 @@ from recallkit.models import queries
 from recallkit.models.forecast import forecast_year
 from recallkit.models.grades import suggest_grades
 from recallkit.models.product_types import impute_types
-from recallkit.models.topics import propose_topics
+from recallkit.models.topics import _uncovered_tests, propose_topics
 from recallkit.sources.tables import read_table
 from tests.support.folders import inspection, product, recalls, write_folder
 from tests.support.results import assert_same_rows, rows, run_statement
@@ -99,6 +99,22 @@ def test_a_season_is_not_mistaken_for_growth(spark):
     assert dict(rows(normal)) == pytest.approx(season)
 
 
+def test_all_earlier_months_move_the_forecast_but_a_stray_date_hardly_does(spark):
+    def total(*added: datetime) -> float:
+        steady = [datetime(year, month, 1) for year in range(2019, 2025) for month in range(1, 13)] * 10
+        notices = recalls(spark, [product(ntfctn_dt=moment) for moment in [*steady, *added]]).product
+        return forecast_year(notices).agg(F.sum("forecast_rows")).first()[0]
+
+    assert total() == pytest.approx(120) and total(datetime(1900, 1, 1)) == pytest.approx(120, rel=0.001)
+    assert total(*[datetime(year, month, 1) for year in range(2013, 2019) for month in range(1, 13)] * 4) > 125
+    assert total(*[datetime(2018, month, 1) for month in range(2, 13)] * 20) < 115
+
+
+def test_a_notice_with_several_codes_counts_under_its_worst_grade(spark):
+    tables = recalls(spark, [product(rtrvl_rsn_cd="1"), product(rtrvl_rsn_cd="02")], [inspection(item="내전압")])
+    assert rows(_uncovered_tests(tables.inspection, tables.product).select("risk_grade")) == [("위험",)]
+
+
 def test_the_forecast_does_not_look_at_its_own_year(spark, sample_dir):
     notices = read_table(spark, sample_dir, "recall_product")
     earlier = notices.where(F.year("ntfctn_dt") < 2025)
