@@ -1,87 +1,54 @@
 """Shortest distances from many sources, in a graph whose nodes are linked by the groups that they share."""
 
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
-from itertools import count
-from math import ceil
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallkit.operators.components import group_anchors, with_component
 from recallkit.operators.joins import lookup
 from recallkit.operators.rows import stack
 from recallkit.storage.scratch import materialize
 
-ROWS_PER_TASK = 50_000
-# A single piece may be this many times a task's usual share.
-_MAX_OVERLOAD = 10
-
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Give (node, steps, source) for every node that a source reaches; of equally near sources the least wins.
 
-    `memberships` holds (node, group) rows, and `sources` distinct nodes. The search goes from nodes to groups
-    to nodes, one level per pass, so a huge group costs its size and not its square. Each pass leaves behind only
-    the memberships that are still open. Once the dense core is used up, these fall apart into small pieces,
-    which tasks finish side by side. That spares a thin chain a pass for each of its links.
+    `memberships` holds distinct (node, group) rows, and `sources` distinct nodes. Nodes and groups are both
+    vertices, so a huge group costs its size and not its square. Unbranched chains are first bridged, in a number
+    of passes that is logarithmic in their length. Then each pass carries the news one junction further.
     """
-    frontier = materialize(sources.toDF("node").withColumn("source", F.col("node")))
-    waiting = memberships.toDF("node", "group")
-    levels, previous_size, next_try = [], 0, 0
-    for steps in count():
-        levels.append(frontier.select("node", F.lit(steps).alias("steps"), "source"))
-        size = frontier.count()
-        if not size:
-            break
-        open_rows = materialize(waiting.join(frontier, "node", "left"))
-        if size <= previous_size and steps >= next_try:
-            pieces = _whole_pieces_per_task(open_rows, rows_per_task)
-            if pieces is not None:
-                levels.append(pieces.mapInPandas(partial(_finish_pieces, steps), levels[0].schema))
-                break
-            next_try = 2 * steps
-        entered = open_rows.where("source IS NOT NULL").groupBy("group").agg(F.min("source").alias("source"))
-        offered = lookup(open_rows.where("source IS NULL").drop("source"), entered, "group", "left")
-        frontier = materialize(offered.where("source IS NOT NULL").groupBy("node").agg(F.min("source").alias("source")))
-        waiting, previous_size = offered.where("source IS NULL").drop("source"), size
-    return stack(levels)
-
-
-def _whole_pieces_per_task(open_rows: DataFrame, rows_per_task: int) -> DataFrame | None:
-    """Partition the reachable memberships so that connected ones share a task; None if a piece is too large."""
-    if open_rows.count() <= rows_per_task:
-        return open_rows.coalesce(1)
-    named = open_rows.select("node", "group")
-    labelled = materialize(with_component(open_rows, named, group_anchors(named)))
-    sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("reached"))
-    reachable = materialize(sizes.where("reached > 0"))
-    largest, total = reachable.agg(F.max("size"), F.sum("size")).fillna(1).first()
-    if largest > _MAX_OVERLOAD * rows_per_task:
-        return None
-    return labelled.join(reachable, "component", "left_semi").repartition(
-        ceil(total / rows_per_task), F.xxhash64("component")
-    )
-
-
-def _finish_pieces(steps: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Finish the search over one task's open memberships; those with a source belong to the frontier at `steps`."""
-    groups_of, nodes_of, frontier = defaultdict(list), defaultdict(list), {}
-    for batch in batches:
-        for node, group in zip(batch["node"], batch["group"]):
-            groups_of[node].append(group)
-            nodes_of[group].append(node)
-        reached = batch.dropna(subset="source")
-        frontier.update(zip(reached["node"], reached["source"]))
-    seen, found = set(frontier), []
-    while frontier:
-        steps, previous, frontier = steps + 1, frontier, {}
-        for node in sorted(previous, key=previous.get):
-            neighbours = {other for group in groups_of[node] for other in nodes_of.pop(group, ())} - seen
-            frontier.update(dict.fromkeys(neighbours, previous[node]))
-            seen |= neighbours
-        found += [(node, steps, source) for node, source in frontier.items()]
-    if found:
-        yield pd.DataFrame(found, columns=["node", "steps", "source"])
+    members = memberships.toDF("node", "group")
+    no_node, no_group = (F.lit(None).cast(field.dataType).alias(field.name) for field in members.schema)
+    node, group = (F.struct(*ends).cast(members.schema.toNullable()) for ends in (("node", no_group), (no_node, "group")))
+    shared = lookup(members, members.groupBy("group").count().where("count > 1"), "group", "left_semi")
+    edges = materialize(shared.select(node, group).union(shared.select(group, node)).toDF("vertex", "end"))
+    start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("source"))
+    news = reached = materialize(sources.toDF("node").select(node.alias("vertex"), start.alias("label")))
+    bridges = _bridges(edges, reached.select("vertex"))
+
+    while not news.isEmpty():
+        heard = bridges.join(news.toDF("end", "label"), "end")
+        offers = heard.select("vertex", F.col("label").withField("hops", F.expr("label.hops + hops")).alias("label"))
+        both = stack([reached.withColumn("before", F.col("label")), offers])
+        best = materialize(both.groupBy("vertex").agg(F.min("label").alias("label"), F.min("before").alias("before")))
+        news, reached = best.where("NOT label <=> before").drop("before"), best.drop("before")
+    steps = F.expr("int(label.hops DIV 2)").alias("steps")
+    return reached.where("vertex.node IS NOT NULL").select("vertex.node", steps, "label.source")
+
+
+def _bridges(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """(vertex, end, hops): for each edge, the first source, junction or dead end that lies in its direction.
+
+    An edge that ends inside a chain takes over the reach of the edge that continues it, and so doubles its own.
+    """
+    inner = edges.groupBy("vertex").count().where("count = 2").join(sources, "vertex", "left_anti")
+    marked = lookup(edges, inner.select(F.col("vertex").alias("end"), F.lit(True).alias("open")), "end", "left")
+    paths = materialize(marked.selectExpr("vertex", "end AS first", "vertex AS last", "end", "1 AS hops", "open"))
+    finished = []
+    while True:
+        finished.append(paths.where("open IS NULL"))
+        # Only a ring that nothing leads into can go a pass without any of its edges finishing.
+        if finished[-1].isEmpty() or paths.where("open").isEmpty():
+            return materialize(stack(finished).select("vertex", "end", "hops"))
+        onward = stack([*finished[:-1], paths]).select(F.col("vertex").alias("end"), F.struct("*").alias("next"))
+        joined = paths.where("open").join(onward, "end").where("next.first <> last")
+        doubled = "vertex", "first", "next.last", "next.end", "hops + next.hops AS hops", "next.open"
+        paths = materialize(joined.selectExpr(*doubled))

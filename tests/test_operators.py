@@ -106,16 +106,18 @@ def test_components_of_chains_hubs_and_random_graphs(spark, edges_per_task):
     assert all(component in nodes for component, nodes in found.items())
 
 
-@pytest.mark.parametrize(("chain", "rows_per_task"), [(6, 0), (3000, 100_000), (3000, 6000)])
-def test_nearest_sources_equal_a_search_from_each(spark, chain, rows_per_task):
+@pytest.mark.parametrize("chain", [6, 3000])
+def test_nearest_sources_equal_a_search_from_each(spark, chain):
     draw = random.Random(3)
-    memberships = [(f"n{draw.randrange(90)}", f"g{draw.randrange(40)}") for _ in range(150)]
+    memberships = list({(f"n{draw.randrange(90)}", f"g{draw.randrange(40)}") for _ in range(150)})
     memberships += [(f"c{n + end}", f"link{n}") for n in range(chain) for end in (0, 1)] + [("alone", "own")]
-    sources = ["n1", "n2", "n30", "c0", "ungrouped"]
+    # The chain leads into the dense part. Of two rings, one has a source and the other is out of reach.
+    memberships += [(f"c{chain}", "g7")]
+    memberships += [(f"{ring}{(n + end) % 9}", f"{ring}-{n}") for ring in "rs" for n in range(9) for end in (0, 1)]
+    sources = ["n1", "n2", "n30", "c2", "r4", "ungrouped"]
     found = nearest_sources(
         small_frame(spark, memberships, "node string, group string"),
         small_frame(spark, [(source,) for source in sources], "node string"),
-        rows_per_task,
     )
     assert_same_rows(found, [(node, *best) for node, best in nearest_of(sources, neighbours_of(memberships)).items()])
 
