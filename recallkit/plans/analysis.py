@@ -22,6 +22,7 @@ from recallkit.operators.notices import (
 from recallkit.operators.rows import project
 from recallkit.schemas import ANALYSIS, ANALYSIS_COLUMNS, ANALYSIS_NAMES, COMPANY, INSPECTION, KOREAN_LABELS, PRODUCT
 from recallkit.storage.export import export_json_lines
+from recallkit.storage.layout import document_part
 from recallkit.storage.zone import Zone
 
 _JOIN_KEY = ["document", "cycle"]
@@ -55,9 +56,11 @@ def counted_analysis(tables: RecallTables, columns: Sequence[str]) -> DataFrame:
     return with_fan_out(alike, tables).select(*columns, (F.col("count") * F.col("fan_out")).alias("copies"))
 
 
-def store_analysis(zone: Zone, tables: RecallTables) -> DataFrame:
-    """Replace the zone's analysis table, and return it as stored."""
-    return zone.replace(ANALYSIS, analysis_rows(tables))
+def store_analysis(zone: Zone, tables: RecallTables, by_document: bool = False) -> DataFrame:
+    """Replace the zone's analysis table, and return it as stored. Storing it `by_document` makes merges cheap."""
+    with zone.change() as change:
+        change.replace(ANALYSIS, analysis_rows(tables), document_part(change) if by_document else None)
+    return change.read(ANALYSIS)
 
 
 def export_analysis(zone: Zone, analysis: DataFrame, compression: str = "none") -> str:

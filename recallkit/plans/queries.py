@@ -155,7 +155,7 @@ def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the prior load's analysis up to date, and mark the rows that had to be rewritten."""
     zone, prior = empty_zone(spark), read_recalls(spark, data_dir, PRIOR_RAW_INPUTS)
-    store_analysis(zone, prior)
+    store_analysis(zone, prior, by_document=True)
     changed = merge_analysis(zone, prior.product, read_recalls(spark, data_dir))
     return with_match_flag(zone.read(ANALYSIS), changed, "rewritten")
 

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallkit.functions.times import Clock, instant, system_clock
@@ -41,13 +41,28 @@ def run_validation(zones: Zones, clock: Clock = system_clock, ticket: str | None
         tables |= {name: zones.analysis.read(name) for name in repair_derived_tables(zones)}
         logged_at = instant(clock())
         run.change.ensure(FINDINGS, FINDINGS_SCHEMA)
-        run.change.append(FINDINGS, findings(tables).withColumns({"run_id": F.lit(run.id), "logged_at": logged_at}))
-    of_this_run = (F.col("run_id") == run.id) & F.col("logged_at").eqNullSafe(logged_at)
-    return zones.analysis.read(FINDINGS).where(of_this_run).drop("run_id", "logged_at")
+        stamped = findings(tables).withColumns({"run_id": F.lit(run.id), "logged_at": logged_at})
+        stored = run.change.append(FINDINGS, stamped, part=_utc_day())
+    return stored.drop("run_id", "logged_at")
 
 
 def prune_findings(zone: Zone, as_of: datetime, days: int = RETENTION_DAYS) -> None:
-    """Remove the findings whose age in whole days exceeds `days`. The run history is never pruned."""
-    if zone.has(FINDINGS):
-        with zone.change() as change:
-            change.delete_where(FINDINGS, F.col("logged_at") <= instant(as_of.astimezone(UTC) - timedelta(days + 1)))
+    """Remove the findings whose age in whole days exceeds `days`. The run history is never pruned.
+
+    Findings lie in one folder per day, so expired days fall out whole, and only the day of the cut is read.
+    Findings that were adopted from elsewhere are sorted into days on the way.
+    """
+    if not zone.has(FINDINGS):
+        return
+    cut = as_of.astimezone(UTC) - timedelta(days + 1)
+    day_of_cut = cut.date().isoformat()
+    with zone.change() as change:
+        due = [day for day in change.table(FINDINGS).parts() if day is None or day <= day_of_cut]
+        if due:
+            spared = change.read(FINDINGS, [day_of_cut]).where(~(F.col("logged_at") <= instant(cut)).eqNullSafe(True))
+            change.replace_parts(FINDINGS, due, spared, _utc_day())
+
+
+def _utc_day() -> Column:
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / timedelta(1).total_seconds()).cast("int"))
+    return F.coalesce(day.cast("string"), F.lit("undated"))

@@ -11,7 +11,7 @@ def export_json_lines(change: Change, name: str, rows: DataFrame, compression: s
 
     Once the change is published, this folder takes the place of any earlier export of the same name.
     """
-    folder = change.new_folder(f"{name}_json")
+    folder = change.new_folder(f"{name}_json").uri
     rows.write.options(**JSON_OPTIONS).json(folder, compression=compression)
     change.marks[f"export:{name}"] = folder
     return folder

@@ -1,6 +1,7 @@
 """Small-file operations on any file system that the Spark session can reach."""
 
 import re
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,13 +18,23 @@ class Folder:
         path = self._java("org.apache.hadoop.fs.Path")(location)
         self._files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
-        self.uri: str = self._path.toString()
 
-    def names(self) -> list[str]:
-        """Names of the entries in the folder; none if it does not exist."""
+    @property
+    def uri(self) -> str:
+        """The full address."""
+        return self._path.toString()
+
+    @property
+    def name(self) -> str:
+        """The last step of the address."""
+        return self._path.getName()
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """Names of the folder's entries that match a glob pattern; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        matching = self._java("org.apache.hadoop.fs.GlobFilter")(pattern)
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path, matching)]
 
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
@@ -69,6 +80,13 @@ class NewFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{uuid4().hex}")
 
+    def subfolders(self, pattern: str) -> list["NewFolder"]:
+        """The matching folders that have been written directly in this one, which are just as new."""
+        found = {name: copy(self) for name in self.names(pattern)}
+        for name, folder in found.items():
+            folder._path = self._child(name)
+        return list(found.values())
+
     def remove(self) -> None:
         """Remove the folder with everything that was written to it."""
         self._files.delete(self._path, True)

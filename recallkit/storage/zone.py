@@ -4,29 +4,33 @@ Spark writes every result to a new folder. Publishing adds one small, numbered J
 which folders make up each table. Readers follow the newest such file, so they never see an
 unfinished write, and a job may replace a table that it is reading.
 
-Published files are never deleted here: `Zone.unused_folders` tells a retention policy what it may remove.
+A write can be partitioned into named *parts*, which can then be read and replaced on their own.
 """
 
 import json
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from itertools import takewhile
 from threading import RLock
-from urllib.parse import unquote
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recallkit.functions.text import quoted
-from recallkit.operators.rows import matching
 from recallkit.session import map_concurrently, small_frame
 from recallkit.storage.files import RANDOM_NAME, Folder, NewFolder
 
+# How long a superseded folder is left for the readers that may still be using it.
+GRACE_SECONDS = 6 * 3600
+
 _VERSION_FILE = re.compile(r"\d+\.json")
-_SMALL_PART_BYTES = 64 << 20
+_PART = "zone_part"
+_PART_FOLDER = rf"/{_PART}=([^/]+)"
+# A write is known by its random name and part, since the path to it can be spelled in several ways.
+_WRITE = re.compile(rf"{RANDOM_NAME.pattern}(?:{_PART_FOLDER})?")
 _publishing = RLock()
 
 
@@ -40,12 +44,21 @@ class ConcurrentChangeError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema as JSON, its folders or files, and the greatest id it has ever handed out."""
+    """A table's schema as JSON, its folders, and the greatest id it has ever handed out."""
 
     schema: str
     paths: list[str] = field(default_factory=list)
     last_id: int | None = None
 
+    def parts(self) -> set[str | None]:
+        """The names of its parts; None stands for the rows that were written without one."""
+        return set(map(_part_of, self.paths))
+
+    def paths_of(self, parts: Collection[str]) -> list[str]:
+        """The folders that can hold rows of these parts: their own, and those that were written without parts."""
+        wanted = {None, *parts}
+        return [path for path in self.paths if _part_of(path) in wanted]
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -53,15 +66,24 @@ class _Version:
     tables: dict[str, Table] = field(default_factory=dict)
     marks: dict[str, int | str] = field(default_factory=dict)
 
+    def writes(self) -> set[str]:
+        locations = [*(path for table in self.tables.values() for path in table.paths), *map(str, self.marks.values())]
+        found = {write[0] for location in locations for write in _WRITE.finditer(location)}
+        return found | {write.partition("/")[0] for write in found}
+
 
 class Zone:
-    """The published state of the tables under `root`."""
+    """The published state of the tables under `root`. One application at a time may change them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, grace_seconds: float = GRACE_SECONDS):
         self.spark = spark
         self.root = Folder(spark, root).uri
+        self._grace_seconds = grace_seconds
         self._versions = Folder(spark, f"{self.root}/_versions")
         self._known = _Version()
+        # The writes that this object has published, and since when it has seen them superseded.
+        self._own_writes: dict[str, NewFolder] = {}
+        self._superseded_since: dict[str, float] = {}
 
     def table_names(self) -> list[str]:
         """The names of the published tables."""
@@ -75,9 +97,9 @@ class Zone:
         """Whether a table of this name is published."""
         return self.table(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now; later changes do not show in the returned rows."""
-        return _scan(self.spark, _required(self.table(name), name))
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The table, or what can hold some of its parts, as it is now; later changes do not show in the rows."""
+        return _scan(self.spark, _required(self.table(name), name), parts)
 
     def mark(self, name: str) -> int | str | None:
         """A value that was published together with the tables, such as the last batch of a stream."""
@@ -93,16 +115,21 @@ class Zone:
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
-        """Collect writes, and publish them together unless the block raises."""
+        """Collect writes, and publish them together unless the block raises.
+
+        Publishing also removes the folders that this very object wrote, once they have been superseded for the
+        grace period. So a long-running job frees what it replaces, and never touches a folder of anyone else.
+        """
         change = Change(self)
         try:
             yield change
-            for name in change.written:
-                change.compact(name)
         except BaseException:
             change.discard()
             raise
-        self._publish(change)
+        if change.written or change.marks:
+            with _publishing:
+                self._publish(change)
+                self._remove_superseded()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the table, schema included, and return the stored rows."""
@@ -111,18 +138,16 @@ class Zone:
         return change.read(name)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current tables do not need. A running job may still be using a recent one."""
+        """Folders that the current tables do not need, whoever wrote them. A running job may still use a recent one."""
         latest = self._latest()
-        paths = [path for table in latest.tables.values() for path in table.paths]
-        # A write is known by its random name, since the path to it can be spelled in several ways.
-        used = {name for path in [*paths, *latest.marks.values()] for name in RANDOM_NAME.findall(str(path))}
-        tables = [name for name in Folder(self.spark, self.root).names() if not name.startswith("_")]
-        return sorted(
-            f"{self.root}/{table}/{name}"
-            for table in tables
-            for name in Folder(self.spark, f"{self.root}/{table}").names()
-            if latest.number and RANDOM_NAME.fullmatch(name) and name not in used
-        )
+        used, unused = latest.writes(), []
+        tables = [name for name in Folder(self.spark, self.root).names() if latest.number and not name.startswith("_")]
+        for folder in (f"{self.root}/{table}" for table in tables):
+            for write in filter(RANDOM_NAME.fullmatch, Folder(self.spark, folder).names()):
+                parts = Folder(self.spark, f"{folder}/{write}").names(f"{_PART}=*") if write in used else []
+                names = [write, *(f"{write}/{part}" for part in parts)]
+                unused += [f"{folder}/{name}" for name in names if name not in used]
+        return sorted(unused)
 
     def _latest(self) -> _Version:
         known = self._known
@@ -140,20 +165,21 @@ class Zone:
         return max((int(name.removesuffix(".json")) for name in files), default=0)
 
     def _publish(self, change: "Change") -> None:
-        if not change.written and not change.marks:
-            return
-        with _publishing:
-            # Another application may take the next number first; the change is then tried on top of its version.
-            while True:
-                latest = self._latest()
-                overtaken = [name for name in change.written if latest.tables.get(name) != change.started_from[name]]
-                if overtaken:
-                    change.discard()
-                    raise ConcurrentChangeError(f"changed by another job: {', '.join(overtaken)}")
-                version = _Version(latest.number + 1, latest.tables | change.written, latest.marks | change.marks)
-                if self._versions.create_text(_version_file(version.number), json.dumps(asdict(version))):
-                    self._known = version
-                    return
+        latest = self._latest()
+        version = _Version(latest.number + 1, latest.tables | change.written, latest.marks | change.marks)
+        overtaken = any(latest.tables.get(name) != change.started_from[name] for name in change.written)
+        if overtaken or not self._versions.create_text(_version_file(version.number), json.dumps(asdict(version))):
+            change.discard()
+            raise ConcurrentChangeError(f"another job changed {self.root} first")
+        self._known = version
+        self._own_writes |= change.folders
+
+    def _remove_superseded(self) -> None:
+        now = monotonic()
+        for write in self._own_writes.keys() - self._known.writes():
+            if now - self._superseded_since.setdefault(write, now) >= self._grace_seconds:
+                self._own_writes.pop(write).remove()
+                del self._superseded_since[write]
 
 
 class Change:
@@ -165,16 +191,16 @@ class Change:
         self.started_from: dict[str, Table | None] = {}
         self.written: dict[str, Table] = {}
         self.marks: dict[str, int | str] = {}
-        self._folders: list[NewFolder] = []
+        self.folders: dict[str, NewFolder] = {}
 
     def table(self, name: str) -> Table | None:
         """The table as this change sees it, if there is one."""
         self._note_start(name)
         return self.written.get(name, self.started_from[name])
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows, including what this change has written so far."""
-        return _scan(self.spark, _required(self.table(name), name))
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """Like `Zone.read`, including what this change has written so far."""
+        return _scan(self.spark, _required(self.table(name), name), parts)
 
     def ensure(self, name: str, schema: StructType) -> bool:
         """Create an empty table unless it exists, and say whether it was created."""
@@ -188,104 +214,90 @@ class Change:
         self._note_start(name)
         self.written[name] = Table(schema.toNullable().json(), [Folder(self.spark, path).uri for path in paths])
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace the table's schema and rows."""
-        self.create(name, rows.schema, [self._write(name, rows)] if rows.columns else [])
+    def replace(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
+        """Replace the table's schema and rows. `part` names each row's part, in letters, digits and dashes."""
+        self._note_start(name)
+        self.written[name] = Table(rows.schema.toNullable().json(), self._write(name, rows, rows.schema, part))
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame], part: Column | None = None) -> None:
         """`replace` several tables at the same time."""
-        map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+        map_concurrently(self.spark, lambda name: self.replace(name, tables[name], part), tables)
 
-    def append(self, name: str, rows: DataFrame, last_id: int | None = None) -> DataFrame:
+    def replace_parts(self, name: str, parts: Collection[str], rows: DataFrame, part: Column | None = None) -> None:
+        """Put the table's columns of `rows` in the place of what `read(name, parts)` gives; all else stays as it is."""
+        table = _required(self.table(name), name)
+        outdated = set(table.paths_of(parts))
+        kept = [path for path in table.paths if path not in outdated]
+        self.written[name] = replace(table, paths=[*kept, *self._write(name, rows, _schema(table), part)])
+
+    def append(self, name: str, rows: DataFrame, last_id: int | None = None, part: Column | None = None) -> DataFrame:
         """Add rows, matching columns by name, and return them as written. An absent table takes their schema."""
         self.ensure(name, rows.schema)
         table = self.table(name)
         schema = _schema(table)
         if sorted(rows.columns) != sorted(schema.names):
             raise ValueError(f"{name} has the columns {schema.names}, not {rows.columns}")
-        aligned = rows.select(*(F.col(quoted(column.name)).cast(column.dataType) for column in schema))
-        folder = self._write(name, aligned)
-        self.written[name] = Table(table.schema, [*table.paths, folder], last_id)
-        return _scan(self.spark, Table(table.schema, [folder]))
+        paths = self._write(name, rows, schema, part)
+        self.written[name] = Table(table.schema, [*table.paths, *paths], last_id)
+        return _scan(self.spark, Table(table.schema, paths))
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def append_all(self, tables: Mapping[str, DataFrame], part: Column | None = None) -> dict[str, DataFrame]:
         """`append` to several tables at the same time."""
-        return dict(zip(tables, map_concurrently(self.spark, lambda name: self.append(name, tables[name]), tables)))
-
-    def delete_where(self, name: str, condition: Column) -> None:
-        """Remove the rows that meet the condition. Only files that hold such rows are rewritten."""
-        self._delete(name, lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
-
-    def delete_matching(self, name: str, keys: DataFrame) -> None:
-        """Remove the rows that equal a row of `keys` in all its columns, nulls being equal.
-
-        Only files that hold such rows are rewritten. `keys` is read twice, so it should be stored.
-        """
-        self._delete(name, lambda rows: matching(rows, keys), lambda rows: matching(rows, keys, "left_anti"))
-
-    def compact(self, name: str, max_parts: int = 24) -> None:
-        """Merge a table's latest small writes once there are more than `max_parts`; large ones are never rewritten."""
-        table = _required(self.table(name), name)
-        if len(table.paths) <= max_parts:
-            return
-        small = list(takewhile(lambda path: Folder(self.spark, path).size() < _SMALL_PART_BYTES, reversed(table.paths)))
-        if len(small) > max_parts:
-            merged = self._write(name, _scan(self.spark, replace(table, paths=small)).hint("rebalance"))
-            self.written[name] = replace(table, paths=[*table.paths[: -len(small)], merged])
-
-    def new_folder(self, name: str) -> str:
+        written = map_concurrently(self.spark, lambda name: self.append(name, tables[name], part=part), tables)
+        return dict(zip(tables, written))
+
+    def compact(self, name: str) -> None:
+        """Write a table that many small appends have scattered once more, with one folder per part."""
+        rows, parts = self.read(name), self.table(name).parts()
+        if parts and None not in parts:
+            part = F.regexp_extract(rows.metadataColumn("_metadata").file_path, _PART_FOLDER, 1)
+            self.replace_parts(name, parts, rows, part)
+        else:
+            self.replace_parts(name, parts, rows.hint("rebalance"))
+
+    def new_folder(self, name: str) -> NewFolder:
         """An unused folder for a write, which is removed again if the change is not published."""
         folder = NewFolder(self.spark, self.zone.folder_of(name))
-        self._folders.append(folder)
-        return folder.uri
+        self.folders[folder.name] = folder
+        return folder
 
     def discard(self) -> None:
         """Remove what this change has written."""
-        for folder in self._folders:
+        for folder in self.folders.values():
             folder.remove()
 
     def _note_start(self, name: str) -> None:
         if name not in self.started_from:
             self.started_from[name] = self.zone.table(name)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, schema: StructType, part: Column | None) -> list[str]:
+        if not schema.names:
+            return []
         folder = self.new_folder(name)
-        rows.write.parquet(folder)
-        return folder
-
-    def _delete(
-        self, name: str, doomed: Callable[[DataFrame], DataFrame], spared: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        table = _required(self.table(name), name)
-        if not table.paths:
-            return
-        stored = _scan(self.spark, table)
-        files = doomed(stored.withColumn("_file", stored.metadataColumn("_metadata").file_path)).select("_file")
-        touched = {_plain_path(row[0]) for row in files.distinct().collect()}
-        if touched:
-            kept, outdated = _split_paths(table.paths, stored.inputFiles(), touched)
-            rewritten = self._write(name, spared(_scan(self.spark, replace(table, paths=outdated))))
-            self.written[name] = replace(table, paths=[*kept, rewritten])
-
-
-def _split_paths(paths: list[str], file_urls: list[str], touched: set[str]) -> tuple[list[str], list[str]]:
-    """Divide a table's paths into those that can stay and those to rewrite, given its touched files."""
-    broken_up = {_parent(file) for file in touched.difference(paths)}
-    if not broken_up.issubset(paths):
-        # The files lie deeper, as in a partitioned folder, whose names hold values that a lone file would lose.
-        return [], paths
-    whole = [path for path in paths if path not in touched and path not in broken_up]
-    siblings = {file for file in map(_plain_path, file_urls) if _parent(file) in broken_up} - touched
-    return [*whole, *sorted(siblings)], sorted(touched)
-
-
-def _scan(spark: SparkSession, table: Table) -> DataFrame:
-    if not table.paths:
+        columns = ["*"] if rows.schema == schema else [F.col(quoted(each.name)).cast(each.dataType) for each in schema]
+        if part is None:
+            rows.select(*columns).write.parquet(folder.uri)
+            return [folder.uri]
+        # Rebalancing gives a small part one file, and shares a hot one among tasks.
+        rows.select(*columns, part.alias(_PART)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder.uri)
+        parts = {f"{folder.name}/{each.name}": each for each in folder.subfolders(f"{_PART}=*")}
+        self.folders.update(parts)
+        return [each.uri for each in parts.values()]
+
+
+def _scan(spark: SparkSession, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+    paths = table.paths if parts is None else table.paths_of(parts)
+    if not paths:
         return small_frame(spark, [], _schema(table))
-    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in table.paths]
+    literal_paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
     return spark.read.schema(_schema(table)).parquet(*literal_paths)
 
 
+def _part_of(path: str) -> str | None:
+    found = re.search(f"{_PART_FOLDER}$", path)
+    return found and found[1]
+
+
 def _required(table: Table | None, name: str) -> Table:
     if table is None:
         raise MissingTableError(f"table {name} does not exist")
@@ -298,12 +310,3 @@ def _schema(table: Table) -> StructType:
 
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
-
-
-def _plain_path(url: str) -> str:
-    """Spell a file's URL the way Hadoop prints paths."""
-    return unquote(url).replace(":///", ":/", 1)
-
-
-def _parent(path: str) -> str:
-    return path.rpartition("/")[0]

@@ -10,40 +10,55 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recallkit.functions.encoding import fingerprint
 from recallkit.functions.times import Clock, system_clock
-from recallkit.operators.notices import NOTICE_KEY, SPELLED_KEY, RecallTables, of_notices, on_notices, with_fan_out
-from recallkit.operators.rows import stack, stack_named
+from recallkit.operators.notices import NOTICE_KEY, SPELLED_KEY, RecallTables, of_notices, on_notices, with_document
+from recallkit.operators.rows import all_present, stack, stack_named
 from recallkit.plans.analysis import analysis_rows
 from recallkit.plans.dataset import CASE_COLUMNS, append_numbered_examples, exact_cases
-from recallkit.plans.load import recall_tables
-from recallkit.schemas import ANALYSIS, ANALYSIS_COLUMNS, DATASET, RAW_SCHEMAS
+from recallkit.schemas import ANALYSIS, ANALYSIS_COLUMNS, COMPANY, DATASET, INSPECTION, PRODUCT, RAW_SCHEMAS
 from recallkit.storage.identity import with_new_ids
-from recallkit.storage.scratch import staged
+from recallkit.storage.layout import document_part, hash_part, touched_parts
+from recallkit.storage.scratch import scratch_location, staged
 from recallkit.storage.zone import Change, Zone
 from recallkit.streaming.runner import maintain
 
 SEEN_CASES = "seen_cases"
 
+# How the names of the parts with unmatched rows end, and the tables that can bring those rows a match.
+_AWAITED_TABLES = {
+    "".join(f"-no-{name}" for name in names): names for names in ([INSPECTION], [COMPANY], [INSPECTION, COMPANY])
+}
+
 
 def maintain_analysis(arrivals: RecallTables, zone: Zone, every: str | None = None) -> StreamingQuery:
     """Keep the analysis table equal to the analysis of all rows that three streams have brought so far.
 
     A stream-to-stream outer join would need a watermark, drop late rows, and could not take back an unmatched
-    row. So arrivals are kept in the zone's recall tables, and each batch works on the notices it touches.
+    row. So arrivals are kept in the zone's recall tables. All four tables are divided by document, and a batch reads
+    only the parts that it touches. Analysis rows that still lack a test or a business lie in parts of their own,
+    since only they can be displaced; all other files are never written again.
     """
+    if zone.has(ANALYSIS) and None in zone.table(ANALYSIS).parts():
+        raise ValueError("the zone's analysis table was not written by this stream; start it in a zone of its own")
     return maintain(stack_named(arrivals.by_name(), "table_name"), zone, ANALYSIS, _apply_arrivals, every)
 
 
 def _apply_arrivals(change: Change, batch: DataFrame) -> None:
+    part = document_part(change)
+    parts = touched_parts(batch.where(all_present(SPELLED_KEY)), part)
     for name, schema in RAW_SCHEMAS.items():
         change.ensure(name, schema)
-    stored = recall_tables(change)
-    parts = {name: batch.where(F.col("table_name") == name).select(*RAW_SCHEMAS[name].names) for name in RAW_SCHEMAS}
-    arrived = RecallTables(**change.append_all(parts))
+    stored = RecallTables(**{name: change.read(name, parts) for name in RAW_SCHEMAS})
+    tables = {name: batch.where(F.col("table_name") == name).select(*RAW_SCHEMAS[name].names) for name in RAW_SCHEMAS}
+    arrived = RecallTables(**change.append_all(tables, part))
     with staged(_touched_notices(arrived)) as touched:
-        if change.table(ANALYSIS):
-            with staged(_newly_matched(touched, stored)) as outdated:
-                change.delete_matching(ANALYSIS, outdated)
-        change.append(ANALYSIS, _new_combinations(touched, stored, arrived))
+        rows, reopened = _new_combinations(touched, stored, arrived), []
+        change.ensure(ANALYSIS, rows.drop("lacks").schema)
+        for lacks, awaited in _AWAITED_TABLES.items():
+            names = [name + lacks for name in parts]
+            waiting = with_document(change.read(ANALYSIS, names))
+            still_waiting = waiting.join(touched.where(_any(awaited)), NOTICE_KEY, "left_anti")
+            rows, reopened = stack([rows, still_waiting.withColumn("lacks", F.lit(lacks))]), reopened + names
+        change.replace_parts(ANALYSIS, reopened, rows, F.concat(part, "lacks"))
 
 
 def _touched_notices(arrived: RecallTables) -> DataFrame:
@@ -53,15 +68,8 @@ def _touched_notices(arrived: RecallTables) -> DataFrame:
     return stack_named(keys, "table_name").groupBy(*NOTICE_KEY).agg(*got_rows)
 
 
-def _newly_matched(touched: DataFrame, stored: RecallTables) -> DataFrame:
-    """The stored notices that get their first test or first business, so that all their rows had a null side."""
-    counted = with_fan_out(touched, RecallTables(*(of_notices(rows, touched) for rows in stored)))
-    firsts = counted.where("(inspection AND inspection_rows = 0) OR (company AND company_rows = 0)")
-    return of_notices(stored.product, touched).join(firsts, NOTICE_KEY, "left_semi").select(*SPELLED_KEY).distinct()
-
-
 def _new_combinations(touched: DataFrame, stored: RecallTables, arrived: RecallTables) -> DataFrame:
-    """The analysis rows in which at least one arriving row takes part.
+    """The analysis rows in which at least one arriving row takes part, each with what it `lacks`.
 
     A stored row is needed only if its notice got rows from another table. So one more test of a huge notice
     does not make its earlier tests be joined again.
@@ -70,9 +78,10 @@ def _new_combinations(touched: DataFrame, stored: RecallTables, arrived: RecallT
     tables = {}
     for name, flag in flags.items():
         partners = of_notices(stored.by_name()[name], touched.where(_any(other for other in flags if other != name)))
-        tables[name] = stack([partners, arrived.by_name()[name].withColumn(flag, F.lit(True))])
+        tables[name] = stack([partners, arrived.by_name()[name].withColumn(flag, F.lit(True))]).fillna({flag: False})
     combinations = analysis_rows(RecallTables(**tables), [*ANALYSIS_COLUMNS, *flags.values()])
-    return combinations.where(_any(flags.values())).drop(*flags.values())
+    lacks = F.concat_ws("", *(F.when(F.isnull(flags[name]), f"-no-{name}") for name in (INSPECTION, COMPANY)))
+    return combinations.where(_any(flags.values())).select(*ANALYSIS_COLUMNS, lacks.alias("lacks"))
 
 
 def _any(flags: Iterable[str]) -> Column:
@@ -85,20 +94,28 @@ def maintain_dataset(
     """Append an example for each case new to this stream, which is `tables.inspection`; the others are fixed.
 
     Cases compare exactly, so a stored example is never revised. They are remembered as fingerprints in a
-    table and not in streaming state, which would have to hold them all for ever.
+    table and not in streaming state, which would have to hold them all for ever. The fixed tables are divided by
+    document when the stream starts, and the fingerprints by product, so a batch reads only the parts that it needs.
     """
+    with Zone(zone.spark, scratch_location(zone.spark)).change() as fixed:
+        part = document_part(fixed)
+        fixed.replace_all({PRODUCT: tables.product, COMPANY: tables.company}, part)
 
     def apply(change: Change, tests: DataFrame) -> None:
-        with staged(on_notices(tests).select(*NOTICE_KEY).distinct()) as touched:
-            related = RecallTables(of_notices(tables.product, touched), tests, of_notices(tables.company, touched))
-            _append_unseen(change, exact_cases(related), clock)
+        with staged(on_notices(tests).select(*NOTICE_KEY, part.alias("part")).distinct()) as touched:
+            parts = touched_parts(touched, F.col("part"))
+            product, company = (of_notices(fixed.read(name, parts), touched) for name in (PRODUCT, COMPANY))
+            _append_unseen(change, exact_cases(RecallTables(product, tests, company)), clock)
 
     return maintain(tables.inspection, zone, DATASET, apply, every)
 
 
 def _append_unseen(change: Change, cases: DataFrame, clock: Clock) -> None:
-    marked = cases.withColumn("case", fingerprint(CASE_COLUMNS))
-    change.ensure(SEEN_CASES, marked.select("case").schema)
-    with with_new_ids(change, DATASET, marked.join(change.read(SEEN_CASES), "case", "left_anti")) as unseen:
-        append_numbered_examples(change, unseen, clock())
-        change.append(SEEN_CASES, unseen.rows.select("case"))
+    marks = {"case": fingerprint(CASE_COLUMNS), "part": hash_part(change, "product_name")}
+    with staged(cases.withColumns(marks)) as marked:
+        change.ensure(SEEN_CASES, marked.select(*marks).schema)
+        # Spark can send a small stored batch to the fingerprints, so that only those that match it move.
+        seen = change.read(SEEN_CASES, touched_parts(marked, F.col("part"))).join(marked, "case", "left_semi")
+        with with_new_ids(change, DATASET, marked.join(seen, "case", "left_anti")) as unseen:
+            append_numbered_examples(change, unseen, clock())
+            change.append(SEEN_CASES, unseen.rows.select(*marks), part=F.col("part"))

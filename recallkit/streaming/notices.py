@@ -9,7 +9,7 @@ from recallkit.functions.times import latest_first
 from recallkit.operators.notices import on_documents
 from recallkit.operators.rows import all_present, first_per_key
 from recallkit.schemas import REQUIRED_PRODUCT_COLUMNS
-from recallkit.storage.scratch import staged
+from recallkit.storage.layout import document_part, touched_parts
 from recallkit.storage.zone import Change, Zone
 from recallkit.streaming.runner import maintain
 
@@ -36,7 +36,8 @@ def maintain_daily_grades(notices: DataFrame, zone: Zone, every: str | None = No
 def maintain_current_notices(notices: DataFrame, zone: Zone, every: str | None = None) -> StreamingQuery:
     """Keep each document's row with the greatest `doc_cycl`, then the latest notification, and its grade.
 
-    Rows without a `doc_no` go to a quarantine table.
+    Rows without a `doc_no` go to a quarantine table. The table is divided by document, and a batch reads and
+    writes only the parts that it touches.
     """
     return maintain(notices, zone, CURRENT_NOTICES, _upsert_current, every)
 
@@ -47,11 +48,7 @@ def _upsert_current(change: Change, notices: DataFrame) -> None:
     change.append(UNNUMBERED_NOTICES, notices.where(F.col("doc_no").isNull()))
     cycle = F.col("doc_cycl").cast("bigint")
     preference = [cycle.isNull(), -cycle, latest_first(F.col("ntfctn_dt"))]
-    standing = F.struct(*preference, *graded.columns)
-    with staged(first_per_key(on_documents(graded), ["document"], preference)) as challengers:
-        challenged = on_documents(change.read(CURRENT_NOTICES)).join(challengers, "document", "left_semi")
-        contests = challengers.join(challenged.select("document", standing.alias("holder")), "document", "left")
-        winners = contests.where(F.col("holder").isNull() | (standing < F.col("holder")))
-        with staged(winners.select(*graded.columns, F.col("holder.doc_no").alias("displaced"))) as newer:
-            change.delete_matching(CURRENT_NOTICES, newer.select(F.col("displaced").alias("doc_no")).dropna())
-            change.append(CURRENT_NOTICES, newer.drop("displaced"))
+    part, challengers = document_part(change), graded.where(F.col("doc_no").isNotNull())
+    parts = touched_parts(challengers, part)
+    contest = on_documents(change.read(CURRENT_NOTICES, parts).unionByName(challengers))
+    change.replace_parts(CURRENT_NOTICES, parts, first_per_key(contest, ["document"], preference), part)

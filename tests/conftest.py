@@ -1,13 +1,14 @@
 """One Spark session for all tests, and the data folders that they run on."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from recallkit.plans.load import Zones
 from recallkit.session import build_session
-from recallkit.storage.zone import Zone
+from recallkit.storage.zone import Change, Zone
 from tests.support.folders import write_awkward_folder, write_folder
 
 
@@ -15,6 +16,7 @@ from tests.support.folders import write_awkward_folder, write_folder
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
@@ -32,6 +34,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -60,6 +64,23 @@ def zones(spark, tmp_path) -> Zones:
     return Zones(Zone(spark, str(tmp_path / "raw")), Zone(spark, str(tmp_path / "analysis")))
 
 
+@pytest.fixture
+def rows_read(monkeypatch):
+    """Start counting, by table, the stored rows that changes hand to Spark for reading."""
+
+    def start() -> Counter:
+        counts, read = Counter(), Change.read
+
+        def counting(change, name, parts=None):
+            counts[name] += read(change, name, parts).count()
+            return read(change, name, parts)
+
+        monkeypatch.setattr(Change, "read", counting)
+        return counts
+
+    return start
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

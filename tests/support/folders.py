@@ -19,6 +19,8 @@ from recallkit.sources.tables import INPUT_SCHEMAS, table_path
 from tests.support.xlsx_files import workbook
 
 NOON = datetime(2025, 3, 9, 12, tzinfo=UTC)
+# Forty ranges of document numbers, with twenty documents in each.
+MANY_DOCUMENTS = [f"FD-{n:06d}" for n in range(0, 40_000, 50)]
 
 
 def product(doc_no="N1", doc_cycl=1, **others) -> tuple:

@@ -9,7 +9,7 @@ from recallkit.plans.merges import KEYLESS_PRODUCTS, merge_analysis, upsert_exam
 from recallkit.schemas import ANALYSIS, DATASET
 from recallkit.sources.tables import read_table
 from tests.support import golden
-from tests.support.folders import NOON, inspection, product, recalls
+from tests.support.folders import MANY_DOCUMENTS, NOON, inspection, product, recalls
 from tests.support.results import assert_same_rows, rows
 
 
@@ -43,6 +43,16 @@ def test_merging_the_analysis_twice_equals_rebuilding_it(spark, zone):
         assert_same_rows(zone.read(ANALYSIS), analysis_rows(current))
 
 
+def test_a_small_merge_reads_and_rewrites_one_part(spark, zone, rows_read):
+    prior, current = (recalls(spark, list(map(product, MANY_DOCUMENTS[gone:]))) for gone in (0, 2))
+    files = set(store_analysis(zone, prior, by_document=True).inputFiles())
+    read = rows_read()
+    merge_analysis(zone, prior.product, current)
+    assert len(files) == 8 and len(files - set(zone.read(ANALYSIS).inputFiles())) == 1
+    assert read[ANALYSIS] < len(MANY_DOCUMENTS) / 3
+    assert_same_rows(zone.read(ANALYSIS), analysis_rows(current))
+
+
 def test_equal_examples_pair_one_to_one_and_ids_are_not_reused(spark, zone):
     def cases(copies: int):
         return cases_of(recalls(spark, [product()], [inspection(item=f"이물 {n}") for n in range(copies)]))

@@ -28,6 +28,7 @@ from recallkit.session import small_frame
 from recallkit.sources.fetch import DeliveryError, snapshot_listing
 from recallkit.sources.tables import RAW_INPUTS, table_path
 from recallkit.storage.scratch import SHARED_FOLDER_SETTING
+from recallkit.storage.zone import Zone
 from tests.support import golden
 from tests.support import plain_workbooks as plain
 from tests.support.folders import NOON, company, delivery, inspection, product, recalls, write_folder
@@ -197,6 +198,25 @@ def test_findings_expire_after_thirty_whole_days(zone):
     assert rows(zone.read(FINDINGS)) == []
 
 
+def test_expired_findings_leave_the_disk_and_other_days_keep_their_files(spark, tmp_path):
+    zone = Zone(spark, str(tmp_path), grace_seconds=0)
+    found = store_findings(zone, timedelta(0), timedelta(20, hours=23), timedelta(21), timedelta(25), timedelta(40))
+    prune_findings(zone, NOON)
+    today = zone.read(FINDINGS, [NOON.date().isoformat()]).inputFiles()
+    prune_findings(zone, NOON, days=20)
+    assert_same_rows(spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))), found[:2])
+    assert len(today) == 1 and today[0] in zone.read(FINDINGS).inputFiles()
+
+
+def test_a_long_history_stays_in_few_folders(zone, monkeypatch):
+    monkeypatch.setattr(audit, "_MAX_HISTORY_FOLDERS", 3)
+    for _ in range(7):
+        with audit.audited(zone, LOAD_PROCESS):
+            pass
+    assert len(zone.table(HISTORY).paths) <= 3
+    assert_same_rows(zone.read(HISTORY).select("id"), [(n,) for n in range(1, 8)])
+
+
 @pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
 def test_the_cycle_equals_sql_over_the_plainly_read_workbooks(spark, data_dir, tmp_path):
     staged = write_folder(tmp_path)

@@ -70,36 +70,39 @@ def test_append_matches_columns_by_name(spark, zone):
     assert_same_rows(zone.read("t"), [(1, "a"), (2, "b")])
 
 
-def test_deletes_rewrite_only_the_files_that_they_touch(spark, tmp_path):
-    zone = Zone(spark, str(tmp_path / "구역 [1] 100%"))
-    values = F.when(F.col("id") != 5, F.col("id")).alias("n")
-    files = set(zone.replace("t", spark.range(40, numPartitions=4).select(values)).inputFiles())
+def test_parts_are_read_and_replaced_on_their_own(spark, tmp_path):
+    zone, tens = Zone(spark, str(tmp_path / "구역 [1] 100%")), F.expr("id DIV 10")
     with zone.change() as change:
-        change.delete_where("t", F.col("n") < 3)
-    assert len(files & set(zone.read("t").inputFiles())) == 3
-    assert_same_rows(zone.read("t"), [(None if n == 5 else n,) for n in range(3, 40)])
+        change.replace("t", spark.range(40), tens)
+    untouched = set(zone.read("t", ["0", "3"]).inputFiles())
     with zone.change() as change:
-        change.delete_matching("t", small_frame(spark, [(None,), (39,), (39,), (99,)], "n bigint"))
-    assert len(files & set(zone.read("t").inputFiles())) == 2
-    assert_same_rows(zone.read("t"), [(n,) for n in range(3, 39) if n != 5])
+        change.replace_parts("t", ["1", "2"], change.read("t", ["1"]).where("id > 17"), tens)
+    assert len(untouched) == 2 and untouched < set(zone.read("t").inputFiles())
+    assert zone.table("t").parts() == {"0", "1", "3"}
+    assert_same_rows(zone.read("t"), [(n,) for n in (*range(10), 18, 19, *range(30, 40))])
+    assert [folder[-1] for folder in zone.unused_folders()] == ["1", "2"]
 
 
-def test_adopted_files_are_never_changed(spark, zone, tmp_path):
-    source = str(tmp_path / "source")
-    spark.range(10, numPartitions=2).write.parquet(source)
-    with zone.change() as change:
-        change.create("t", spark.range(0).schema, [source])
-        change.delete_where("t", F.col("id") > 7)
-    assert (zone.read("t").count(), spark.read.parquet(source).count()) == (8, 10)
-
-
-def test_deletes_from_an_adopted_partitioned_folder_keep_its_values(spark, zone, tmp_path):
+def test_an_adopted_folder_is_divided_into_parts_and_never_changed(spark, tmp_path):
     source, table = str(tmp_path / "source"), spark.range(6).withColumn("parity", F.col("id") % 2)
     table.write.partitionBy("parity").parquet(source)
-    with zone.change() as change:
+    with Zone(spark, str(tmp_path / "zone"), grace_seconds=0).change() as change:
         change.create("t", table.schema, [source])
-        change.delete_where("t", F.col("id") == 3)
-    assert_same_rows(zone.read("t"), table.where("id <> 3"))
+        change.replace_parts("t", ["1"], change.read("t", ["1"]).where("id <> 3"), F.col("parity"))
+    assert_same_rows(change.zone.read("t"), table.where("id <> 3"))
+    assert_same_rows(spark.read.parquet(source), table)
+
+
+def test_a_zone_removes_only_what_it_wrote_itself_and_only_after_the_grace_period(spark, zone, monkeypatch):
+    def write(writer: Zone, name: str, hour: int) -> Path:
+        monkeypatch.setattr("recallkit.storage.zone.monotonic", lambda: hour * 3600)
+        return local(writer.replace(name, texts(spark, "a")).inputFiles()[0])
+
+    earlier_run, superseded, live = write(Zone(spark, zone.root), "t", 0), write(zone, "t", 0), write(zone, "t", 1)
+    write(zone, "other", 6)
+    assert superseded.exists()
+    write(zone, "other", 7)
+    assert earlier_run.exists() and live.exists() and not superseded.exists()
 
 
 def test_a_table_name_cannot_lead_out_of_the_zone(spark, zone):
@@ -108,13 +111,17 @@ def test_a_table_name_cannot_lead_out_of_the_zone(spark, zone):
         assert local(file).parents[2] == local(zone.root) and not local(file).parents[1].name.startswith("_")
 
 
-def test_compaction_keeps_rows_and_frees_folders(spark, zone):
-    for n in range(3):
+@pytest.mark.parametrize(("part", "files"), [(None, 1), ("id % 2", 2)])
+def test_compaction_keeps_rows_parts_and_the_last_id(spark, zone, part, files):
+    for n in range(4):
         with zone.change() as change:
-            change.append("t", texts(spark, str(n)))
-            change.compact("t", max_parts=2)
-    assert_same_rows(zone.read("t"), [("0",), ("1",), ("2",)])
-    assert len(zone.read("t").inputFiles()) == 1 and len(zone.unused_folders()) == 3
+            change.append("t", spark.range(n, n + 1), last_id=9, part=part and F.expr(part))
+    before = zone.table("t")
+    with zone.change() as change:
+        change.compact("t")
+    assert_same_rows(zone.read("t"), spark.range(4))
+    assert (zone.table("t").parts(), zone.table("t").last_id) == (before.parts(), 9)
+    assert len(zone.read("t").inputFiles()) == files and len(zone.unused_folders()) == 4
 
 
 def test_live_or_foreign_folders_are_never_listed_as_unused(spark, zone, tmp_path):
@@ -126,24 +133,13 @@ def test_live_or_foreign_folders_are_never_listed_as_unused(spark, zone, tmp_pat
     assert Zone(spark, str(tmp_path)).unused_folders() == []
 
 
-def test_many_small_appends_are_merged_and_a_large_one_is_left_alone(spark, zone, monkeypatch):
-    monkeypatch.setattr("recallkit.storage.zone._SMALL_PART_BYTES", 10_000)
-    large = set(zone.replace("t", spark.range(50_000, numPartitions=1)).inputFiles())
-    for n in range(1, 31):
-        with zone.change() as change:
-            change.append("t", small_frame(spark, [(-n,)], "id bigint"))
-    files = set(zone.read("t").inputFiles())
-    assert large < files and len(files) < 10
-    assert_same_rows(zone.read("t"), [(n,) for n in range(-30, 50_000)])
-
-
 def test_ids_continue_without_gaps_and_are_never_reused(spark, zone):
     zone.replace("t", small_frame(spark, [(7, -1)], "id bigint, n bigint"))
     uneven = spark.range(100, numPartitions=9).where("id < 30 OR id > 70").toDF("n")
     with zone.change() as change:
         assert append_with_ids(change, "t", uneven) == 59
         assert append_with_ids(change, "t", uneven.limit(0)) == 0
-        change.delete_where("t", F.col("id") > 60)
+        change.replace_parts("t", [], change.read("t").where("id <= 60"))
     with zone.change() as change:
         append_with_ids(change, "t", uneven)
     assert sorted(row_id for row_id, _ in rows(zone.read("t"))) == [*range(7, 61), *range(67, 126)]
