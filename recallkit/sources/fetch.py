@@ -1,12 +1,13 @@
 """Fetch the files that a manifest lists, on the executors.
 
 A fetcher takes rows with a `uri` and adds `http_status` and `content`; both are null for a file that is not there.
+It also adds `fetch_error`, which says what went wrong if the server could not be reached at all.
 """
 
 import os
 import time
 from collections.abc import Callable, Iterator
-from http.client import HTTPException
+from http.client import HTTPException, InvalidURL
 from math import ceil
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
@@ -26,6 +27,7 @@ type Fetcher = Callable[[DataFrame], DataFrame]
 
 MISSING = "missing"
 HTTP_ERROR = "http_error"
+UNREACHABLE = "unreachable"
 
 _FILES_PER_TASK = 128
 _TASKS_PER_CORE = 8
@@ -38,6 +40,10 @@ class DeliveryError(RuntimeError):
     """A delivery cannot be loaded, and trying it again will not help."""
 
 
+class UnreachableError(ConnectionError):
+    """A delivery's server gave no answer, so trying it again may help."""
+
+
 def from_archive(files: DataFrame) -> Fetcher:
     """A fetcher that answers from a table of (uri, http_status, content) with one row per uri."""
 
@@ -45,7 +51,7 @@ def from_archive(files: DataFrame) -> Fetcher:
         # Unlike an outer join, this lets Spark send a short listing to the files, so that unlisted ones never move.
         found = listing.join(files.select(*FILES_SCHEMA.names), "uri")
         absent = listing.join(files, "uri", "left_anti")
-        return stack([found, absent]).repartition(file_tasks(listing))
+        return with_fetch_error(stack([found, absent])).repartition(file_tasks(listing))
 
     return fetch
 
@@ -53,6 +59,7 @@ def from_archive(files: DataFrame) -> Fetcher:
 def download(listing: DataFrame) -> DataFrame:
     """A fetcher for HTTP(S) URLs, and for paths and file-system URIs that every executor can reach."""
     answered = StructType([*listing.schema, FILES_SCHEMA["http_status"], FILES_SCHEMA["content"]])
+    answered.add("fetch_error", "string")
     return listing.repartition(file_tasks(listing)).mapInArrow(_download_batches, answered)
 
 
@@ -73,10 +80,15 @@ def spread_archive(files: DataFrame) -> DataFrame:
     return files.repartition(file_tasks(files))
 
 
+def with_fetch_error(files: DataFrame) -> DataFrame:
+    """Give files that were not downloaded, and so cannot have been out of reach, a null `fetch_error`."""
+    return files if "fetch_error" in files.columns else files.withColumn("fetch_error", F.lit(None).cast("string"))
+
+
 def fetch_problem() -> Column:
-    """Why a fetched row has no usable content: `missing`, `http_error`, or null if it has."""
+    """Why a fetched row has no usable content: `unreachable`, `missing`, `http_error`, or null if it has."""
     status = F.col("http_status")
-    return F.when(status.isNull(), MISSING).when(status >= 400, HTTP_ERROR)
+    return F.when(F.isnotnull("fetch_error"), UNREACHABLE).when(status.isNull(), MISSING).when(status >= 400, HTTP_ERROR)
 
 
 def require_available(listing: DataFrame, fetch: Fetcher) -> None:
@@ -101,34 +113,35 @@ def snapshot_listing(manifest: DataFrame, snapshot_id: int | None = None) -> Dat
 def _download_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for position, uri in enumerate(batch["uri"].to_pylist()):
-            status, content = _answer(uri)
+            status, content, error = _answer(uri)
             answered = batch.slice(position, 1).append_column("http_status", pa.array([status], pa.int32()))
-            yield answered.append_column("content", pa.array([content], pa.binary()))
+            answered = answered.append_column("content", pa.array([content], pa.binary()))
+            yield answered.append_column("fetch_error", pa.array([error], pa.string()))
 
 
-def _answer(uri: str) -> tuple[int | None, bytes | None]:
-    """The status and content of one file. A malformed uri counts as a file that is not there."""
+def _answer(uri: str) -> tuple[int | None, bytes | None, str | None]:
+    """The status, content and transport error of one file. A malformed uri counts as a file that is not there."""
     try:
-        return _get(uri) if urlsplit(uri).scheme in ("http", "https") else _read(uri)
-    except ValueError:
-        return None, None
+        return *(_get(uri) if urlsplit(uri).scheme in ("http", "https") else _read(uri)), None
+    except (ValueError, InvalidURL):
+        return None, None, None
+    except (OSError, HTTPException) as error:
+        return None, None, f"{type(error).__name__}: {error}"
 
 
-def _get(url: str) -> tuple[int | None, bytes | None]:
+def _get(url: str) -> tuple[int, bytes | None]:
     """Download a URL, trying again after a server error or a broken connection."""
-    status = None
-    for attempt in range(_ATTEMPTS):
-        time.sleep(_PAUSE_SECONDS if attempt else 0)
+    for attempts_left in reversed(range(_ATTEMPTS)):
         try:
             with urlopen(quote(url, safe="%/:?#[]@!$&'()*+,;="), timeout=_TIMEOUT_SECONDS) as response:
                 return response.status, response.read()
         except HTTPError as refusal:
-            status = refusal.code
-            if status < 500:
-                break
+            if refusal.code < 500 or not attempts_left:
+                return refusal.code, None
         except (OSError, HTTPException):
-            status = None
-    return status, None
+            if not attempts_left:
+                raise
+        time.sleep(_PAUSE_SECONDS)
 
 
 def _read(location: str) -> tuple[int | None, bytes | None]:

@@ -1,18 +1,36 @@
 """Load deliveries as they arrive: whole snapshots, or single workbooks."""
 
-from contextlib import suppress
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recallkit.functions.times import Clock, system_clock
-from recallkit.plans.audit import settled_status
+from recallkit.plans.audit import settle, settled_status
 from recallkit.plans.load import DatasetMode, Zones
 from recallkit.plans.refresh import load_delivery
 from recallkit.plans.validation import prune_findings, run_validation
-from recallkit.schemas import ANALYSIS, COMPANY, DATASET, INSPECTION, LOAD_PROCESS, PRODUCT, SUCCESS, VALIDATION_PROCESS
-from recallkit.sources.fetch import DeliveryError, Fetcher, download, file_tasks, snapshot_ids, snapshot_listing
+from recallkit.schemas import (
+    ANALYSIS,
+    COMPANY,
+    DATASET,
+    FAILURE,
+    INSPECTION,
+    LOAD_PROCESS,
+    PRODUCT,
+    SUCCESS,
+    VALIDATION_PROCESS,
+)
+from recallkit.sources.fetch import (
+    DeliveryError,
+    Fetcher,
+    UnreachableError,
+    download,
+    file_tasks,
+    snapshot_ids,
+    snapshot_listing,
+)
 from recallkit.sources.workbooks import cell_rows, decode_workbooks
 from recallkit.sources.xlsx import HEADER_ROW
 from recallkit.storage.scratch import staged
@@ -24,7 +42,9 @@ CELLS = "workbook_cells"
 WORKBOOKS = "workbooks"
 QUARANTINED_WORKBOOKS = "quarantined_workbooks"
 REFRESH_INTERVAL = "1 hour"
+DOWNLOAD_TRIES = 5
 
+_FAILED_DOWNLOADS = "failed_downloads"
 _LAST_SNAPSHOT = "last_snapshot"
 _COUNTED_TABLES = {
     "product_rows": PRODUCT,
@@ -34,6 +54,8 @@ _COUNTED_TABLES = {
     "dataset_rows": DATASET,
 }
 
+log = logging.getLogger(__name__)
+
 
 def refresh_on_arrival(
     manifests: DataFrame,
@@ -46,7 +68,8 @@ def refresh_on_arrival(
     """Run one refresh cycle per arriving snapshot, and log each in the `refresh_cycles` table.
 
     A snapshot's rows must arrive together; one that is not newer than the last is ignored. A broken delivery
-    is recorded and passed over. Any other error stops the stream, whose restart takes up the unfinished step.
+    is recorded and passed over. Any other error, such as a download that times out, is recorded and stops the
+    stream, whose restart takes up the unfinished step.
     """
 
     def on_batch(manifest: DataFrame, _: int) -> None:
@@ -63,14 +86,30 @@ def _run_cycle(
     listing: DataFrame, zones: Zones, fetch: Fetcher, clock: Clock, ticket: str, dataset: DatasetMode
 ) -> None:
     if not settled_status(zones.analysis, LOAD_PROCESS, ticket):
-        with suppress(DeliveryError):
+        try:
             load_delivery(listing, zones, fetch, clock, ticket, dataset)
+        except DeliveryError:
+            log.warning("passing over the broken snapshot %s", ticket)
+        except UnreachableError:
+            if _may_try_again(zones.analysis, ticket):
+                raise
     loaded = settled_status(zones.analysis, LOAD_PROCESS, ticket) == SUCCESS
     if loaded and not settled_status(zones.analysis, VALIDATION_PROCESS, ticket):
         run_validation(zones, clock, ticket)
     prune_findings(zones.analysis, clock())
 
 
+def _may_try_again(zone: Zone, ticket: str) -> bool:
+    """Count a failed download. In the end the snapshot is given up, so that a dead server cannot block later ones."""
+    counted, _, tries = (zone.mark(_FAILED_DOWNLOADS) or "").rpartition(":")
+    tries = int(tries) + 1 if counted == ticket else 1
+    with zone.change() as change:
+        change.marks[_FAILED_DOWNLOADS] = f"{ticket}:{tries}"
+        if tries >= DOWNLOAD_TRIES:
+            settle(change, LOAD_PROCESS, ticket, FAILURE)
+    return tries < DOWNLOAD_TRIES
+
+
 def _log_cycle(zone: Zone, snapshot_id: int) -> None:
     statuses = {"etl_status": LOAD_PROCESS, "validation_status": VALIDATION_PROCESS}
     row = zone.spark.range(1, numPartitions=1).select(

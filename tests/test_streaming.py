@@ -17,6 +17,7 @@ from recallkit.schemas import (
     DATASET,
     FAILURE,
     FILES_SCHEMA,
+    HISTORY,
     HISTORY_SCHEMA,
     LOAD_PROCESS,
     MANIFEST_SCHEMA,
@@ -28,9 +29,20 @@ from recallkit.schemas import (
 from recallkit.sources.tables import table_path
 from recallkit.streaming import analysis, deliveries, notices, runs
 from recallkit.streaming.inputs import arriving_files, backfill
+from recallkit.streaming.queries import stream_refresh
 from recallkit.streaming.runner import LostCheckpointError, start_stream
 from tests.support import golden
-from tests.support.folders import NOON, company, inspection, product, recalls, write_parquet
+from tests.support.folders import (
+    MANY_DOCUMENTS,
+    NOON,
+    company,
+    delivery,
+    inspection,
+    product,
+    recalls,
+    write_folder,
+    write_parquet,
+)
 from tests.support.results import assert_same_rows, rows
 from tests.support.xlsx_files import workbook
 
@@ -98,6 +110,39 @@ def test_the_analysis_is_right_after_every_batch(spark, zone, inbox):
         assert_same_rows(zone.read(ANALYSIS), analysis_rows(recalls(spark, *so_far)))
 
 
+def test_a_small_batch_reads_few_parts_and_rewrites_only_unmatched_rows(zone, inbox, rows_read):
+    inboxes = [inbox(schema) for schema in RAW_SCHEMAS.values()]
+    streams, (untested, *tested) = RecallTables(*(each.stream for each in inboxes)), MANY_DOCUMENTS
+    for each, row, documents in zip(inboxes, (product, inspection, company), (MANY_DOCUMENTS, tested, MANY_DOCUMENTS)):
+        each.deliver(*map(row, documents))
+    analysis.maintain_analysis(streams, zone).awaitTermination()
+    files, read = set(zone.read(ANALYSIS).inputFiles()), rows_read()
+    inboxes[1].deliver(inspection(untested), inspection(tested[0]))
+    analysis.maintain_analysis(streams, zone).awaitTermination()
+    [rewritten] = files - set(zone.read(ANALYSIS).inputFiles())
+    assert "-no-inspection/" in rewritten and read[ANALYSIS] == 1 and max(read.values()) < len(MANY_DOCUMENTS) / 3
+    assert zone.read(ANALYSIS).dropna(subset="test_item").count() == zone.read(ANALYSIS).count() == len(tested) + 2
+
+
+def test_small_batches_of_notices_and_tests_read_few_parts(spark, zones, inbox, rows_read):
+    arriving, tests = inbox(PRODUCT_SCHEMA), inbox(RAW_SCHEMAS["inspection"])
+    products = [product(document, prdct_nm=document) for document in MANY_DOCUMENTS]
+    tables = recalls(spark, products, [], list(map(company, MANY_DOCUMENTS)))._replace(inspection=tests.stream)
+
+    def work_off(new_products: list[tuple], new_tests: list[tuple]) -> set[str]:
+        arriving.deliver(*new_products)
+        tests.deliver(*new_tests)
+        notices.maintain_current_notices(arriving.stream, zones.raw).awaitTermination()
+        analysis.maintain_dataset(tables, zones.analysis).awaitTermination()
+        return set(zones.raw.read(notices.CURRENT_NOTICES).inputFiles())
+
+    files, read = work_off(products, list(map(inspection, MANY_DOCUMENTS))), rows_read()
+    first = MANY_DOCUMENTS[0]
+    assert len(files - work_off([product(first, 2)], [inspection(first), inspection(first, item="납")])) == 1
+    assert len(files) == 8 and len(read) == 4 and max(read.values()) < len(MANY_DOCUMENTS) / 3
+    assert zones.analysis.read(DATASET).count() == len(MANY_DOCUMENTS) + 1
+
+
 def test_only_unseen_cases_are_appended(spark, zone, inbox):
     tests = inbox(RAW_SCHEMAS["inspection"])
     tables = recalls(spark, [product()])._replace(inspection=tests.stream)
@@ -190,3 +235,34 @@ def test_the_refresh_survives_broken_snapshots_and_a_stop_at_every_step(spark, z
     assert_same_rows(zones.analysis.read(deliveries.CYCLES), cycles)
     recorded = [(LOAD_PROCESS, FAILURE), (LOAD_PROCESS, SUCCESS), (VALIDATION_PROCESS, SUCCESS)]
     assert golden.outcomes(zones.analysis) == recorded
+
+
+def test_good_broken_and_good_snapshots_accumulate_only_examples(spark, tmp_path):
+    first = delivery(1, product=[product("A"), product("B")], inspection=[inspection("A")], company=[company("A")] * 2)
+    broken, _ = delivery(2, product=[product("X")], inspection=[inspection("X")], company=[company("X")])
+    tests = [inspection("C"), inspection("C", item="납"), inspection("unknown")]
+    third = delivery(3, product=[product("C")], inspection=tests, company=[company("C")])
+    folder = write_folder(tmp_path, source_manifest=first[0] + broken + third[0], source_files=first[1] + third[1])
+    assert sorted(rows(stream_refresh(spark, folder))) == [
+        (1, SUCCESS, SUCCESS, 2, 1, 2, 3, 1),
+        (2, FAILURE, None, 2, 1, 2, 3, 1),
+        (3, SUCCESS, SUCCESS, 1, 3, 1, 2, 3),
+    ]
+
+
+def test_a_timeout_is_recorded_and_tried_again_but_not_for_ever(spark, zones, inbox, monkeypatch):
+    monkeypatch.setattr(deliveries, "DOWNLOAD_TRIES", 2)
+    manifests = inbox(MANIFEST_SCHEMA)
+    (lost, _), (late, files) = map(golden.golden_delivery, (1, 2))
+
+    def time_out(listing):
+        return listing.selectExpr("*", "int(NULL) http_status", "binary(NULL) content", "'timed out' fetch_error")
+
+    for listed, second_try in ((lost, time_out), (late, golden.served(spark, late, files)[1])):
+        manifests.deliver(*listed)
+        with pytest.raises(StreamingQueryException, match="timed out"):
+            deliveries.refresh_on_arrival(manifests.stream, zones, time_out).awaitTermination()
+        deliveries.refresh_on_arrival(manifests.stream, zones, second_try).awaitTermination()
+    assert [cycle[:2] for cycle in sorted(rows(zones.analysis.read(deliveries.CYCLES)))] == [(1, FAILURE), (2, SUCCESS)]
+    messages = [run.error_message for run in zones.analysis.read(HISTORY).orderBy("id").collect()]
+    assert [message and message.endswith(": timed out") for message in messages] == [True, True, True, None, None]

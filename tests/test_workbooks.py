@@ -2,6 +2,7 @@
 
 import io
 import random
+import zipfile
 from datetime import datetime
 from itertools import groupby, pairwise
 from urllib.error import HTTPError, URLError
@@ -87,6 +88,22 @@ def test_a_damaged_file_gives_a_problem_and_no_rows(spark):
     assert_same_rows(outcomes, [("0", None, 9001), *((str(n), "unreadable", 1) for n in range(1, 8))])
 
 
+def test_a_workbook_that_unpacks_to_gigabytes_gives_its_cells(spark):
+    packed = io.BytesIO(workbook(["x"], [1]))
+    with zipfile.ZipFile(packed, "a", zipfile.ZIP_DEFLATED, compresslevel=1) as package:
+        with package.open("xl/media/film.bin", "w", force_zip64=True) as media:
+            media.writelines([bytes(1 << 24)] * 129)
+    assert cells(spark, packed.getvalue()) == [(2, 1, "x", "number", "1")]
+
+
+def test_a_long_sheet_streams_all_its_rows_or_none(spark, monkeypatch):
+    monkeypatch.setattr("recallkit.sources.workbooks._HELD_BATCHES", 2)
+    sheet = "".join(f"<row><c><v>{n}</v></c></row>" for n in range(1, 1_001))
+    assert cells(spark, raw_workbook(sheet)) == [(n, 1, "1", "number", str(n)) for n in range(2, 1_001)]
+    damaged = decode_workbooks(archive(spark, raw_workbook(sheet + "<row>")))
+    assert rows(damaged.select("row_no", "problem")) == [(None, "unreadable")]
+
+
 def test_no_damage_to_a_file_can_fail_the_job(spark):
     draw, good = random.Random(5), workbook(["x", "y"], [1, "a"], [datetime(2024, 1, 1), True])
     damaged = []
@@ -154,7 +171,8 @@ def test_paths_and_file_uris_are_downloaded(spark, tmp_path):
     found = [str(file), file.as_uri()]
     absent = [str(tmp_path / "absent"), str(tmp_path), "nosuchscheme://host/file", "http://[unclosed"]
     answers = fetch.download(small_frame(spark, [(uri,) for uri in found + absent], "uri string"))
-    assert_same_rows(answers, [(uri, 200, b"content") for uri in found] + [(uri, None, None) for uri in absent])
+    expected = [(uri, 200, b"content", None) for uri in found] + [(uri, None, None, None) for uri in absent]
+    assert_same_rows(answers, expected)
 
 
 @pytest.mark.parametrize(
@@ -176,6 +194,15 @@ def test_downloads_are_retried_only_after_passing_faults(monkeypatch, replies, e
     assert fetch._get("https://files.invalid/자료 1.xlsx?a=%20") == expected and not replies
 
 
+def test_a_timeout_is_not_a_missing_file(monkeypatch):
+    def time_out(url, timeout):
+        raise TimeoutError("timed out")
+
+    monkeypatch.setattr(fetch, "urlopen", time_out)
+    monkeypatch.setattr(fetch, "_PAUSE_SECONDS", 0)
+    assert fetch._answer("https://files.invalid/a.xlsx") == (None, None, "TimeoutError: timed out")
+
+
 def test_only_complete_snapshots_are_handed_on(spark, zone, awkward_dir):
     land_deliveries(*read_deliveries(spark, awkward_dir), zone)
     landed = zone.read(LANDED_MANIFEST)
