@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recallkit.jobs import jobs, purpose
 from recallkit.plans.analysis import export_analysis
 from recallkit.plans.load import DatasetMode, Zones
-from recallkit.plans.mirror import import_table, mirror_table
+from recallkit.plans.mirror import import_table, mirror_table, mirror_zones
 from recallkit.plans.refresh import refresh
 from recallkit.plans.validation import run_validation
 from recallkit.schemas import ANALYSIS, MANIFEST_SCHEMA
@@ -96,6 +96,13 @@ def _mirror(options: argparse.Namespace) -> None:
         mirror_table(zone, database, table, options.korean)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Mirror both zones to the configured raw and analysis databases, and record the run in the history."""
+    spark = build_session()
+    raw, analysis = (configured_database(spark, role) for role in Zones._fields)
+    mirror_zones(_zones(spark, options), raw, analysis, options.korean)
+
+
 def _import(options: argparse.Namespace) -> None:
     """Replace tables of a zone by those of the configured database, all or none."""
     spark = build_session()
@@ -111,6 +118,13 @@ def _unused(options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite tables of a zone that many small appends have scattered over many folders."""
+    with Zone(build_session(), options.zone).change() as change:
+        for table in options.tables:
+            change.compact(table)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run a job on a data folder."""
     _deliver(jobs()[options.job](build_session(), options.data), options)
@@ -160,7 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_trigger(dashboard, DASHBOARD_INTERVAL)
     add("export", _export, "analysis").add_argument("--compression", default="none", help="a codec such as gzip")
     _add_tables(add("mirror", _mirror, "zone"))
+    _add_korean(add("publish", _publish, "raw", "analysis"))
     _add_tables(add("import", _import, "zone"))
+    add("compact", _compact, "zone").add_argument("tables", nargs="+", help="the tables to rewrite")
     add("unused", _unused, "zone")
     add("jobs", _jobs)
     sql, run = add("sql", _sql, "zone"), add("run", _run, "data")
@@ -194,4 +210,8 @@ def _add_trigger(command: argparse.ArgumentParser, interval: str) -> None:
 
 def _add_tables(command: argparse.ArgumentParser) -> None:
     command.add_argument("tables", nargs="+", help="the tables, by their names in the zone")
+    _add_korean(command)
+
+
+def _add_korean(command: argparse.ArgumentParser) -> None:
     command.add_argument("--korean", action="store_true", help="the database uses the Korean table and column names")

@@ -3,15 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallkit.schemas import DATASET, DATASET_SCHEMA, HISTORY, HISTORY_SCHEMA
+from recallkit.functions.times import Clock, system_clock
+from recallkit.plans.audit import audited
+from recallkit.plans.load import Zones
+from recallkit.schemas import ANALYSIS, DATASET, DATASET_SCHEMA, HISTORY, HISTORY_SCHEMA, RAW_SCHEMAS
 from recallkit.sources.jdbc import Database
 from recallkit.storage.views import korean_name, with_korean_labels, without_korean_labels
 from recallkit.storage.zone import Change, Zone
 
+# The process name under which a mirror is recorded: database synchronisation.
+MIRROR_PROCESS = "DB 동기화"
+
 # The tables whose rows never change once they have their `id`.
 _NUMBERED = {DATASET: DATASET_SCHEMA, HISTORY: HISTORY_SCHEMA}
 
 
+def mirror_zones(
+    zones: Zones, raw: Database, analysis: Database, korean: bool = False, clock: Clock = system_clock
+) -> None:
+    """Mirror each zone to its own database as one audited run. The history goes last, so it includes that run."""
+    with audited(zones.analysis, MIRROR_PROCESS, clock):
+        for table in RAW_SCHEMAS:
+            mirror_table(zones.raw, raw, table, korean)
+        for table in (*RAW_SCHEMAS, ANALYSIS, DATASET):
+            mirror_table(zones.analysis, analysis, table, korean)
+    mirror_table(zones.analysis, analysis, HISTORY, korean)
+
+
 def mirror_table(zone: Zone, database: Database, table: str, korean: bool = False) -> None:
     """Make the database's copy of a table equal to the zone's, under the Korean names if asked.
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from time import sleep
 from typing import NamedTuple
@@ -16,17 +16,29 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 from recallkit.storage.scratch import runs_in_one_process, scratch_location
 
-URL_SETTING = "spark.recallkit.jdbc.url"
-CREDENTIAL_SETTINGS = {"user": "spark.recallkit.jdbc.user", "password": "spark.recallkit.jdbc.password"}
-CONNECTIONS_SETTING = "spark.recallkit.jdbc.connections"
+SETTINGS_PREFIX = "spark.recallkit.jdbc"
+URL_SETTING = f"{SETTINGS_PREFIX}.url"
 CONNECTIONS = 8
 CONNECT_ATTEMPTS = 3
 CONNECT_PAUSE_SECONDS = 2
+CONNECT_TIMEOUT_SECONDS = 30
 LOAD_ATTEMPTS = 3
 
 _OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 # Derby stores text as CLOB, which it cannot compare, so Spark has to do the filtering.
 _PRODUCT_OPTIONS = {"Apache Derby": {"pushDownPredicate": "false"}}
+# Connection properties by the URL's subprotocol. Without a cursor, MySQL's connector buffers a task's whole result.
+_CONNECTOR_PROPERTIES = {
+    "mysql": {
+        "connectTimeout": str(CONNECT_TIMEOUT_SECONDS * 1000),
+        "useCursorFetch": "true",
+        "rewriteBatchedStatements": "true",
+    },
+    "mariadb": {"connectTimeout": str(CONNECT_TIMEOUT_SECONDS * 1000)},
+    "postgresql": {"connectTimeout": str(CONNECT_TIMEOUT_SECONDS)},
+}
+# These commit each DDL statement at once, but can rename several tables in one.
+_WITHOUT_DDL_TRANSACTIONS = {"MySQL", "MariaDB"}
 _RENAME = {"Apache Derby": "RENAME TABLE {} TO {}"}
 _STANDARD_RENAME = "ALTER TABLE {} RENAME TO {}"
 _ROW_HASH = {
@@ -59,11 +71,13 @@ class Database:
         self.spark = spark
         self.url = url
         self.connections = connections
-        self._properties = dict(properties or {})
+        subprotocol = url.removeprefix("jdbc:").partition(":")[0]
+        self._properties = _CONNECTOR_PROPERTIES.get(subprotocol, {}) | dict(properties or {})
 
     def read_table(self, name: str, split_by: str | None = None) -> DataFrame:
-        """Read a table; see `read_query` for how the work is shared."""
-        return self._read(self._quoted(name), split_by)
+        """Read a table by `read_ranges` if an index starts with an integer column, and otherwise like a query."""
+        key = None if split_by else self._indexed_integer(name)
+        return self.read_ranges(name, key) if key else self._read(self._quoted(name), split_by)
 
     def read_query(self, query: str, split_by: str | None = None) -> DataFrame:
         """Read the result of a deterministic query, each connection taking one remainder of an integer expression.
@@ -91,9 +105,7 @@ class Database:
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table, schema included. The old one stays until all new rows have arrived."""
         with self._staged(rows) as staging, self._connection() as connection:
-            drop = [f"DROP TABLE {self._quoted(name)}"] if self._exists(connection, name) else []
-            rename = _RENAME.get(self._product, _STANDARD_RENAME).format(self._quoted(staging), self._quoted(name))
-            self._execute(connection, *drop, rename)
+            self._execute(connection, *self._swap(name, staging, self._exists(connection, name)))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an existing table by column name, all or none."""
@@ -107,6 +119,29 @@ class Database:
         with self._connection() as connection:
             return self._exists(connection, name)
 
+    def _swap(self, name: str, staging: str, exists: bool) -> list[str]:
+        """Statements that give the staged table the name, and leave a whole table under it wherever they fail."""
+        target, source, backup = map(self._quoted, (name, staging, f"{staging}_replaced"))
+        rename = _RENAME.get(self._product, _STANDARD_RENAME).format(source, target)
+        if not exists:
+            return [rename]
+        if self._product in _WITHOUT_DDL_TRANSACTIONS:
+            return [f"RENAME TABLE {target} TO {backup}, {source} TO {target}", f"DROP TABLE {backup}"]
+        return [f"DROP TABLE {target}", rename]
+
+    def _indexed_integer(self, name: str) -> str | None:
+        """An integer column that an index starts with. Unique indexes are listed first."""
+        with self._connection() as connection:
+            about, place = connection.getMetaData(), (connection.getCatalog(), connection.getSchema(), name)
+            with closing(about.getIndexInfo(*place, False, True)) as index:
+                entries = iter(index.next, False)
+                columns = [(index.getString("COLUMN_NAME"), index.getInt("ORDINAL_POSITION")) for _ in entries]
+        leading = [column for column, position in columns if position == 1 and column]
+        if not leading:
+            return None
+        schema = self.spark.read.jdbc(self.url, self._quoted(name), properties=self._options).schema
+        return next((column for column in leading if isinstance(schema[column].dataType, IntegralType)), None)
+
     def _read(self, source: str, split_by: str | None) -> DataFrame:
         whole = self.spark.read.jdbc(self.url, source, properties=self._options)
         split_by = split_by or self._row_hash(whole.schema)
@@ -216,14 +251,17 @@ class Database:
         return quote + name.replace(quote, quote * 2) + quote
 
 
-def configured_database(spark: SparkSession) -> Database:
-    """The database that the session's settings name."""
-    url = spark.conf.get(URL_SETTING, None)
-    if not url:
+def configured_database(spark: SparkSession, role: str | None = None) -> Database:
+    """The database that the session's settings name. Those of a `role`, such as `raw`, go before the general ones."""
+
+    def setting(name: str) -> str | None:
+        own = spark.conf.get(f"{SETTINGS_PREFIX}.{role}.{name}", None) if role else None
+        return spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None) if own is None else own
+
+    if not setting("url"):
         raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-    credentials = {name: spark.conf.get(setting, None) for name, setting in CREDENTIAL_SETTINGS.items()}
-    given = {name: value for name, value in credentials.items() if value is not None}
-    return Database(spark, url, given, int(spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS))))
+    credentials = {name: setting(name) for name in ("user", "password") if setting(name) is not None}
+    return Database(spark, setting("url"), credentials, int(setting("connections") or CONNECTIONS))
 
 
 def session_database(spark: SparkSession) -> Database:

@@ -1,7 +1,5 @@
 """Fetching, decoding and database jobs, ready to run on a data folder."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,17 +47,17 @@ def null_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_nulls(read_table(spark, data_dir, "recall_product"))
 
 
-def jdbc_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def jdbc_bulk_load(spark: SparkSession, data_dir: str, table: str = "staged_product") -> DataFrame:
     """Replace a database table that holds the prior notices with the current ones, and read it back."""
-    database, table = session_database(spark), f"product_{uuid4().hex[:8]}"
+    database = session_database(spark)
     for load in ("prior_product", "recall_product"):
         database.replace(table, read_table(spark, data_dir, load))
     return database.read_table(table)
 
 
-def jdbc_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def jdbc_scan(spark: SparkSession, data_dir: str, table: str = "staged_inspection") -> DataFrame:
     """Put the failed tests in a database table without a key, and read it over several connections."""
-    database, table = session_database(spark), f"inspection_{uuid4().hex[:8]}"
+    database = session_database(spark)
     database.replace(table, read_table(spark, data_dir, "recall_inspection"))
     return database.read_table(table)
 

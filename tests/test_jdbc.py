@@ -1,5 +1,9 @@
 """Database loads and scans, against a database embedded in the test process."""
 
+from contextlib import nullcontext
+from types import SimpleNamespace
+from unittest.mock import Mock
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
@@ -57,6 +61,40 @@ def test_a_load_with_doubled_rows_is_never_published(spark, database, monkeypatc
     assert rows(database.read_table("guarded")) == [("old",)] and staging_tables(database) == []
 
 
+def test_an_indexed_integer_column_is_read_in_ranges(spark, database, monkeypatch):
+    table = small_frame(spark, [(n or None, str(n)) for n in range(100)], "n int, text string")
+    database.replace("keyed", table)
+    with database._connection() as connection:
+        database._execute(connection, 'CREATE INDEX by_n ON "keyed" ("n")')
+    monkeypatch.setattr(database, "_row_hash", None)
+    read = database.read_table("keyed")
+    assert_same_rows(read, table)
+    spans = sorted(rows(read.groupBy(F.spark_partition_id()).agg(F.min("n"), F.max("n"))))
+    assert len(spans) == jdbc.CONNECTIONS and all(a[2] < b[1] for a, b in zip(spans, spans[1:]))
+
+
+def test_mysql_swaps_tables_in_one_statement_and_reads_with_a_cursor(spark, monkeypatch):
+    mysql, connection = jdbc.Database(spark, "jdbc:mysql://database.invalid/recalls"), Mock()
+    connection.getMetaData().getDatabaseProductName.return_value = "MySQL"
+    connection.getMetaData().getIdentifierQuoteString.return_value = "`"
+    monkeypatch.setattr(mysql, "_connect", lambda: connection)
+    monkeypatch.setattr(mysql, "_exists", lambda *_: True)
+    monkeypatch.setattr(mysql, "_staged", lambda _: nullcontext("new"))
+    mysql.replace("t", texts(spark))
+    statements = [call.args[0] for call in connection.createStatement().executeUpdate.call_args_list]
+    assert statements == ["RENAME TABLE `t` TO `new_replaced`, `new` TO `t`", "DROP TABLE `new_replaced`"]
+    assert {"useCursorFetch": "true", "connectTimeout": "30000"}.items() <= mysql._options.items()
+
+
+def test_the_settings_of_a_role_go_before_the_general_ones():
+    # These addresses and credentials are made up.
+    given = {"url": "jdbc:a:", "user": "both", "raw.url": "jdbc:b:", "raw.password": "", "password": "general"}
+    session = SimpleNamespace(conf={f"{jdbc.SETTINGS_PREFIX}.{name}": value for name, value in given.items()})
+    raw, analysis = (jdbc.configured_database(session, role) for role in ("raw", "analysis"))
+    assert (raw.url, raw._properties) == ("jdbc:b:", {"user": "both", "password": ""})
+    assert (analysis.url, analysis._properties) == ("jdbc:a:", {"user": "both", "password": "general"})
+
+
 def test_connecting_is_tried_three_times_two_seconds_apart(spark, database, monkeypatch):
     pauses = []
     monkeypatch.setattr(jdbc, "sleep", pauses.append)

@@ -1,12 +1,11 @@
 """Tables go to a database and come back, and SQL finds them under both their names."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from recallkit.functions.times import fixed_clock
 from recallkit.plans.load import run_load
-from recallkit.plans.mirror import import_table, mirror_table
-from recallkit.schemas import ANALYSIS, DATASET, HISTORY, KOREAN_LABELS, KOREAN_TABLE_NAMES
+from recallkit.plans.mirror import MIRROR_PROCESS, import_table, mirror_table, mirror_zones
+from recallkit.schemas import ANALYSIS, DATASET, FAILURE, HISTORY, KOREAN_LABELS, KOREAN_TABLE_NAMES, PRODUCT, SUCCESS
 from recallkit.sources.jdbc import session_database
 from recallkit.storage.views import register_views
 from tests.support.folders import NOON
@@ -50,11 +49,23 @@ def test_a_grown_table_sends_only_new_rows_and_a_shrunken_one_is_replaced(loaded
     assert database.key_span(DATASET, "id") == (10, 1, 10)
 
     with loaded.analysis.change() as change:
-        change.delete_where(DATASET, F.col("id") == 4)
+        change.replace(DATASET, change.read(DATASET).where("id <> 4"))
     mirror_table(loaded.analysis, database, DATASET)
     assert_same_rows(database.read_ranges(DATASET, "id").select("id"), loaded.analysis.read(DATASET).select("id"))
 
 
+def test_both_zones_go_to_their_own_databases_as_an_audited_run(spark, loaded, database, monkeypatch):
+    raw = session_database(spark)
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(raw, "replace", None)
+        mirror_zones(loaded, raw, database)
+    mirror_zones(loaded, raw, database)
+    assert raw.has(PRODUCT) and not raw.has(ANALYSIS)
+    assert_same_rows(database.read_table(ANALYSIS), loaded.analysis.read(ANALYSIS))
+    recorded = database.read_table(HISTORY).where("id > 1").select("id", "process_name", "status")
+    assert_same_rows(recorded, [(2, MIRROR_PROCESS, FAILURE), (3, MIRROR_PROCESS, SUCCESS)])
+
+
 def test_sql_reads_the_tables_by_either_name(spark, loaded):
     register_views(loaded.analysis)
     expected = [("식품", 9, 9), ("완구", 2, 1), ("전기", 1, 1)]
