@@ -51,12 +51,18 @@ def distinct_cases(analysis: DataFrame) -> DataFrame:
 
 def cases_of(tables: RecallTables) -> DataFrame:
     """The `distinct_cases` straight from the raw tables, for when no analysis table is stored."""
-    return distinct_collated(_usable(analysis_rows(tables, CASE_COLUMNS, drop_repeats=True)))
+    return distinct_collated(_usable_rows(tables))
 
 
 def exact_cases(tables: RecallTables) -> DataFrame:
     """One row per exactly distinct usable case, straight from the raw tables."""
-    return _usable(analysis_rows(tables, CASE_COLUMNS, drop_repeats=True)).distinct()
+    return _usable_rows(tables).distinct()
+
+
+def _usable_rows(tables: RecallTables) -> DataFrame:
+    # No filter gets through the step that spreads hot keys, so this one is put at the scan by hand.
+    with_results = tables._replace(inspection=tables.inspection.where(all_present(["icpt_insp_rslt_cn"])))
+    return _usable(analysis_rows(with_results, CASE_COLUMNS, drop_repeats=True))
 
 
 def _usable(analysis: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from recallkit.operators.notices import (
     on_notices,
     with_document,
 )
-from recallkit.operators.ordered import look_back, with_position
+from recallkit.operators.ordered import look_back
 from recallkit.operators.spellings import sum_by_group
 from recallkit.plans.analysis import counted_analysis
 from recallkit.quality.checks import type_summary
@@ -31,8 +31,9 @@ _QUANTILE_ACCURACY = 2000
 def rank_types_by_hazard(tables: RecallTables) -> DataFrame:
     """Rank the product types by their hazardous analysis rows, counting them without building the analysis."""
     types = type_summary(counted_analysis(tables, ["product_type", "is_hazardous"]), F.col("copies"))
-    ranked = with_position(types, [], [F.desc("hazardous_rows"), "product_type"])
-    return ranked.select(F.col("position").cast("int"), "product_type", "total_rows", "hazardous_rows")
+    # The window holds one row per product type.
+    position = F.row_number().over(Window.orderBy(F.desc("hazardous_rows"), "product_type"))
+    return types.select(position.alias("position"), "product_type", "total_rows", "hazardous_rows")
 
 
 def risk_cube(product: DataFrame) -> DataFrame:

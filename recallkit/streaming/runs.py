@@ -26,7 +26,9 @@ def maintain_dashboard(
     Given a zone of its own for the `panels`, the dashboard only reads the zone that the refresh writes.
     """
 
-    def apply(change: Change, runs: DataFrame) -> None:
+    def apply(change: Change, batch: DataFrame) -> None:
+        # Ids are unique within a batch, so only its newest runs can matter, and the rest need not be shuffled.
+        runs = newest_runs(batch).drop("position")
         if change.table(STATUS_PANEL):
             runs = runs.unionByName(change.read(STATUS_PANEL).select(*runs.columns))
         _publish_panels(change, runs.dropDuplicates(["id"]), zone)

@@ -34,6 +34,7 @@ def test_examples_need_no_python_and_read_only_their_columns(spark, awkward_dir,
     plan = physical_plan(cases.select(*example_columns(cases)), capsys)
     assert not re.search("Python|Pandas|Arrow", " ".join(operators(plan)))
     assert not re.search("bzenty_addr|safe_cert_no|icpt_insp_spcfct_cn", plan)
+    assert re.search(r"PushedFilters: .*IsNotNull\(icpt_insp_rslt_cn\)", plan)
 
 
 @pytest.mark.parametrize("profile", [quality.null_profile, quality.column_fit_check, quality.approx_column_cardinality])
