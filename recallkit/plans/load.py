@@ -37,6 +37,12 @@ def recall_tables(zone: Zone | Change) -> RecallTables:
     return RecallTables(**{name: zone.read(name) for name in RAW_SCHEMAS})
 
 
+def clone_schemas(source: Zone, change: Change, names: Iterable[str] = tuple(RAW_SCHEMAS)) -> None:
+    """Replace tables of the change's zone by empty ones with the columns and types that they have in `source`."""
+    for name in names:
+        change.create(name, source.read(name).schema)
+
+
 def copy_tables(source: Zone, change: Change, names: Iterable[str] = tuple(RAW_SCHEMAS)) -> None:
     """Replace tables of the change's zone by copies, schema and rows, that share no file with `source`."""
     change.replace_all({name: source.read(name) for name in names})

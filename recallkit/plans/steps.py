@@ -1,20 +1,23 @@
 """The load's single steps, ready to run on a data folder, for seeing what each one does to the rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from recallkit.functions import grading, sentences, text
 from recallkit.functions.times import fixed_clock, latest_instant
-from recallkit.operators.notices import SPELLED_KEY, complete_products
-from recallkit.operators.rows import project
+from recallkit.operators.notices import SPELLED_KEY, RecallTables, complete_products
+from recallkit.operators.rows import project, stack
 from recallkit.plans.analysis import analysis_rows
 from recallkit.plans.dataset import EXAMPLE_COLUMNS, cases_of, example_columns, store_examples
-from recallkit.plans.load import Zones, copy_tables
+from recallkit.plans.load import Zones, clone_schemas, copy_tables, recall_tables
 from recallkit.plans.validation import repair_derived_tables, run_validation
 from recallkit.schemas import (
     ANALYSIS,
     ANALYSIS_NAMES,
     COMPANY,
+    DATASET,
+    DATASET_SCHEMA,
     HISTORY,
     HISTORY_SCHEMA,
     INSPECTION,
@@ -24,6 +27,8 @@ from recallkit.schemas import (
 from recallkit.sources.tables import RAW_INPUTS, empty_zone, read_recalls, read_table, zone_over
 from recallkit.storage import identity
 
+_FIXED_SCHEMAS = {HISTORY: HISTORY_SCHEMA, DATASET: DATASET_SCHEMA}
+_COLUMN_KEY = ["table_name", "position", "column_name", "data_type"]
 _NOTICE_COLUMNS = [*SPELLED_KEY, "product_name"]
 _TEST_COLUMNS = list(ANALYSIS_NAMES[INSPECTION].values())
 _BUSINESS_COLUMNS = list(ANALYSIS_NAMES[COMPANY].values())
@@ -103,12 +108,14 @@ def table_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_clone_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table that was created empty in the shape of the raw company table, and then filled from it."""
-    company = read_table(spark, data_dir, "recall_company")
-    with empty_zone(spark).change() as change:
-        change.create(COMPANY, company.schema)
-        change.append(COMPANY, company)
-    return change.read(COMPANY)
+    """Each column of the empty clones of the raw tables, with its number of values before and after they are filled."""
+    raw, stale = zone_over(spark, data_dir, RAW_INPUTS), zone_over(spark, data_dir, {PRODUCT: "prior_product"})
+    with stale.change() as change:
+        clone_schemas(raw, change)
+        cloned = _described_columns(recall_tables(change), "values_when_cloned")
+        change.append_all(recall_tables(raw).by_name())
+    filled = _described_columns(recall_tables(stale), "values_when_filled")
+    return cloned.join(filled, _COLUMN_KEY)
 
 
 def table_from_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +124,16 @@ def table_from_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_ensure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history table after a job has made sure that it exists, which keeps all its rows."""
-    with zone_over(spark, data_dir, {HISTORY: "run_history"}).change() as change:
-        change.ensure(HISTORY, HISTORY_SCHEMA)
-    return change.read(HISTORY)
+    """What ensuring the fixed tables does to a zone that has only a history: each table's action, columns and rows."""
+    zone = zone_over(spark, data_dir, {HISTORY: "run_history"})
+    with zone.change() as change:
+        created = {name: change.ensure(name, schema) for name, schema in _FIXED_SCHEMAS.items()}
+    outcomes = []
+    for name, is_new in created.items():
+        rows = zone.read(name)
+        constants = map(F.lit, (name, "created" if is_new else "kept", ", ".join(rows.columns)))
+        outcomes.append(rows.select(*constants, F.count("*")).toDF("table_name", "action", "column_names", "row_count"))
+    return stack(outcomes)
 
 
 def table_rebuild_if_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +167,18 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.analysis.read(HISTORY)
 
 
+def _described_columns(tables: RecallTables, count_name: str) -> DataFrame:
+    def describe(table: str, position: int, field: StructField) -> Column:
+        constants = map(F.lit, (table, position, field.name, field.dataType.simpleString()))
+        return F.struct(*constants, F.count(field.name))
+
+    counted = (
+        rows.agg(F.array(*(describe(table, *column) for column in enumerate(rows.schema, 1))).alias("columns"))
+        for table, rows in tables.by_name().items()
+    )
+    return stack(counted).select(F.inline("columns")).toDF(*_COLUMN_KEY, count_name)
+
+
 def _recall_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     product = read_table(spark, data_dir, "recall_product")
     return product.select(*SPELLED_KEY, F.col("rtrvl_rsn_cd").alias("recall_code"))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from recallkit.operators.notices import SPELLED_KEY
 from recallkit.plans.analysis import counted_analysis, store_analysis
 from recallkit.plans.dataset import distinct_cases
+from recallkit.plans.load import copy_tables, recall_tables
 from recallkit.quality import checks, lineage, profiles, replicas
 from recallkit.schemas import ANALYSIS, DATASET, FAILURE, LOAD_PROCESS, SUCCESS, VALIDATION_PROCESS
-from recallkit.sources.tables import PRIOR_RAW_INPUTS, empty_zone, read_recalls, read_table
+from recallkit.sources.tables import PRIOR_RAW_INPUTS, empty_zone, read_recalls, read_table, zone_over
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +84,10 @@ def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell by checksum which of the prior load's tables no longer equal the current ones, and need copying again."""
-    current, prior = read_recalls(spark, data_dir), read_recalls(spark, data_dir, PRIOR_RAW_INPUTS)
-    return replicas.compare_copies(current.by_name(), prior.by_name())
+    """Copy the prior load to a zone, and tell by checksum which copies no longer equal the current raw tables."""
+    with empty_zone(spark).change() as copies:
+        copy_tables(zone_over(spark, data_dir, PRIOR_RAW_INPUTS), copies)
+    return replicas.compare_copies(read_recalls(spark, data_dir).by_name(), recall_tables(copies.zone).by_name())
 
 
 def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
