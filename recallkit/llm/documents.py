@@ -22,6 +22,11 @@ def text_bytes(text: Column | str = "text") -> Column:
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))
 
 
+def joined_bytes(pieces: Column) -> Column:
+    """An array of binary values end to end. The casts change no byte, and only strings can be joined in one step."""
+    return F.array_join(pieces.cast("array<string>"), "").cast("binary")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """(doc_id, text) with the text as bytes."""
     return docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))

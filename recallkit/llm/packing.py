@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallkit.llm.arrays import binary_array, bounds_of, row_of_each, small_batches
-from recallkit.llm.documents import texts_of
+from recallkit.llm.documents import joined_bytes, texts_of
 from recallkit.llm.packing_plan import GROUPS, plan_packing, slots
 from recallkit.llm.tokenizing import ENCODER_SLICE_BYTES, tokenizer_per_worker
 from recallkit.session import small_frame
@@ -88,5 +88,5 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         "sequence_id",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
-        F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+        joined_bytes(F.col("pieces.ids")).alias("ids"),
     )

@@ -46,7 +46,7 @@ def plan_packing(
 
 
 def round_up_in_groups(histogram: Mapping[int, int], groups: int) -> dict[int, Counter]:
-    """Divide the pieces, longest first, into groups of equal cardinality; give their lengths by each group's longest."""
+    """Divide the sorted pieces into groups of equal cardinality; give their lengths by each group's longest."""
     group_size = -(-sum(histogram.values()) // groups)
     members, size, vacant = {}, 0, 0
     for length, count in sorted(histogram.items(), reverse=True):
@@ -60,7 +60,7 @@ def round_up_in_groups(histogram: Mapping[int, int], groups: int) -> dict[int, C
 
 
 def configurations(demand: Mapping[int, int], capacity: int) -> list[Layout]:
-    """The fractional packing with the fewest sequences, rounded down, which leaves under one sequence per size unpacked.
+    """The best fractional packing, rounded down, which leaves less than one sequence per size unpacked.
 
     This is the simplex method with columns generated by a knapsack (Gilmore and Gomory, 1961).
     """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recallkit.llm.byte_bpe import ByteBpe
 from recallkit.llm.digest_index import DigestIndex
-from recallkit.llm.documents import text_bytes
+from recallkit.llm.documents import joined_bytes, text_bytes
 from recallkit.llm.jaccard_join import similarity_groups
 from recallkit.llm.neighbours import build_index
 from recallkit.llm.packing import cut_pieces, pack
@@ -55,7 +55,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses and keeps when all 200-byte strings that occur more than once are removed."""
     cut = cut_repeats(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
-    kept = F.aggregate("kept", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
+    kept = joined_bytes(F.col("kept"))
     sized = cut.select("row.doc_id", F.length(text_bytes("row.text")).alias("n_bytes"), "spans", kept.alias("kept"))
     return sized.select(
         "doc_id",

@@ -36,7 +36,7 @@ MAX_BUCKET_BYTES = 1 << 20
 # Buckets are independent, so they are sorted a few at a time, in the processor's cache.
 _BLOCK_BYTES = 1 << 15
 _PASSAGE_SCHEMA = f"key {KEY_TYPE}, start int, length int, bucket bigint, n_anchors int, digest binary"
-_FINDING_SCHEMA = "digest binary, first int, stop int, witness binary, repeated boolean"
+_FINDING_SCHEMA = "digest binary, first int, stop int, witness binary, repeated boolean, undecided boolean"
 
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW, max_bucket_bytes: int = MAX_BUCKET_BYTES) -> DataFrame:
@@ -72,9 +72,8 @@ def _repeated_spans(texts: DataFrame, window: int, max_bucket_bytes: int) -> Dat
     wanted = _distinct_passages(occurrences, max_bucket_bytes)
     # Here and below, a list holds passages of one text only.
     lists = wanted.groupBy("key").agg(F.collect_list(F.struct(*wanted.drop("key").columns)).alias("wanted"))
-    listed = one_per(texts, "key").join(lists, "key").select("text", F.inline("wanted"))
-    passage = F.substring("text", F.col("start") + 1, F.col("length")).alias("text")
-    found = materialize(_repeats_in_passages(listed.select("bucket", "spread", "digest", "weight", passage), window))
+    cut = one_per(texts, "key").join(lists, "key").select(F.inline(_with_bytes(F.col("wanted"), F.col("text"))))
+    found = materialize(_repeats_in_passages(cut.drop("start", "length"), window))
 
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("stop")).alias("stop"))
     spans = occurrences.join(found, "digest").groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
@@ -95,16 +94,17 @@ def _distinct_passages(occurrences: DataFrame, max_bucket_bytes: int) -> DataFra
     example = F.min(F.struct("key", "start", "length", "bucket")).alias("example")
     weighed = occurrences.groupBy("digest").agg(F.count("*").alias("weight"), example)
     distinct = materialize(weighed.select("digest", "weight", "example.*"))
-    sizes = distinct.groupBy("bucket").agg((F.sum("length") > max_bucket_bytes).alias("spread"))
-    flagged = distinct.join(materialize(sizes.where("spread")), "bucket", "left").fillna({"spread": False})
-    return flagged.withColumn("bucket", F.when(F.col("spread"), F.xxhash64("digest")).otherwise(F.col("bucket")))
+    sizes = distinct.groupBy("bucket").agg(F.ceil(F.sum("length") / max_bucket_bytes).alias("tasks"))
+    sized = distinct.join(materialize(sizes.where("tasks > 1")), "bucket", "left")
+    share = F.xxhash64("bucket", F.pmod(F.xxhash64("digest"), "tasks"))
+    return sized.withColumns({"bucket": share, "spread": F.isnotnull("tasks")}).drop("tasks")
 
 
 def _repeats_in_passages(passages: DataFrame, window: int) -> DataFrame:
     """(digest, first, stop): the byte ranges that repeated windows cover in each passage."""
     dealt = passages.repartition("bucket").sortWithinPartitions("bucket")
     findings = dealt.mapInArrow(partial(_sort_buckets, window=window), _FINDING_SCHEMA)
-    confirmed = F.col("repeated") | (F.count("*").over(Window.partitionBy("witness")) > 1)
+    confirmed = F.col("repeated") | F.col("undecided") & (F.count("*").over(Window.partitionBy("witness")) > 1)
     return findings.withColumn("repeated", confirmed).where("repeated").select("digest", "first", "stop")
 
 
@@ -117,7 +117,18 @@ def _merge_spans(spans: Column) -> Column:
 
 def _pieces_between(text: Column, spans: Column) -> Column:
     starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(text))
-    return F.zip_with(starts, stops, lambda start, stop: F.substring(text, start + 1, stop - start))
+    gaps = F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), (stop - start).alias("length")))
+    return _with_bytes(gaps, text)["text"]
+
+
+def _with_bytes(places: Column, text: Column) -> Column:
+    """Add to each (start, length) struct of an array the `text` that it covers."""
+
+    def cut(whole: Column) -> Column:
+        return F.transform(places, lambda at: at.withField("text", F.substring(whole, at["start"] + 1, at["length"])))
+
+    # As the argument of a lambda the text is fetched once. Spark would otherwise copy all of it for every place.
+    return F.flatten(F.transform(F.array(text), cut))
 
 
 def _whole_characters(piece: Column) -> Column:
@@ -144,6 +155,7 @@ def _list_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
 
 
 def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Give each stretch of repeated windows and, for spread buckets, one witness of each distinct window."""
     for passages in _whole_buckets(batches):
         data, bounds = flat_bytes(passages["text"])
         weights, spread = passages["weight"].to_numpy(), passages["spread"].to_numpy(zero_copy_only=False)
@@ -162,13 +174,15 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         first, last = (ends[repeated[stretches[:-1]]] for ends in (stretches[:-1], stretches[1:] - 1))
         in_spread = np.flatnonzero(spread[passage])
         alone = in_spread[np.unique(pointers[in_spread], return_index=True)[1]]
+        is_stretch = np.repeat([True, False], [len(first), len(alone)])
         first, last = np.concatenate([first, alone]), np.concatenate([last, alone])
         columns = {
             "digest": passages["digest"].take(passage[first]),
             "first": (starts[first] - bounds[passage[first]]).astype(np.int32),
             "stop": (starts[last] + window - bounds[passage[first]]).astype(np.int32),
             "witness": _digests(data, starts[first], starts[last] + window),
-            "repeated": repeated[first],
+            "repeated": is_stretch,
+            "undecided": ~repeated[first],
         }
         yield pa.record_batch(columns)
 

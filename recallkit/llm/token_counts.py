@@ -83,7 +83,7 @@ class _Counter:
         return sum([cached(word) if len(word) <= _LONGEST_CACHED_WORD else direct(word) for word in words])
 
     def _viterbi(self, text: str) -> int:
-        """Keep (score, count, ends in an unknown) of the best path to each of the last few positions; no back pointers."""
+        """Keep only (score, count, ends in an unknown) of the best path to each of the last few positions."""
         reach = self._reach
         paths = [(0.0, 0, False)] * reach
         # Matches come by their end, longest first, so a later one must be strictly better to win.
