@@ -25,7 +25,8 @@ def forecast_year(product: DataFrame, year: int = TEST_FROM.year) -> DataFrame:
     grade, season, same_year = (Window.partitionBy(key) for key in ("risk_grade", F.month(month), F.year(month)))
 
     def seasonal_factor(level: Column) -> Column:
-        return F.coalesce(F.try_divide(F.sum(weight * known).over(season), F.sum(weight * level).over(season)), F.lit(1))
+        observed, expected = (F.sum(weight * rows).over(season) for rows in (known, level))
+        return F.coalesce(F.try_divide(observed, expected), F.lit(1.0))
 
     return (
         _months_on_record(materialize(monthly_counts(product)), year)

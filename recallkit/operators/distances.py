@@ -17,7 +17,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     members = memberships.toDF("node", "group")
     no_node, no_group = (F.lit(None).cast(field.dataType).alias(field.name) for field in members.schema)
-    node, group = (F.struct(*ends).cast(members.schema.toNullable()) for ends in (("node", no_group), (no_node, "group")))
+    vertex_type = members.schema.toNullable()
+    node, group = F.struct("node", no_group).cast(vertex_type), F.struct(no_node, "group").cast(vertex_type)
     shared = lookup(members, members.groupBy("group").count().where("count > 1"), "group", "left_semi")
     edges = materialize(shared.select(node, group).union(shared.select(group, node)).toDF("vertex", "end"))
     start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("source"))

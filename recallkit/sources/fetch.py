@@ -87,8 +87,8 @@ def with_fetch_error(files: DataFrame) -> DataFrame:
 
 def fetch_problem() -> Column:
     """Why a fetched row has no usable content: `unreachable`, `missing`, `http_error`, or null if it has."""
-    status = F.col("http_status")
-    return F.when(F.isnotnull("fetch_error"), UNREACHABLE).when(status.isNull(), MISSING).when(status >= 400, HTTP_ERROR)
+    status, failed = F.col("http_status"), F.isnotnull("fetch_error")
+    return F.when(failed, UNREACHABLE).when(status.isNull(), MISSING).when(status >= 400, HTTP_ERROR)
 
 
 def require_available(listing: DataFrame, fetch: Fetcher) -> None:
