@@ -78,10 +78,18 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, n_features: int = FEATURES, ridge: float = RIDGE, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    n_features: int = FEATURES,
+    bandwidth: float = 1.0,
+    ridge: float = RIDGE,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn from every document that has a `quality` of 0 or 1 in `labels`.
 
+    `bandwidth` is the kernel's width, in typical distances of a document from the mean. A narrower kernel
+    follows finer boundaries, but needs more labels.
+
     Labels without a document, null ids and other label values are ignored. Repeated labels of one id count
     once, by their mean; repeated documents count each. Without any usable label every score is 0.5.
     """
@@ -93,7 +101,7 @@ def fit_quality_model(
 
     moments = examples.agg(*(F.array(*map(moment, STATISTICS)) for moment in (F.avg, F.stddev_pop))).first()
     centre, spread = np.nan_to_num(np.array(moments, np.float64))
-    bandwidths = np.maximum(spread, _LEAST_SPREAD) * np.sqrt(len(STATISTICS))
+    bandwidths = bandwidth * np.maximum(spread, _LEAST_SPREAD) * np.sqrt(len(STATISTICS))
     features = FourierFeatures.draw(centre, bandwidths, n_features, seed)
 
     sums = _normal_equations(examples, features)

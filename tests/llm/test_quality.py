@@ -41,12 +41,12 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, sa
     assert [row[2] for row in scores] == pytest.approx([row[2] for row in sample_scores], abs=1e-6)
 
 
-def test_a_boundary_that_no_line_draws_is_learned_from_untidy_labels(spark):
+def test_a_narrow_kernel_learns_alternating_bands_from_untidy_labels(spark):
     sizes = [3, 12, 60, 300, 1_500]
     docs = documents(spark, [(n, prose(n, sizes[n % 5] + n % 3)) for n in range(100, 300)] + odd_rows())
     given = [(n, n % 5 % 2, 9) for n in range(100, 250)]
     labels = small_frame(spark, [*given, *given[:9], (None, 1, 9), (101, None, 9), (102, 7, 9), (999, 1, 9)], LABELS)
-    model = fit_quality_model(docs, labels)
+    model = fit_quality_model(docs, labels, bandwidth=0.5)
     kept = model.accepted(docs).where("doc_id BETWEEN 250 AND 299").drop("text")
     assert_same_rows(kept, [(n, *CLASHING) for n in range(250, 300) if n % 5 % 2])
     scores = dict(rows(docs.select("text", model.score())))
