@@ -4,15 +4,18 @@ Every stage takes (spark, docs, sf_dir), where `sf_dir` is the data folder, and
 the last return the columns that they were given. A null text counts as empty, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallkit.llm.digest_index import DigestIndex, drop_copies
 from recallkit.llm.jaccard_join import drop_near_copies
-from recallkit.llm.packing import cut_pieces, pack
+from recallkit.llm.packing import assemble_sequences, cut_pieces, pack
 from recallkit.llm.queries import PACKING_END_ID, SEQUENCE_TOKENS, TOKENIZER_FILE, quality_model, read_corpus
 from recallkit.llm.repeated_spans import drop_repeats
 from recallkit.llm.tokenizing import vocabulary_path
+from recallkit.session import build_session
 from recallkit.storage.scratch import materialize, scratch_location
 
 
@@ -42,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give (doc_id, piece, start, length, ids, ids_crc32, sequence_id, offset) for each piece of every row.
 
-    `recallkit.llm.packing.assemble_sequences` joins the pieces into one row per sequence.
+    `assemble_sequences` joins the pieces into one row per sequence.
     """
     pieces = cut_pieces(docs, vocabulary_path(TOKENIZER_FILE), PACKING_END_ID, SEQUENCE_TOKENS)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences as Parquet")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
