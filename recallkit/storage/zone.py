@@ -10,11 +10,12 @@ A write can be partitioned into named *parts*, which can then be read and replac
 import json
 import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from threading import RLock
 from time import monotonic
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -178,7 +179,9 @@ class Zone:
         now = monotonic()
         for write in self._own_writes.keys() - self._known.writes():
             if now - self._superseded_since.setdefault(write, now) >= self._grace_seconds:
-                self._own_writes.pop(write).remove()
+                # The change is already published, so it must not fail here; `unused_folders` lists what is left.
+                with suppress(Py4JJavaError):
+                    self._own_writes.pop(write).remove()
                 del self._superseded_since[write]
 
 
