@@ -3,14 +3,12 @@
 1. A shingle that no other document has is *private*. A set with too many of them can link with nothing, and is
    put aside. That is most of a corpus. Equal sets count as one.
 2. The remaining sets are dealt into buckets by their signatures; see `partenum`. Similar sets share a bucket.
-3. Sets that share a bucket are compared in full.
+3. Sets that share a bucket are compared in full; see `set_comparison`.
 
 Nothing is sampled or capped. Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
 """
 
 from fractions import Fraction
-from itertools import count
-from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +19,8 @@ from xxhash import xxh3_128_digest
 from recallkit.llm.documents import keep_rows, map_texts, one_per, row_key, text_bytes
 from recallkit.llm.intermediates import keeps_only_its_result
 from recallkit.llm.partenum import shared_signatures
+from recallkit.llm.set_comparison import all_links, linked_components, neighbourhoods
 from recallkit.llm.words import shingle_sets
-from recallkit.operators.components import connected_components
 from recallkit.storage.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -30,7 +28,6 @@ THRESHOLD = Fraction(3, 4)
 
 # The first count of private shingles covers this many times the share of the hashes that can rule a set out.
 _SCREEN_MARGIN = Fraction(4, 3)
-_OUTSIDERS_PER_TASK = 256
 
 
 @keeps_only_its_result
@@ -46,7 +43,7 @@ def similarity_groups(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: Fr
     any other; a null id names a component only if it has no other. Repeated rows are marked alike.
     """
     rows, distinct, sets = _linkable_sets(docs, width, threshold)
-    components = _components(_bucket_members(sets, threshold), sets, threshold).toDF("set_id", "component")
+    components = linked_components(_candidates(sets, threshold), sets, threshold)
     placed = distinct.select("digest", "set_id", "first").join(components, "set_id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "set_id")))
     names = materialize(placed.groupBy("component").agg(_first_key("first").alias("name")))
@@ -63,8 +60,7 @@ def similar_pairs(docs: DataFrame, width: int = SHINGLE_WORDS, threshold: Fracti
     A group of n near copies has about n² / 2 links. Use `similarity_groups` where the groups are enough.
     """
     _, distinct, sets = _linkable_sets(docs, width, threshold)
-    members = _contested(_bucket_members(sets, threshold).withColumn("label", F.col("set_id")), threshold)
-    links = _verified(_pairs_across_labels(members, threshold), sets, threshold)
+    links = all_links(_candidates(sets, threshold), sets, threshold)
     ids = distinct.select("set_id", "first.doc_id")
     named = links.join(ids.toDF("a", "one"), "a").join(ids.toDF("b", "other"), "b")
     ends = F.array_sort(F.array("one", "other"))
@@ -99,7 +95,7 @@ def _linkable_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[Da
     distinct = materialize(distinct.withColumn("set_id", F.monotonically_increasing_id()))
     # These are few enough to count all their shingles, and copies no longer vouch for each other.
     recounted = distinct.join(_private_counts(distinct, "set_id"), "set_id", "left").where(may_link)
-    sets = materialize(recounted.select("set_id", "size", shared.alias("shared"), "shingles"))
+    sets = materialize(recounted.select("set_id", "size", "shingles"))
     return rows.drop("shingles"), distinct, sets
 
 
@@ -127,93 +123,5 @@ def _first_key(key: str) -> Column:
 
 
 @keeps_only_its_result
-def _bucket_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """(signature, set_id, size, shared). Near copies share many signatures; of those with equal members, one stays."""
-    members = materialize(shared_signatures(sets, threshold))
-    roster = F.count("*").alias("n"), F.min("set_id").alias("least"), F.bit_xor(F.xxhash64("set_id")).alias("all")
-    rosters = members.groupBy("signature").agg(*roster).where("n > 1")
-    buckets = materialize(rosters.groupBy("n", "least", "all").agg(F.min("signature").alias("signature")))
-    return members.join(buckets.select("signature"), "signature").join(sets.drop("shingles"), "set_id")
-
-
-def _components(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The connected components of all links, found without comparing sets that are already known to be connected.
-
-    Each set is first compared with one leader of its buckets, which joins a group of near copies in linear time.
-    That is repeated while it halves the work left. Then all pairs that still have different labels are compared.
-    """
-    members, links, work = members.withColumn("label", F.col("set_id")), None, inf
-    for attempt in count():
-        found = _verified(_pairs_with_leaders(members, threshold, attempt), sets, threshold).select("a", "b")
-        links = found if links is None else links.union(found)
-        labels = materialize(connected_components(links)).toDF("set_id", "component")
-        relabelled = members.join(labels, "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
-        members = _contested(relabelled, threshold)
-        earlier_work, (work, size) = work, members.agg(F.zeroifnull(F.sum("n_outsiders")), F.count("*")).first()
-        if work <= 8 * size or 2 * work > earlier_work:
-            rest = _verified(_pairs_across_labels(members, threshold), sets, threshold)
-            return connected_components(links.union(rest.select("a", "b")))
-
-
-def _pairs_with_leaders(members: DataFrame, threshold: Fraction, attempt: int) -> DataFrame:
-    """(a, b): for each set, the leader that it meets in the most buckets."""
-    # The set with the least of its own is the likeliest original. Later attempts try others.
-    own_share = 1 - F.col("shared") / F.col("size") if attempt == 0 else F.lit(0)
-    merit = F.struct(own_share, F.xxhash64(F.lit(attempt), "set_id"))
-    leaders = materialize(members.groupBy("signature").agg(F.min_by(_member(), merit).alias("other")))
-    met = members.join(leaders, "signature").where(_worth_comparing(threshold))
-    votes = met.groupBy(F.col("set_id").alias("a"), F.col("other.set_id").alias("b")).count()
-    return votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-
-
-def _contested(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Store the members of the buckets that may still hold a link between two labels.
-
-    Such a link involves an *outsider*: a member that lacks its bucket's commonest label. Members that could not
-    even link with their bucket's smallest set are left out.
-    """
-    labels = members.groupBy("signature", "label").agg(F.count("*").alias("n"), F.min("size").alias("size"))
-    buckets = labels.groupBy("signature").agg(
-        F.max_by("label", F.struct("n", "label")).alias("commonest"),
-        (F.sum("n") - F.max("n")).alias("n_outsiders"),
-        F.min("size").alias("least_size"),
-    )
-    plain = members.select("signature", "set_id", "label", "size", "shared")
-    joined = plain.join(materialize(buckets.where("n_outsiders > 0")), "signature")
-    hopeful = joined.where(_enough(F.col("shared"), F.col("size") + F.col("least_size"), threshold))
-    return materialize(hopeful.withColumn("outsider", F.col("label") != F.col("commonest")))
-
-
-def _pairs_across_labels(contested: DataFrame, threshold: Fraction) -> DataFrame:
-    """Distinct (a, b) of different labels in one bucket. A bucket's outsiders are shared among tasks."""
-    tasks = F.ceil(F.col("n_outsiders") / _OUTSIDERS_PER_TASK)
-    outsiders = contested.where("outsider").withColumn("task", F.pmod(F.xxhash64("set_id"), tasks))
-    others = contested.select("signature", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"), _member())
-    met = outsiders.join(others.toDF("signature", "task", "other"), ["signature", "task"])
-    ends = "set_id", "other.set_id"
-    return met.where(_worth_comparing(threshold)).select(F.least(*ends), F.greatest(*ends)).toDF("a", "b").distinct()
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Store (a, b, similarity) for the pairs that link."""
-    contents = sets.select("set_id", "size", "shingles")
-    with_one = pairs.join(contents.toDF("a", "size_a", "of_a"), "a")
-    with_both = with_one.join(contents.toDF("b", "size_b", "of_b"), "b")
-    common, sizes = F.size(F.array_intersect("of_a", "of_b")).cast("bigint"), F.col("size_a") + F.col("size_b")
-    compared = materialize(with_both.select("a", "b", common.alias("common"), sizes.alias("sizes")))
-    links = compared.where(_enough(F.col("common"), F.col("sizes"), threshold))
-    return links.select("a", "b", F.expr("common / (sizes - common)").alias("similarity"))
-
-
-def _member() -> Column:
-    return F.struct("set_id", "label", "size", "shared")
-
-
-def _worth_comparing(threshold: Fraction) -> Column:
-    """Whether a member and `other` are unconnected so far, and their private shingles leave room for a link."""
-    at_most = F.least("shared", "other.shared")
-    return (F.col("label") != F.col("other.label")) & _enough(at_most, F.col("size") + F.col("other.size"), threshold)
-
-
-def _enough(common: Column, both_sizes: Column, threshold: Fraction) -> Column:
-    return common * threshold.denominator >= (both_sizes - common) * threshold.numerator
+def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    return neighbourhoods(shared_signatures(sets, threshold), sets)

@@ -7,7 +7,7 @@ from math import ceil
 import numpy as np
 import pytest
 
-from recallkit.llm import jaccard_join, queries
+from recallkit.llm import queries, set_comparison
 from recallkit.llm.arrays import bounds_of
 from recallkit.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_groups
 from recallkit.llm.partenum import shared_signatures, signatures
@@ -26,6 +26,7 @@ def crowded_rows() -> list[tuple[int, str]]:
     texts = [edited(prose(size, size), seed, draw.randint(0, size // 30 + 1)) for size in sizes for seed in range(14)]
     texts += [" ".join(chain[start : start + 60]) for start in range(0, 320, 8)]
     texts += [f"{passage} {prose(1000 + n, draw.randint(1, 25))}" for n in range(150)]
+    texts += [edited(prose(2, 100), seed, seed % 7) for seed in range(250)]
     draw.shuffle(texts)
     return list(enumerate(texts))
 
@@ -35,14 +36,18 @@ def test_groups_equal_those_of_all_pairs(spark, corpus_dir, corpus):
 
 
 @pytest.mark.usefixtures("many_tasks")
-@pytest.mark.parametrize(("width", "threshold"), [(5, Fraction(3, 4)), (2, Fraction(2, 5))])
-def test_groups_are_exact_near_the_threshold(spark, width, threshold):
+@pytest.mark.parametrize(
+    ("width", "threshold", "block"),
+    [(5, Fraction(3, 4), 1 << 20), (5, Fraction(3, 4), 2_000), (2, Fraction(2, 5), 900)],
+)
+def test_groups_are_exact_near_the_threshold(spark, monkeypatch, width, threshold, block):
+    monkeypatch.setattr(set_comparison, "BLOCK_WEIGHT", block)
     found = similarity_groups(documents(spark, crowded_rows()), width, threshold)
     assert_same_rows(found.select(COLUMNS), brute_force.similarity_groups(crowded_rows(), width, threshold))
 
 
 def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_OUTSIDERS_PER_TASK", 10)
+    monkeypatch.setattr(set_comparison, "BLOCK_WEIGHT", 4_000)
     first_with = {brute_force.shingles(text): doc_id for doc_id, text in reversed(crowded_rows())}
     ids = list(first_with.values())
     expected = [(*sorted([ids[a], ids[b]]), round(share, 12)) for a, b, share in brute_force.links(list(first_with))]
@@ -50,18 +55,19 @@ def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
     assert_same_rows(similar_pairs(documents(spark, crowded_rows())), expected)
 
 
-def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
-    compared, verify = [], jaccard_join._verified
+def test_a_large_group_of_near_copies_is_joined_in_small_tiles_and_linear_space(spark, monkeypatch):
+    tile_sizes, compare = [], set_comparison._links
 
-    def counting(pairs, *rest):
-        compared.append(pairs.count())
-        return verify(pairs, *rest)
+    def counting(tiles, *rest):
+        tile_sizes.extend(row["count"] for row in tiles.groupBy("group", "row", "column").count().collect())
+        return compare(tiles, *rest)
 
-    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(set_comparison, "_links", counting)
+    monkeypatch.setattr(set_comparison, "BLOCK_WEIGHT", 20_000)
     texts = [edited(prose(0, 150), n, 1) if n % 3 == 0 else prose(n, 40) for n in range(3_000)]
     groups = similarity_groups(documents(spark, enumerate(texts))).select("doc_id", "component_id")
     assert_same_rows(groups, [(n, n if n % 3 else 0) for n in range(3_000)])
-    assert sum(compared) < 2_000
+    assert max(tile_sizes) < 100 and sum(tile_sizes) < 2_000
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

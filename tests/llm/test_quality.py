@@ -28,8 +28,8 @@ def test_held_out_rows_are_classified_and_calibrated(sample_dir, sample_scores):
     assert [row[:1] for row in sample_scores] == sorted(table_rows(sample_dir, "documents", "doc_id"))
     for doc_id, held_out, score, predicted in sample_scores:
         assert held_out == (crc32(str(doc_id).encode()) % 4 == 2) and 0 <= score <= 1 and predicted == (score >= 0.7)
-    judged = np.array([(labels[n], *verdict) for n, held_out, *verdict in sample_scores if held_out and n in labels])
-    assert (judged[:, 0] == judged[:, 2]).mean() >= 0.97 and ((judged[:, 0] - judged[:, 1]) ** 2).mean() < 0.03
+    unseen = np.array([(labels[n], *verdict) for n, held_out, *verdict in sample_scores if held_out and n in labels])
+    assert (unseen[:, 0] == unseen[:, 2]).mean() >= 0.97 and ((unseen[:, 0] - unseen[:, 1]) ** 2).mean() < 0.03
 
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, sample_dir, sample_scores, tmp_path):
