@@ -77,7 +77,8 @@ def _linkable_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[Da
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = docs.select(row_key().alias("key"), text_bytes().alias("text")).withColumn("doc_id", F.col("key.doc_id"))
-    screened = texts.join(_least_private_counts(texts, width, threshold), "doc_id", "left")
+    # The counts have a row per document, so they are never broadcast, however small their Parquet files look.
+    screened = texts.join(_least_private_counts(texts, width, threshold).hint("merge"), "doc_id", "left")
     shared = F.col("size") - F.zeroifnull("private")
     may_link = (shared > 0) & (shared * threshold.denominator >= F.col("size") * threshold.numerator)
 
