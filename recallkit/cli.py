@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallkit.jobs import jobs, purpose
 from recallkit.plans.analysis import export_analysis
+from recallkit.plans.databases import Databases, refresh_databases
 from recallkit.plans.load import DatasetMode, Zones
 from recallkit.plans.mirror import import_table, mirror_table, mirror_zones
 from recallkit.plans.refresh import refresh
@@ -42,11 +43,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     """Load the given workbooks or a manifest's newest snapshot, validate them, and prune old findings."""
     spark = build_session()
-    if options.manifest:
-        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(options.manifest)
-    else:
-        manifest = small_frame(spark, [(uri, 1, table) for table, uri in options.workbook], MANIFEST_SCHEMA)
-    _summarize(refresh(manifest, _zones(spark, options), dataset=options.dataset))
+    _summarize(refresh(_manifest(spark, options), _zones(spark, options), dataset=options.dataset))
+
+
+def _refresh_databases(options: argparse.Namespace) -> None:
+    """Load and validate the workbooks straight in the configured raw and analysis databases, without zones."""
+    spark = build_session()
+    refresh_databases(_manifest(spark, options), _databases(spark))
 
 
 def _validate(options: argparse.Namespace) -> None:
@@ -99,8 +102,7 @@ def _mirror(options: argparse.Namespace) -> None:
 def _publish(options: argparse.Namespace) -> None:
     """Mirror both zones to the configured raw and analysis databases, and record the run in the history."""
     spark = build_session()
-    raw, analysis = (configured_database(spark, role) for role in Zones._fields)
-    mirror_zones(_zones(spark, options), raw, analysis, options.korean)
+    mirror_zones(_zones(spark, options), *_databases(spark), options.korean)
 
 
 def _import(options: argparse.Namespace) -> None:
@@ -136,6 +138,16 @@ def _jobs(_: argparse.Namespace) -> None:
         print(f"{name:27}{purpose(job)}")
 
 
+def _manifest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.manifest:
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(options.manifest)
+    return small_frame(spark, [(uri, 1, table) for table, uri in options.workbook], MANIFEST_SCHEMA)
+
+
+def _databases(spark: SparkSession) -> Databases:
+    return Databases(*(configured_database(spark, role) for role in Databases._fields))
+
+
 def _zones(spark: SparkSession, options: argparse.Namespace) -> Zones:
     return Zones(Zone(spark, options.raw), Zone(spark, options.analysis))
 
@@ -167,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_trigger(watch, REFRESH_INTERVAL)
     for command in (once, watch):
         _add_dataset_mode(command)
+    _add_delivery(add("refresh-databases", _refresh_databases))
     add("validate", _validate, "raw", "analysis")
     _add_trigger(add("ingest", _ingest, "workbooks", "zone"), REFRESH_INTERVAL)
     dashboard = add("dashboard", _dashboard, "analysis")

@@ -19,6 +19,7 @@ from recallkit.plans.grade_history import store_grade_history
 from recallkit.plans.ingest import ingest_workbooks
 from recallkit.plans.load import Zones, copy_tables, recall_tables, run_load
 from recallkit.plans.merges import load_differences, merge_analysis, upsert_examples, upsert_notices
+from recallkit.plans.reclaim import reclaim_storage
 from recallkit.plans.refresh import load_delivery, refresh
 from recallkit.plans.validation import prune_findings, repair_derived_tables, run_validation
 from recallkit.quality.profiles import stored_columns
@@ -28,6 +29,7 @@ from recallkit.sources.tables import (
     PRIOR_RAW_INPUTS,
     RAW_INPUTS,
     adopt_inputs,
+    copy_inputs,
     empty_zone,
     read_deliveries,
     read_recalls,
@@ -128,6 +130,16 @@ def report_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.read(FINDINGS)
 
 
+def storage_reclaim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load twice, prune the findings, free all that is superseded, and set visible rows against stored ones."""
+    zones = Zones(empty_zone(spark), empty_zone(spark))
+    copy_inputs(zones.analysis, data_dir, {HISTORY: "run_history", FINDINGS: "past_findings"})
+    for inputs in (PRIOR_RAW_INPUTS, RAW_INPUTS):
+        run_load(zones, partial(copy_inputs, data_dir=data_dir, inputs=inputs))
+    prune_findings(zones.analysis, latest_instant(zones.analysis.read(FINDINGS), "logged_at") or system_clock())
+    return reclaim_storage(zones, grace_seconds=0)
+
+
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch each snapshot as an audited job, one per hour after the last recorded run, and return the history."""
     manifest, fetch = read_deliveries(spark, data_dir)

@@ -264,10 +264,11 @@ def configured_database(spark: SparkSession, role: str | None = None) -> Databas
     return Database(spark, setting("url"), credentials, int(setting("connections") or CONNECTIONS))
 
 
-def session_database(spark: SparkSession) -> Database:
+def session_database(spark: SparkSession, role: str | None = None) -> Database:
     """The `configured_database`. A local session without one gets a new database embedded in its own process."""
-    if spark.conf.get(URL_SETTING, None) or not runs_in_one_process(spark.sparkContext):
-        return configured_database(spark)
+    is_named = any(spark.conf.get(key, None) for key in (URL_SETTING, f"{SETTINGS_PREFIX}.{role}.url"))
+    if is_named or not runs_in_one_process(spark.sparkContext):
+        return configured_database(spark, role)
     location = urlsplit(scratch_location(spark))
     if location.scheme != "file":
         return Database(spark, f"jdbc:derby:memory:{uuid4().hex};create=true")

@@ -60,6 +60,12 @@ def adopt_inputs(zone: Zone, data_dir: str, inputs: Mapping[str, str]) -> None:
             change.create(table, INPUT_SCHEMAS[name], [table_path(data_dir, name)])
 
 
+def copy_inputs(zone: Zone, data_dir: str, inputs: Mapping[str, str]) -> None:
+    """Replace tables of the zone by its own copies of the given input tables."""
+    with zone.change() as change:
+        change.replace_all({table: read_table(zone.spark, data_dir, name) for table, name in inputs.items()})
+
+
 def zone_over(spark: SparkSession, data_dir: str, inputs: Mapping[str, str]) -> Zone:
     """A new zone in scratch space that has adopted the given input tables."""
     zone = empty_zone(spark)

@@ -34,12 +34,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove at the end of the block what this thread materializes in it, so that a repeated job leaves nothing."""
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """Lend a folder that also receives what this thread materializes, and remove it at the end of the block."""
     folder = NewFolder(spark, _application_folder(spark))
     outer = _scope_folder.set(folder.uri)
     try:
-        yield
+        yield folder.uri
     finally:
         _scope_folder.reset(outer)
         folder.remove()

@@ -9,7 +9,8 @@ A write can be partitioned into named *parts*, which can then be read and replac
 
 import json
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, field, replace
 from threading import RLock
@@ -74,12 +75,22 @@ class _Version:
 
 
 class Zone:
-    """The published state of the tables under `root`. One application at a time may change them."""
-
-    def __init__(self, spark: SparkSession, root: str, grace_seconds: float = GRACE_SECONDS):
+    """The published state of the tables under `root`. One application at a time may change them.
+
+    `timer` gives the seconds by which the grace period is measured.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        grace_seconds: float = GRACE_SECONDS,
+        timer: Callable[[], float] = monotonic,
+    ):
         self.spark = spark
         self.root = Folder(spark, root).uri
         self._grace_seconds = grace_seconds
+        self._timer = timer
         self._versions = Folder(spark, f"{self.root}/_versions")
         self._known = _Version()
         # The writes that this object has published, and since when it has seen them superseded.
@@ -118,8 +129,7 @@ class Zone:
     def change(self) -> Iterator["Change"]:
         """Collect writes, and publish them together unless the block raises.
 
-        Publishing also removes the folders that this very object wrote, once they have been superseded for the
-        grace period. So a long-running job frees what it replaces, and never touches a folder of anyone else.
+        Publishing also runs `reclaim` with the zone's grace period, so a long-running job frees what it replaces.
         """
         change = Change(self)
         try:
@@ -130,7 +140,28 @@ class Zone:
         if change.written or change.marks:
             with _publishing:
                 self._publish(change)
-                self._remove_superseded()
+                self.reclaim(self._grace_seconds)
+
+    def reclaim(self, grace_seconds: float) -> Counter[str]:
+        """Remove what has been superseded for this long, and return the bytes freed in each table's folder.
+
+        Only folders that this very object wrote are removed, and no published table needs any of them, so
+        stopping midway loses nothing.
+        """
+        freed = Counter()
+        with _publishing:
+            now = self._timer()
+            # In this order, parts go before the write that holds them.
+            for write in sorted(self._own_writes.keys() - self._known.writes(), reverse=True):
+                if now - self._superseded_since.setdefault(write, now) >= grace_seconds:
+                    folder = self._own_writes.pop(write)
+                    del self._superseded_since[write]
+                    # A published change must not fail here; `unused_folders` lists what is left.
+                    with suppress(Py4JJavaError):
+                        size = folder.size()
+                        folder.remove()
+                        freed[folder.uri.removesuffix(f"/{write}")] += size
+        return freed
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish `rows` as the table, schema included, and return the stored rows."""
@@ -175,15 +206,6 @@ class Zone:
         self._known = version
         self._own_writes |= change.folders
 
-    def _remove_superseded(self) -> None:
-        now = monotonic()
-        for write in self._own_writes.keys() - self._known.writes():
-            if now - self._superseded_since.setdefault(write, now) >= self._grace_seconds:
-                # The change is already published, so it must not fail here; `unused_folders` lists what is left.
-                with suppress(Py4JJavaError):
-                    self._own_writes.pop(write).remove()
-                del self._superseded_since[write]
-
 
 class Change:
     """Writes to a zone that readers cannot see yet. The change itself reads its own writes."""

@@ -93,9 +93,12 @@ def test_an_adopted_folder_is_divided_into_parts_and_never_changed(spark, tmp_pa
     assert_same_rows(spark.read.parquet(source), table)
 
 
-def test_a_zone_removes_only_what_it_wrote_itself_and_only_after_the_grace_period(spark, zone, monkeypatch):
+def test_a_zone_removes_only_what_it_wrote_itself_and_only_after_the_grace_period(spark, tmp_path):
+    hours = []
+    zone = Zone(spark, str(tmp_path), timer=lambda: hours[-1] * 3600)
+
     def write(writer: Zone, name: str, hour: int) -> Path:
-        monkeypatch.setattr("recallkit.storage.zone.monotonic", lambda: hour * 3600)
+        hours.append(hour)
         return local(writer.replace(name, texts(spark, "a")).inputFiles()[0])
 
     earlier_run, superseded, live = write(Zone(spark, zone.root), "t", 0), write(zone, "t", 0), write(zone, "t", 1)
