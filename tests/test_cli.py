@@ -117,3 +117,9 @@ def test_the_catalogue_describes_every_job():
     catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     described = dict(re.findall(r"^\| `(\w+)` \| (.+?) \|", catalogue, re.MULTILINE))
     assert described == {name: purpose(job) for name, job in jobs().items()}
+
+
+def test_workbooks_can_be_loaded_straight_into_a_database(database, listed):
+    cli.main(["refresh-databases", *(word for uri, _, table in listed for word in ("--workbook", table, uri))])
+    assert database.key_span(DATASET, "id") == (5, 1, 5)
+    assert database.key_span(HISTORY, "id") == (2, 1, 2)
