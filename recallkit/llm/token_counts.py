@@ -2,24 +2,26 @@
 
 import re
 from dataclasses import asdict, dataclass
-from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
+from recallkit.llm.arrays import binary_array, bounds_of, flat_bytes
 from recallkit.llm.documents import map_texts, texts_of
-from recallkit.llm.tokenizing import PerWorker
+from recallkit.llm.tokenizing import ENCODER_SLICE_BYTES, PerWorker, WordCache
 
 # What an unknown character scores below the worst piece, in sentencepiece and in the tokenizers library.
 UNKNOWN_PENALTY = 10.0
 
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_CACHED_WORDS = 1 << 18
-_LONGEST_CACHED_WORD = 64
+# Words of up to this many characters are counted side by side, and longer ones singly, with the same result.
+_SHORT_WORD = 48
 
 
 @dataclass(frozen=True)
@@ -53,10 +55,22 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """
     counter = PerWorker(docs.sparkSession, asdict(vocabulary), lambda fields: _Counter(**fields))
 
-    def count_all(texts: pa.Array) -> list[list[int]]:
-        return [list(map(counter.get().count, texts.to_pylist()))]
+    def count_all(texts: pa.Array) -> list[np.ndarray]:
+        return [counter.get().count(texts)]
 
-    return map_texts(texts_of(docs), count_all, "n_tokens bigint")
+    return map_texts(texts_of(docs), count_all, "n_tokens bigint", ENCODER_SLICE_BYTES)
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Cut normalised UTF-8 texts before each run of space marks."""
+    mark = _SPACE.encode()
+    marks = np.flatnonzero(data == mark[0])
+    marks = marks[(data[marks + 1] == mark[1]) & (data[marks + 2] == mark[2])]
+    edges = np.zeros(len(data) + 1, bool)
+    edges[marks] = True
+    edges[marks + len(mark)] = False
+    edges[text_bounds] = True
+    return np.flatnonzero(edges)
 
 
 class _Counter:
@@ -64,9 +78,11 @@ class _Counter:
 
     def __init__(self, scores: dict[str, float], byte_fallback: bool, normaliser: bytes | None):
         self._automaton = Automaton()
-        for piece, score in scores.items():
-            self._automaton.add_word(piece, (len(piece), score))
+        for number, piece in enumerate(scores):
+            self._automaton.add_word(piece, number)
         self._automaton.make_automaton()
+        self._pieces = [(len(piece), score) for piece, score in scores.items()]
+        self._lengths, self._scores = map(np.array, zip(*self._pieces))
         self._characters = {piece for piece in scores if len(piece) == 1}
         self._reach = max(map(len, scores)) + 1
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
@@ -74,13 +90,53 @@ class _Counter:
         self._normalise = SentencePieceProcessor(model_proto=normaliser).normalize if normaliser else str
         # If no piece spans two words, every segmentation ends at each word's end, and words can be counted alone.
         self._wordwise = _SPACE in scores and all(map(_WORD.fullmatch, scores))
-        self._cached_viterbi = lru_cache(_CACHED_WORDS)(self._viterbi)
-
-    def count(self, text: bytes) -> int:
-        normalised = self._normalise(text.decode(errors="replace"))
-        words = _WORD.findall(normalised) if self._wordwise else [normalised]
-        cached, direct = self._cached_viterbi, self._viterbi
-        return sum([cached(word) if len(word) <= _LONGEST_CACHED_WORD else direct(word) for word in words])
+        self._cache = WordCache(self._count_words, pa.int64())
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        normalised = [self._normalise(text.decode(errors="replace")) for text in texts.to_pylist()]
+        data, text_bounds = flat_bytes(pa.array(normalised, pa.large_string()))
+        cuts = _word_bounds(data, text_bounds) if self._wordwise else np.unique(text_bounds)
+        tokens_before = bounds_of(self._cache.values_of(binary_array(data, cuts)).to_numpy())
+        return np.diff(tokens_before[np.searchsorted(cuts, text_bounds)])
+
+    def _count_words(self, words: list[str]) -> np.ndarray:
+        lengths, counts = np.fromiter(map(len, words), np.int64), np.empty(len(words), np.int64)
+        long, short = np.split(np.argsort(-lengths), [np.count_nonzero(lengths > _SHORT_WORD)])
+        counts[long] = [self._viterbi(words[place]) for place in long]
+        if len(short):
+            counts[short] = self._viterbi_abreast("".join([words[place] for place in short.tolist()]), lengths[short])
+        return counts
+
+    def _last_piece_scores(self, text: str, width: int) -> np.ndarray:
+        """For each character, the scores of the pieces of `width` down to 1 characters that end with it."""
+        ends, pieces = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64).reshape(-1, 2).T
+        # Longer pieces land in a spare first column.
+        table = np.full((len(text), width + 1), -np.inf)
+        table[ends, np.maximum(width + 1 - self._lengths, 0)[pieces]] = self._scores[pieces]
+        return table[:, 1:]
+
+    def _viterbi_abreast(self, joined: str, lengths: np.ndarray) -> np.ndarray:
+        """`_viterbi` for words that lie end to end, longest first. All advance by one character per step."""
+        longest, starts = lengths[0], bounds_of(lengths)
+        gains = self._last_piece_scores(joined, min(self._reach - 1, longest))
+        is_unknown = np.isneginf(gains[:, -1])
+        gains[is_unknown, -1] = self._unknown_score
+        encoded = np.frombuffer(joined.encode(), np.uint8)
+        n_bytes = np.diff(np.flatnonzero(encoded & 0xC0 != 0x80), append=len(encoded))
+
+        scores, counts = np.zeros((len(lengths), longest + 1)), np.zeros((len(lengths), longest + 1), np.int32)
+        in_unknown = np.zeros(len(lengths), bool)
+        for position in range(longest):
+            n_words, first = np.count_nonzero(lengths > position), max(position + 1 - gains.shape[1], 0)
+            words, at = np.arange(n_words), starts[:n_words] + position
+            sums = scores[:n_words, first : position + 1] + gains[at, first - position - 1 :]
+            # Of equal sums argmax takes the first, which is that of the longest piece.
+            best = sums.argmax(axis=1)
+            for_unknown = n_bytes[at] if self._byte_fallback else ~in_unknown[:n_words]
+            in_unknown = is_unknown[at] & (first + best == position)
+            scores[:n_words, position + 1] = sums[words, best]
+            counts[:n_words, position + 1] = counts[words, first + best] + np.where(in_unknown, for_unknown, 1)
+        return counts[np.arange(len(lengths)), lengths]
 
     def _viterbi(self, text: str) -> int:
         """Keep only (score, count, ends in an unknown) of the best path to each of the last few positions."""
@@ -92,7 +148,7 @@ class _Counter:
         for position, character in enumerate(text):
             best = None
             while match_end == position:
-                length, score = match
+                length, score = self._pieces[match]
                 reached, count, _ = paths[(position + 1 - length) % reach]
                 if best is None or reached + score > best[0]:
                     best = (reached + score, count + 1, False)

@@ -61,6 +61,35 @@ class PerWorker:
         return state["built"]
 
 
+class WordCache:
+    """Remembers the value that `compute` gives for each word, up to a fixed amount of memory."""
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array | np.ndarray], value_type: pa.DataType):
+        self._compute = compute
+        self._known = pa.schema({"word": pa.binary(), "value": value_type}).empty_table()
+
+    def values_of(self, words: pa.Array) -> pa.Array:
+        """The value of each binary word. Only the distinct words that are not remembered are computed."""
+        numbered = words.dictionary_encode()
+        return self._look_up(numbered.dictionary).take(numbered.indices)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        found = pc.index_in(self._known["word"], value_set=words)
+        hits, hit_places = self._known.filter(found.is_valid()), found.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), hit_places)
+        calls = range(0, len(new_places), _WORDS_PER_CALL)
+        new = [self._ask(words.take(new_places[first : first + _WORDS_PER_CALL])) for first in calls]
+        # A full cache keeps only the words that have just been used again.
+        self._known = pa.concat_tables([self._known if self._known.nbytes < _CACHE_BYTES else hits, *new])
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([hit_places, new_places])] = np.arange(len(words))
+        return pa.concat_tables([hits, *new])["value"].combine_chunks().take(order)
+
+    def _ask(self, words: pa.Array) -> pa.Table:
+        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
+        return pa.table({"word": words, "value": self._compute(decoded)})
+
+
 class WordwiseEncoder:
     """Encodes texts as the concatenation of their words' ids, which it remembers up to a fixed amount of memory.
 
@@ -71,36 +100,21 @@ class WordwiseEncoder:
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], splittable: bool):
         self._encode_words = encode_words
         self._splittable = splittable
-        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+        self._cache = WordCache(self._packed_ids, pa.binary())
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of binary texts, each followed by `end_id` if one is given."""
         data, text_bounds = flat_bytes(texts)
         cuts = word_bounds(data, text_bounds) if self._splittable else np.unique(text_bounds)
-        words = binary_array(data, cuts).dictionary_encode()
-        packed, packed_bounds = flat_bytes(self._look_up(words.dictionary).take(words.indices))
+        packed, packed_bounds = flat_bytes(self._cache.values_of(binary_array(data, cuts)))
         ids, bounds = packed.view(TOKEN_ID), packed_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN_ID.itemsize
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words."""
-        found = pc.index_in(self._known["word"], value_set=words)
-        hits, hit_places = self._known.filter(found.is_valid()), found.drop_null().to_numpy()
-        new_places = np.delete(np.arange(len(words)), hit_places)
-        calls = range(0, len(new_places), _WORDS_PER_CALL)
-        new = [self._ask(words.take(new_places[first : first + _WORDS_PER_CALL])) for first in calls]
-        # A full cache keeps only the words that have just been used again.
-        self._known = pa.concat_tables([self._known if self._known.nbytes < _CACHE_BYTES else hits, *new])
-        order = np.empty(len(words), np.int64)
-        order[np.concatenate([hit_places, new_places])] = np.arange(len(words))
-        return pa.concat_tables([hits, *new])["ids"].combine_chunks().take(order)
-
-    def _ask(self, words: pa.Array) -> pa.Table:
-        encoded = self._encode_words([word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)])
-        ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
-        return pa.table({"word": words, "ids": binary_array(ids, bounds_of(list(map(len, encoded))))})
+    def _packed_ids(self, words: list[str]) -> pa.Array:
+        encoded = self._encode_words(words)
+        return binary_array(np.fromiter(chain.from_iterable(encoded), TOKEN_ID), bounds_of(list(map(len, encoded))))
 
 
 def word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

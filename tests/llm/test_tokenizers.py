@@ -119,16 +119,17 @@ def test_short_texts_count_as_in_sentencepiece():
     library = SentencePieceProcessor(model_proto=with_model_type(vocabulary.normaliser, UNIGRAM))
     counter = token_counts._Counter(**asdict(vocabulary))
     for text in ["", "The quick brown fox.", "<s> <unk> <0x41>", "line\nbreak", "déjà vu🧪", prose(0, 30)]:
-        assert counter.count(text.encode()) == len(library.encode(text))
+        assert counter.count(binary([text])).tolist() == [len(library.encode(text))]
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(
     st.dictionaries(st.text("ab▁é", min_size=1, max_size=4), st.integers(-4, -1).map(float), min_size=1, max_size=25),
     st.booleans(),
-    st.text("ab▁é🙂", max_size=25),
+    st.lists(st.text("ab▁é🙂─", max_size=25) | st.text("abé🙂", min_size=40, max_size=80), min_size=1, max_size=5),
 )
-def test_ties_and_unknown_characters_follow_the_tokenizer(scores, byte_fallback, text):
-    vocabulary = UnigramVocabulary(scores, byte_fallback)
-    counter = token_counts._Counter(**asdict(vocabulary))
-    assert counter.count(text.encode()) == len(unigram_library(vocabulary).encode(text))
+def test_ties_and_unknown_characters_follow_the_tokenizer_in_short_and_long_words(scores, byte_fallback, texts):
+    for pieces in (scores, {"▁": -1.0} | {piece: score for piece, score in scores.items() if "▁" not in piece[1:]}):
+        vocabulary = UnigramVocabulary(pieces, byte_fallback)
+        counter, library = token_counts._Counter(**asdict(vocabulary)), unigram_library(vocabulary)
+        assert counter.count(binary(texts)).tolist() == [len(library.encode(text)) for text in texts]
