@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from recallkit.llm.arrays import bounds_of, ranges, row_of_each, sort_with_order
 from recallkit.operators.components import connected_components
 from recallkit.operators.joins import lookup
+from recallkit.session import shuffle_partitions
 from recallkit.storage.scratch import materialize
 
 # A block holds about this many shingles. Each set counts for some more, which also bounds their number.
 BLOCK_WEIGHT = 1 << 20
 _WEIGHT_OF_A_SET = 256
+# A tile's work grows with the square of its sets, so a group is cut into blocks of this many until each task has one.
+BLOCK_SETS = 100
 
 
 def neighbourhoods(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -34,7 +37,8 @@ def neighbourhoods(members: DataFrame, sets: DataFrame) -> DataFrame:
     merged = lookup(stars, homes.groupBy("star").agg(F.min("home").alias("group")), "star")
     weights = sets.select("set_id", (F.col("size") + _WEIGHT_OF_A_SET).alias("weight"))
     grouped = materialize(merged.select("group", "set_id").distinct().join(weights, "set_id"))
-    return lookup(grouped, grouped.groupBy("group").agg(_blocks().alias("blocks")), "group")
+    spread = F.least(F.ceil(F.count("*") / BLOCK_SETS), F.lit(shuffle_partitions(sets.sparkSession)))
+    return lookup(grouped, grouped.groupBy("group").agg(F.greatest(_blocks(), spread).alias("blocks")), "group")
 
 
 def linked_components(grouped: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -56,6 +60,8 @@ def linked_components(grouped: DataFrame, sets: DataFrame, threshold: Fraction)
     labelled = materialize(crowded.join(components, "set_id", "left").withColumn("label", label))
     cores = labelled.groupBy("group", "label").count().groupBy("group").agg(F.max_by("label", "count").alias("core"))
     outsiders = materialize(lookup(labelled, cores, "group").where("label <> core"))
+    if outsiders.isEmpty():
+        return components
     more = _links(_each_with_all(outsiders, labelled), sets, threshold)
     return connected_components(links.union(more).select("a", "b")).toDF("set_id", "component")
 

@@ -11,7 +11,7 @@ from recallkit.llm import queries, set_comparison
 from recallkit.llm.arrays import bounds_of
 from recallkit.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_groups
 from recallkit.llm.partenum import shared_signatures, signatures
-from recallkit.session import small_frame
+from recallkit.session import shuffle_partitions, small_frame
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, documents, edited, prose
 from tests.support.results import assert_same_rows, rows
@@ -70,6 +70,13 @@ def test_a_large_group_of_near_copies_is_joined_in_small_tiles_and_linear_space(
     assert max(tile_sizes) < 100 and sum(tile_sizes) < 2_000
 
 
+def test_a_group_of_many_light_sets_is_spread_over_the_tasks(spark):
+    sets = spark.range(3_000).selectExpr("id AS set_id", "10 AS size")
+    members = sets.selectExpr("set_id", "CASE WHEN set_id < 50 THEN 0 WHEN set_id < 300 THEN 1 ELSE 2 END AS signature")
+    blocks = set_comparison.neighbourhoods(members, sets).select("group", "blocks").distinct()
+    assert_same_rows(blocks, [(0, 1), (50, 3), (300, shuffle_partitions(spark))])
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(0, 100), prose(1, 100)
     given = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (3, other), (None, text), (8, None), (9, "")]
