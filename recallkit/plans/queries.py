@@ -57,8 +57,8 @@ def recall_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the analysis as JSON Lines under its Korean labels, and read the lines back."""
-    folder = export_analysis(empty_zone(spark), analysis_rows(read_recalls(spark, data_dir)))
+    """Export the analysis as gzipped JSON Lines under its Korean labels, and read the lines back."""
+    folder = export_analysis(empty_zone(spark), analysis_rows(read_recalls(spark, data_dir)), "gzip")
     return spark.read.text(folder, lineSep="\n").toDF("json_line")
 
 
