@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 # What the name of a `NewFolder` looks like.
 RANDOM_NAME = re.compile(r"\b[0-9a-f]{32}\b")
+# The tables are mostly repetitive text, which this packs much tighter than Spark's default does.
+# Parts are written in every batch of a stream, where speed counts for more, and keep the session's codec.
+PARQUET_CODEC = "zstd"
 
 
 class Folder:

@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from recallkit.storage.files import NewFolder
+from recallkit.storage.files import PARQUET_CODEC, NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,13 +50,15 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFr
     """Compute the rows once and lend the written copy, which is removed at the end of the block."""
     folder = NewFolder(rows.sparkSession, _application_folder(rows.sparkSession))
     try:
-        yield _write_and_read(rows, folder.uri, partition_by)
+        yield _write_and_read(rows, folder.uri, partition_by, PARQUET_CODEC)
     finally:
         folder.remove()
 
 
-def _write_and_read(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(location)
+def _write_and_read(
+    rows: DataFrame, location: str, partition_by: Sequence[str] = (), codec: str | None = None
+) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(location, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from recallkit.functions.text import quoted
 from recallkit.session import map_concurrently, small_frame
-from recallkit.storage.files import RANDOM_NAME, Folder, NewFolder
+from recallkit.storage.files import PARQUET_CODEC, RANDOM_NAME, Folder, NewFolder
 
 # How long a superseded folder is left for the readers that may still be using it.
 GRACE_SECONDS = 6 * 3600
@@ -301,7 +301,7 @@ class Change:
         folder = self.new_folder(name)
         columns = ["*"] if rows.schema == schema else [F.col(quoted(each.name)).cast(each.dataType) for each in schema]
         if part is None:
-            rows.select(*columns).write.parquet(folder.uri)
+            rows.select(*columns).write.parquet(folder.uri, compression=PARQUET_CODEC)
             return [folder.uri]
         # Rebalancing gives a small part one file, and shares a hot one among tasks.
         rows.select(*columns, part.alias(_PART)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder.uri)

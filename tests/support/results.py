@@ -2,9 +2,11 @@
 
 from collections import Counter
 from datetime import UTC, datetime
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from recallkit.sources.tables import INPUT_SCHEMAS, table_path
@@ -41,6 +43,11 @@ def physical_plan(result: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def codecs(stored: DataFrame) -> set[str]:
+    footers = [pq.read_metadata(urlsplit(uri).path) for uri in stored.inputFiles()]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def _plain(value):
     if isinstance(value, list):
         return tuple(value)

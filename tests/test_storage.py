@@ -14,7 +14,7 @@ from recallkit.storage.export import current_export, export_json_lines
 from recallkit.storage.identity import append_with_ids
 from recallkit.storage.zone import ConcurrentChangeError, MissingTableError, Zone
 from tests.support.folders import texts
-from tests.support.results import assert_same_rows, rows
+from tests.support.results import assert_same_rows, codecs, rows
 
 
 def local(uri: str) -> Path:
@@ -170,3 +170,8 @@ def test_scratch_lies_in_the_shared_folder_and_staged_rows_are_removed(spark):
 )
 def test_only_a_local_master_may_fall_back_on_local_disk(master, expected):
     assert scratch.runs_in_one_process(SimpleNamespace(master=master)) is expected
+
+
+def test_whole_tables_and_staged_rows_are_packed_with_zstd(spark, zone):
+    with scratch.staged(texts(spark, "a", "b")) as staged:
+        assert codecs(staged) == codecs(zone.replace("whole", staged)) == {"ZSTD"}
