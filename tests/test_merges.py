@@ -2,9 +2,9 @@
 
 from datetime import datetime, timedelta
 
-from recallkit.plans import steps
+from recallkit.plans import merges, steps
 from recallkit.plans.analysis import analysis_rows, store_analysis
-from recallkit.plans.dataset import cases_of, store_examples
+from recallkit.plans.dataset import EXAMPLE_COLUMNS, cases_of, example_columns, store_examples
 from recallkit.plans.merges import KEYLESS_PRODUCTS, merge_analysis, upsert_examples, upsert_notices
 from recallkit.schemas import ANALYSIS, DATASET
 from recallkit.sources.tables import read_table
@@ -73,3 +73,23 @@ def test_two_loads_get_consecutive_ranges_of_ids(spark, awkward_dir):
     assert [row[0] for row in stored] == list(range(1, len(stored) + 1))
     assert_same_rows([row[1:-1] for row in stored[: len(prior)]], prior)
     assert_same_rows([row[1:-1] for row in stored[len(prior) :]], read_table(spark, awkward_dir, "recall_product"))
+
+
+def test_only_changed_and_crowded_examples_are_paired_by_fingerprint(spark, zone, monkeypatch):
+    def cases(first: int):
+        sizes = {"crowded": 600, "plain": 50}
+        tests = [inspection(name, result=str(first + n)) for name, size in sizes.items() for n in range(size)]
+        return cases_of(recalls(spark, [product(name, prdct_nm=name) for name in sizes], tests))
+
+    def counting(*sides):
+        compared.extend(side.count() for side in sides)
+        return unpaired(*sides)
+
+    compared, unpaired = [], merges._unpaired
+    monkeypatch.setattr(merges, "_unpaired", counting)
+    before, wanted = set(rows(store_examples(zone, cases(0), NOON))), cases(1)
+    upsert_examples(zone, wanted, NOON + timedelta(hours=1))
+    after = set(rows(zone.read(DATASET)))
+    assert compared == [601, 601]
+    assert len(before & after) == 648 and sorted(row[0] for row in after - before) == [651, 652]
+    assert_same_rows(zone.read(DATASET).select(*EXAMPLE_COLUMNS), wanted.select(*example_columns(wanted)))
