@@ -54,9 +54,13 @@ def cases_of(tables: RecallTables) -> DataFrame:
     return distinct_collated(_usable_rows(tables), census=tested_names)
 
 
-def exact_cases(tables: RecallTables) -> DataFrame:
-    """One row per exactly distinct usable case, straight from the raw tables."""
-    return _usable_rows(tables).distinct()
+def exact_cases(tables: RecallTables, distinct: bool = True) -> DataFrame:
+    """One row per exactly distinct usable case, straight from the raw tables.
+
+    A caller that drops repeats in a shuffle of its own can turn `distinct` off, which leaves some in.
+    """
+    cases = _usable_rows(tables)
+    return cases.distinct() if distinct else cases
 
 
 def _usable_rows(tables: RecallTables) -> DataFrame:

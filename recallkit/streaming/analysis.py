@@ -10,11 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recallkit.functions.encoding import fingerprint
 from recallkit.functions.times import Clock, system_clock
+from recallkit.operators.buckets import bucket_of, crowded_buckets
 from recallkit.operators.notices import NOTICE_KEY, SPELLED_KEY, RecallTables, of_notices, on_notices, with_document
-from recallkit.operators.rows import all_present, stack, stack_named
+from recallkit.operators.rows import all_present, first_per_key, stack, stack_named
 from recallkit.plans.analysis import analysis_rows
 from recallkit.plans.dataset import CASE_COLUMNS, append_numbered_examples, exact_cases
-from recallkit.schemas import ANALYSIS, ANALYSIS_COLUMNS, COMPANY, DATASET, INSPECTION, PRODUCT, RAW_SCHEMAS
+from recallkit.schemas import (
+    ANALYSIS,
+    ANALYSIS_COLUMNS,
+    ANALYSIS_NAMES,
+    COMPANY,
+    DATASET,
+    INSPECTION,
+    PRODUCT,
+    RAW_SCHEMAS,
+)
+from recallkit.session import shuffle_partitions
 from recallkit.storage.identity import with_new_ids
 from recallkit.storage.layout import document_part, hash_part, touched_parts
 from recallkit.storage.scratch import scratch_location, staged
@@ -99,23 +110,43 @@ def maintain_dataset(
     """
     with Zone(zone.spark, scratch_location(zone.spark)).change() as fixed:
         part = document_part(fixed)
-        fixed.replace_all({PRODUCT: tables.product, COMPANY: tables.company}, part)
+        fixed.replace_all({name: _case_inputs(name, tables.by_name()[name]) for name in (PRODUCT, COMPANY)}, part)
 
     def apply(change: Change, tests: DataFrame) -> None:
         with staged(on_notices(tests).select(*NOTICE_KEY, part.alias("part")).distinct()) as touched:
             parts = touched_parts(touched, F.col("part"))
             product, company = (of_notices(fixed.read(name, parts), touched) for name in (PRODUCT, COMPANY))
-            _append_unseen(change, exact_cases(RecallTables(product, tests, company)), clock)
+            _append_unseen(change, exact_cases(RecallTables(product, tests, company), distinct=False), clock)
 
     return maintain(tables.inspection, zone, DATASET, apply, every)
 
 
+def _case_inputs(table: str, rows: DataFrame) -> DataFrame:
+    """Only the columns that cases are made from: the key, the code that gives the grade, and those that they show."""
+    shown = [raw for raw, name in ANALYSIS_NAMES[table].items() if name in ("recall_code", *CASE_COLUMNS)]
+    return rows.select(*SPELLED_KEY, *shown)
+
+
 def _append_unseen(change: Change, cases: DataFrame, clock: Clock) -> None:
     marks = {"case": fingerprint(CASE_COLUMNS), "part": hash_part(change, "product_name")}
-    with staged(cases.withColumns(marks)) as marked:
-        change.ensure(SEEN_CASES, marked.select(*marks).schema)
-        # Spark can send a small stored batch to the fingerprints, so that only those that match it move.
-        seen = change.read(SEEN_CASES, touched_parts(marked, F.col("part"))).join(marked, "case", "left_semi")
-        with with_new_ids(change, DATASET, marked.join(seen, "case", "left_anti")) as unseen:
+    with staged(cases.withColumn("part", marks["part"])) as arrived:
+        change.ensure(SEEN_CASES, arrived.withColumns(marks).select(*marks).schema)
+        seen = change.read(SEEN_CASES, touched_parts(arrived, F.col("part")))
+        with with_new_ids(change, DATASET, _unseen_cases(arrived, seen)) as unseen:
             append_numbered_examples(change, unseen, clock())
-            change.append(SEEN_CASES, unseen.rows.select(*marks), part=F.col("part"))
+            change.append(SEEN_CASES, unseen.rows.withColumns(marks).select(*marks), part=F.col("part"))
+
+
+def _unseen_cases(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each arrived case once, unless its fingerprint has been seen.
+
+    Both meet in one shuffle by part, which keeps a product's cases together; only a crowded part is spread.
+    Fingerprints do not compress, so those of the arrived cases are computed after the shuffle.
+    """
+    both, case = stack([arrived, seen]), F.coalesce("case", fingerprint(CASE_COLUMNS))
+    in_crowd = F.col("part").isin(crowded_buckets(both, F.col("part")))
+    placed = both.withColumn("place", F.when(in_crowd, -bucket_of(both.sparkSession, case)).otherwise(F.col("part")))
+    moved = placed.repartitionByRange(shuffle_partitions(both.sparkSession), "place")
+    met = moved.withColumns({"is_new": F.isnull("case"), "case": case})
+    firsts = first_per_key(met, ["case", "place"], [F.col("is_new")])
+    return firsts.where("is_new").sortWithinPartitions("part", *CASE_COLUMNS).select(*CASE_COLUMNS)

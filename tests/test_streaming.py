@@ -266,3 +266,20 @@ def test_a_timeout_is_recorded_and_tried_again_but_not_for_ever(spark, zones, in
     assert [cycle[:2] for cycle in sorted(rows(zones.analysis.read(deliveries.CYCLES)))] == [(1, FAILURE), (2, SUCCESS)]
     messages = [run.error_message for run in zones.analysis.read(HISTORY).orderBy("id").collect()]
     assert [message and message.endswith(": timed out") for message in messages] == [True, True, True, None, None]
+
+
+def test_cases_are_staged_without_fingerprints_and_a_crowded_product_adds_each_once(spark, zone, inbox, monkeypatch):
+    def noting(frame):
+        staged_columns.update(frame.columns)
+        return staged(frame)
+
+    staged, staged_columns = analysis.staged, set()
+    monkeypatch.setattr(analysis, "staged", noting)
+    tests, sizes = inbox(RAW_SCHEMAS["inspection"]), {"crowded": 1500, "a": 3, "b": 3, "c": 3}
+    tables = recalls(spark, [product(name, prdct_nm=name) for name in sizes])._replace(inspection=tests.stream)
+    for first in (0, 1):
+        tests.deliver(*[inspection(name, result=str(first + n)) for name in sizes for n in range(sizes[name])] * 2)
+        analysis.maintain_dataset(tables, zone).awaitTermination()
+    inputs = rows(zone.read(DATASET).select("input_data"))
+    assert len(inputs) == len(set(inputs)) == sum(sizes.values()) + len(sizes)
+    assert "case" not in staged_columns
