@@ -7,13 +7,17 @@ from recallkit.operators.joins import lookup
 from recallkit.operators.rows import stack
 from recallkit.storage.scratch import materialize
 
+# Setting settled vertices aside costs a shuffle of the bridges, so it waits until there is one for so many of them.
+_BRIDGES_PER_SETTLED = 20
+
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Give (node, steps, source) for every node that a source reaches; of equally near sources the least wins.
 
     `memberships` holds distinct (node, group) rows, and `sources` distinct nodes. Nodes and groups are both
     vertices, so a huge group costs its size and not its square. Unbranched chains are first bridged, in a number
-    of passes that is logarithmic in their length. Then each pass carries the news one junction further.
+    of passes that is logarithmic in their length. Then each pass carries the news one junction further, among
+    the junctions that are not yet settled. Chains and dead ends hear it once, at the end.
     """
     members = memberships.toDF("node", "group")
     no_node, no_group = (F.lit(None).cast(field.dataType).alias(field.name) for field in members.schema)
@@ -22,34 +26,56 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     shared = lookup(members, members.groupBy("group").count().where("count > 1"), "group", "left_semi")
     edges = materialize(shared.select(node, group).union(shared.select(group, node)).toDF("vertex", "end"))
     start = F.struct(F.lit(0).alias("hops"), F.col("node").alias("source"))
-    news = reached = materialize(sources.toDF("node").select(node.alias("vertex"), start.alias("label")))
+    reached = materialize(sources.toDF("node").select(node.alias("vertex"), start.alias("label")))
     bridges = _bridges(edges, reached.select("vertex"))
+    reached = _settle(bridges.where("degree IS NULL").drop("degree"), reached)
+    outlying = _offers(bridges.where("degree IS NOT NULL"), reached)
+    reached = stack([reached, outlying.groupBy("vertex").agg(F.min("label").alias("label"))])
+    steps = F.expr("int(label.hops DIV 2)").alias("steps")
+    return reached.where("vertex.node IS NOT NULL").select("vertex.node", steps, "label.source")
+
 
-    while not news.isEmpty():
-        heard = bridges.join(news.toDF("end", "label"), "end")
-        offers = heard.select("vertex", F.col("label").withField("hops", F.expr("label.hops + hops")).alias("label"))
-        both = stack([reached.withColumn("before", F.col("label")), offers])
+def _settle(bridges: DataFrame, sources: DataFrame) -> DataFrame:
+    """The least (vertex, label) of the sources and of all that the bridges lead to from them."""
+    news, reached, settled, remaining = sources, sources, [], bridges.count()
+    while (horizon := news.agg(F.min("label.hops")).first()[0]) is not None:
+        # Every later offer is longer than the shortest news, so these labels are final.
+        is_final = F.col("label.hops") <= horizon
+        if reached.where(is_final).count() * _BRIDGES_PER_SETTLED >= remaining:
+            settled.append(reached.where(is_final))
+            bridges = materialize(bridges.join(settled[-1], "vertex", "left_anti"))
+            reached, remaining = reached.where(~is_final), bridges.count()
+        both = stack([reached.withColumn("before", F.col("label")), _offers(bridges, news)])
         best = materialize(both.groupBy("vertex").agg(F.min("label").alias("label"), F.min("before").alias("before")))
         news, reached = best.where("NOT label <=> before").drop("before"), best.drop("before")
-    steps = F.expr("int(label.hops DIV 2)").alias("steps")
-    return reached.where("vertex.node IS NOT NULL").select("vertex.node", steps, "label.source")
+    return stack([*settled, reached])
+
+
+def _offers(bridges: DataFrame, labels: DataFrame) -> DataFrame:
+    heard = bridges.join(labels.toDF("end", "label"), "end")
+    return heard.select("vertex", F.col("label").withField("hops", F.expr("label.hops + hops")).alias("label"))
 
 
 def _bridges(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """(vertex, end, hops): for each edge, the first source, junction or dead end that lies in its direction.
+    """(vertex, degree, end, hops): for each edge, the first source or junction in its direction, if there is one.
 
+    `degree` is 1 for a dead end, 2 for a vertex inside a chain, and null for a source or junction.
     An edge that ends inside a chain takes over the reach of the edge that continues it, and so doubles its own.
     """
-    inner = edges.groupBy("vertex").count().where("count = 2").join(sources, "vertex", "left_anti")
-    marked = lookup(edges, inner.select(F.col("vertex").alias("end"), F.lit(True).alias("open")), "end", "left")
-    paths = materialize(marked.selectExpr("vertex", "end AS first", "vertex AS last", "end", "1 AS hops", "open"))
+    minor = materialize(edges.groupBy("vertex").count().where("count <= 2").join(sources, "vertex", "left_anti"))
+    marked = edges.join(minor.toDF("vertex", "degree"), "vertex", "left")
+    # Null at a source or junction, and false at a dead end.
+    marked = marked.join(minor.selectExpr("vertex AS end", "count = 2 AS open"), "end", "left")
+    single = "vertex", "degree", "end AS first", "vertex AS last", "end", "1 AS hops", "open"
+    paths = materialize(marked.selectExpr(*single))
     finished = []
     while True:
-        finished.append(paths.where("open IS NULL"))
+        finished.append(paths.where("open IS NOT TRUE"))
         # Only a ring that nothing leads into can go a pass without any of its edges finishing.
         if finished[-1].isEmpty() or paths.where("open").isEmpty():
-            return materialize(stack(finished).select("vertex", "end", "hops"))
-        onward = stack([*finished[:-1], paths]).select(F.col("vertex").alias("end"), F.struct("*").alias("next"))
+            return materialize(stack(finished).where("open IS NULL").select("vertex", "degree", "end", "hops"))
+        from_chains = stack([*finished[:-1], paths]).where("degree = 2")
+        onward = from_chains.selectExpr("vertex AS end", "struct(first, last, end, hops, open) AS next")
         joined = paths.where("open").join(onward, "end").where("next.first <> last")
-        doubled = "vertex", "first", "next.last", "next.end", "hops + next.hops AS hops", "next.open"
+        doubled = "vertex", "degree", "first", "next.last", "next.end", "hops + next.hops AS hops", "next.open"
         paths = materialize(joined.selectExpr(*doubled))

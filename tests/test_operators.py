@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from recallkit.operators import distances
 from recallkit.operators.components import connected_components
 from recallkit.operators.distances import nearest_sources
 from recallkit.operators.itemsets import frequent_itemsets
@@ -129,3 +130,20 @@ def test_frequent_itemsets_equal_counting_every_subset(spark):
     counts = Counter(items for basket in baskets for size in (2, 3, 4) for items in combinations(basket, size))
     contents = small_frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "b int, i string")
     assert_same_rows(frequent_itemsets(contents, 5, 4), [pair for pair in counts.items() if pair[1] >= 5])
+
+
+def test_dead_ends_and_settled_junctions_are_not_stored_again_in_every_pass(spark, monkeypatch):
+    def counting(frame):
+        stored = materialize(frame)
+        labels.append(stored.count() if "label" in stored.columns else 0)
+        return stored
+
+    labels, materialize = [], distances.materialize
+    monkeypatch.setattr(distances, "materialize", counting)
+    memberships = [(f"leaf{n}", "hub0") for n in range(100)]
+    memberships += [(f"c{n}", f"hub{hub}") for n in (0, *range(100, 200)) for hub in range(3)]
+    memberships += [(node, f"link{n}") for n in range(3) for node in (f"c{n}", f"c{n + 1}", f"spur{n}")]
+    sources = small_frame(spark, [("c0",)], "node string")
+    found = nearest_sources(small_frame(spark, memberships, "node string, group string"), sources)
+    assert_same_rows(found, [(node, *best) for node, best in nearest_of(["c0"], neighbours_of(memberships)).items()])
+    assert sum(labels) < 200
