@@ -11,6 +11,12 @@ RANDOM_NAME = re.compile(r"\b[0-9a-f]{32}\b")
 # The tables are mostly repetitive text, which this packs much tighter than Spark's default does.
 # Parts are written in every batch of a stream, where speed counts for more, and keep the session's codec.
 PARQUET_CODEC = "zstd"
+# Dictionaries and statistics take about half the time of writing wide rows of text. Files without them are larger.
+QUICK_PARQUET = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 class Folder:

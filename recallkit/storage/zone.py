@@ -217,6 +217,8 @@ class Change:
         self.written: dict[str, Table] = {}
         self.marks: dict[str, int | str] = {}
         self.folders: dict[str, NewFolder] = {}
+        # Parquet options for the writes of this change.
+        self.write_options: Mapping[str, str] = {}
 
     def table(self, name: str) -> Table | None:
         """The table as this change sees it, if there is one."""
@@ -227,6 +229,11 @@ class Change:
         """Like `Zone.read`, including what this change has written so far."""
         return _scan(self.spark, _required(self.table(name), name), parts)
 
+    def written_parts(self, name: str) -> set[str | None]:
+        """The parts of a table to which this change has written rows."""
+        table, earlier = _required(self.table(name), name), self.started_from[name]
+        return set(map(_part_of, set(table.paths).difference(earlier.paths if earlier else [])))
+
     def ensure(self, name: str, schema: StructType) -> bool:
         """Create an empty table unless it exists, and say whether it was created."""
         absent = self.table(name) is None
@@ -248,12 +255,17 @@ class Change:
         """`replace` several tables at the same time."""
         map_concurrently(self.spark, lambda name: self.replace(name, tables[name], part), tables)
 
-    def replace_parts(self, name: str, parts: Collection[str], rows: DataFrame, part: Column | None = None) -> None:
-        """Put the table's columns of `rows` in the place of what `read(name, parts)` gives; all else stays as it is."""
+    def replace_parts(
+        self, name: str, parts: Collection[str], rows: DataFrame, part: Column | None = None, rebalance: bool = True
+    ) -> None:
+        """Put the table's columns of `rows` in the place of what `read(name, parts)` gives; all else stays as it is.
+
+        Without `rebalance` the rows are not shuffled, and every task writes a file for each part: right for few parts.
+        """
         table = _required(self.table(name), name)
         outdated = set(table.paths_of(parts))
         kept = [path for path in table.paths if path not in outdated]
-        self.written[name] = replace(table, paths=[*kept, *self._write(name, rows, _schema(table), part)])
+        self.written[name] = replace(table, paths=[*kept, *self._write(name, rows, _schema(table), part, rebalance)])
 
     def append(self, name: str, rows: DataFrame, last_id: int | None = None, part: Column | None = None) -> DataFrame:
         """Add rows, matching columns by name, and return them as written. An absent table takes their schema."""
@@ -295,16 +307,20 @@ class Change:
         if name not in self.started_from:
             self.started_from[name] = self.zone.table(name)
 
-    def _write(self, name: str, rows: DataFrame, schema: StructType, part: Column | None) -> list[str]:
+    def _write(
+        self, name: str, rows: DataFrame, schema: StructType, part: Column | None, rebalance: bool = True
+    ) -> list[str]:
         if not schema.names:
             return []
         folder = self.new_folder(name)
         columns = ["*"] if rows.schema == schema else [F.col(quoted(each.name)).cast(each.dataType) for each in schema]
         if part is None:
-            rows.select(*columns).write.parquet(folder.uri, compression=PARQUET_CODEC)
+            rows.select(*columns).write.options(**self.write_options).parquet(folder.uri, compression=PARQUET_CODEC)
             return [folder.uri]
+        parted = rows.select(*columns, part.alias(_PART))
         # Rebalancing gives a small part one file, and shares a hot one among tasks.
-        rows.select(*columns, part.alias(_PART)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder.uri)
+        writer = (parted.hint("rebalance", _PART) if rebalance else parted).write
+        writer.options(**self.write_options).partitionBy(_PART).parquet(folder.uri)
         parts = {f"{folder.name}/{each.name}": each for each in folder.subfolders(f"{_PART}=*")}
         self.folders.update(parts)
         return [each.uri for each in parts.values()]

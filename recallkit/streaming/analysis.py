@@ -1,6 +1,6 @@
 """Keep the analysis table and the training dataset current while recall rows arrive."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 from operator import or_
 
@@ -13,6 +13,7 @@ from recallkit.functions.times import Clock, system_clock
 from recallkit.operators.buckets import bucket_of, crowded_buckets
 from recallkit.operators.notices import NOTICE_KEY, SPELLED_KEY, RecallTables, of_notices, on_notices, with_document
 from recallkit.operators.rows import all_present, first_per_key, stack, stack_named
+from recallkit.operators.sieves import notice_sieve, sifted
 from recallkit.plans.analysis import analysis_rows
 from recallkit.plans.dataset import CASE_COLUMNS, append_numbered_examples, exact_cases
 from recallkit.schemas import (
@@ -26,6 +27,7 @@ from recallkit.schemas import (
     RAW_SCHEMAS,
 )
 from recallkit.session import shuffle_partitions
+from recallkit.storage.files import QUICK_PARQUET
 from recallkit.storage.identity import with_new_ids
 from recallkit.storage.layout import document_part, hash_part, touched_parts
 from recallkit.storage.scratch import scratch_location, staged
@@ -34,19 +36,19 @@ from recallkit.streaming.runner import maintain
 
 SEEN_CASES = "seen_cases"
 
-# How the names of the parts with unmatched rows end, and the tables that can bring those rows a match.
-_AWAITED_TABLES = {
-    "".join(f"-no-{name}" for name in names): names for names in ([INSPECTION], [COMPANY], [INSPECTION, COMPANY])
-}
+# How the names of the parts with unmatched rows end.
+_LACKS = (f"-no-{INSPECTION}", f"-no-{COMPANY}", f"-no-{INSPECTION}-no-{COMPANY}")
+# The part of the rows that lack nothing, and where a batch holds its other rows until it has divided them by document.
+_MATCHED, _UNPLACED = "matched", "unplaced"
 
 
 def maintain_analysis(arrivals: RecallTables, zone: Zone, every: str | None = None) -> StreamingQuery:
     """Keep the analysis table equal to the analysis of all rows that three streams have brought so far.
 
     A stream-to-stream outer join would need a watermark, drop late rows, and could not take back an unmatched
-    row. So arrivals are kept in the zone's recall tables. All four tables are divided by document, and a batch reads
-    only the parts that it touches. Analysis rows that still lack a test or a business lie in parts of their own,
-    since only they can be displaced; all other files are never written again.
+    row. So arrivals are kept in the zone's recall tables. These are divided by document, and a batch reads only the
+    parts that it touches. So are the analysis rows that still lack a test or a business, since they can be displaced.
+    No batch reads the other analysis rows again, so they are written straight from the join, without a shuffle.
     """
     if zone.has(ANALYSIS) and None in zone.table(ANALYSIS).parts():
         raise ValueError("the zone's analysis table was not written by this stream; start it in a zone of its own")
@@ -54,45 +56,44 @@ def maintain_analysis(arrivals: RecallTables, zone: Zone, every: str | None = No
 
 
 def _apply_arrivals(change: Change, batch: DataFrame) -> None:
-    part = document_part(change)
-    parts = touched_parts(batch.where(all_present(SPELLED_KEY)), part)
+    change.write_options = QUICK_PARQUET
+    part, before = document_part(change), Change(change.zone)
     for name, schema in RAW_SCHEMAS.items():
         change.ensure(name, schema)
-    stored = RecallTables(**{name: change.read(name, parts) for name in RAW_SCHEMAS})
+        before.ensure(name, schema)
     tables = {name: batch.where(F.col("table_name") == name).select(*RAW_SCHEMAS[name].names) for name in RAW_SCHEMAS}
     arrived = RecallTables(**change.append_all(tables, part))
-    with staged(_touched_notices(arrived)) as touched:
-        rows, reopened = _new_combinations(touched, stored, arrived), []
+    parts = set().union(*map(change.written_parts, RAW_SCHEMAS))
+    stored = RecallTables(**{name: before.read(name, parts) for name in RAW_SCHEMAS})
+    with staged(notice_sieve(stack(rows.select(*SPELLED_KEY) for rows in arrived))) as sieve:
+        rows = _renewed_rows(RecallTables(*(sifted(rows, sieve) for rows in stored)), arrived)
         change.ensure(ANALYSIS, rows.drop("lacks").schema)
-        for lacks, awaited in _AWAITED_TABLES.items():
-            names = [name + lacks for name in parts]
-            waiting = with_document(change.read(ANALYSIS, names))
-            still_waiting = waiting.join(touched.where(_any(awaited)), NOTICE_KEY, "left_anti")
-            rows, reopened = stack([rows, still_waiting.withColumn("lacks", F.lit(lacks))]), reopened + names
-        change.replace_parts(ANALYSIS, reopened, rows, F.concat(part, "lacks"))
+        first_part = F.when(F.col("lacks") == "", _MATCHED).otherwise(F.concat(F.lit(_UNPLACED), "lacks"))
+        change.replace_parts(ANALYSIS, [], rows, first_part, rebalance=False)
+        # The same sieve decides which unmatched rows are made anew and which give way, so none is lost or doubled.
+        untouched = sifted(_waiting_rows(change, parts), sieve, "left_anti")
+        waiting = stack([untouched, _waiting_rows(change, [_UNPLACED])])
+        reopened = [name + lacks for name in (*parts, _UNPLACED) for lacks in _LACKS]
+        change.replace_parts(ANALYSIS, reopened, waiting, F.concat(part, "lacks"))
 
 
-def _touched_notices(arrived: RecallTables) -> DataFrame:
-    """The notices that got rows, with one flag per table that says whether any came from it."""
-    keys = {name: on_notices(rows).select(*NOTICE_KEY) for name, rows in arrived.by_name().items()}
-    got_rows = (F.bool_or(F.col("table_name") == name).alias(name) for name in keys)
-    return stack_named(keys, "table_name").groupBy(*NOTICE_KEY).agg(*got_rows)
+def _waiting_rows(change: Change, parts: Collection[str]) -> DataFrame:
+    """The unmatched analysis rows of some parts, each with what it `lacks`."""
+    return stack_named({lacks: change.read(ANALYSIS, [name + lacks for name in parts]) for lacks in _LACKS}, "lacks")
 
 
-def _new_combinations(touched: DataFrame, stored: RecallTables, arrived: RecallTables) -> DataFrame:
-    """The analysis rows in which at least one arriving row takes part, each with what it `lacks`.
-
-    A stored row is needed only if its notice got rows from another table. So one more test of a huge notice
-    does not make its earlier tests be joined again.
-    """
+def _renewed_rows(stored: RecallTables, arrived: RecallTables) -> DataFrame:
+    """The analysis rows of some whole notices that hold an arriving row or lack a match, each with what it `lacks`."""
     flags = {name: f"{name}_arrived" for name in RAW_SCHEMAS}
-    tables = {}
-    for name, flag in flags.items():
-        partners = of_notices(stored.by_name()[name], touched.where(_any(other for other in flags if other != name)))
-        tables[name] = stack([partners, arrived.by_name()[name].withColumn(flag, F.lit(True))]).fillna({flag: False})
-    combinations = analysis_rows(RecallTables(**tables), [*ANALYSIS_COLUMNS, *flags.values()])
-    lacks = F.concat_ws("", *(F.when(F.isnull(flags[name]), f"-no-{name}") for name in (INSPECTION, COMPANY)))
-    return combinations.where(_any(flags.values())).select(*ANALYSIS_COLUMNS, lacks.alias("lacks"))
+    tables = (
+        stack([old.withColumn(flag, F.lit(False)), new.withColumn(flag, F.lit(True))])
+        for old, new, flag in zip(stored, arrived, flags.values())
+    )
+    combinations = analysis_rows(RecallTables(*tables), [*ANALYSIS_COLUMNS, *flags.values()])
+    missing = {name: F.isnull(flags[name]) for name in (INSPECTION, COMPANY)}
+    lacks = F.concat_ws("", *(F.when(is_missing, f"-no-{name}") for name, is_missing in missing.items()))
+    renewed = combinations.where(reduce(or_, missing.values(), _any(flags.values())))
+    return renewed.select(*ANALYSIS_COLUMNS, lacks.alias("lacks"))
 
 
 def _any(flags: Iterable[str]) -> Column:

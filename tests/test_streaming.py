@@ -6,9 +6,11 @@ from itertools import count
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from recallkit.operators import sieves
 from recallkit.operators.notices import RecallTables
 from recallkit.plans.analysis import analysis_rows, store_analysis
 from recallkit.reports.dashboard import PREVIEW_PANEL, STATUS_PANEL
@@ -124,6 +126,31 @@ def test_a_small_batch_reads_few_parts_and_rewrites_only_unmatched_rows(zone, in
     assert zone.read(ANALYSIS).dropna(subset="test_item").count() == zone.read(ANALYSIS).count() == len(tested) + 2
 
 
+def test_matched_rows_are_written_undivided_and_without_dictionaries(zone, inbox):
+    inboxes = [inbox(schema) for schema in RAW_SCHEMAS.values()]
+    for each, row in zip(inboxes, (product, inspection, company)):
+        each.deliver(*map(row, MANY_DOCUMENTS))
+    analysis.maintain_analysis(RecallTables(*(each.stream for each in inboxes)), zone).awaitTermination()
+    assert len(zone.table(ANALYSIS).paths) == 1 and zone.read(ANALYSIS).count() == len(MANY_DOCUMENTS)
+    footers = [pq.read_metadata(urlsplit(uri).path) for uri in zone.read(ANALYSIS).inputFiles()]
+    assert not any(footer.row_group(0).column(2).has_dictionary_page for footer in footers)
+
+
+def test_notices_that_pass_the_sieve_by_chance_are_neither_lost_nor_doubled(spark, zone, inbox, monkeypatch):
+    monkeypatch.setattr(sieves, "_WORDS", 1)
+    inboxes, names = [inbox(schema) for schema in RAW_SCHEMAS.values()], [f"É{n}" for n in range(200)]
+    keyless = [product(None), product("É1", None)]
+    first = [*map(product, names), product(""), *keyless], [*map(inspection, names[::2])], [*map(company, names[::3])]
+    late = [f"e{n} " for n in range(30)]
+    second = [*map(product, late[::4]), *keyless], [*map(inspection, late[:20])], [*map(company, ["", *late[10:]])]
+    for batch in (first, second):
+        for each, delivered in zip(inboxes, batch):
+            each.deliver(*delivered)
+        analysis.maintain_analysis(RecallTables(*(each.stream for each in inboxes)), zone).awaitTermination()
+    whole = recalls(spark, *(earlier + later for earlier, later in zip(first, second)))
+    assert_same_rows(zone.read(ANALYSIS), analysis_rows(whole))
+
+
 def test_small_batches_of_notices_and_tests_read_few_parts(spark, zones, inbox, rows_read):
     arriving, tests = inbox(PRODUCT_SCHEMA), inbox(RAW_SCHEMAS["inspection"])
     products = [product(document, prdct_nm=document) for document in MANY_DOCUMENTS]
