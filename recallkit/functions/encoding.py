@@ -36,9 +36,11 @@ def joined_texts(columns: Sequence[str]) -> Column:
     return F.concat_ws(_SEPARATOR, *(F.coalesce(text, F.lit(_ESCAPED_NULL)) for text in texts))
 
 
-def split_texts(joined: Column) -> Column:
-    """Cut `joined_texts` into an array of pieces for `text_at`."""
-    return F.split(joined, _SEPARATOR)
+def split_texts(joined: Column, count: int) -> Column:
+    """Cut this many `joined_texts` into an array of pieces for `text_at`."""
+    # `split` is quicker, but would change bytes that are not valid UTF-8.
+    by_bytes = (F.substring_index(F.substring_index(joined, _SEPARATOR, n + 1), _SEPARATOR, -1) for n in range(count))
+    return F.when(F.is_valid_utf8(joined), F.split(joined, _SEPARATOR)).otherwise(F.array(*by_bytes))
 
 
 def text_at(pieces: Column, position: int) -> Column:

@@ -5,6 +5,8 @@ shuffle on the whole row parts them. A shuffle on a bucket of what they share do
 fill one task, so its rows have to go another way.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,18 @@ def crowded_buckets(rows: DataFrame, bucket: Column) -> list[int]:
 
 
 def shuffle_by_bucket(rows: DataFrame, bucket: str) -> DataFrame:
-    """Repartition by a column of buckets. A row's texts travel as one, whose longer repeats compress better."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    joined = rows.withColumn("_texts", joined_texts(list(map(quoted, texts)))).drop(*texts)
+    """`shuffle_packed` by a column of buckets."""
     # Left to itself, Spark would size the tasks by their compressed bytes, and give each too many rows to sort.
-    moved = joined.repartition(shuffle_partitions(rows.sparkSession), bucket)
+    return shuffle_packed(rows, [bucket], shuffle_partitions(rows.sparkSession))
+
+
+def shuffle_packed(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Repartition by `keys`. A row's other texts travel as one, whose longer repeats compress better."""
+    target = [partitions, *keys] if partitions else keys
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name not in keys]
+    if len(texts) < 2:
+        return rows.repartition(*target)
+    moved = rows.withColumn("_texts", joined_texts(list(map(quoted, texts)))).drop(*texts).repartition(*target)
     restored = {name: text_at(F.col("_texts"), position) for position, name in enumerate(texts)}
-    parted = moved.withColumn("_texts", split_texts(F.col("_texts")))
+    parted = moved.withColumn("_texts", split_texts(F.col("_texts"), len(texts)))
     return parted.select(*(restored[name].alias(name) if name in texts else quoted(name) for name in rows.columns))

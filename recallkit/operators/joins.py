@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from recallkit.functions.text import quoted
+from recallkit.operators.buckets import shuffle_packed
 from recallkit.operators.rows import all_present, stack_named
 from recallkit.session import shuffle_partitions, small_frame
 from recallkit.storage.scratch import materialize
@@ -32,6 +33,7 @@ def left_join_all(
     keys: Sequence[str],
     drop_repeats: bool = False,
     rows_per_cell: int = ROWS_PER_CELL,
+    packed: bool = True,
 ) -> DataFrame:
     """Left-join each child to the parent on `keys`. Null keys never match, and repeated keys multiply.
 
@@ -42,6 +44,8 @@ def left_join_all(
 
     `drop_repeats` is for callers that go on to take distinct rows: equal rows of one cell then count once,
     before they multiply. Equal combinations from different cells remain.
+
+    `packed` inputs take fewer bytes in the shuffle, and a little more time; see `shuffle_packed`.
     """
     inputs = [parent, *(child.where(all_present(keys)) for child in children)]
     axes = [f"_slices{position}" for position in range(len(inputs))]
@@ -52,9 +56,12 @@ def left_join_all(
     layout = F.broadcast(small_frame(parent.sparkSession, [(*key, *slices) for key, slices in grids.items()], schema))
     placed = [_place(rows, layout, keys, axes, position) for position, rows in enumerate(inputs)]
     cell_key = [*keys, "_cell"]
-    if sum(map(prod, grids.values())) >= partitions:
-        # Left to itself, Spark would merge the cells again, because it sizes tasks by their input.
-        placed = [rows.repartition(partitions, *cell_key) for rows in placed]
+    # Left to itself, Spark would merge the cells again, because it sizes tasks by their input.
+    tasks = partitions if sum(map(prod, grids.values())) >= partitions else None
+    if packed:
+        placed = [shuffle_packed(rows, cell_key, tasks) for rows in placed]
+    elif tasks:
+        placed = [rows.repartition(tasks, *cell_key) for rows in placed]
     elif drop_repeats:
         placed = [rows.repartition(*cell_key) for rows in placed]
     if drop_repeats:

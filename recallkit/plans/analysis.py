@@ -33,17 +33,19 @@ def analysis_rows(
     columns: Sequence[str] = ANALYSIS_COLUMNS,
     joined: Sequence[str] = (INSPECTION, COMPANY),
     drop_repeats: bool = False,
+    packed: bool = True,
 ) -> DataFrame:
     """Join and grade. A product row with m tests and n businesses gives max(m, 1) × max(n, 1) rows.
 
     Only `columns` are read and shuffled. Besides analysis columns, they may name any column that just one
     of the tables has. `joined` names the tables to join to the products. A caller that goes on to take
-    distinct rows can set `drop_repeats`, so that most repeats are never built.
+    distinct rows can set `drop_repeats`, so that most repeats are never built. One to whom time counts for more
+    than shuffled bytes can turn `packed` off.
     """
     keyed = {PRODUCT: _graded_products(tables.product)} | {name: on_notices(tables.by_name()[name]) for name in joined}
     numbered = all(isinstance(rows.schema["doc_cycl"].dataType, IntegralType) for rows in tables)
     product, *children = (_join_input(name, _with_cycle(rows, numbered), columns) for name, rows in keyed.items())
-    return left_join_all(product, children, _JOIN_KEY, drop_repeats).select(*columns)
+    return left_join_all(product, children, _JOIN_KEY, drop_repeats, packed=packed).select(*columns)
 
 
 def counted_analysis(tables: RecallTables, columns: Sequence[str]) -> DataFrame:

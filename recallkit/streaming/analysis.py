@@ -89,7 +89,7 @@ def _renewed_rows(stored: RecallTables, arrived: RecallTables) -> DataFrame:
         stack([old.withColumn(flag, F.lit(False)), new.withColumn(flag, F.lit(True))])
         for old, new, flag in zip(stored, arrived, flags.values())
     )
-    combinations = analysis_rows(RecallTables(*tables), [*ANALYSIS_COLUMNS, *flags.values()])
+    combinations = analysis_rows(RecallTables(*tables), [*ANALYSIS_COLUMNS, *flags.values()], packed=False)
     missing = {name: F.isnull(flags[name]) for name in (INSPECTION, COMPANY)}
     lacks = F.concat_ws("", *(F.when(is_missing, f"-no-{name}") for name, is_missing in missing.items()))
     renewed = combinations.where(reduce(or_, missing.values(), _any(flags.values())))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recallkit.operators.buckets import shuffle_by_bucket
+from recallkit.operators.joins import left_join_all
 from recallkit.operators.rows import distinct_collated
 from recallkit.plans.analysis import store_analysis
 from recallkit.plans.dataset import distinct_cases
@@ -31,6 +32,17 @@ def test_any_text_survives_the_shuffle(spark):
     assert_same_rows(shuffle_by_bucket(small_frame(spark, table, "x string, b int, `y.z` string"), "b"), table)
 
 
+def test_a_join_shuffles_the_texts_of_a_row_as_one_and_changes_no_byte(spark, capsys):
+    # Made up for the test: separators, escapes and bytes that are not valid UTF-8.
+    values = [None, b"", "김치 ".encode(), b"\x1f", b"\x1bn", b"a\xff", b"\x80\x1f", b"\xea", b"\xea\x1f\x1b"]
+    table = [(n, x, y) for n, (x, y) in enumerate(combinations(values, repeat=2))]
+    given = small_frame(spark, table, "n int, x binary, y binary")
+    joined = left_join_all(given.select("n"), [given.selectExpr("n", "string(x) x", "string(y) y")], ["n"])
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", physical_plan(joined, capsys)))
+    assert "_texts#" in shuffled and not re.search(r"\b[xy]#", shuffled)
+    assert_same_rows(joined.selectExpr("n", "binary(x)", "binary(y)"), table)
+
+
 def test_a_crowded_value_is_spread_and_keeps_its_least_spellings(spark):
     least = [("Café", f"T{n}") for n in range(800)] + [(None, "T1"), ("tea", None)]
     others = [("cafe ", f"t{n}") for n in range(800)] + [(None, "t1")]
