@@ -1,9 +1,12 @@
 """A repair stores what it rebuilds as compactly as a load does."""
 
+import re
+
 from recallkit.plans.validation import repair_derived_tables
 from recallkit.schemas import ANALYSIS
-from tests.support.folders import inspection, product, recalls
-from tests.support.results import codecs
+from recallkit.storage.zone import Change
+from tests.support.folders import company, inspection, product, recalls
+from tests.support.results import codecs, physical_plan
 
 
 def test_a_rebuilt_analysis_is_packed_with_zstd(spark, zones):
@@ -11,3 +14,18 @@ def test_a_rebuilt_analysis_is_packed_with_zstd(spark, zones):
         change.replace_all(recalls(spark, [product()], [inspection()]).by_name())
     assert repair_derived_tables(zones)[ANALYSIS] == "rebuilt"
     assert codecs(zones.analysis.read(ANALYSIS)) == {"ZSTD"}
+
+
+def test_a_rebuild_shuffles_each_table_once_with_its_texts_packed(spark, zones, monkeypatch, capsys):
+    with zones.raw.change() as change:
+        change.replace_all(recalls(spark, [product()], [inspection()], [company()]).by_name())
+    shuffles, replace = [], Change.replace
+
+    def watching(change, name, rows):
+        shuffles.extend(re.findall(r"\) Exchange\nInput (.*)", physical_plan(rows, capsys)))
+        replace(change, name, rows)
+
+    monkeypatch.setattr(Change, "replace", watching)
+    repair_derived_tables(zones)
+    assert len(shuffles) == 3 and not re.search("product_name|test_item|company_name", " ".join(shuffles))
+    assert zones.analysis.read(ANALYSIS).dropna(subset=["product_name", "test_item", "company_name"]).count() == 1
