@@ -6,6 +6,8 @@ fill one task, so its rows have to go another way.
 """
 
 from collections.abc import Sequence
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +20,45 @@ _BUCKETS_PER_PARTITION = 16
 # A bucket is crowded if it has over this many rows, and over this many times its share.
 _CROWDED_ROWS = 1_000
 _CROWDED_SHARES = 3
+# So many rows of a few hundred bytes each are sorted in a small part of a task's usual memory.
+_ROWS_PER_TASK = 500_000
 
 
-def bucket_of(spark: SparkSession, shared: Column) -> Column:
-    """A value's bucket, never null. There are enough buckets to fill the shuffle partitions evenly."""
-    return F.pmod(F.xxhash64(shared), F.lit(_BUCKETS_PER_PARTITION * shuffle_partitions(spark)))
+class BucketCensus(NamedTuple):
+    """How many rows there are, and the buckets that hold far more than their share of them."""
 
+    rows: int
+    crowded: list[int]
 
-def crowded_buckets(rows: DataFrame, bucket: Column) -> list[int]:
-    """The buckets that hold far more than their share of the rows. One count per bucket is collected."""
+
+def sorting_tasks(spark: SparkSession, rows: int) -> int:
+    """The session's shuffle partitions, or more if that few tasks would have to sort so many rows on disk."""
+    return max(shuffle_partitions(spark), ceil(rows / _ROWS_PER_TASK))
+
+
+def bucket_of(spark: SparkSession, shared: Column, tasks: int | None = None) -> Column:
+    """A value's bucket, never null. There are enough buckets to fill `tasks`, or the shuffle partitions, evenly."""
+    return F.pmod(F.xxhash64(shared), F.lit(_BUCKETS_PER_PARTITION * (tasks or shuffle_partitions(spark))))
+
+
+def bucket_census(rows: DataFrame, bucket: Column) -> BucketCensus:
+    """Count the rows by bucket. One count per bucket is collected."""
     sizes = dict(rows.select(bucket.alias("bucket")).groupBy("bucket").count().collect())
-    share = sum(sizes.values()) / max(len(sizes), shuffle_partitions(rows.sparkSession))
-    return sorted(number for number, size in sizes.items() if size > max(_CROWDED_ROWS, _CROWDED_SHARES * share))
+    total = sum(sizes.values())
+    share = total / max(len(sizes), shuffle_partitions(rows.sparkSession))
+    crowded = (number for number, size in sizes.items() if size > max(_CROWDED_ROWS, _CROWDED_SHARES * share))
+    return BucketCensus(total, sorted(crowded))
+
+
+def crowded_buckets(rows: DataFrame, bucket: Column) -> list[int]:
+    """The buckets that hold far more than their share of the rows."""
+    return bucket_census(rows, bucket).crowded
 
 
-def shuffle_by_bucket(rows: DataFrame, bucket: str) -> DataFrame:
-    """`shuffle_packed` by a column of buckets."""
+def shuffle_by_bucket(rows: DataFrame, bucket: str, tasks: int | None = None) -> DataFrame:
+    """`shuffle_packed` by a column of buckets, to `tasks` or the session's shuffle partitions."""
     # Left to itself, Spark would size the tasks by their compressed bytes, and give each too many rows to sort.
-    return shuffle_packed(rows, [bucket], shuffle_partitions(rows.sparkSession))
+    return shuffle_packed(rows, [bucket], tasks or shuffle_partitions(rows.sparkSession))
 
 
 def shuffle_packed(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from recallkit.functions.text import quoted
-from recallkit.operators.buckets import shuffle_packed
+from recallkit.operators.buckets import shuffle_packed, sorting_tasks
 from recallkit.operators.rows import all_present, stack_named
 from recallkit.session import shuffle_partitions, small_frame
 from recallkit.storage.scratch import materialize
@@ -41,6 +41,7 @@ def left_join_all(
     and whose output is huge. So the keys are counted first, and the output of a heavy key is laid out as a
     grid with one axis per input. Each row picks one slice of its own axis and is copied along the others;
     every combination of rows then meets in exactly one cell. All joins share one shuffle, on key and cell.
+    The same count tells how many tasks are needed to sort the inputs in memory.
 
     `drop_repeats` is for callers that go on to take distinct rows: equal rows of one cell then count once,
     before they multiply. Equal combinations from different cells remain.
@@ -50,14 +51,15 @@ def left_join_all(
     inputs = [parent, *(child.where(all_present(keys)) for child in children)]
     axes = [f"_slices{position}" for position in range(len(inputs))]
     partitions = shuffle_partitions(parent.sparkSession)
-    grids = _heavy_key_grids(inputs, keys, rows_per_cell, max_cells=_CELLS_PER_PARTITION * partitions)
+    input_rows, grids = _key_census(inputs, keys, rows_per_cell, max_cells=_CELLS_PER_PARTITION * partitions)
 
     schema = StructType([*(parent.schema[key] for key in keys), *(StructField(axis, IntegerType()) for axis in axes)])
     layout = F.broadcast(small_frame(parent.sparkSession, [(*key, *slices) for key, slices in grids.items()], schema))
     placed = [_place(rows, layout, keys, axes, position) for position, rows in enumerate(inputs)]
     cell_key = [*keys, "_cell"]
-    # Left to itself, Spark would merge the cells again, because it sizes tasks by their input.
-    tasks = partitions if sum(map(prod, grids.values())) >= partitions else None
+    needed = sorting_tasks(parent.sparkSession, input_rows)
+    # Left to itself, Spark would never add tasks, and would merge the cells again, as it sizes tasks by their input.
+    tasks = needed if needed > partitions or sum(map(prod, grids.values())) >= partitions else None
     if packed:
         placed = [shuffle_packed(rows, cell_key, tasks) for rows in placed]
     elif tasks:
@@ -76,17 +78,25 @@ def left_join_all(
     return joined.drop("_cell", *axes)
 
 
-def _heavy_key_grids(
+def _key_census(
     inputs: Sequence[DataFrame], keys: Sequence[str], rows_per_cell: int, max_cells: int
-) -> dict[tuple, list[int]]:
-    """The slices per input of the heaviest keys. Any key beyond the limit is lighter than an average partition."""
+) -> tuple[int, dict[tuple, list[int]]]:
+    """The rows of all inputs, where a missing match counts as one, and the slices per input of the heaviest keys.
+
+    Any key beyond the limit is lighter than an average partition.
+    """
     sizes = [f"rows{position}" for position in range(len(inputs))]
     tagged = stack_named({size: rows.select(*keys) for size, rows in zip(sizes, inputs)}, "_input")
     counts = [F.expr(f"greatest(count_if(_input = '{size}'), 1) AS {size}") for size in sizes]
     output_rows = prod(F.col(size).cast("double") for size in sizes)
-    heavy = tagged.groupBy(*keys).agg(*counts).where(output_rows > rows_per_cell)
-    heaviest = heavy.orderBy(output_rows.desc()).limit(min(max_cells, _MAX_HOT_KEYS)).collect()
-    return {row[: len(keys)]: _slice_counts(row[len(keys) :], rows_per_cell, max_cells) for row in heaviest}
+    heavy = F.when(output_rows > rows_per_cell, F.struct(output_rows, F.struct(*keys), F.array(*sizes)))
+    per_key = tagged.groupBy(*keys).agg(*counts).select(heavy.alias("heavy"), sum(map(F.col, sizes)).alias("size"))
+    summed = per_key.rollup("heavy").agg(F.sum("size").alias("size"), (F.grouping("heavy") == 1).alias("is_total"))
+    total_first = summed.where("is_total OR heavy IS NOT NULL").orderBy(F.desc_nulls_first("heavy"))
+    found = total_first.limit(1 + min(max_cells, _MAX_HOT_KEYS)).collect()
+    heaviest = (row.heavy for row in found if not row.is_total)
+    grids = {tuple(key): _slice_counts(key_sizes, rows_per_cell, max_cells) for _, key, key_sizes in heaviest}
+    return sum(row.size for row in found if row.is_total), grids
 
 
 def _slice_counts(sizes: Sequence[int], rows_per_cell: int, max_cells: int) -> list[int]:

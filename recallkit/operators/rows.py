@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recallkit.functions.collation import comparison_key
 from recallkit.functions.encoding import digest
 from recallkit.functions.text import quoted
-from recallkit.operators.buckets import bucket_of, crowded_buckets, shuffle_by_bucket
+from recallkit.operators.buckets import bucket_census, bucket_of, shuffle_by_bucket, sorting_tasks
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -66,20 +66,23 @@ def distinct_collated(rows: DataFrame, census: DataFrame | None = None) -> DataF
     Rows are shuffled once, in buckets of their first text column; see `buckets`. Those of a crowded bucket lose
     their exact repeats first, and are then spread by all their texts. Finding them takes a pass over the rows, or over
     a cheaper `census` in which the values of that column are about as frequent. It has no bearing on the result.
+    The same pass tells how many tasks are needed to sort the rows in memory.
     """
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     if not texts:
         return rows.distinct()
-    lead = comparison_key(texts[0])
-    bucket = bucket_of(rows.sparkSession, lead)
-    crowded = crowded_buckets(rows if census is None else census, bucket)
-    placed = rows.select(bucket.alias("_bucket"), "*")
+    spark, lead = rows.sparkSession, comparison_key(texts[0])
+    counted_bucket = bucket_of(spark, lead)
+    size, crowded = bucket_census(rows if census is None else census, counted_bucket)
+    tasks = sorting_tasks(spark, size)
+    placed = rows.select(bucket_of(spark, lead, tasks).alias("_bucket"), "*")
     if crowded:
-        in_crowd = F.col("_bucket").isin(crowded)
+        in_crowd = counted_bucket.isin(crowded)
         spread = _with_collated_key(placed.where(in_crowd).distinct(), texts)
-        spread = spread.withColumn("_bucket", bucket_of(rows.sparkSession, F.col("_key"))).drop("_key")
+        spread = spread.withColumn("_bucket", bucket_of(spark, F.col("_key"), tasks)).drop("_key")
         placed = stack([placed.where(~in_crowd), spread])
-    keyed = _with_collated_key(shuffle_by_bucket(placed, "_bucket"), texts).withColumn("_lead", F.xxhash64(lead))
+    moved = shuffle_by_bucket(placed, "_bucket", tasks)
+    keyed = _with_collated_key(moved, texts).withColumn("_lead", F.xxhash64(lead))
     # The groups come out in the order of these keys, so `_lead` keeps neighbours together in the result as well.
     keys = ["_lead", "_bucket", "_key"]
     return first_per_key(keyed, [*keys, *(name for name in rows.columns if name not in texts)]).drop(*keys)

@@ -1,7 +1,9 @@
 """Cases are shuffled once and by product, and a crowded product is still spread."""
 
 import re
+from functools import reduce
 from itertools import product as combinations
+from operator import xor
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,3 +51,24 @@ def test_a_crowded_value_is_spread_and_keeps_its_least_spellings(spark):
     found = distinct_collated(small_frame(spark, others + least + least, "x string, y string"))
     assert_same_rows(found, least)
     assert max(size for _, size in rows(found.groupBy(F.spark_partition_id()).count())) < len(least) / 3
+
+
+@pytest.mark.parametrize("keys", [100_000, 40], ids=["light_keys", "many_heavy_keys"])
+def test_a_large_join_takes_more_tasks_than_the_session_has_partitions(spark, settings, keys):
+    settings(spark_sql_shuffle_partitions="1")
+    child = spark.range(1_200_000).selectExpr(f"id % {keys} AS key", "id AS value")
+    joined = left_join_all(spark.range(keys + 1).toDF("key"), [child], ["key"])
+    _, sizes, sums = zip(*rows(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("value"))))
+    assert (sum(sizes), sum(sums)) == (1_200_001, sum(range(1_200_000)))
+    assert max(sizes) < 700_000
+
+
+def test_many_rows_are_made_distinct_by_more_tasks_than_the_session_has_partitions(spark, settings):
+    settings(spark_sql_shuffle_partitions="1")
+    # Each row comes in two spellings, and a third of them share one name.
+    names = spark.range(300_000).selectExpr("concat('N', if(id % 3 = 0, 0, id)) AS x", "concat('T', id) AS y")
+    found = distinct_collated(names.selectExpr("explode(array(lower(x), x)) AS x", "y"))
+    per_task = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.bit_xor(F.xxhash64("x", "y")))
+    _, sizes, digests = zip(*rows(per_task))
+    assert [(sum(sizes), reduce(xor, digests))] == rows(names.agg(F.count("*"), F.bit_xor(F.xxhash64("x", "y"))))
+    assert max(sizes) < 220_000
